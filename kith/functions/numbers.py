@@ -1,0 +1,21 @@
+"""Numeric SQL expressions that several jobs share."""
+
+from __future__ import annotations
+
+
+def pairs_among(size: str) -> str:
+    """How many unordered pairs a set of ``size`` members has."""
+    return f"({size} * ({size} - 1) div 2)"
+
+
+def hash_bucket(buckets: str | int, *values: str) -> str:
+    """A number below ``buckets`` that is fixed by ``values``."""
+    return f"pmod(xxhash64({', '.join(values)}), {buckets})"
+
+
+def hash_fraction(*values: str | int) -> str:
+    """A number strictly between 0 and 1 that looks random but is fixed by ``values``.
+
+    Unlike ``rand`` it is the same when a lost task is run again, however the rows are partitioned.
+    """
+    return f"((shiftrightunsigned(xxhash64({', '.join(map(str, values))}), 12) + 0.5D) / {2**52})"
