@@ -2,7 +2,7 @@
 
 from kith.sql import FRIENDS, LINKS, PEOPLE
 
-SIMILAR_USERS = f"""
+APPROX_SIMILAR_USERS = f"""
 WITH {LINKS}, {FRIENDS}, sized AS (FROM friends JOIN sizes USING (user_id))
 SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared_friends,
        count(*) / (max(a.friend_count + b.friend_count) - count(*)) AS similarity
@@ -10,7 +10,7 @@ FROM sized a JOIN sized b ON a.friend_id = b.friend_id AND a.user_id < b.user_id
 GROUP BY 1, 2 HAVING shared_friends >= 2 AND similarity >= 0.5
 """
 
-FRIEND_AGE_QUANTILES = f"""
+APPROX_FRIEND_AGE_QUANTILES = f"""
 WITH {PEOPLE},
 ranked AS (
   SELECT owner.state, friend.age, count(*) OVER (PARTITION BY owner.state) AS aged_links,

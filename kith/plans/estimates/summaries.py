@@ -62,16 +62,16 @@ def most_listed(links: DataFrame, one_in: int = 1000) -> DataFrame:
         sketch=f"approx_top_k_accumulate(friend_id, {counters})",
         links="count(*)",
     )
+    # With a grouping key, empty partitions contribute no sketch; Spark cannot merge an empty one.
     merged = grouped(
-        partial, [], sketch=f"approx_top_k_combine(sketch, {counters})", total_links="sum(links)"
+        partial,
+        "true AS everything",
+        sketch=f"approx_top_k_combine(sketch, {counters})",
+        total_links="sum(links)",
     )
-    return (
-        merged.where("total_links > 0")
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (friend_id, times_listed)",
-            "total_links",
-        )
-        .where(f"times_listed * {one_in} >= total_links")
+    leaders = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (friend_id, times_listed)"
+    return merged.selectExpr(leaders, "total_links").where(
+        f"times_listed * {one_in} >= total_links"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from kith.operators.lists import FriendLists
 from kith.operators.people import user_ages
 from kith.operators.relational import grouped
-from kith.plans.learning.training import Fit, is_held_out, with_features
+from kith.plans.learning.training import Fit, LinearModel, feature_columns, is_held_out
 from kith.sources.scratch import save, save_measured
 
 # Placeholder and future birth dates say nothing about anybody's age, so they teach nothing.
@@ -46,23 +46,21 @@ def predict_age_from_friends(friends: FriendLists, profiles: DataFrame, as_of: d
         witnesses="count(*)",
     )
     examples, known = save_measured(
-        with_features(users.join(heard, "user_id", "left"), FEATURES),
+        users.join(heard, "user_id", "left").selectExpr(*users.columns, *feature_columns(FEATURES)),
         training=f"count_if({_IS_EVIDENCE})",
         median="coalesce(percentile(if(held_out, NULL, age), 0.5), 0D)",
     )
     if known["training"] > len(FEATURES):
         learner = LinearRegression(labelCol="age", regParam=1e-3, solver="normal")
-        model = learner.fit(examples.where(_IS_EVIDENCE))
-        weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()))
-        scored = model.transform(examples)
+        model = LinearModel.fit(learner, examples.where(_IS_EVIDENCE), FEATURES)
     else:
-        weights, scored = {}, examples.selectExpr("*", f"{known['median']}D AS prediction")
+        model = LinearModel(known["median"])
+    predictions = examples.selectExpr(*users.columns, f"{model.expression()} AS predicted_age")
     quality = grouped(
-        scored.where("held_out"),
+        predictions.where("held_out"),
         [],
         rows="count(age)",
-        mean_absolute_error="avg(abs(prediction - age))",
+        mean_absolute_error="avg(abs(predicted_age - age))",
         error_of_median_guess=f"avg(abs({known['median']}D - age))",
     )
-    predictions = scored.selectExpr("user_id", "held_out", "age", "prediction AS predicted_age")
-    return Fit(predictions, weights, quality.first().asDict())
+    return Fit(predictions, model, quality.first().asDict())

@@ -5,11 +5,11 @@ Features come from the stored links and profiles alone; the feed supplies only t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from kith.operators.feeds import add_events, paired_requests
@@ -18,7 +18,7 @@ from kith.operators.links import PAIR, degrees, link_pairs, pair_of, proper_link
 from kith.operators.lists import FriendLists
 from kith.operators.people import PLACE
 from kith.operators.relational import grouped, stack
-from kith.plans.learning.training import Fit, is_held_out, with_features
+from kith.plans.learning.training import Fit, LinearModel, feature_columns, is_held_out
 from kith.sources.scratch import save, save_measured
 
 PAIR_FEATURES = {
@@ -63,35 +63,29 @@ def _describe(pairs: DataFrame, links: DataFrame, profiles: DataFrame) -> DataFr
     return lookup_ends(pairs.join(shared, PAIR, "left"), users)
 
 
-def _classify(rows: DataFrame, features: Mapping[str, str]) -> Fit:
-    """Learn the boolean ``outcome`` from rows that are not ``held_out`` and ``score`` them all."""
+def _classify(rows: DataFrame, features: Mapping[str, str], columns: Sequence[str]) -> Fit:
+    """Learn the boolean ``outcome`` from rows that are not ``held_out``, and ``score`` them all."""
     examples, counts = save_measured(
-        with_features(rows, features).selectExpr(
-            *PAIR, "held_out", "outcome", "double(outcome) AS label", "features"
-        ),
+        rows.selectExpr(*columns, "double(outcome) AS label", *feature_columns(features)),
         training="count_if(NOT held_out)",
-        training_true="count_if(NOT held_out AND outcome)",
+        training_positives="count_if(NOT held_out AND label = 1)",
         rows="count_if(held_out)",
-        positives="count_if(held_out AND outcome)",
+        positives="count_if(held_out AND label = 1)",
     )
-    if 0 < counts["training_true"] < counts["training"]:
+    positives = counts["training_positives"]
+    negatives = counts["training"] - positives
+    if positives and negatives:
         learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5)
-        model = learner.fit(examples.where("NOT held_out"))
-        weights = dict(zip(features, model.coefficients.toArray().tolist()))
-        scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
+        model = LinearModel.fit(learner, examples.where("NOT held_out"), features)
     else:
-        base_rate = (counts["training_true"] + 1) / (counts["training"] + 2)
-        weights, scored = {}, examples.selectExpr("*", f"{base_rate}D AS score")
+        model = LinearModel(math.log((positives + 1) / (negatives + 1)))
+    scored = examples.selectExpr("*", f"1 / (1 + exp(-{model.expression()})) AS score")
     area = None
     if 0 < counts["positives"] < counts["rows"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
         area = evaluator.evaluate(scored.where("held_out"))
     quality = {"rows": counts["rows"], "positives": counts["positives"], "area_under_roc": area}
-    return Fit(scored.selectExpr(*PAIR, "held_out", "outcome", "score"), weights, quality)
-
-
-def _renamed(fit: Fit, *columns: str) -> Fit:
-    return Fit(fit.predictions.toDF(*columns), fit.weights, fit.quality)
+    return Fit(scored.drop("label", *features), model, quality)
 
 
 def predict_friend_adds(
@@ -115,8 +109,9 @@ def predict_friend_adds(
         outcome="any(fact = 'add')",
         held_out=is_held_out("user_a"),
     )
-    fit = _classify(_describe(save(pairs.where("is_open")), links, profiles), ADD_FEATURES)
-    return _renamed(fit, "viewer_id", "viewed_id", "held_out", "added", "score")
+    described = _describe(save(pairs.where("is_open")), links, profiles)
+    columns = ["user_a AS viewer_id", "user_b AS viewed_id", "held_out", "outcome AS added"]
+    return _classify(described, ADD_FEATURES, columns)
 
 
 def predict_unfriending(events: DataFrame, links: DataFrame, profiles: DataFrame) -> Fit:
@@ -131,5 +126,5 @@ def predict_unfriending(events: DataFrame, links: DataFrame, profiles: DataFrame
         outcome="count(kind) > 0",
         held_out=is_held_out("user_a"),
     )
-    fit = _classify(_describe(save(pairs.where("are_friends")), links, profiles), REMOVAL_FEATURES)
-    return _renamed(fit, *PAIR, "held_out", "removed", "score")
+    described = _describe(save(pairs.where("are_friends")), links, profiles)
+    return _classify(described, REMOVAL_FEATURES, [*PAIR, "held_out", "outcome AS removed"])

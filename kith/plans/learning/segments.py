@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from kith.operators.lists import FriendLists
 from kith.operators.people import user_ages
 from kith.operators.relational import grouped
-from kith.plans.learning.training import with_features
+from kith.plans.learning.training import with_vector
 from kith.plans.structure.measures import local_clustering
 from kith.sources.scratch import save_measured
 
@@ -30,9 +30,14 @@ def user_segments(
         traits.join(ages, "user_id").selectExpr("user_id", *TRAITS),
         **{trait: f"if(min({trait}) < max({trait}), stddev_pop({trait}), 0)" for trait in TRAITS},
     )
-    scaled = {trait: f"{trait} / {spread[trait]}D" for trait in TRAITS if spread[trait]}
+    scaled = [f"{trait} / {spread[trait]}D" for trait in TRAITS if spread[trait]]
     if not scaled:
         return users.selectExpr("*", "0 AS segment")
-    points = with_features(users, scaled)
-    model = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.02).fit(points)
-    return model.transform(points).drop("features")
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(with_vector(users, scaled))
+    distances = ", ".join(
+        " + ".join(f"pow({trait} - ({value}D), 2)" for trait, value in zip(scaled, centre))
+        for centre in model.clusterCenters()
+    )
+    return users.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        *users.columns, "int(array_position(distances, array_min(distances)) - 1) AS segment"
+    )

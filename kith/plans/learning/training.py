@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +21,41 @@ def is_held_out(user: str) -> str:
     return f"({user} % {HELD_OUT_ONE_IN} = 0)"
 
 
-def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    """Add the vector ``features`` from named SQL expressions, with 0 for a missing value."""
-    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features.values())
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def feature_columns(features: Mapping[str, str]) -> list[str]:
+    """Named SQL expressions as numeric columns, with 0 for a missing value."""
+    return [f"coalesce(double({sql}), 0D) AS {name}" for name, sql in features.items()]
+
+
+def with_vector(rows: DataFrame, values: Iterable[str]) -> DataFrame:
+    """Add the vector ``features`` that Spark's learners read."""
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(values)})")))
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Learned weights by feature column, applied as a plain expression in generated code."""
+
+    intercept: float
+    weights: dict[str, float] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, learner: Estimator, examples: DataFrame, features: Collection[str]) -> LinearModel:
+        """Train one of Spark's linear learners on the ``features`` columns."""
+        model = learner.fit(with_vector(examples, features))
+        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+
+    def expression(self) -> str:
+        """The intercept plus the weighted features, in SQL."""
+        terms = (f"{weight}D * {name}" for name, weight in self.weights.items())
+        return f"({' + '.join([f'{self.intercept}D', *terms])})"
 
 
 @dataclass(frozen=True)
 class Fit:
-    """All rows with their predictions, the learned ``weights``, and the held-out ``quality``."""
+    """All rows with their predictions, the learned ``model``, and the held-out ``quality``."""
 
     predictions: DataFrame
-    weights: dict[str, float]
+    model: LinearModel
     quality: dict[str, float | None]
 
     def reported(self, subject: str) -> DataFrame:

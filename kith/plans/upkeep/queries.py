@@ -4,39 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kith.plans.upkeep import erasure
+from kith.plans.upkeep import erasure, jobs
 from kith.plans.upkeep.address_history import write_address_history
-from kith.plans.upkeep.export_sync import SyncedLinks
-from kith.plans.upkeep.link_store import LinkStore
-from kith.plans.upkeep.mutual_counts import MutualCounts
-from kith.plans.upkeep.profile_store import ProfileStore
-from kith.sources.adjacency import parse_adjacency
 from kith.sources.scratch import new_folder
-from kith.sources.tables import read_links, read_network, read_profiles, read_table
-from kith.sources.text import read_lines, restore_adjacency
+from kith.sources.tables import read_network, read_profiles, read_table, table_path
+from kith.sources.text import restore_adjacency
 
 
 def sync_links_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and deletes that bring the stored links in line with the adjacency export."""
-    links = SyncedLinks(spark, new_folder(spark, "store"))
-    links.seed(read_links(spark, data_dir))
-    return links.sync(parse_adjacency(read_lines(spark, restore_adjacency(spark, data_dir))))
+    export = restore_adjacency(spark, data_dir)
+    return jobs.sync_export(spark, data_dir, export, new_folder(spark, "store"))
 
 
 def merge_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that exist once the feed of adds and removals is merged in."""
-    store = LinkStore(spark, new_folder(spark, "store"))
-    store.seed(read_links(spark, data_dir))
-    store.load(read_table(spark, data_dir, "link_events"))
-    return store.links()
+    events = table_path(data_dir, "link_events")
+    return jobs.merge_events(spark, data_dir, events, new_folder(spark, "store"))
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that remain once sign-ups, edits and closures are applied."""
-    store = ProfileStore(spark, new_folder(spark, "store"))
-    store.seed(read_profiles(spark, data_dir))
-    store.load(read_table(spark, data_dir, "profile_updates"))
-    return store.profiles()
+    updates = table_path(data_dir, "profile_updates")
+    return jobs.merge_updates(spark, data_dir, updates, new_folder(spark, "store"))
+
+
+def refresh_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs whose stored common-friend count the link feed changes."""
+    events = table_path(data_dir, "link_events")
+    return jobs.refresh_counts(spark, data_dir, events, new_folder(spark, "store"))
 
 
 def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +42,6 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_address_history(read_profiles(spark, data_dir), updates, output)
 
 
-def refresh_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs whose stored common-friend count the link feed changes."""
-    counts = MutualCounts(spark, new_folder(spark, "store"))
-    counts.seed(read_links(spark, data_dir))
-    return counts.load(read_table(spark, data_dir, "link_events"))
-
-
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for each closed account that was erased from the profiles and links."""
     updates = read_table(spark, data_dir, "profile_updates")

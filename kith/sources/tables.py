@@ -43,9 +43,19 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
+    return files.child(data_dir, f"{name}.parquet")
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Any Parquet files, read with the declared schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the network's tables, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(files.child(data_dir, f"{name}.parquet"))
+    """One of the tables in a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_links(spark: SparkSession, data_dir: str) -> DataFrame:

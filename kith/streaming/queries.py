@@ -7,67 +7,60 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kith.sources.scratch import new_folder
-from kith.sources.tables import REPORTING_DATE, read_links, read_network, read_profiles
-from kith.streaming import adds, graph_views, page_views, tallies
+from kith.sources.tables import REPORTING_DATE
 from kith.streaming.feeds import replay
+from kith.streaming.follow import open_job
 
 
-def _home(spark: SparkSession) -> str:
-    return new_folder(spark, "stream")
+def _replayed(
+    spark: SparkSession, job: str, data_dir: str, as_of: dt.date = REPORTING_DATE
+) -> DataFrame:
+    opened = open_job(spark, job, data_dir, new_folder(spark, job), as_of)
+    return opened.catch_up(*(replay(spark, data_dir, name) for name in opened.feeds))
 
 
 def stream_adjacency_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table that grows from adjacency text files as they land."""
-    job = tallies.AdjacencyIngest(spark, _home(spark))
-    return job.catch_up(replay(spark, data_dir, "adjacency_lines"))
+    return _replayed(spark, "adjacency_ingest", data_dir)
 
 
 def stream_link_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly adds, removals, active users and late arrivals."""
-    job = tallies.LinkActivity(spark, _home(spark))
-    return job.catch_up(replay(spark, data_dir, "link_events"))
+    return _replayed(spark, "link_activity", data_dir)
 
 
 def stream_trending_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most added users, by name and city."""
-    job = tallies.TrendingUsers(spark, _home(spark), read_profiles(spark, data_dir))
-    return job.catch_up(replay(spark, data_dir, "link_events"))
+    return _replayed(spark, "trending_users", data_dir)
 
 
 def stream_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list size, following and number of friends as links come and go."""
-    job = graph_views.FriendCounts(spark, _home(spark), read_links(spark, data_dir))
-    return job.catch_up(replay(spark, data_dir, "link_events"))
+    return _replayed(spark, "friend_counts", data_dir)
 
 
 def stream_avg_friend_age(
     spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DATE
 ) -> DataFrame:
     """Every user's average friend age while both links and profiles change."""
-    job = graph_views.AverageFriendAge(spark, _home(spark), *read_network(spark, data_dir), as_of)
-    feeds = (replay(spark, data_dir, name) for name in ("link_events", "profile_updates"))
-    return job.catch_up(graph_views.links_and_profiles(*feeds))
+    return _replayed(spark, "avg_friend_age", data_dir, as_of)
 
 
 def stream_top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten friendships with the most common friends as links come and go."""
-    job = graph_views.TopMutualPairs(spark, _home(spark), read_links(spark, data_dir))
-    return job.catch_up(replay(spark, data_dir, "link_events"))
+    return _replayed(spark, "top_mutual_pairs", data_dir)
 
 
 def stream_mutual_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page view's number of common friends, and three of them by name and city."""
-    job = page_views.MutualProfiles(spark, _home(spark), *read_network(spark, data_dir))
-    return job.catch_up(replay(spark, data_dir, "pair_requests"))
+    return _replayed(spark, "mutual_profiles", data_dir)
 
 
 def stream_confirmed_adds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each add with the other user's add back, if that came within a day."""
-    job = adds.ConfirmedAdds(spark, _home(spark))
-    return job.catch_up(replay(spark, data_dir, "link_events"))
+    return _replayed(spark, "confirmed_adds", data_dir)
 
 
 def stream_add_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which an account adds many people quickly, as spammers do."""
-    job = adds.AddBursts(spark, _home(spark))
-    return job.catch_up(replay(spark, data_dir, "link_events"))
+    return _replayed(spark, "add_bursts", data_dir)

@@ -13,12 +13,12 @@ from kith.sql import (
     shared,
 )
 
-ADJACENCY_INGEST = f"""
+STREAM_ADJACENCY_INGEST = f"""
 WITH {TAB_LINES}
 SELECT *, count(*) AS times_listed FROM listings WHERE user_id != friend_id GROUP BY ALL
 """
 
-LINK_ACTIVITY = f"""
+STREAM_LINK_ACTIVITY = f"""
 WITH {COUNTED_EVENTS}
 SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour_start,
        count(*) FILTER (kind = 'add') AS adds, count(*) FILTER (kind = 'remove') AS removes,
@@ -27,7 +27,7 @@ SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour_start,
 FROM counted GROUP BY 1
 """
 
-TRENDING_USERS = f"""
+STREAM_TRENDING_USERS = f"""
 WITH {COUNTED_EVENTS}, {PEOPLE},
 daily AS (
   SELECT make_timestamp(epoch_us(event_time))::DATE AS event_date, friend_id,
@@ -41,7 +41,7 @@ SELECT event_date,
 FROM daily LEFT JOIN people ON user_id = friend_id QUALIFY position <= 10
 """
 
-FRIEND_COUNTS = f"""
+STREAM_FRIEND_COUNTS = f"""
 WITH {CURRENT_LINKS}, links AS (FROM current_links), {FRIENDS},
 everybody AS (
   SELECT unnest([user_id, friend_id]) AS id FROM friend_links WHERE user_id != friend_id
@@ -53,21 +53,21 @@ SELECT id AS user_id, (SELECT count(*) FROM links l WHERE l.user_id = id) AS lis
 FROM everybody
 """
 
-AVERAGE_FRIEND_AGE = f"""
+STREAM_AVG_FRIEND_AGE = f"""
 WITH {CURRENT_LINKS}, {CURRENT_PROFILES}
 SELECT l.user_id, count(*) AS aged_friends, (sum({AGE}) // count(*))::BIGINT AS avg_friend_age
 FROM current_links l JOIN current_profiles p ON p.user_id = l.friend_id
 WHERE dob IS NOT NULL GROUP BY 1
 """
 
-TOP_MUTUAL_PAIRS = f"""
+STREAM_TOP_MUTUAL_PAIRS = f"""
 WITH {CURRENT_LINKS}, links AS (FROM current_links), {COMMON}
 SELECT (row_number() OVER (ORDER BY mutual_count DESC, user_a, user_b))::INT AS position,
        user_a, user_b, mutual_count
 FROM pair_counts QUALIFY position <= 10
 """
 
-MUTUAL_PROFILES = f"""
+STREAM_MUTUAL_PROFILES = f"""
 WITH {LINKS}, {PEOPLE},
 asked AS (
   SELECT DISTINCT request_id, nullif(viewer_id, viewed_id) AS user_a, viewed_id AS user_b
@@ -82,7 +82,7 @@ SELECT request_id, coalesce(len(labels), 0) AS mutual_count,
 FROM asked LEFT JOIN labelled USING (request_id)
 """
 
-CONFIRMED_ADDS = f"""
+STREAM_CONFIRMED_ADDS = f"""
 WITH {COUNTED_EVENTS}
 SELECT a.event_id, a.user_id, a.friend_id, r.event_id AS reply_event_id, r.event_time AS replied_at
 FROM adds a LEFT JOIN adds r ON r.user_id = a.friend_id AND r.friend_id = a.user_id
@@ -90,7 +90,7 @@ FROM adds a LEFT JOIN adds r ON r.user_id = a.friend_id AND r.friend_id = a.user
 QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY r.event_time, r.event_id) = 1
 """
 
-ADD_BURSTS = f"""
+STREAM_ADD_BURSTS = f"""
 WITH {COUNTED_EVENTS},
 marked AS (
   SELECT *, event_time > lag(event_time) OVER in_order + INTERVAL 300 SECOND AS breaks
