@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Month, day and a four-digit year at the start of the text; anything but a digit may follow.
 BIRTH_DATE_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?![0-9])"
 
+HOUR = dt.timedelta(hours=1)
+DAY = dt.timedelta(days=1)
+
 
 def micros(span: dt.timedelta) -> int:
     """The length of ``span`` in microseconds, the unit of Spark's timestamps."""
@@ -23,9 +26,10 @@ def rolled_date(year: Column, month: Column, day: Column) -> Column:
 
 def parse_birth_date(text: Column) -> Column:
     """The month/day/year date at the start of ``text``, rolled over; null if there is none."""
-    parts = F.split(F.regexp_extract(text, BIRTH_DATE_PATTERN, 0), "/")
+    found = F.get(F.regexp_extract_all(text, F.lit(BIRTH_DATE_PATTERN), 0), 0)
+    parts = F.split(found, "/")
     month, day, year = (F.get(parts, index).cast("int") for index in range(3))
-    return F.when(F.size(parts) == 3, rolled_date(year, month, day))
+    return rolled_date(year, month, day)
 
 
 def age_on(dob: Column | str, as_of: dt.date) -> Column:
@@ -46,10 +50,4 @@ def period_number(instant: Column | str, length: dt.timedelta) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of ``instant``."""
-    return F.date_from_unix_date(period_number(instant, dt.timedelta(days=1)).cast("int"))
-
-
-def utc_hour(instant: Column | str) -> Column:
-    """The first instant of the UTC hour that holds ``instant``."""
-    hour = dt.timedelta(hours=1)
-    return F.timestamp_micros(period_number(instant, hour) * micros(hour))
+    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))

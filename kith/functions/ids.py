@@ -1,25 +1,35 @@
-"""User ids as they appear in text."""
+"""User ids in text: an optional sign and ASCII digits that fit 64 bits."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign and ASCII digits, with any ASCII white space around them.
-ID_PATTERN = r"\A\s*[+-]?[0-9]+\s*\z"
+# An id that is the whole text, or a whole comma-separated token, apart from ASCII white space.
+LONE_ID = r"\A\s*[+-]?[0-9]+\s*\z"
+COMMA_SEPARATED = r"(?<![^,])\s*+([+-]?[0-9]++)\s*+(?![^,])"
+
+# An id between any two commas or white-space characters.
+LOOSELY_SEPARATED = r"(?<![^,\s])([+-]?[0-9]++)(?![^,\s])"
 
 
 def parse_id(text: Column) -> Column:
-    """The id that ``text`` spells, or null if it is malformed or does not fit 64 bits."""
-    return F.when(text.rlike(ID_PATTERN), text.try_cast("bigint"))
+    """The id that ``text`` spells, or null."""
+    return F.when(text.rlike(LONE_ID), text.try_cast("bigint"))
+
+
+def id_tokens(text: Column, separation: str) -> Column:
+    """The tokens of a list that look like ids, in their order; they may still be too large."""
+    # Nearly every list is just digits and commas, and splitting is several times faster.
+    plain = F.when(text.rlike(r"\A[0-9,]*+\z"), F.array_remove(F.split(text, ","), ""))
+    return plain.otherwise(F.regexp_extract_all(text, F.lit(separation)))
 
 
-def parse_ids(tokens: Column) -> Column:
-    """The ids among an array of tokens, in their order and with repeats."""
-    return F.array_compact(F.transform(tokens, parse_id))
+def parse_ids(text: Column, separation: str) -> Column:
+    """The ids in a list, in their order and with repeats. Other tokens are skipped."""
+    return F.array_compact(id_tokens(text, separation).try_cast("array<bigint>"))
 
 
-def join_ids(ids: Column | str) -> Column:
-    """An array of ids as comma-separated decimal text."""
-    ids = F.col(ids) if isinstance(ids, str) else ids
-    return F.array_join(ids.cast("array<string>"), ",")
+def join_ids(ids: str) -> Column:
+    """A column of id arrays as comma-separated decimal text."""
+    return F.expr(f"array_join(cast({ids} AS array<string>), ',')")

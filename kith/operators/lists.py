@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from kith.functions.numbers import hash_bucket
 from kith.operators.joins import lookup, lookup_ends, lookup_user
-from kith.operators.links import PAIR, both_ways, explode_links, friendships, proper_links
+from kith.operators.links import PAIR, both_ways, friendships, proper_links
 from kith.operators.relational import grouped
 from kith.sources.scratch import save, save_counted
 
@@ -22,6 +22,9 @@ from kith.sources.scratch import save, save_counted
 SHARD_SIZE_SETTING = "spark.kith.shardSize"
 DEFAULT_SHARD_SIZE = 2048
 
+# As a one-row generator this is computed once; a plain column would be copied into later filters.
+_INTERSECTION = "explode(array(coalesce(array_intersect(friends_a, friends_b), array()))) AS mutual"
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -37,10 +40,10 @@ class Overlap:
 
     def rows(self) -> DataFrame:
         """One row per pair and ``mutual_id``."""
-        rows = self.whole.selectExpr(*self.pair_columns, "explode_outer(mutual) AS mutual_id")
-        if self.scattered is not None:
-            rows = rows.unionByName(self.scattered)
-        return rows.where("mutual_id IS NOT NULL")
+        rows = self.whole.selectExpr(*self.pair_columns, "explode(mutual) AS mutual_id")
+        if self.scattered is None:
+            return rows
+        return rows.unionByName(self.scattered.where("mutual_id IS NOT NULL"))
 
     def counts(self) -> DataFrame:
         """Every pair with its ``mutual_count``, which may be 0."""
@@ -82,11 +85,6 @@ class FriendLists:
         keys = ["user_id", f"{hash_bucket(count, 'friend_id')} AS shard", f"{count} AS shard_count"]
         return cls(save(grouped(links, keys, friends="collect_set(friend_id)")), hubs)
 
-    @classmethod
-    def of_adjacency(cls, adjacency: DataFrame) -> FriendLists:
-        """The lists in rows of ``user_id, friends``, uniting the rows of each user."""
-        return cls.of(explode_links(save(adjacency)))
-
     @classmethod
     def of_friendships(cls, pairs: DataFrame) -> FriendLists:
         """The lists of the undirected graph made of ``pairs``."""
@@ -133,9 +131,7 @@ class FriendLists:
         if self.hubs is not None:
             scattered = self._probe_hubs(pairs)
             pairs = lookup_ends(pairs, self.hubs.select("user_id"), "left_anti")
-        whole = lookup_ends(pairs, self.ordinary()).selectExpr(
-            *columns, "coalesce(array_intersect(friends_a, friends_b), array()) AS mutual"
-        )
+        whole = lookup_ends(pairs, self.ordinary()).selectExpr(*columns, _INTERSECTION)
         return Overlap(columns, whole, scattered)
 
     def friend_overlap(self) -> Overlap:
@@ -148,9 +144,9 @@ class FriendLists:
             "user_id AS user_a", "explode(friends) AS user_b", "friends AS friends_a"
         ).where("user_a < user_b")
         whole = (
-            lookup_user(offers, ordinary, "user_b", "inner")
-            .where("array_contains(friends, user_a)")
-            .selectExpr(*PAIR, "array_intersect(friends_a, friends) AS mutual")
+            lookup(offers, ordinary.toDF("user_b", "friends_b"), "user_b", "inner")
+            .where("array_contains(friends_b, user_a)")
+            .selectExpr(*PAIR, _INTERSECTION)
         )
         if self.hubs is None:
             return Overlap(PAIR, whole)

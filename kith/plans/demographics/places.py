@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from kith.operators.joins import lookup, lookup_ends
 from kith.operators.links import friendships
 from kith.operators.people import PLACE, user_places
-from kith.operators.relational import grouped
+from kith.operators.relational import grouped, stack
+from kith.sources.scratch import save
 
 _FRIEND_PLACE = ["friend_state", "friend_city"]
 
@@ -23,13 +24,13 @@ def city_friendship_flows(links: DataFrame, profiles: DataFrame) -> DataFrame:
         "stack(2, state_a, city_a, state_b, city_b, state_b, city_b, state_a, city_a)"
         " AS (state, city, friend_state, friend_city)"
     )
-    flows = grouped(ties, [*PLACE, *_FRIEND_PLACE], ties="count(*)")
-    sizes = grouped(homes, PLACE, residents="count(*)")
-    flows = lookup(flows, sizes.toDF(*_FRIEND_PLACE, "friend_residents"), _FRIEND_PLACE, "inner")
-    return flows.join(sizes, PLACE).selectExpr(
-        *PLACE,
-        *_FRIEND_PLACE,
-        "ties",
-        "ties / sum(ties) OVER (PARTITION BY state, city) AS share",
+    flows = save(grouped(ties, [*PLACE, *_FRIEND_PLACE], ties="count(*)"))
+    totals = save(
+        grouped(stack(homes, flows), PLACE, residents="count(user_id)", all_ties="sum(ties)")
+    )
+    far_ends = totals.drop("all_ties").toDF(*_FRIEND_PLACE, "friend_residents")
+    return lookup(lookup(flows, totals, PLACE), far_ends, _FRIEND_PLACE).selectExpr(
+        *flows.columns,
+        "ties / all_ties AS share",
         "ties / (double(residents) * friend_residents) AS connectedness",
     )

@@ -38,6 +38,4 @@ def symmetric_adjacency_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored links as clean, symmetric adjacency text, read back from the written files."""
     output = new_folder(spark, "export")
     views.export_symmetric_adjacency(*read_network(spark, data_dir), output)
-    return layouts.ADJACENCY.read(spark, output).selectExpr(
-        "user_id", "coalesce(regexp_count(friends, ',') + 1, 0L) AS friend_count", "line"
-    )
+    return layouts.ADJACENCY.read(spark, output)

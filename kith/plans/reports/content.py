@@ -10,7 +10,7 @@ from kith.operators.links import PAIR, pair_of
 from kith.operators.lists import FriendLists
 from kith.operators.people import LABELS_BY_ID, average_friend_age, user_addresses, user_labels
 from kith.operators.ranking import numbered, top_k
-from kith.operators.relational import grouped, stack
+from kith.operators.relational import grouped
 from kith.sources.scratch import save
 
 TOP_PAIRS = 10
@@ -48,7 +48,9 @@ def mutual_friend_profiles(lists: FriendLists, profiles: DataFrame) -> DataFrame
     lone = lists.sizes().where("friend_count = 1")
     listed = lookup_user(lists.links(), lone, "user_id", "left_anti").selectExpr(*pair_of())
     labelled = lookup_user(lists.friend_overlap().rows(), user_labels(profiles), "mutual_id")
-    return grouped(stack(listed, labelled), PAIR, profiles=LABELS_BY_ID)
+    sharing = grouped(labelled, PAIR, labels=LABELS_BY_ID)
+    pairs = listed.distinct().join(sharing, PAIR, "left")
+    return pairs.selectExpr(*PAIR, "coalesce(labels, array()) AS profiles")
 
 
 def lowest_avg_friend_age(

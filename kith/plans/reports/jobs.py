@@ -12,14 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kith.operators.links import explode_links
 from kith.operators.lists import FriendLists
 from kith.operators.people import friend_ages, user_ages
 from kith.plans.reports import content
 from kith.sources import files, layouts
 from kith.sources.adjacency import read_adjacency, read_adjacency_loose
 from kith.sources.scratch import save, scratch_space
-from kith.sources.text import read_lines, write_lines, write_ranking
+from kith.sources.text import read_lines, write_lines, write_ranking, write_sorted_lines
 from kith.sources.users import parse_users, read_users
 
 log = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ class _Run:
 
     @cached_property
     def lists(self) -> FriendLists:
-        return FriendLists.of_adjacency(read_adjacency(self.spark, self.adjacency_path))
+        return FriendLists.of(read_adjacency(self.spark, self.adjacency_path))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -46,12 +45,11 @@ class _Run:
         return save(users.selectExpr("user_id", "first_name", "street", "city", "state", "dob"))
 
     def ages_by_link(self) -> DataFrame:
-        links = explode_links(read_adjacency_loose(self.spark, self.adjacency_path))
+        links = read_adjacency_loose(self.spark, self.adjacency_path)
         return friend_ages(links, user_ages(self.profiles, self.as_of))
 
     def mutual_friends(self, output: str) -> None:
-        lines = layouts.MUTUAL.render(content.mutual_friends(self.lists))
-        write_lines(lines, output, layouts.pair_text())
+        write_sorted_lines(layouts.MUTUAL.render(content.mutual_friends(self.lists)), output)
 
     def top_mutual_pairs(self, output: str, k: int = content.TOP_PAIRS) -> None:
         ranked = content.top_mutual_pairs(content.mutual_friends(self.lists), k)
@@ -59,7 +57,7 @@ class _Run:
 
     def mutual_friend_profiles(self, output: str) -> None:
         rows = content.mutual_friend_profiles(self.lists, self.profiles)
-        write_lines(layouts.PROFILES.render(rows), output, layouts.pair_text())
+        write_sorted_lines(layouts.PROFILES.render(rows), output)
 
     def lowest_avg_friend_age(self, output: str, k: int = content.YOUNGEST_CIRCLES) -> None:
         ranked = content.lowest_avg_friend_age(self.ages_by_link(), self.profiles, k)

@@ -1,65 +1,86 @@
-"""Friend lists as text, in a strict tab-separated form and a loose one."""
+"""Friend lists as text, in a strict tab-separated form and a loose one.
+
+The ``parse`` functions keep one row per line. The ``links`` functions give one row per listed id
+and take a long line apart piece by piece, so that a hub's list never becomes a single array.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.functions.ids import parse_id, parse_ids
+from kith.functions.ids import COMMA_SEPARATED, LOOSELY_SEPARATED, id_tokens, parse_id, parse_ids
 from kith.sources.text import read_lines
 
 # Control characters and spaces at either end of a line; Spark's own trim leaves tabs in place.
 PADDING = r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]++\z"
 
-# What separates ids in the loose form.
-LOOSE_SEPARATOR = r"[,\s]"
+PIECE_LENGTH = 16_384
+
+
+def _split_at_tabs(lines: DataFrame) -> DataFrame:
+    """Add ``user_id``, ``status`` and the text of the ``listed`` friends."""
+    status = (
+        "CASE WHEN user_id IS NULL THEN 'bad_owner' WHEN size(fields) = 1 THEN 'no_list'"
+        " WHEN size(fields) = 2 THEN 'ok' ELSE 'extra_fields' END"
+    )
+    is_padded = "least(ascii(line), ascii(right(line, 1))) <= ascii(' ')"
+    trimmed = f"if({is_padded}, regexp_replace(line, r'{PADDING}', ''), line)"
+    return (
+        lines.selectExpr("*", f"split({trimmed}, chr(9), 3) AS fields")
+        .withColumn("user_id", parse_id(F.get("fields", 0)))
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr("* EXCEPT (fields)", "if(status = 'ok', fields[1], '') AS listed")
+    )
+
+
+def _split_loosely(lines: DataFrame) -> DataFrame:
+    """``user_id, listed``. Lines are not trimmed: one that starts with a separator has no owner."""
+    parts = F.split("line", r"[,\s]", 2)
+    split = lines.select(parse_id(F.get(parts, 0)), F.get(parts, 1)).toDF("user_id", "listed")
+    return split.where("user_id IS NOT NULL").fillna("")
+
+
+def _links(split: DataFrame, separators: str, separation: str) -> DataFrame:
+    cut_up = rf"regexp_extract_all(listed, r'(?s).{{1,{PIECE_LENGTH}}}+[^{separators}]*+', 0)"
+    pieces = f"if(octet_length(listed) <= {PIECE_LENGTH}, array(listed), {cut_up})"
+    return (
+        split.selectExpr("user_id", f"explode({pieces}) AS piece")
+        .select("user_id", F.explode(id_tokens(F.col("piece"), separation)).alias("token"))
+        .selectExpr("user_id", "try_cast(token AS bigint) AS friend_id")
+        .where("friend_id IS NOT NULL")
+    )
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
-    """Add ``status, user_id, friends, bad_tokens`` to lines of ``owner<TAB>friend,friend,...``.
+    """Add ``user_id, status, friends, bad_tokens`` to lines of ``owner<TAB>friend,friend,...``.
 
     ``status`` is ``bad_owner`` if the first field is no id, ``no_list`` for a lone owner,
     ``extra_fields`` for more than two fields, and otherwise ``ok``. Only ``ok`` lines have friends:
     in their order, with repeats and self-links. ``bad_tokens`` counts the non-empty non-ids there.
     """
-    fields, tokens = F.col("_fields"), F.col("_tokens")
-    status = (
-        F.when(F.col("user_id").isNull(), "bad_owner")
-        .when(F.size(fields) == 1, "no_list")
-        .when(F.size(fields) > 2, "extra_fields")
-        .otherwise("ok")
-    )
-    listed = F.when(F.col("status") == "ok", F.get(fields, 1)).otherwise("")
-    return (
-        lines.withColumn("_fields", F.split(F.regexp_replace("line", PADDING, ""), "\t", 3))
-        .withColumn("user_id", parse_id(F.get(fields, 0)))
-        .withColumn("status", status)
-        .withColumn("_tokens", F.array_remove(F.split(listed, ","), ""))
-        .withColumn("friends", parse_ids(tokens))
-        .withColumn("bad_tokens", (F.size(tokens) - F.size("friends")).cast("bigint"))
-        .drop("_fields", "_tokens")
+    friends = parse_ids(F.col("listed"), COMMA_SEPARATED)
+    return _split_at_tabs(lines).withColumn("friends", friends).selectExpr(
+        "* EXCEPT (listed)", "bigint(regexp_count(listed, '[^,]+') - size(friends)) AS bad_tokens"
     )
 
 
 def parse_adjacency_loose(lines: DataFrame) -> DataFrame:
-    """``user_id, friends`` for each line that starts with an id.
+    """``user_id, friends`` for each line that starts with an id; commas or white space separate."""
+    split = _split_loosely(lines)
+    return split.select("user_id", parse_ids(F.col("listed"), LOOSELY_SEPARATED).alias("friends"))
 
-    Any comma or white space separates ids, and tokens that are no ids are skipped. The line is not
-    trimmed, so one that starts with a separator has no owner.
-    """
-    parts = F.split("line", LOOSE_SEPARATOR, 2)
-    tokens = F.split(F.coalesce(F.get(parts, 1), F.lit("")), LOOSE_SEPARATOR)
-    return lines.select(
-        parse_id(F.get(parts, 0)).alias("user_id"), parse_ids(tokens).alias("friends")
-    ).where(F.col("user_id").isNotNull())
+
+def adjacency_links(lines: DataFrame) -> DataFrame:
+    """Every link in tab-separated lines, with repeats and self-links."""
+    return _links(_split_at_tabs(lines), ",", COMMA_SEPARATED)
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
-    """``user_id, friends`` for each line with a valid owner in tab-separated text files."""
-    parsed = parse_adjacency(read_lines(spark, path))
-    return parsed.select("user_id", "friends").where(F.col("user_id").isNotNull())
+    """Every link in tab-separated text files, with repeats and self-links."""
+    return adjacency_links(read_lines(spark, path))
 
 
 def read_adjacency_loose(spark: SparkSession, path: str) -> DataFrame:
-    """``user_id, friends`` for each line with a valid owner in loosely separated text files."""
-    return parse_adjacency_loose(read_lines(spark, path))
+    """Every link in loosely separated text files, with repeats and self-links."""
+    return _links(_split_loosely(read_lines(spark, path)), r",\s", LOOSELY_SEPARATED)

@@ -13,79 +13,78 @@ from kith.functions.people import label_list
 from kith.sources.text import read_lines
 
 
-def pair_text() -> Column:
-    """``user_a,user_b``. Pair reports are sorted by this text, so ``0,10`` precedes ``0,2``."""
-    return F.concat_ws(",", "user_a", "user_b")
-
-
-def _or_nothing(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
-
-
 @dataclass(frozen=True)
 class Layout:
-    """Tab-separated ``fields``, read back by a ``pattern`` with one group per typed column."""
+    """A line of comma-separated ``key`` ids, a tab, and a ``value``.
 
-    fields: Callable[[], list[Column | str]]
+    ``pattern`` says what a well-formed value looks like, and ``parts`` takes one apart again.
+    """
+
+    key: tuple[str, ...]
+    value: Callable[[], Column]
     pattern: str
-    columns: dict[str, str]
+    parts: tuple[str, ...]
 
     def render(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``line``."""
-        return rows.withColumn("line", F.concat_ws("\t", *self.fields()))
+        return rows.withColumn("line", F.concat_ws("\t", F.concat_ws(",", *self.key), self.value()))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The typed columns and ``line`` of a written folder. A malformed line fails the read."""
-        whole = rf"(?s)\A{self.pattern}\z"
-        malformed = F.raise_error(F.concat(F.lit("malformed report line: "), "line"))
-        checked = F.when(F.col("line").rlike(whole), F.col("line")).otherwise(malformed)
-        parsed = []
-        for group, (name, data_type) in enumerate(self.columns.items(), start=1):
-            text = F.regexp_extract("line", whole, group)
-            parsed.append(F.when(text != "", text).cast(data_type).alias(name))
-        return read_lines(spark, path).select(checked.alias("line")).select(*parsed, "line")
-
+        ids = ",".join([r"-?\d+"] * len(self.key))
+        well_formed = rf"line RLIKE r'(?s)\A{ids}\t{self.pattern}\z'"
+        checked = f"if({well_formed}, line, raise_error('malformed report line: ' || line))"
+        key = [f"bigint(split_part(key, ',', {n})) AS {name}" for n, name in enumerate(self.key, 1)]
+        return (
+            read_lines(spark, path)
+            .selectExpr("line", rf"substring_index({checked}, '\t', 1) AS key")
+            .selectExpr("*", "substring(line, length(key) + 2) AS value")
+            .selectExpr(*key, *self.parts, "line")
+        )
 
-_PAIR_COLUMNS = {"user_a": "bigint", "user_b": "bigint"}
 
 # 0,1<TAB>2,10
-MUTUAL = Layout(
-    lambda: [pair_text(), join_ids("mutual")],
-    r"(-?\d+),(-?\d+)\t([-\d,]+)",
-    {**_PAIR_COLUMNS, "mutual": "string"},
-)
+MUTUAL = Layout(("user_a", "user_b"), lambda: join_ids("mutual"), r"[-\d,]+", ("value AS mutual",))
 
 # 0,1<TAB>2<TAB>2,10
 PAIR_COUNTS = Layout(
-    lambda: [pair_text(), "mutual_count", join_ids("mutual")],
-    r"(-?\d+),(-?\d+)\t(\d+)\t([-\d,]+)",
-    {**_PAIR_COLUMNS, "mutual_count": "bigint", "mutual": "string"},
+    ("user_a", "user_b"),
+    lambda: F.concat_ws("\t", "mutual_count", join_ids("mutual")),
+    r"\d+\t[-\d,]+",
+    (
+        r"bigint(substring_index(value, '\t', 1)) AS mutual_count",
+        r"substring_index(value, '\t', -1) AS mutual",
+    ),
 )
 
 # 0,1<TAB>[Cy: Canton,Hal: Hilo]
 PROFILES = Layout(
-    lambda: [pair_text(), label_list("profiles")],
-    r"(-?\d+),(-?\d+)\t(\[.*\])",
-    {**_PAIR_COLUMNS, "profiles": "string"},
+    ("user_a", "user_b"), lambda: label_list("profiles"), r"\[.*\]", ("value AS profiles",)
 )
 
 # 0<TAB>40, or 0<TAB> for a friend of unknown age
 FRIEND_AGES = Layout(
-    lambda: ["user_id", _or_nothing("friend_age")],
-    r"(-?\d+)\t(-?\d*)",
-    {"user_id": "bigint", "friend_age": "bigint"},
+    ("user_id",),
+    lambda: F.expr("coalesce(string(friend_age), '')"),
+    r"(-?\d+)?",
+    ("bigint(nullif(value, '')) AS friend_age",),
 )
 
 # 0<TAB>1 Oak St, Austin, Texas, 36
 AVERAGE_AGE = Layout(
-    lambda: ["user_id", F.concat_ws(", ", _or_nothing("address"), "avg_friend_age")],
-    r"(-?\d+)\t(.*), (-?\d+)",
-    {"user_id": "bigint", "address": "string", "avg_friend_age": "bigint"},
+    ("user_id",),
+    lambda: F.expr("coalesce(address, '') || ', ' || avg_friend_age"),
+    r".*, -?\d+",
+    (
+        r"nullif(regexp_replace(value, r', -?\d+\z', ''), '') AS address",
+        "bigint(substring_index(value, ' ', -1)) AS avg_friend_age",
+    ),
 )
 
 # 0<TAB>1,2,10, or 0<TAB> without friends
 ADJACENCY = Layout(
-    lambda: ["user_id", join_ids("friends")],
-    r"(-?\d+)\t([-\d,]*)",
-    {"user_id": "bigint", "friends": "string"},
+    ("user_id",),
+    lambda: join_ids("friends"),
+    r"[-\d,]*",
+    ("if(value = '', 0L, length(value) - length(replace(value, ',')) + 1) AS friend_count",),
 )

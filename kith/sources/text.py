@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.sources.scratch import new_folder
+from kith.sources.scratch import discard, new_folder, save
 from kith.sources.tables import read_table
 
 
@@ -23,10 +23,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(str(path)).select(origin.alias("origin"), F.col("value").alias("line"))
 
 
-def write_lines(rows: DataFrame, path: str, order: Column | str | None = None) -> None:
-    """Write ``line`` to a new folder. With ``order``, the files in name order are sorted by it."""
-    ordered = rows if order is None else rows.orderBy(order)
-    ordered.select("line").write.mode("errorifexists").text(str(path))
+def write_lines(rows: DataFrame, path: str) -> None:
+    """Write the column ``line`` to a new folder."""
+    rows.select("line").write.mode("errorifexists").text(str(path))
+
+
+def write_sorted_lines(rows: DataFrame, path: str) -> None:
+    """Write lines in parallel so that the files, taken in name order, are in byte order.
+
+    They are saved first, because a global sort runs its input once more to choose its ranges.
+    """
+    lines = save(rows.select("line"))
+    write_lines(lines.orderBy("line"), path)
+    discard(lines)
 
 
 def write_ranking(ranked: DataFrame, path: str) -> None:
@@ -47,5 +56,5 @@ def restore_adjacency(spark: SparkSession, data_dir: str) -> str:
 def restore_users(spark: SparkSession, data_dir: str) -> str:
     """Turn the user export, archived as a table of lines, back into text files in its order."""
     path = new_folder(spark, "users")
-    write_lines(read_table(spark, data_dir, "user_lines"), path, order="line_no")
+    write_lines(read_table(spark, data_dir, "user_lines").orderBy("line_no"), path)
     return path

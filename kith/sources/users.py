@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.functions.dates import parse_birth_date
+from kith.functions.dates import BIRTH_DATE_PATTERN, parse_birth_date
 from kith.functions.ids import parse_id
 from kith.sources.text import read_lines
 
@@ -34,10 +34,10 @@ def parse_users(lines: DataFrame) -> DataFrame:
     Text stays verbatim and is null where empty or missing. ``reject_reason`` is ``bad_id``,
     ``bad_dob`` or null; a flagged line keeps its other values.
     """
-    field = {name: F.get("_fields", index) for index, name in enumerate(USER_FIELDS)}
-    values = {name: F.when(text != "", text) for name, text in field.items()}
-    values.update(user_id=_line_id(), dob=parse_birth_date(field["dob"]))
-    reason = F.when(F.col("user_id").isNull(), "bad_id").when(F.col("dob").isNull(), "bad_dob")
+    field = {name: F.expr(f"nullif(get(_fields, {n}), '')") for n, name in enumerate(USER_FIELDS)}
+    values = field | {"user_id": _line_id(), "dob": parse_birth_date(field["dob"])}
+    is_dated = F.coalesce(field["dob"].rlike(BIRTH_DATE_PATTERN), F.lit(False))
+    reason = F.when(F.isnull("user_id"), "bad_id").when(~is_dated, "bad_dob")
     return (
         lines.withColumn("_fields", F.split("line", ",", len(USER_FIELDS) + 1))
         .withColumns(values)

@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kith.functions.dates import age_on, parse_birth_date, utc_date, utc_hour
-from kith.functions.ids import parse_id
+from kith.functions.dates import HOUR, age_on, parse_birth_date, period_number, utc_date
+from kith.functions.ids import COMMA_SEPARATED, parse_id, parse_ids
 from kith.functions.people import address, label
 from tests.support.compare import rows
 from tests.support.networks import frame
@@ -24,6 +24,8 @@ def test_an_id_is_a_sign_and_ascii_digits_that_fit_64_bits(spark):
     invalid += [str(2**63), str(-(2**63) - 1)]
     expected = valid | dict.fromkeys(invalid)
     assert evaluated(spark, "string", expected, parse_id) == expected
+    as_list = {",".join(expected): list(valid.values())}
+    assert evaluated(spark, "string", as_list, lambda x: parse_ids(x, COMMA_SEPARATED)) == as_list
 
 
 def test_birth_dates_roll_over_and_allow_trailing_text(spark):
@@ -56,8 +58,8 @@ def test_calendar_units_are_utc_in_any_session_and_before_1970(spark):
     moment = dt.datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=dt.UTC)
     with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         table = frame(spark, "moment timestamp", [(moment,)])
-        found = rows(table.select(utc_date("moment"), F.unix_seconds(utc_hour("moment"))))
-    assert found == [(dt.date(1969, 12, 31), -3600)]
+        found = rows(table.select(utc_date("moment"), period_number("moment", HOUR)))
+    assert found == [(dt.date(1969, 12, 31), -1)]
 
 
 def test_missing_parts_of_labels_and_addresses_are_left_empty(spark):
