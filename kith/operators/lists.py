@@ -8,6 +8,8 @@ shard that could hold it, so the pair costs a constant times its shorter list.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,12 @@ DEFAULT_SHARD_SIZE = 2048
 _INTERSECTION = "explode(array(coalesce(array_intersect(friends_a, friends_b), array()))) AS mutual"
 
 
+def _per_shard(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every ``shard`` of its user; a null ``shard_count`` stands for 1."""
+    shard = "explode(sequence(0, coalesce(shard_count, 1) - 1)) AS shard"
+    return rows.selectExpr("* EXCEPT (shard_count)", shard)
+
+
 @dataclass(frozen=True)
 class Overlap:
     """The ids that both users of a pair list, for a set of distinct pairs.
@@ -70,6 +78,7 @@ class FriendLists:
 
     shards: DataFrame
     hubs: DataFrame | None
+    is_pinned: bool = False
 
     @classmethod
     def of(cls, links: DataFrame) -> FriendLists:
@@ -113,16 +122,37 @@ class FriendLists:
             return self.shards.selectExpr("user_id", f"bigint(size(friends)) AS {name}")
         return grouped(self.shards, "user_id", **{name: "sum(size(friends))"})
 
+    def only(self, users: DataFrame) -> FriendLists:
+        """Just the lists of some distinct users, so that work on them does not shuffle the rest."""
+        return FriendLists(save(lookup(self.shards, users, "user_id", "left_semi")), self.hubs)
+
+    @contextmanager
+    def pinned(self) -> Iterator[FriendLists]:
+        """The lists cached in join order, so that a loop of ``send`` calls shuffles them only once.
+
+        The cache rests on the saved table, from which Spark rebuilds what a lost executor held.
+        """
+        partitions = max(len(self.shards.inputFiles()), 1)
+        key = self._shard_key()
+        cached = self.shards.repartition(partitions, *key).sortWithinPartitions(*key).persist()
+        try:
+            yield FriendLists(cached, self.hubs, is_pinned=True)
+        finally:
+            cached.unpersist()
+
     def send(self, messages: DataFrame) -> DataFrame:
         """Deliver each row to everybody whom its ``user_id`` lists.
 
-        In the result ``user_id`` is the receiver and ``sender`` the owner of the list.
+        In the result ``user_id`` is the receiver and ``sender`` the owner of the list. Pinned lists
+        give up the splitting of skewed joins, so they suit a bounded number of rows per sender.
         """
         payload = [name for name in messages.columns if name != "user_id"]
-        if self.hubs is None:
-            addressed = lookup(messages, self.shards, "user_id", "inner")
+        if self.hubs is not None:
+            messages = _per_shard(lookup_user(messages, self.hubs, "user_id"))
+        if self.is_pinned:
+            addressed = messages.join(self.shards, self._shard_key())
         else:
-            addressed = self._with_shards(lookup_user(messages, self.hubs, "user_id"), "inner")
+            addressed = lookup(messages, self.shards, self._shard_key(), "inner")
         return addressed.selectExpr("explode(friends) AS user_id", "user_id AS sender", *payload)
 
     def overlap(self, pairs: DataFrame) -> Overlap:
@@ -161,10 +191,8 @@ class FriendLists:
         to_hubs = lookup_user(self.links(), self.hubs, "friend_id", "left_semi")
         return friendships(self.hub_links().unionByName(to_hubs))
 
-    def _with_shards(self, rows: DataFrame, how: str) -> DataFrame:
-        """Join each row, which carries its user's ``shard_count``, to all that user's shards."""
-        copies = rows.selectExpr("*", "explode(sequence(0, coalesce(shard_count, 1) - 1)) AS shard")
-        return lookup(copies.drop("shard_count"), self.shards, ["user_id", "shard"], how)
+    def _shard_key(self) -> list[str]:
+        return ["user_id"] if self.hubs is None else ["user_id", "shard"]
 
     def _probe_hubs(self, pairs: DataFrame) -> DataFrame:
         """For the pairs with a hub, look for each id of the shorter list in the longer one."""
@@ -181,11 +209,11 @@ class FriendLists:
             )
         )
         probes = (
-            self._with_shards(oriented, "left")
+            lookup(_per_shard(oriented), self.shards, self._shard_key())
             .selectExpr("pair", "hub AS user_id", "hub_shards", "explode_outer(friends) AS sought")
             .selectExpr("*", f"{hash_bucket('hub_shards', 'sought')} AS shard")
         )
         hub_shards = self.shards.where("shard_count > 1")
-        return lookup(probes, hub_shards, ["user_id", "shard"]).selectExpr(
+        return lookup(probes, hub_shards, self._shard_key()).selectExpr(
             "pair.*", "if(array_contains(friends, sought), sought, NULL) AS mutual_id"
         )

@@ -18,7 +18,9 @@ def label_communities(friends: FriendLists, steps: int = 10) -> DataFrame:
     and themselves, ties to the smallest.
     """
     labels = friends.sizes().selectExpr("user_id", "user_id AS community_id")
-    for _ in range(steps):
-        winners = most_frequent(stack(friends.send(labels), labels), ["user_id"], ["community_id"])
-        labels = save(winners.selectExpr("user_id", "community_id"), replacing=labels)
+    with friends.pinned() as pinned:
+        for _ in range(steps):
+            votes = stack(pinned.send(labels), labels)
+            winners = most_frequent(votes, ["user_id"], ["community_id"])
+            labels = save(winners.selectExpr("user_id", "community_id"), replacing=labels)
     return with_group_size(labels, "community_id", "community_size")

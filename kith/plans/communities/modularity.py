@@ -20,9 +20,12 @@ from kith.operators.relational import grouped, stack
 from kith.sources.scratch import discard, save, save_counted, save_measured
 
 MOVING_SHARE = 0.7
-MAX_SWEEPS = 12
 MIN_GAIN = 0.003
 
+# On a small graph a first sweep can gain nothing just by the luck of who may move.
+MIN_SWEEPS = 3
+MAX_SWEEPS = 12
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -37,45 +40,46 @@ class _Level:
     ends: int
 
 
-def _sweep(level: _Level, state: DataFrame, seed: int) -> DataFrame:
+def _sweep(arcs: DataFrame, state: DataFrame, ends: int, seed: int) -> DataFrame:
     """Each node's share of the ``modularity`` of ``state``, and its ``next_community``."""
-    neighbours = lookup_user(both_ways(level.ties), state.drop("strength"), "friend_id", "inner")
-    options = grouped(
-        stack(neighbours, state), ["user_id", "community"], weight="coalesce(sum(weight), 0)"
-    )
     totals = grouped(state, "community", total="sum(strength)")
-    priced = lookup_user(
-        lookup(options, totals, "community", "inner"),
-        state.withColumnRenamed("community", "home"),
-        "user_id",
-        "inner",
+    standing = lookup(state, totals, "community", "inner")
+    neighbours = lookup_user(arcs, standing.drop("strength"), "friend_id", "inner")
+    options = grouped(
+        stack(neighbours, standing),
+        ["user_id", "strength", "community", "total"],
+        is_home="any(weight IS NULL)",
+        weight="coalesce(sum(weight), 0)",
     )
-    expected = f"strength / {level.ends} * (total - if(community = home, strength, 0))"
-    tie_break = f"if(community = home, 1, {hash_fraction(seed, 'user_id', 'community')}) * 1e-9"
+    gain = f"weight - strength / {ends} * (total - if(is_home, strength, 0))"
+    tie_break = f"if(is_home, 1, {hash_fraction(seed, 'user_id', 'community')}) * 1e-9"
     may_move = f"{hash_fraction(seed, 'user_id')} < {MOVING_SHARE}"
     return grouped(
-        priced,
-        ["user_id", "strength", "home"],
-        next_community=f"if({may_move}, max_by(community, weight - {expected} + {tie_break}), home)",
-        modularity=f"sum(if(community = home, strength * (1 - total / {level.ends}), -weight))"
-        f" / {level.ends}",
+        options,
+        ["user_id", "strength"],
+        home="max_by(community, is_home)",
+        next_community=f"max_by(community, if(is_home OR {may_move}, {gain} + {tie_break}, NULL))",
+        modularity=f"sum(if(is_home, strength * (1 - total / {ends}), -weight)) / {ends}",
     )
 
 
 def _partition(level: _Level, min_gain: float) -> tuple[DataFrame, float]:
     """The best ``user_id, community`` that the sweeps find, and its modularity."""
+    arcs = save(lookup_user(both_ways(level.ties), level.nodes.drop("size"), "user_id", "inner"))
     state = level.nodes.selectExpr("user_id", "strength", "user_id AS community")
     best, best_modularity = None, -math.inf
-    for seed in range(MAX_SWEEPS + 1):
-        swept, sums = save_measured(_sweep(level, state, seed), q="coalesce(sum(modularity), 0)")
-        gain = sums["q"] - best_modularity
+    for sweep in range(MAX_SWEEPS + 1):
+        swept, sums = save_measured(
+            _sweep(arcs, state, level.ends, seed=sweep), modularity="coalesce(sum(modularity), 0)"
+        )
+        gain = sums["modularity"] - best_modularity
         state = swept.selectExpr("user_id", "strength", "next_community AS community")
         if gain > 0:
             discard(best)
-            best, best_modularity = swept, sums["q"]
-        # On a small graph the first sweeps can fail by the luck of who may move.
-        if gain < min_gain and seed >= 3:
+            best, best_modularity = swept, sums["modularity"]
+        if gain < min_gain and sweep >= MIN_SWEEPS:
             break
+    discard(arcs)
     return best.selectExpr("user_id", "home AS community"), best_modularity
 
 

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 
 from kith.functions.numbers import hash_bucket, hash_fraction
 from kith.operators.components import components
-from kith.operators.joins import lookup, lookup_user
+from kith.operators.joins import lookup
 from kith.operators.links import friendships
 from kith.operators.lists import FriendLists
 from kith.operators.relational import grouped, stack
 from kith.operators.timeline import ID_SLICES, look_back
-from kith.sources.scratch import discard, read_together, save, save_counted, save_measured
+from kith.sources.scratch import read_together, save, save_counted, save_measured
 
 # Nobody's estimate has a standard error above 0.5 / sqrt(samples).
-SAMPLES = 6000
+SAMPLES = 8000
 
 _VISIT = ["sample", "side", "user_id"]
 
@@ -54,48 +54,60 @@ def _draw_pairs(pairs: DataFrame, samples: int) -> tuple[DataFrame, float]:
     return ends, connected_share / max(end_count // 2, 1)
 
 
-def _pick(value: str, weight: str, *identity: str) -> str:
-    """Aggregate that picks one row's ``value``, with a chance proportional to ``weight``."""
-    return f"min_by({value}, -ln({hash_fraction(*identity)}) / ({weight}))"
+def _pick(value: str, weight: str) -> str:
+    """Aggregate that picks one arrival's ``value``, with a chance proportional to ``weight``."""
+    return f"min_by({value}, -ln({hash_fraction('sample', 'sender', 'user_id')}) / ({weight}))"
 
 
-def _advance(visits: DataFrame, friends: FriendLists) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Widen each sample by one hop.
+def _with_turns(visits: DataFrame) -> DataFrame:
+    """Mark the rows of the side that ``widens`` next: the one whose frontier has fewer links."""
+    balance = "sum(if(side, friend_count, -friend_count))"
+    turns = grouped(visits.where("frontier"), "sample", turn=f"{balance} <= 0")
+    marked = lookup(visits, turns, "sample", "inner")
+    return marked.selectExpr(*visits.columns, "side = turn AS widens")
 
-    ``visits`` has each side's last two layers. A ``frontier`` row counts the shortest ``paths`` to
-    its user and keeps one of them, chosen evenly, as its ``route`` without the starting user.
-    Returns the sides widened, the routes of the samples that met, and the visits of the others.
-    """
-    turns = save(
-        grouped(
-            visits.where("frontier"),
-            "sample",
-            turn="sum(if(side, friend_count, -friend_count)) <= 0",
-        )
-    )
-    visits = lookup(visits, turns, "sample", "inner")
-
-    def arrivals(rows: DataFrame) -> DataFrame:
-        return friends.send(rows.where("frontier AND side = turn").drop("friend_count"))
 
-    waiting = visits.where("frontier AND side != turn").selectExpr(
+def _meetings(visits: DataFrame, friends: FriendLists) -> DataFrame:
+    """For each sample whose sides meet in the next hop, the inner users of one shortest path."""
+    waiting = visits.where("frontier AND NOT widens").selectExpr(
         "sample", "user_id", "paths AS far_paths", "route AS far_route"
     )
-    joined = _pick("concat(route, far_route)", "paths * far_paths", "sample", "sender", "user_id")
-    met = save(grouped(arrivals(visits).join(waiting, ["sample", "user_id"]), "sample", via=joined))
+    met = friends.send(visits.where("frontier AND widens")).join(waiting, ["sample", "user_id"])
+    return grouped(met, "sample", via=_pick("concat(route, far_route)", "paths * far_paths"))
 
-    unmet = lookup(visits, met, "sample", "left_anti")
+
+def _widened(visits: DataFrame, friends: FriendLists, sizes: DataFrame) -> DataFrame:
+    """Each side's last two layers after one more hop."""
+    arrivals = friends.send(visits.where("frontier AND widens"))
     reached = grouped(
-        arrivals(unmet).join(unmet.where("side = turn"), _VISIT, "left_anti"),
+        arrivals.join(visits.where("widens"), _VISIT, "left_anti"),
         _VISIT,
-        route=f"array_append({_pick('route', 'paths', 'sample', 'sender', 'user_id')}, user_id)",
+        route=f"array_append({_pick('route', 'paths')}, user_id)",
         paths="sum(paths)",
         frontier="true",
     )
-    kept = unmet.where("frontier OR side != turn").selectExpr(
-        *_VISIT, "route", "paths", "friend_count", "frontier AND side != turn AS frontier"
+    kept = visits.where("frontier OR NOT widens").selectExpr(
+        *_VISIT, "route", "paths", "friend_count", "frontier AND NOT widens AS frontier"
     )
-    return turns, met, stack(kept, lookup_user(reached, friends.sizes(), "user_id", "inner"))
+    return stack(kept, reached.join(sizes, "user_id"))
+
+
+def _sample_paths(ends: DataFrame, friends: FriendLists, sizes: DataFrame) -> DataFrame:
+    """``sample, via``: one of each pair's shortest paths, all being equally likely.
+
+    A ``frontier`` row counts the shortest ``paths`` from its side's start to its user, and keeps
+    one of them as its ``route``, without the start. So nothing has to be traced back afterwards.
+    """
+    visits = ends.join(sizes, "user_id").selectExpr(
+        "*", "cast(array() AS array<bigint>) AS route", "1D AS paths", "true AS frontier"
+    )
+    found, searching = [], True
+    while searching:
+        visits = save(_with_turns(visits), replacing=visits)
+        found.append(save(_meetings(visits, friends)))
+        unmet = lookup(visits, found[-1], "sample", "left_anti")
+        visits, searching = save_counted(_widened(unmet, friends, sizes), replacing=visits)
+    return read_together(found)
 
 
 def betweenness(links: DataFrame, samples: int = SAMPLES) -> DataFrame:
@@ -103,15 +115,6 @@ def betweenness(links: DataFrame, samples: int = SAMPLES) -> DataFrame:
     pairs = save(friendships(links))
     friends = FriendLists.of_friendships(pairs)
     ends, weight = _draw_pairs(pairs, samples)
-    visits = lookup_user(ends, friends.sizes(), "user_id", "inner").selectExpr(
-        "*", "cast(array() AS array<bigint>) AS route", "1D AS paths", "true AS frontier"
-    )
-    visits, routes, searching = save(visits), [], True
-    while searching:
-        turns, met, widened = _advance(visits, friends)
-        visits, searching = save_counted(widened, replacing=visits)
-        discard(turns)
-        routes.append(met)
-    passed = read_together(routes).selectExpr("explode(via) AS user_id", "sample")
-    everybody = stack(passed, friends.sizes())
-    return grouped(everybody, "user_id", betweenness=f"count(sample) * {weight}D")
+    sizes = save(friends.sizes())
+    passed = _sample_paths(ends, friends, sizes).selectExpr("explode(via) AS user_id", "sample")
+    return grouped(stack(passed, sizes), "user_id", betweenness=f"count(sample) * {weight}D")

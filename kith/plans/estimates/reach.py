@@ -22,10 +22,21 @@ def _within_one_hop(friends: FriendLists, precision: int) -> DataFrame:
     return grouped(members, "user_id", sketch=f"hll_sketch_agg(id, {precision})")
 
 
+def _passed_on(friends: FriendLists, balls: DataFrame) -> DataFrame:
+    # Similar sketches compress so well that their files look small enough to broadcast.
+    return friends.send(balls.hint("merge"))
+
+
+def _total(balls: DataFrame, hops: int, reached: str) -> DataFrame:
+    return save(
+        grouped(balls, [], hops=str(hops), users="count(*)", pairs=f"coalesce(sum({reached}), 0)")
+    )
+
+
 def two_hop_reach(friends: FriendLists, precision: int = REACH_PRECISION) -> DataFrame:
     """``user_id, friend_count, reach``: about how many others are friends or friends of those."""
     return grouped(
-        friends.send(save(_within_one_hop(friends, precision))),
+        _passed_on(friends, _within_one_hop(friends, precision)),
         "user_id",
         friend_count="count(*)",
         reach="greatest(hll_sketch_estimate(hll_union_agg(sketch)) - 1, count(*))",
@@ -36,17 +47,13 @@ def hop_distribution(
     friends: FriendLists, max_hops: int = 6, precision: int = HOP_PRECISION
 ) -> DataFrame:
     """``hops, users, pairs``: about how many ordered pairs are at most that many hops apart."""
-    totals = [save(grouped(friends.sizes(), [], **_totals(1, "friend_count")))]
+    totals = [_total(friends.sizes(), 1, "friend_count")]
     balls = _within_one_hop(friends, precision)
     for hops in range(2, max_hops + 1):
-        wider = grouped(friends.send(balls), "user_id", sketch="hll_union_agg(sketch)")
+        wider = grouped(_passed_on(friends, balls), "user_id", sketch="hll_union_agg(sketch)")
         balls = save(wider, replacing=balls)
-        totals.append(save(grouped(balls, [], **_totals(hops, "hll_sketch_estimate(sketch) - 1"))))
+        totals.append(_total(balls, hops, "hll_sketch_estimate(sketch) - 1"))
     discard(balls)
     return read_together(totals).selectExpr(
         "hops", "users", "max(pairs) OVER (ORDER BY hops) AS pairs"
     )
-
-
-def _totals(hops: int, reached: str) -> dict[str, str]:
-    return {"hops": str(hops), "users": "count(*)", "pairs": f"coalesce(sum({reached}), 0)"}

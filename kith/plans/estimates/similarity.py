@@ -33,7 +33,7 @@ def _postings(friends: FriendLists) -> DataFrame:
 
 
 def similar_users(friends: FriendLists, threshold: float = 0.5) -> DataFrame:
-    """All pairs with at least two ``shared_friends`` and a Jaccard ``similarity`` of ``threshold``."""
+    """Pairs with two or more ``shared_friends`` and a Jaccard ``similarity`` from ``threshold``."""
     # The share of their two list sizes together that a similar pair has in common, a hair under.
     share = threshold / (1 + threshold) - 1e-12
     prefixes = _postings(friends).where(

@@ -52,7 +52,7 @@ def triangle_estimate(links: DataFrame, enough_closed: int = ENOUGH_CLOSED) -> D
     """One row with the exact ``friendships`` and ``wedges`` and the estimated ``triangles``.
 
     The sample grows until it holds ``enough_closed`` triangles, so its size depends on how
-    close-knit the graph is and not on how large. Where that would take every wedge, they are counted.
+    close-knit the graph is, not on how large. If that would take every wedge, the count is exact.
     """
     pairs = save(friendships(links))
     return grouped(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from kith.functions.ids import join_ids
 from kith.plans.ingest import loads
 from kith.plans.ingest.audit import audit_adjacency
-from kith.sources.adjacency import read_adjacency_loose
+from kith.sources.adjacency import parse_adjacency_loose
 from kith.sources.scratch import new_folder
 from kith.sources.tables import REPORTING_DATE, read_table
-from kith.sources.text import restore_adjacency, restore_users
+from kith.sources.text import read_lines, restore_adjacency, restore_users
 from kith.sources.users import USER_FIELDS, read_users
 
 
@@ -33,7 +33,7 @@ def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_adjacency_loose(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friend lists in the adjacency export when any comma or white space separates ids."""
-    adjacency = read_adjacency_loose(spark, restore_adjacency(spark, data_dir))
+    adjacency = parse_adjacency_loose(read_lines(spark, restore_adjacency(spark, data_dir)))
     return adjacency.select("user_id", *_friends_as_text())
 
 

@@ -19,6 +19,14 @@ def _exports(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return restore_adjacency(spark, data_dir), restore_users(spark, data_dir)
 
 
+def _read_top_pairs(spark: SparkSession, report: str) -> DataFrame:
+    return numbered(layouts.PAIR_COUNTS.read(spark, report), content.most_mutual_first())
+
+
+def _read_youngest(spark: SparkSession, report: str) -> DataFrame:
+    return numbered(layouts.AVERAGE_AGE.read(spark, report), content.oldest_circle_first())
+
+
 def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friends that each pair of friends shares."""
     output = new_folder(spark, "report")
@@ -30,7 +38,7 @@ def top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten friendships with the most common friends."""
     output = new_folder(spark, "report")
     jobs.write_top_mutual_pairs(spark, restore_adjacency(spark, data_dir), output)
-    return numbered(layouts.PAIR_COUNTS.read(spark, output), content.most_mutual_first())
+    return _read_top_pairs(spark, output)
 
 
 def mutual_friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +54,7 @@ def lowest_avg_friend_age(
     """The 15 users whose friends are youngest on average, with their addresses."""
     output = new_folder(spark, "report")
     jobs.write_lowest_avg_friend_age(spark, *_exports(spark, data_dir), output, as_of)
-    return numbered(layouts.AVERAGE_AGE.read(spark, output), content.oldest_circle_first())
+    return _read_youngest(spark, output)
 
 
 def saved_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +74,25 @@ def saved_friend_ages(
     return layouts.FRIEND_AGES.read(spark, output).drop("line")
 
 
+def top_pairs_from_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-pairs report, made by a second job that sees only the saved pair counts."""
+    counts, output = new_folder(spark, "saved"), new_folder(spark, "report")
+    jobs.write_pair_counts(spark, restore_adjacency(spark, data_dir), counts)
+    jobs.rank_pair_counts(spark, counts, output)
+    return _read_top_pairs(spark, output)
+
+
+def youngest_from_saved_ages(
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DATE
+) -> DataFrame:
+    """The youngest-circles report, made by a second job from the saved friend ages."""
+    adjacency, users = _exports(spark, data_dir)
+    ages, output = new_folder(spark, "saved"), new_folder(spark, "report")
+    jobs.write_friend_ages(spark, adjacency, users, ages, as_of)
+    jobs.rank_friend_ages(spark, ages, users, output)
+    return _read_youngest(spark, output)
+
+
 def all_reports(spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
     """All four reports from one run, each described by its number of lines and bytes."""
     output = new_folder(spark, "reports")

@@ -54,6 +54,10 @@ SELECT *, rank() OVER (ORDER BY mutual_count DESC) AS count_rank FROM pair_count
 
 SAVED_FRIEND_AGES = f"WITH {_FRIEND_AGES} SELECT * FROM friend_ages"
 
+# Restarting from saved files must change nothing.
+TOP_PAIRS_FROM_SAVED_COUNTS = TOP_MUTUAL_PAIRS
+YOUNGEST_FROM_SAVED_AGES = LOWEST_AVG_FRIEND_AGE
+
 ALL_REPORTS = " UNION ALL ".join(
     f"""
     SELECT '{report}' AS report, count(*) AS line_count,

@@ -19,6 +19,16 @@ def _h_index(neighbours: DataFrame) -> DataFrame:
     return grouped(levels, "user_id", h_index="max(level)")
 
 
+def _lowered(cores: DataFrame, friends: FriendLists) -> DataFrame:
+    fallen = cores.where("fell").select("user_id")
+    unsure = friends.send(fallen).select("user_id").distinct()
+    heard = lookup_user(friends.send(unsure), cores, "user_id", "inner")
+    checked = _h_index(heard.selectExpr("sender AS user_id", "core"))
+    return cores.join(checked, "user_id", "left").selectExpr(
+        "user_id", "friend_count", "least(h_index, core) AS core", "h_index < core AS fell"
+    )
+
+
 def core_numbers(friends: FriendLists) -> DataFrame:
     """``user_id, friend_count, core_number`` for everybody in an undirected graph.
 
@@ -26,18 +36,11 @@ def core_numbers(friends: FriendLists) -> DataFrame:
     until nothing moves (Montresor, De Pellegrini and Miorandi, 2013). That settles all k together,
     and a step looks only at the friends of those who fell in the step before.
     """
-    cores, falling = save_counted(
-        friends.sizes().selectExpr("*", "friend_count AS core", "true AS fell")
-    )
-    while falling:
-        fallen = cores.where("fell").select("user_id")
-        unsure = friends.send(fallen).select("user_id").distinct()
-        heard = lookup_user(friends.send(unsure), cores, "user_id", "inner")
-        checked = _h_index(heard.selectExpr("sender AS user_id", "core"))
-        lowered = cores.join(checked, "user_id", "left").selectExpr(
-            "user_id", "friend_count", "least(h_index, core) AS core", "h_index < core AS fell"
-        )
-        cores, falling = save_counted(lowered, replacing=cores, where="fell")
+    start = friends.sizes().selectExpr("*", "friend_count AS core", "true AS fell")
+    cores, falling = save_counted(start)
+    with friends.pinned() as pinned:
+        while falling:
+            cores, falling = save_counted(_lowered(cores, pinned), replacing=cores, where="fell")
     return cores.selectExpr("user_id", "friend_count", "int(core) AS core_number")
 
 

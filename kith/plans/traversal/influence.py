@@ -19,6 +19,9 @@ from kith.sources.scratch import discard, save, save_measured
 
 STEPS_PER_EXTRAPOLATION = 7
 
+# Below this, rounding in the sums could keep the error bound from ever being met.
+MIN_TOLERANCE = 1e-9
+
 
 def _step(lists: FriendLists, scores: DataFrame, damping: float) -> DataFrame:
     shares = lists.send(scores.where("listed > 0").selectExpr("user_id", "score / listed AS share"))
@@ -55,17 +58,13 @@ def _extrapolate(steps: Sequence[DataFrame]) -> DataFrame:
     return save(mixed, replacing=history)
 
 
-def influence_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """``user_id, score`` for every id in a link, each within ``tolerance`` of its exact value.
+def _solve(lists: FriendLists, scores: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Step until the error bound is met, and normalise.
 
     The first iterates are partial sums of the solution's series, and the last of them is kept as a
     *yardstick*. If it has t terms and no score moves by more than e yardsticks, none is off by more
-    than a share of t * e, or twice that after normalising. That is the rule for stopping.
+    than a share of t * e, or twice that after normalising.
     """
-    lists = FriendLists.of(links)
-    ends = lists.links().selectExpr("stack(2, user_id, 1, friend_id, 0) AS (user_id, outward)")
-    users = grouped(ends, "user_id", listed="sum(outward)")
-    scores = save(users.selectExpr("*", "1D AS yardstick", "1D AS score"))
     terms, block, error_at_last_mix = 1, [], math.inf
     while True:
         stepped = _step(lists, scores, damping)
@@ -88,3 +87,15 @@ def influence_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1
                 scores, error_at_last_mix = _extrapolate(block), error
             discard(*(table for table in block if table is not scores))
             block = []
+
+
+def influence_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``user_id, score`` for every id in a link, each within ``tolerance`` of its exact value."""
+    if not 0 <= damping < 1 or tolerance < MIN_TOLERANCE:
+        raise ValueError(f"need 0 <= damping < 1 and a tolerance of at least {MIN_TOLERANCE}")
+    lists = FriendLists.of(links)
+    ends = lists.links().selectExpr("stack(2, user_id, 1, friend_id, 0) AS (user_id, outward)")
+    users = grouped(ends, "user_id", listed="sum(outward)")
+    start = save(users.selectExpr("*", "1D AS yardstick", "1D AS score"))
+    with lists.pinned() as pinned:
+        return _solve(pinned, start, damping, tolerance)

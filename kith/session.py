@@ -6,17 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed when the session starts.
+LAUNCH_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Loops and micro-batches run the same stages again, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied only where the cluster's configuration says nothing.
 SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join hashes instead of sorting once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The feeds promise no bound on lateness, so stream state never expires and must live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A row that holds a list turns into many, so even a small partition is worth its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -24,13 +30,13 @@ SQL_SETTINGS = {
 def build_session(
     app_name: str = "kith", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's own configuration take precedence."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    given = spark.sparkContext.getConf()
+    """Start a session, or join the running one. ``settings`` take precedence over all defaults."""
+    chosen = dict(settings or {})
+    if SparkSession.getActiveSession() is None:
+        chosen = LAUNCH_SETTINGS | {"spark.app.name": app_name} | chosen
+    builder = SparkSession.builder.config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in SQL_SETTINGS.items():
-        if not given.contains(name) and name not in (settings or {}):
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -61,7 +61,7 @@ def strong_components(lists: Graph) -> list[tuple]:
         names = {(True, True): "core", (True, False): "in", (False, True): "out"}
         return names.get((core in reach[user], user in reach[core]), "apart")
 
-    return sorted((user, min(group), len(group), placement(user)) for user, group in members.items())
+    return sorted((user, min(ids), len(ids), placement(user)) for user, ids in members.items())
 
 
 def maximal_cliques(graph: Graph) -> list[list[int]]:

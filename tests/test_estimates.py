@@ -21,7 +21,7 @@ from tests.support.networks import chain, link_frame, mutual, read_rows
 
 def share_within(estimates, truths, relative, absolute) -> float:
     assert estimates.keys() == truths.keys()
-    close = [abs(estimates[key] - true) <= relative * true + absolute for key, true in truths.items()]
+    close = [abs(estimates[k] - true) <= relative * true + absolute for k, true in truths.items()]
     return sum(close) / len(close)
 
 

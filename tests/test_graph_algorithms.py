@@ -63,7 +63,8 @@ def test_strong_components(spark, odd_dir):
     "links",
     [
         pytest.param(
-            [*pairwise([*range(10, 70), 10]), *clique([1, 2, 3]), (3, 20), *pairwise(range(69, 99))],
+            [*pairwise([*range(10, 70), 10]), *pairwise(range(69, 99))]
+            + [*clique([1, 2, 3]), (3, 20)],
             id="the core is a one-way ring",
         ),
         pytest.param(random_links(random.Random(3), range(80), 110, 0.05), id="sparse and random"),

@@ -74,11 +74,12 @@ def test_unfriending_covers_every_friendship_and_ignores_held_out_labels(spark,
 
     events = [row for row in tables["link_events"] if row[4] is not None and min(row[3:5]) % 5]
     blind_dir = write_folder(tmp_path, **{**tables, "link_events": events})
-    assert_same_scores_for_other_labels(found, rows(QUERIES["predict_unfriending"](spark, blind_dir)))
+    blinded = rows(QUERIES["predict_unfriending"](spark, blind_dir))
+    assert_same_scores_for_other_labels(found, blinded)
 
 
 def test_ages_from_friends_beat_guessing_the_median(spark, medium_dir):
-    found = QUERIES["predict_age_from_friends"](spark, medium_dir).where("age IS NOT NULL").collect()
+    found = QUERIES["predict_age_from_friends"](spark, medium_dir).dropna(subset="age").collect()
     guess = median(row.age for row in found if not row.held_out)
     held_out = [row for row in found if row.held_out]
     error = mean(abs(row.predicted_age - row.age) for row in held_out)

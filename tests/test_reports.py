@@ -67,7 +67,8 @@ def run_all(spark, folder: Path, lists=LISTS, users=USERS, as_of=AS_OF) -> dict[
 
 
 def averages(reports) -> dict[int, int]:
-    return {int(line.split()[0]): int(line.split()[-1]) for line in reports["lowest_avg_friend_age"]}
+    lines = map(str.split, reports["lowest_avg_friend_age"])
+    return {int(words[0]): int(words[-1]) for words in lines}
 
 
 @pytest.mark.parametrize("report", jobs.REPORTS)
