@@ -6,9 +6,10 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kith.catalog import QUERIES
 from kith.plans.reports import jobs as reports
@@ -80,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, **options)
             if parameter == "as_of":
                 command.set_defaults(as_of=dt.date.today())
+        if typing.get_type_hints(function)["return"] is DataFrame:
+            command.add_argument("--publish", help="write the returned table to this new folder")
     return parser
 
 
@@ -93,4 +96,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kith").setLevel(logging.INFO)
-    COMMANDS[command](build_session(f"kith {command}"), **arguments)
+    spark, publish = build_session(f"kith {command}"), arguments.pop("publish", None)
+    if publish:
+        files.require_absent(spark, publish)
+    result = COMMANDS[command](spark, **arguments)
+    if publish:
+        result.write.parquet(publish)

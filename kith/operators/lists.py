@@ -46,6 +46,11 @@ class Overlap:
     whole: DataFrame
     scattered: DataFrame | None = None
 
+    def saved(self) -> Overlap:
+        """The same overlap, computed once for several results."""
+        scattered = None if self.scattered is None else save(self.scattered)
+        return Overlap(self.pair_columns, save(self.whole), scattered)
+
     def rows(self) -> DataFrame:
         """One row per pair and ``mutual_id``."""
         rows = self.whole.selectExpr(*self.pair_columns, "explode(mutual) AS mutual_id")
@@ -122,6 +127,11 @@ class FriendLists:
             return self.shards.selectExpr("user_id", f"bigint(size(friends)) AS {name}")
         return grouped(self.shards, "user_id", **{name: "sum(size(friends))"})
 
+    def longer_than(self, length: int) -> FriendLists:
+        """Without the ordinary lists that have at most ``length`` ids."""
+        kept = self.shards.where(f"shard_count > 1 OR size(friends) > {length}")
+        return FriendLists(kept, self.hubs)
+
     def only(self, users: DataFrame) -> FriendLists:
         """Just the lists of some distinct users, so that work on them does not shuffle the rest."""
         return FriendLists(save(lookup(self.shards, users, "user_id", "left_semi")), self.hubs)

@@ -27,6 +27,11 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return numbered(rows.orderBy(*order).limit(k), order)
 
 
+def bottom_k(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` smallest rows by ``columns``, with ``position`` counted from their largest."""
+    return numbered(rows.orderBy(*columns).limit(k), [F.desc(column) for column in columns])
+
+
 def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``position``.
 

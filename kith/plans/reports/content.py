@@ -7,49 +7,63 @@ from pyspark.sql import functions as F
 
 from kith.operators.joins import lookup_user
 from kith.operators.links import PAIR, pair_of
-from kith.operators.lists import FriendLists
+from kith.operators.lists import FriendLists, Overlap
 from kith.operators.people import LABELS_BY_ID, average_friend_age, user_addresses, user_labels
-from kith.operators.ranking import numbered, top_k
+from kith.operators.ranking import bottom_k, top_k
 from kith.operators.relational import grouped
-from kith.sources.scratch import save
+from kith.sources.scratch import save, save_measured
 
 TOP_PAIRS = 10
 YOUNGEST_CIRCLES = 15
 
+# The order in which the youngest circles are selected. They are shown in reverse.
+YOUNGEST_FIRST = ["avg_friend_age", "user_id"]
+
 
 def most_mutual_first() -> list[Column | str]:
     """The order of pair rankings: more common friends, then smaller ids."""
     return [F.desc("mutual_count"), *PAIR]
 
 
-def oldest_circle_first() -> list[Column]:
-    """The order in which the youngest circles are shown, the exact reverse of their selection."""
-    return [F.desc("avg_friend_age"), F.desc("user_id")]
-
-
-def mutual_friends(lists: FriendLists) -> DataFrame:
-    """``user_a, user_b, mutual_count, mutual`` for each friendship that has a common friend."""
-    shared = lists.friend_overlap().lists().where("size(mutual) > 0")
+def mutual_friends(overlap: Overlap) -> DataFrame:
+    """``user_a, user_b, mutual_count, mutual`` for each pair that has a common friend."""
+    shared = overlap.lists().where("size(mutual) > 0")
     return shared.selectExpr(*PAIR, "bigint(size(mutual)) AS mutual_count", "mutual")
 
 
-def top_mutual_pairs(pair_counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
+def rank_pairs(pair_counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     """The ``k`` pairs with the highest ``mutual_count``, with their ``position``."""
     return top_k(pair_counts, most_mutual_first(), k)
 
 
-def mutual_friend_profiles(lists: FriendLists, profiles: DataFrame) -> DataFrame:
+def top_mutual_pairs(lists: FriendLists, k: int = TOP_PAIRS) -> DataFrame:
+    """The same as ranking all of ``mutual_friends``, without intersecting most of the lists.
+
+    Friends with n common friends both have lists longer than n. A trial among the longest tenth of
+    the lists finds a count that the k-th pair is sure to reach, which rules out shorter lists.
+    """
+
+    def best_beyond(length: int) -> DataFrame:
+        return rank_pairs(mutual_friends(lists.longer_than(length).friend_overlap()), k)
+
+    length = lists.shards.selectExpr("approx_percentile(size(friends), 0.9, 100)").first()[0] or 0
+    trial, found = save_measured(
+        best_beyond(length), assured=f"coalesce(if(count(*) = {k}, min(mutual_count), 0), 0)"
+    )
+    return trial if found["assured"] >= length else best_beyond(found["assured"])
+
+
+def mutual_friend_profiles(lists: FriendLists, overlap: Overlap, profiles: DataFrame) -> DataFrame:
     """``user_a, user_b, profiles`` for each pair in which one lists the other and somebody else.
 
-    ``profiles`` holds the label of each common friend, null for one without a profile, and is empty
-    unless the two list each other. Labels are attached after the lists have been intersected, so
-    only ids travel through the expensive step.
+    ``profiles`` labels the pair's common friends in ``overlap``, with null for somebody without a
+    profile, and may be empty. Labels are attached only after the lists have been intersected, so
+    nothing but ids travels through the expensive step.
     """
     lone = lists.sizes().where("friend_count = 1")
     listed = lookup_user(lists.links(), lone, "user_id", "left_anti").selectExpr(*pair_of())
-    labelled = lookup_user(lists.friend_overlap().rows(), user_labels(profiles), "mutual_id")
-    sharing = grouped(labelled, PAIR, labels=LABELS_BY_ID)
-    pairs = listed.distinct().join(sharing, PAIR, "left")
+    labelled = lookup_user(overlap.rows(), user_labels(profiles), "mutual_id")
+    pairs = listed.distinct().join(grouped(labelled, PAIR, labels=LABELS_BY_ID), PAIR, "left")
     return pairs.selectExpr(*PAIR, "coalesce(labels, array()) AS profiles")
 
 
@@ -60,7 +74,7 @@ def lowest_avg_friend_age(
 
     Ties go to the smaller id. Addresses are fetched only for those who were selected.
     """
-    selected = save(average_friend_age(ages_by_link).orderBy("avg_friend_age", "user_id").limit(k))
+    selected = save(bottom_k(average_friend_age(ages_by_link), YOUNGEST_FIRST, k))
     addresses = user_addresses(profiles.join(selected, "user_id", "left_semi"))
     rows = selected.join(addresses, "user_id", "left")
-    return numbered(rows.selectExpr("user_id", "address", "avg_friend_age"), oldest_circle_first())
+    return rows.selectExpr("position", "user_id", "address", "avg_friend_age")

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kith.operators.lists import FriendLists
+from kith.operators.lists import FriendLists, Overlap
 from kith.operators.people import friend_ages, user_ages
 from kith.plans.reports import content
 from kith.sources import files, layouts
@@ -34,11 +34,17 @@ class _Run:
     adjacency_path: str | None = None
     users_path: str | None = None
     as_of: dt.date | None = None
+    keeps_overlap: bool = False
 
     @cached_property
     def lists(self) -> FriendLists:
         return FriendLists.of(read_adjacency(self.spark, self.adjacency_path))
 
+    @cached_property
+    def overlap(self) -> Overlap:
+        overlap = self.lists.friend_overlap()
+        return overlap.saved() if self.keeps_overlap else overlap
+
     @cached_property
     def profiles(self) -> DataFrame:
         users = read_users(self.spark, self.users_path)
@@ -49,14 +55,13 @@ class _Run:
         return friend_ages(links, user_ages(self.profiles, self.as_of))
 
     def mutual_friends(self, output: str) -> None:
-        write_sorted_lines(layouts.MUTUAL.render(content.mutual_friends(self.lists)), output)
+        write_sorted_lines(layouts.MUTUAL.render(content.mutual_friends(self.overlap)), output)
 
     def top_mutual_pairs(self, output: str, k: int = content.TOP_PAIRS) -> None:
-        ranked = content.top_mutual_pairs(content.mutual_friends(self.lists), k)
-        write_ranking(layouts.PAIR_COUNTS.render(ranked), output)
+        write_ranking(layouts.PAIR_COUNTS.render(content.top_mutual_pairs(self.lists, k)), output)
 
     def mutual_friend_profiles(self, output: str) -> None:
-        rows = content.mutual_friend_profiles(self.lists, self.profiles)
+        rows = content.mutual_friend_profiles(self.lists, self.overlap, self.profiles)
         write_sorted_lines(layouts.PROFILES.render(rows), output)
 
     def lowest_avg_friend_age(self, output: str, k: int = content.YOUNGEST_CIRCLES) -> None:
@@ -126,7 +131,7 @@ def write_pair_counts(spark: SparkSession, adjacency: str, output: str) -> None:
     """Save every friendship's common friends and their number, so that ranking can restart."""
     files.require_absent(spark, output)
     with scratch_space(spark):
-        counts = content.mutual_friends(_Run(spark, adjacency).lists)
+        counts = content.mutual_friends(_Run(spark, adjacency).overlap)
         write_lines(layouts.PAIR_COUNTS.render(counts), output)
 
 
@@ -145,7 +150,7 @@ def rank_pair_counts(
 ) -> None:
     """Write the top-pairs report from saved pair counts alone."""
     files.require_absent(spark, output)
-    write_ranking(content.top_mutual_pairs(layouts.PAIR_COUNTS.read(spark, pair_counts), k), output)
+    write_ranking(content.rank_pairs(layouts.PAIR_COUNTS.read(spark, pair_counts), k), output)
 
 
 def rank_friend_ages(
@@ -178,7 +183,7 @@ def write_all_reports(
     names = (*REPORTS, "rejected_users")
     missing = [name for name in names if not files.is_complete(spark, files.child(output, name))]
     with scratch_space(spark):
-        run = _Run(spark, adjacency, users, as_of)
+        run = _Run(spark, adjacency, users, as_of, keeps_overlap="mutual_friends" in missing)
         for name in missing:
             _publish(spark, output, name, getattr(run, name))
     return missing

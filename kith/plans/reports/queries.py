@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kith.operators.ranking import numbered, rank_by_count
+from kith.operators.ranking import bottom_k, rank_by_count
 from kith.operators.relational import stack
 from kith.plans.reports import content, jobs
 from kith.sources import files, layouts
@@ -20,11 +20,12 @@ def _exports(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def _read_top_pairs(spark: SparkSession, report: str) -> DataFrame:
-    return numbered(layouts.PAIR_COUNTS.read(spark, report), content.most_mutual_first())
+    return content.rank_pairs(layouts.PAIR_COUNTS.read(spark, report))
 
 
 def _read_youngest(spark: SparkSession, report: str) -> DataFrame:
-    return numbered(layouts.AVERAGE_AGE.read(spark, report), content.oldest_circle_first())
+    lines = layouts.AVERAGE_AGE.read(spark, report)
+    return bottom_k(lines, content.YOUNGEST_FIRST, content.YOUNGEST_CIRCLES)
 
 
 def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:

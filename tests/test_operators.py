@@ -13,10 +13,11 @@ from kith.operators.lists import SHARD_SIZE_SETTING, FriendLists
 from kith.operators.ranking import top_k_per_group
 from kith.operators.timeline import ID_SLICES, TIME_SLICES, look_back
 from kith.plans.pairs.suggestions import friend_suggestions
+from kith.plans.reports.content import top_mutual_pairs
 from kith.sources.scratch import scratch_space
 from tests.support import brute_force
 from tests.support.compare import rows
-from tests.support.networks import frame, link_frame, mutual, random_links
+from tests.support.networks import clique, frame, link_frame, mutual, random_links
 from tests.support.sessions import configured
 
 USERS = range(-2, 6)
@@ -67,6 +68,16 @@ def test_top_k_per_group_for_small_and_large_k(spark, k):
     assert rows(top_k_per_group(table, ["team"], [F.desc("id")], k)) == expected
 
 
+@pytest.mark.parametrize("k", [1, 3, 12, 500])
+def test_top_pairs_are_exact_when_the_best_have_short_lists(spark, k):
+    links = random_links(random.Random(k), range(100, 160), 70, returned=0.9) + clique(range(5))
+    links += clique([10, 11, 12, 13]) + [(10 + n % 4, 1000 + n) for n in range(60)]
+    lists, graph = brute_force.lists_of(links), brute_force.friends_of(links)
+    ranked = sorted((-len(lists[a] & lists[b]), a, b) for a in graph for b in graph[a] if a < b)
+    found = top_mutual_pairs(FriendLists.of(link_frame(spark, links)), k).drop("mutual")
+    assert rows(found) == [(n, a, b, -m) for n, (m, a, b) in enumerate(ranked[:k], start=1) if m]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_suggestions_are_exact_when_crowds_share_only_hubs(spark, tiny_shards, seed):
     rng, crowd = random.Random(seed), range(10, 250)
