@@ -1,7 +1,7 @@
 """Joins for keys that may hold a large share of all rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose size it has found to be under its
-threshold and shuffles otherwise; these helpers keep the shuffled form balanced.
+Spark broadcasts a side whose size it has found to be under its threshold, and shuffles otherwise.
+These helpers keep the shuffled form balanced.
 """
 
 from __future__ import annotations
@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from kith.functions.numbers import hash_bucket
 from kith.operators.relational import grouped
+from kith.sources.scratch import save_counted
 
 TILE_ROWS = 1024
 
+# A heavy key is a few numbers, so this many make a broadcast of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner cannot trace to an existing partitioning."""
@@ -61,6 +65,18 @@ def with_group_size(rows: DataFrame, group: str | Sequence[str], name: str) -> D
     return lookup(rows, sizes, group).selectExpr(*rows.columns, name)
 
 
+def heavy_keys(rows: DataFrame, key: Sequence[str], part_rows: int, name: str) -> DataFrame | None:
+    """The numeric keys with more than ``part_rows`` rows, and how many such parts each needs.
+
+    They are counted, and marked for broadcast only if they are few. ``None`` if there are none.
+    """
+    parts = grouped(rows, key, **{name: f"ceil(count(*) / {part_rows})"})
+    heavy, count = save_counted(parts.where(f"{name} > 1"))
+    if not count:
+        return None
+    return F.broadcast(heavy) if count <= MAX_BROADCAST_KEYS else heavy
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], member: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -70,7 +86,9 @@ def tiled_join(
     not see. So its left rows are salted by ``member`` into tiles of about ``tile_rows``, and its
     right rows are copied to every tile.
     """
-    crowded = grouped(left, on, _tiles=f"ceil(count(*) / {tile_rows})").where("_tiles > 1")
+    crowded = heavy_keys(left, on, tile_rows, "_tiles")
+    if crowded is None:
+        return lookup(left, right, on, "inner")
     tiles = "coalesce(_tiles, 1)"
     salted = lookup(left, crowded, on).selectExpr(
         *left.columns, f"{hash_bucket(tiles, member)} AS _tile"

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from kith.functions.numbers import hash_bucket
-from kith.operators.joins import lookup, lookup_ends, lookup_user
+from kith.operators.joins import heavy_keys, lookup, lookup_ends, lookup_user
 from kith.operators.links import PAIR, both_ways, friendships, proper_links
 from kith.operators.relational import grouped
-from kith.sources.scratch import save, save_counted
+from kith.sources.scratch import save
 
 # Session setting for the expected number of ids in a shard.
 SHARD_SIZE_SETTING = "spark.kith.shardSize"
@@ -90,12 +90,9 @@ class FriendLists:
         """Gather and save the lists. Repeats, self-links and null friends are left out."""
         size = int(links.sparkSession.conf.get(SHARD_SIZE_SETTING, str(DEFAULT_SHARD_SIZE)))
         links = proper_links(links)
-        shard_counts = grouped(links, "user_id", shard_count=f"ceil(count(*) / {size})")
-        hubs, hub_count = save_counted(shard_counts.where("shard_count > 1"))
-        if hub_count:
+        hubs, count = heavy_keys(links, ["user_id"], size, "shard_count"), "1L"
+        if hubs is not None:
             links, count = lookup_user(links, hubs, "user_id"), "coalesce(shard_count, 1)"
-        else:
-            hubs, count = None, "1L"
         keys = ["user_id", f"{hash_bucket(count, 'friend_id')} AS shard", f"{count} AS shard_count"]
         return cls(save(grouped(links, keys, friends="collect_set(friend_id)")), hubs)
 
@@ -142,10 +139,13 @@ class FriendLists:
 
         The cache rests on the saved table, from which Spark rebuilds what a lost executor held.
         """
-        partitions = max(len(self.shards.inputFiles()), 1)
+        # A single partition would not count as partitioned by the key.
+        partitions = max(len(self.shards.inputFiles()), 2)
         key = self._shard_key()
         cached = self.shards.repartition(partitions, *key).sortWithinPartitions(*key).persist()
         try:
+            # The planner relies on a cache's partitioning only once the cache has been filled.
+            cached.count()
             yield FriendLists(cached, self.hubs, is_pinned=True)
         finally:
             cached.unpersist()

@@ -34,7 +34,7 @@ def duplicate_accounts(links: DataFrame, profiles: DataFrame) -> DataFrame:
     namesakes = save(_namesakes(profiles))
     friends = both_ways(friendships(touching(links, namesakes)))
     theirs = save(lookup_user(friends, namesakes, "user_id", "inner"))
-    sized = with_group_size(theirs, "user_id", "size")
+    sized = save(with_group_size(theirs, "user_id", "size"), replacing=theirs)
     first, second = (
         sized.selectExpr("person", "friend_id", f"user_id AS user_{end}", f"size AS size_{end}")
         for end in "ab"

@@ -12,14 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.operators.joins import lookup, lookup_user, tiled_join, with_group_size
-from kith.operators.links import (
-    LINK,
-    PAIR,
-    both_ways,
-    distinct_links,
-    pair_of,
-    reverse,
-)
+from kith.operators.links import LINK, PAIR, both_ways, distinct_links, pair_of, reverse
 from kith.operators.lists import FriendLists
 from kith.operators.ranking import top_k_per_group
 from kith.operators.relational import grouped, stack

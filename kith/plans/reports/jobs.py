@@ -1,4 +1,4 @@
-"""From text files to written reports. Every job fails at once if its output folder exists."""
+"""From text files to written reports. No job ever replaces a finished output."""
 
 from __future__ import annotations
 
@@ -28,13 +28,16 @@ REPORTS = ("mutual_friends", "top_mutual_pairs", "mutual_friend_profiles", "lowe
 
 @dataclass
 class _Run:
-    """The inputs of one run, each parsed at most once, and a writer for every report."""
+    """The inputs of one run, and a writer for every report.
+
+    With ``shares_work``, what is read more than once is computed once and saved.
+    """
 
     spark: SparkSession
     adjacency_path: str | None = None
     users_path: str | None = None
     as_of: dt.date | None = None
-    keeps_overlap: bool = False
+    shares_work: bool = False
 
     @cached_property
     def lists(self) -> FriendLists:
@@ -43,12 +46,13 @@ class _Run:
     @cached_property
     def overlap(self) -> Overlap:
         overlap = self.lists.friend_overlap()
-        return overlap.saved() if self.keeps_overlap else overlap
+        return overlap.saved() if self.shares_work else overlap
 
     @cached_property
     def profiles(self) -> DataFrame:
         users = read_users(self.spark, self.users_path)
-        return save(users.selectExpr("user_id", "first_name", "street", "city", "state", "dob"))
+        shown = users.selectExpr("user_id", "first_name", "street", "city", "state", "dob")
+        return save(shown) if self.shares_work else shown
 
     def ages_by_link(self) -> DataFrame:
         links = read_adjacency_loose(self.spark, self.adjacency_path)
@@ -122,7 +126,7 @@ def write_lowest_avg_friend_age(
     """
     files.require_absent(spark, output, rejects_folder(output))
     with scratch_space(spark):
-        run = _Run(spark, adjacency, users, as_of)
+        run = _Run(spark, adjacency, users, as_of, shares_work=True)
         run.lowest_avg_friend_age(output, k)
         run.rejected_users(rejects_folder(output))
 
@@ -183,7 +187,7 @@ def write_all_reports(
     names = (*REPORTS, "rejected_users")
     missing = [name for name in names if not files.is_complete(spark, files.child(output, name))]
     with scratch_space(spark):
-        run = _Run(spark, adjacency, users, as_of, keeps_overlap="mutual_friends" in missing)
+        run = _Run(spark, adjacency, users, as_of, shares_work=True)
         for name in missing:
             _publish(spark, output, name, getattr(run, name))
     return missing

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kith.operators.links import LINK, distinct_links, explode_links, proper_links
+from kith.operators.links import LINK, distinct_links, proper_links
 from kith.operators.relational import grouped, stack
+from kith.sources.adjacency import adjacency_links, parse_adjacency
 from kith.sources.keyed_table import KeyedTable
 from kith.sources.scratch import save, scratch_space
 
@@ -21,17 +22,16 @@ class SyncedLinks:
         """Store the starting links, unless that is done."""
         self.table.commit(0, distinct_links(links))
 
-    def sync(self, parsed_export: DataFrame) -> DataFrame:
-        """Apply an export as ``parse_adjacency`` gives it, and return each ``change_kind``.
+    def sync(self, lines: DataFrame) -> DataFrame:
+        """Apply the lines of an export, and return the changed links with their ``change_kind``.
 
         A lone owner is covered and loses all links; a line with extra fields covers nobody.
         """
         version = self.table.latest_version() + 1
         with scratch_space(self.spark):
-            covering = parsed_export.where("status IN ('ok', 'no_list')")
-            adjacency = save(covering.selectExpr("user_id", "friends"))
-            exported = proper_links(explode_links(adjacency)).selectExpr("*", "false AS stored")
-            stored = self.table.read(matching=adjacency.select("user_id").distinct())
+            covering = parse_adjacency(lines).where("status IN ('ok', 'no_list')")
+            stored = self.table.read(matching=save(covering.select("user_id").distinct()))
+            exported = proper_links(adjacency_links(lines)).selectExpr("*", "false AS stored")
             sides = grouped(
                 stack(exported, stored.selectExpr("*", "true AS stored")),
                 LINK,

@@ -1,7 +1,7 @@
 """Friend lists as text, in a strict tab-separated form and a loose one.
 
-The ``parse`` functions keep one row per line. The ``links`` functions give one row per listed id
-and take a long line apart piece by piece, so that a hub's list never becomes a single array.
+The ``parse`` functions keep one row per line. The others give one row per listed id, and take a
+long line apart piece by piece, so that a hub's list never becomes a single array.
 """
 
 from __future__ import annotations

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Spark leaves this file in a folder once every task of the write has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
+# Writer options that ask for the marker even on a cluster that has turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
