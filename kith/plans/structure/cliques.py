@@ -40,7 +40,13 @@ def _search(stars: list[list[int]]) -> Iterator[list[int]]:
             if not tried:
                 yield sorted(clique)
             continue
-        pivot = max(open_ids | tried, key=lambda member: len(friends[member] & open_ids))
+        known = {member: len(friends[member] & open_ids) for member in open_ids | tried}
+        # Whoever knows all the others is in every clique from here on, and needs no branch.
+        if sure := {member for member in open_ids if known[member] == len(open_ids) - 1}:
+            still_tried = {member for member in tried if sure <= friends[member]}
+            pending.append(([*clique, *sure], open_ids - sure, still_tried))
+            continue
+        pivot = max(known, key=known.get)
         for member in open_ids - friends[pivot]:
             pending.append(([*clique, member], open_ids & friends[member], tried & friends[member]))
             open_ids.remove(member)

@@ -26,9 +26,10 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(found, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
 
 
-def assert_matches_sql(frame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result, sql: str, data_dir: str) -> int:
     """Require the same columns and the same rows in any order, and return how many there are."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -135,8 +135,14 @@ def test_maximal_cliques(spark, odd_dir, graph):
 
 
 def test_large_cliques_are_found_without_listing_their_subsets(spark):
-    found = maximal_cliques(link_frame(spark, clique(range(60)) + clique(range(50, 90))))
-    assert rows(found) == [(list(range(60)),), (list(range(50, 90)),)]
+    found = maximal_cliques(link_frame(spark, clique(range(200)) + clique(range(150, 290))))
+    assert rows(found) == [(list(range(200)),), (list(range(150, 290)),)]
+
+
+def test_maximal_cliques_of_a_dense_random_graph(spark):
+    links = random_links(random.Random(8), range(36), 650, returned=1)
+    expected = brute_force.maximal_cliques(brute_force.friends_of(links))
+    assert rows(maximal_cliques(link_frame(spark, links))) == [(members,) for members in expected]
 
 
 def test_modularity_communities_recover_planted_groups(spark):
