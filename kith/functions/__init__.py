@@ -1 +1 @@
-"""Column expressions: ids, dates and the text that describes a person."""
+"""Expressions for ids, dates, hashes and the text that describes a person."""

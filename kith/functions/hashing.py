@@ -1,13 +1,8 @@
-"""Numeric SQL expressions that several jobs share."""
+"""SQL expressions that spread or sample rows by a hash of their values."""
 
 from __future__ import annotations
 
 
-def pairs_among(size: str) -> str:
-    """How many unordered pairs a set of ``size`` members has."""
-    return f"({size} * ({size} - 1) div 2)"
-
-
 def hash_bucket(buckets: str | int, *values: str) -> str:
     """A number below ``buckets`` that is fixed by ``values``."""
     return f"pmod(xxhash64({', '.join(values)}), {buckets})"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.functions.numbers import hash_bucket
+from kith.functions.hashing import hash_bucket
 from kith.operators.relational import grouped
 from kith.sources.scratch import save_counted
 

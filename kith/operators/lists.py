@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from kith.functions.numbers import hash_bucket
+from kith.functions.hashing import hash_bucket
 from kith.operators.joins import heavy_keys, lookup, lookup_ends, lookup_user
 from kith.operators.links import PAIR, both_ways, friendships, proper_links
 from kith.operators.relational import grouped

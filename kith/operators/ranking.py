@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kith.functions.numbers import hash_bucket
+from kith.functions.hashing import hash_bucket
 from kith.operators.joins import lookup
 from kith.operators.relational import grouped
 

@@ -13,7 +13,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from kith.functions.numbers import hash_fraction
+from kith.functions.hashing import hash_fraction
 from kith.operators.joins import lookup, lookup_ends, lookup_user
 from kith.operators.links import both_ways, friend_counts, friendships, pair_of
 from kith.operators.relational import grouped, stack

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kith.functions.numbers import hash_bucket, hash_fraction
+from kith.functions.hashing import hash_bucket, hash_fraction
 from kith.operators.components import components
 from kith.operators.joins import lookup
 from kith.operators.links import friendships

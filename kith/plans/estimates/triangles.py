@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kith.functions.numbers import hash_bucket, hash_fraction, pairs_among
+from kith.functions.hashing import hash_bucket, hash_fraction
 from kith.operators.links import PAIR, friend_counts, friendships, pair_of, upward_links
 from kith.operators.lists import FriendLists
 from kith.operators.relational import grouped
@@ -33,7 +33,7 @@ def _triangles(pairs: DataFrame, enough_closed: int) -> int:
     upward = grouped(upward_links(pairs), "user_id", friends="sort_array(collect_list(friend_id))")
     corners, totals = save_measured(
         upward.where("size(friends) > 1").selectExpr(
-            "*", f"{pairs_among('bigint(size(friends))')} AS wedges"
+            "*", "size(friends) * (size(friends) - 1L) div 2 AS wedges"
         ),
         wedges="coalesce(sum(wedges), 0)",
     )
@@ -59,6 +59,6 @@ def triangle_estimate(links: DataFrame, enough_closed: int = ENOUGH_CLOSED) -> D
         friend_counts(pairs),
         [],
         friendships="coalesce(sum(friend_count), 0) div 2",
-        wedges=f"coalesce(sum({pairs_among('friend_count')}), 0)",
+        wedges="coalesce(sum(friend_count * (friend_count - 1) div 2), 0)",
         triangles=f"{_triangles(pairs, enough_closed)}L",
     )

@@ -60,15 +60,12 @@ def cohesive_friendships(friends: FriendLists, min_support: int = 3) -> DataFram
         raise ValueError("min_support must be at least 1")
     is_weak = f"support < {min_support}"
     triangles = save(friends.triangles())
-    overall, weak_count = save_counted(_supports(triangles), where=is_weak)
-    supports = overall
+    overall = save(_supports(triangles))
+    weak, weak_count = save_counted(overall.where(is_weak))
     while weak_count:
         sturdy = triangles
         for ends in TRIANGLE_SIDES.values():
-            weak = supports.where(is_weak).selectExpr(*PAIR).toDF(*ends)
-            sturdy = lookup(sturdy, weak, ends, "left_anti")
+            sturdy = lookup(sturdy, weak.toDF(*ends, "support"), ends, "left_anti")
         triangles = save(sturdy, replacing=triangles)
-        if supports is not overall:
-            discard(supports)
-        supports, weak_count = save_counted(_supports(triangles), where=is_weak)
-    return supports.join(overall.toDF(*PAIR, "shared_friends"), PAIR)
+        weak, weak_count = save_counted(_supports(triangles).where(is_weak), replacing=weak)
+    return _supports(triangles).join(overall.toDF(*PAIR, "shared_friends"), PAIR)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.functions.dates import utc_date
-from kith.functions.numbers import pairs_among
 from kith.operators.joins import lookup, lookup_ends
 from kith.operators.links import (
     PAIR,
@@ -30,7 +29,7 @@ def local_clustering(friends: FriendLists) -> DataFrame:
         friend_count="count(*)",
         triangles="sum(mutual_count) div 2",
     )
-    share = f"try_divide(triangles, {pairs_among('friend_count')})"
+    share = "try_divide(2 * triangles, friend_count * (friend_count - 1D))"
     return per_user.selectExpr("*", f"coalesce({share}, 0D) AS clustering")
 
 
