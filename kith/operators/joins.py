@@ -8,24 +8,83 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.functions.hashing import hash_bucket
 from kith.operators.relational import grouped
 from kith.sources.scratch import save_counted
 
+# How many rows of one key a task is given: in a lookup, and in a join that multiplies them.
+LOOKUP_ROWS = 2_000_000
 TILE_ROWS = 1024
 
-# A heavy key is a few numbers, so this many make a broadcast of some tens of megabytes.
+# A heavy key is a few short values, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that the planner cannot trace to an existing partitioning."""
-    for key in keys:
-        rows = rows.withColumn(key, F.expr(f"greatest({key}, NULL)"))
-    return rows
+def heavy_keys(rows: DataFrame, key: Sequence[str], part_rows: int, name: str) -> DataFrame | None:
+    """The keys with more than ``part_rows`` rows, and under ``name`` how many parts each needs.
+
+    They are counted, and marked for broadcast only if they are few. ``None`` if there are none.
+    """
+    parts = grouped(rows, key, **{name: f"ceil(count(*) / {part_rows})"})
+    heavy, count = save_counted(parts.where(f"{name} > 1"))
+    if not count:
+        return None
+    return F.broadcast(heavy) if count <= MAX_BROADCAST_KEYS else heavy
+
+
+def splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether adaptive execution will notice and split an oversized join partition.
+
+    Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key,
+    unless it was started with a factor above which blocks are reported accurately.
+    """
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(setting(switch).lower() != "true" for switch in switches):
+        return False
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or setting("spark.sql.shuffle.partitions"))
+    return partitions <= 2000 or float(setting("spark.shuffle.accurateBlockSkewedFactor", "0")) > 0
+
+
+def _splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join in the one shape whose partitions adaptive execution can split.
+
+    Both sides must come straight from the join's own shuffle, and no later step may rely on its
+    partitioning. A table that was just aggregated by the key breaks the first condition, and
+    grouping by the key afterwards the second. So on both ends the keys pass through an expression
+    that changes no value but hides from the planner how they are partitioned.
+    """
+
+    def untraced(rows: DataFrame) -> DataFrame:
+        for key in keys:
+            rows = rows.withColumn(key, F.expr(f"greatest({key}, NULL)"))
+        return rows
+
+    return untraced(left.join(untraced(right), keys, how))
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, part_rows: int
+) -> DataFrame:
+    """Spread each heavy key's left rows over salts, and copy its right rows to every one of them.
+
+    A row's salt is a hash of the row, so it is the same when a lost task is run again.
+    """
+    heavy = heavy_keys(left, keys, part_rows, "_salts")
+    if heavy is None:
+        return _splittable_join(left, right, keys, how)
+    salts = "coalesce(_salts, 1)"
+    salted = _splittable_join(left, heavy, keys, "left").selectExpr(
+        *left.columns, f"{hash_bucket(salts, *left.columns)} AS _salt"
+    )
+    copied = _splittable_join(right, heavy, keys, "left").selectExpr(
+        *right.columns, f"explode(sequence(0, {salts} - 1)) AS _salt"
+    )
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -33,13 +92,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a ``table`` with few rows per key.
 
-    Adaptive execution splits an oversized join partition over many tasks, but only if both sides
-    come straight from the join's own shuffle and no later step relies on its partitioning. A table
-    that was just aggregated by the key breaks the first condition, and grouping by the key
-    afterwards breaks the second. Hiding the partitioning on both ends keeps the split available.
+    A hot key is spread over many tasks: by Spark where it can, and otherwise by salting, which
+    costs one more pass over ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _unpartitioned(rows.join(_unpartitioned(table, keys), keys, how), keys)
+    if splits_hot_keys(rows.sparkSession):
+        return _splittable_join(rows, table, keys, how)
+    return _salted_join(rows, table, keys, how, LOOKUP_ROWS)
 
 
 def lookup_user(rows: DataFrame, table: DataFrame, role: str, how: str = "left") -> DataFrame:
@@ -65,35 +124,12 @@ def with_group_size(rows: DataFrame, group: str | Sequence[str], name: str) -> D
     return lookup(rows, sizes, group).selectExpr(*rows.columns, name)
 
 
-def heavy_keys(rows: DataFrame, key: Sequence[str], part_rows: int, name: str) -> DataFrame | None:
-    """The numeric keys with more than ``part_rows`` rows, and how many such parts each needs.
-
-    They are counted, and marked for broadcast only if they are few. ``None`` if there are none.
-    """
-    parts = grouped(rows, key, **{name: f"ceil(count(*) / {part_rows})"})
-    heavy, count = save_counted(parts.where(f"{name} > 1"))
-    if not count:
-        return None
-    return F.broadcast(heavy) if count <= MAX_BROADCAST_KEYS else heavy
-
-
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], member: str, tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Inner join in which a key may repeat on both sides.
+    """Inner join of distinct rows in which a key may repeat on both sides.
 
     Such a key can be small in bytes and still be most of the output, which adaptive execution does
-    not see. So its left rows are salted by ``member`` into tiles of about ``tile_rows``, and its
-    right rows are copied to every tile.
+    not see. So it is always salted, into tiles of about ``tile_rows`` left rows.
     """
-    crowded = heavy_keys(left, on, tile_rows, "_tiles")
-    if crowded is None:
-        return lookup(left, right, on, "inner")
-    tiles = "coalesce(_tiles, 1)"
-    salted = lookup(left, crowded, on).selectExpr(
-        *left.columns, f"{hash_bucket(tiles, member)} AS _tile"
-    )
-    copied = lookup(right, crowded, on).selectExpr(
-        *right.columns, f"explode(sequence(0, {tiles} - 1)) AS _tile"
-    )
-    return salted.join(copied, [*on, "_tile"]).drop("_tile")
+    return _salted_join(left, right, list(on), "inner", tile_rows)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kith.functions.hashing import hash_bucket
 from kith.operators.joins import lookup
 from kith.operators.relational import grouped
+from kith.sources.scratch import save
 
 Order = Sequence[Column | str]
 
@@ -56,7 +57,7 @@ def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     ranks = grouped(rows, count, _rows="count(*)").selectExpr(
         count, f"1 + sum(_rows) OVER (ORDER BY {count} DESC) - _rows AS {name}"
     )
-    return lookup(rows, ranks, count).selectExpr(*rows.columns, name)
+    return lookup(rows, save(ranks), count).selectExpr(*rows.columns, name)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ def similar_users(friends: FriendLists, threshold: float = 0.5) -> DataFrame:
         "friend_id", "other_id", "other_size", "other_remaining"
     )
     candidates = (
-        tiled_join(longer, shorter, ["friend_id"], member="user_id")
+        tiled_join(longer, shorter, ["friend_id"])
         .where("other_size < size OR other_size = size AND other_id < user_id")
         .where(f"least(remaining, other_remaining) >= {share}D * (size + other_size)")
         .selectExpr(*pair_of("user_id", "other_id"), "size + other_size AS sizes")

@@ -39,7 +39,7 @@ def duplicate_accounts(links: DataFrame, profiles: DataFrame) -> DataFrame:
         sized.selectExpr("person", "friend_id", f"user_id AS user_{end}", f"size AS size_{end}")
         for end in "ab"
     )
-    met = tiled_join(first, second, ["person", "friend_id"], member="user_a")
+    met = tiled_join(first, second, ["person", "friend_id"])
     return grouped(
         met.where("user_a < user_b"),
         PAIR,

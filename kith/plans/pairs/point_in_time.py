@@ -69,8 +69,8 @@ def _leg_states(legs: DataFrame, histories: DataFrame, moments: DataFrame) -> Da
         return lookup(legs, histories, LINK, "inner")
     legs = save(lookup(legs, restless, LINK))
     short = lookup(legs.where("states IS NULL"), histories, LINK, "inner")
-    whole = tiled_join(histories, legs.where("states <= moments"), LINK, member="moment")
-    probes = save(tiled_join(moments, legs.where("states > moments"), PAIR, member="moment"))
+    whole = tiled_join(histories, legs.where("states <= moments"), LINK)
+    probes = save(tiled_join(moments, legs.where("states > moments"), PAIR))
     return stack(short, whole, _states_at(probes, histories))
 
 

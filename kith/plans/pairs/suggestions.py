@@ -52,7 +52,7 @@ def _partner_cohorts(members: DataFrame, hub_lists: FriendLists, hubs: DataFrame
     sized = lookup_user(hub_sets, hubs, "friend_id", "inner")
     largest = grouped(sized, "user_id", friend_id="max(struct(shard_count, friend_id)).friend_id")
     lesser = save(hub_sets.join(largest, LINK, "left_anti"))
-    met = tiled_join(lesser.toDF("user_a", "hub"), lesser.toDF("user_b", "hub"), ["hub"], "user_a")
+    met = tiled_join(lesser.toDF("user_a", "hub"), lesser.toDF("user_b", "hub"), ["hub"])
     shared = hub_lists.overlap(met.selectExpr(*PAIR).distinct()).counts()
     return shared.where("mutual_count >= 2").selectExpr("user_a AS cohort", "user_b AS partner")
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Fixed when the session starts.
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Keeps hot keys visible to adaptive execution in shuffles of more than 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loops and micro-batches run the same stages again, more of them than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

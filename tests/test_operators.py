@@ -57,7 +57,7 @@ def test_look_back_equals_a_pass_in_order(spark, slices):
 def test_a_tiled_join_equals_a_plain_one(spark):
     left = spark.range(90).selectExpr("least(id div 3, 9) AS key", "id AS member")
     right = left.toDF("key", "other")
-    tiled = tiled_join(left, right, ["key"], "member", tile_rows=8)
+    tiled = tiled_join(left, right, ["key"], tile_rows=8)
     assert rows(tiled) == rows(left.join(right, "key"))
 
 
