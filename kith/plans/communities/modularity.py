@@ -54,11 +54,15 @@ def _sweep(arcs: DataFrame, state: DataFrame, ends: int, seed: int) -> DataFrame
     gain = f"weight - strength / {ends} * (total - if(is_home, strength, 0))"
     tie_break = f"if(is_home, 1, {hash_fraction(seed, 'user_id', 'community')}) * 1e-9"
     may_move = f"{hash_fraction(seed, 'user_id')} < {MOVING_SHARE}"
+    rated = options.selectExpr("*", f"if(is_home OR {may_move}, {gain} + {tie_break}, NULL) appeal")
+    # A node that is alone only joins something larger, so two lone nodes cannot trade places.
+    upward = "is_home OR total > strength OR total = strength AND community < user_id"
     return grouped(
-        options,
+        rated,
         ["user_id", "strength"],
         home="max_by(community, is_home)",
-        next_community=f"max_by(community, if(is_home OR {may_move}, {gain} + {tie_break}, NULL))",
+        next_community="if(any(is_home AND total = strength),"
+        f" max_by(community, if({upward}, appeal, NULL)), max_by(community, appeal))",
         modularity=f"sum(if(is_home, strength * (1 - total / {ends}), -weight)) / {ends}",
     )
 
