@@ -127,13 +127,16 @@ sizes AS (SELECT user_id, count(*) AS friend_count FROM friends GROUP BY 1)"""
 
 
 def shared(name: str, pairs: str, links: str) -> str:
-    """``name``: a row of ``pairs`` for each ``mutual_id`` that both users list in ``links``."""
+    """``name``: a row of ``pairs`` for each ``mutual_id`` that both users list in ``links``.
+
+    The first join is materialised, or DuckDB might begin by pairing up all who list the same id.
+    """
     return f"""
+{name}_of_a AS MATERIALIZED (
+  SELECT p.*, a.friend_id AS mutual_id FROM {pairs} p JOIN {links} a ON a.user_id = p.user_a
+),
 {name} AS (
-  SELECT p.*, a.friend_id AS mutual_id
-  FROM {pairs} p
-  JOIN {links} a ON a.user_id = p.user_a
-  JOIN {links} b ON b.user_id = p.user_b AND b.friend_id = a.friend_id
+  SELECT p.* FROM {name}_of_a p JOIN {links} b ON b.user_id = p.user_b AND b.friend_id = p.mutual_id
 )"""
 
 
