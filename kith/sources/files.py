@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# Spark leaves this file in a folder once every task of the write has committed.
-SUCCESS_MARKER = "_SUCCESS"
-
-# Writer options that ask for the marker even on a cluster that has turned it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The library leaves this empty file in a folder after its write has committed. Spark's own marker
+# is not relied on, since a cluster may have turned it off.
+COMPLETE_MARKER = "_COMPLETE"
 
 
 def child(folder: str, *names: str) -> str:
@@ -18,7 +18,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's ``FileSystem`` and ``Path`` objects for ``path``."""
+    """The JVM's ``FileSystem`` and ``Path`` objects for ``path``, as Spark resolves them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -29,9 +29,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def create(spark: SparkSession, path: str, content: bytes = b"") -> str:
+    """Write a new file and return its full address."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+    return system.makeQualified(location).toString()
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that a write to ``folder`` ran to its end."""
+    create(spark, child(folder, COMPLETE_MARKER))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
-    return exists(spark, child(folder, SUCCESS_MARKER))
+    return exists(spark, child(folder, COMPLETE_MARKER))
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:

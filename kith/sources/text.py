@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.sources.files import MARK_SUCCESS
+from kith.sources.files import mark_complete
 from kith.sources.scratch import discard, new_folder, save
 from kith.sources.tables import read_table
 
@@ -26,7 +26,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(rows: DataFrame, path: str) -> None:
     """Write the column ``line`` to a new folder."""
-    rows.select("line").write.mode("errorifexists").options(**MARK_SUCCESS).text(str(path))
+    rows.select("line").write.mode("errorifexists").text(str(path))
+    mark_complete(rows.sparkSession, path)
 
 
 def write_sorted_lines(rows: DataFrame, path: str) -> None:
