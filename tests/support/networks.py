@@ -14,6 +14,9 @@ from kith.sources.tables import SCHEMAS, table_path
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
+    "int": pa.int32(),
+    "array<int>": pa.list_(pa.int32()),
+    "array<double>": pa.list_(pa.float64()),
     "string": pa.string(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
