@@ -14,3 +14,15 @@ def hash_fraction(*values: str | int) -> str:
     Unlike ``rand`` it is the same when a lost task is run again, however the rows are partitioned.
     """
     return f"((shiftrightunsigned(xxhash64({', '.join(map(str, values))}), 12) + 0.5D) / {2**52})"
+
+
+def sampled_numbers(count: str, rate: float, *values: str | int) -> tuple[str, str]:
+    """A generator of rows, and for each one a distinct number below ``count``.
+
+    Every number has the chance ``rate``. They are evenly spaced from a start that ``values`` fix,
+    so those that are not drawn cost nothing.
+    """
+    start = hash_fraction(*values) if rate < 1 else "0D"
+    last = f"ceil({rate}D * ({count}) - {start}) - 1"
+    number = f"least(floor((_draw + {start}) / {rate}D), ({count}) - 1)"
+    return f"explode(if({last} < 0, NULL, sequence(0L, {last}))) AS _draw", number

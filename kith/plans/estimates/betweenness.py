@@ -1,57 +1,60 @@
 """Betweenness from randomly drawn shortest paths (Riondato and Kornaropoulos, 2014).
 
-Each sample is a pair of connected users. It is searched from both ends, always on the side that is
-cheaper to widen (Borassi and Natale, 2016), so it sees a small part of the graph and stops at a hub
-instead of passing through it. All samples advance together as rows of one table.
+Each sample is a pair of users who are connected but not friends, since no other pair has anybody
+between them. It is searched from both ends, always on the side that is cheaper to widen (Borassi
+and Natale, 2016), so it sees a small part of the graph and stops at a hub instead of passing
+through it. All samples advance together as rows of one table.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
-from kith.functions.hashing import hash_bucket, hash_fraction
+from kith.functions.hashing import hash_fraction, sampled_numbers
 from kith.operators.components import components
 from kith.operators.joins import lookup
-from kith.operators.links import friendships
+from kith.operators.links import PAIR, friendships, pair_of
 from kith.operators.lists import FriendLists
 from kith.operators.relational import grouped, stack
 from kith.operators.timeline import ID_SLICES, look_back
 from kith.sources.scratch import read_together, save, save_counted, save_measured
 
-# Nobody's estimate has a standard error above 0.5 / sqrt(samples).
-SAMPLES = 8000
+# How far off one user's value may be, and by what share the sum of all values.
+ABSOLUTE_ERROR = 0.02
+SUM_ERROR = 0.15
+
+# Each allowed error must be at least this many standard errors.
+CERTAINTY = 4
+
+# Fewer samples say too little about their own spread.
+MIN_SAMPLES = 4000
 
 _VISIT = ["sample", "side", "user_id"]
 
 
-def _draw_pairs(pairs: DataFrame, samples: int) -> tuple[DataFrame, float]:
-    """About ``samples`` connected pairs as ``sample, side, user_id``, and each one's weight."""
-    members = components(pairs).selectExpr("*", "1 AS ahead")
-    members, totals = save_measured(
-        look_back(members, ["component_id"], "user_id", ["ahead"], slices=ID_SLICES),
-        users="count(*)",
-        connected="coalesce(sum(component_size - 1D), 1)",
+def _draw_pairs(members: DataFrame, pairs: DataFrame, rate: float, seed: int) -> DataFrame:
+    """``sample, side, user_id``, in which each ordered pair of distant users is expected ``rate``
+    times. No two friends are drawn twice, so rejecting them costs at most one pass over ``pairs``.
+    """
+    copies = math.ceil(rate)
+    draws, step = sampled_numbers("component_size - 1", rate / copies, seed, "user_id")
+    starts = members.selectExpr("*", draws).selectExpr(
+        "user_id AS start",
+        "component_id",
+        f"(ahead_before + 1 + {step}) % component_size AS ahead_before",
     )
-    rate = samples / totals["connected"]
-    draws = f"floor({rate}D * (component_size - 1) + {hash_fraction('user_id')})"
-    stride = f"1 + {hash_bucket('component_size - 1', 'draw', 'user_id')}"
-    starts = (
-        members.where(f"{draws} > 0")
-        .selectExpr("*", f"explode(sequence(1, {draws})) AS draw")
+    return (
+        starts.join(members, ["component_id", "ahead_before"])
+        .selectExpr("start", *pair_of("start", "user_id"))
+        .join(pairs, PAIR, "left_anti")
+        .selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
         .selectExpr(
-            "xxhash64(user_id, draw) AS sample",
-            "user_id AS start",
-            "component_id",
-            f"(ahead_before + {stride}) % component_size AS ahead_before",
+            f"xxhash64({seed}, start, user_a, user_b, copy) AS sample",
+            "stack(2, true, user_a, false, user_b) AS (side, user_id)",
         )
     )
-    ends, end_count = save_counted(
-        starts.join(members, ["component_id", "ahead_before"]).selectExpr(
-            "sample", "stack(2, true, start, false, user_id) AS (side, user_id)"
-        )
-    )
-    connected_share = totals["connected"] / max(totals["users"] * (totals["users"] - 1), 1)
-    return ends, connected_share / max(end_count // 2, 1)
 
 
 def _pick(value: str, weight: str) -> str:
@@ -110,11 +113,34 @@ def _sample_paths(ends: DataFrame, friends: FriendLists, sizes: DataFrame) -> Da
     return read_together(found)
 
 
-def betweenness(links: DataFrame, samples: int = SAMPLES) -> DataFrame:
-    """``user_id, betweenness``: about what share of all pairs' shortest paths pass through them."""
-    pairs = save(friendships(links))
+def betweenness(
+    links: DataFrame, absolute_error: float = ABSOLUTE_ERROR, sum_error: float = SUM_ERROR
+) -> DataFrame:
+    """``user_id, betweenness``: about what share of all pairs' shortest paths pass through them.
+
+    The first sample is large enough for ``absolute_error``. More are added until the spread of
+    their path lengths shows that the sum is within ``sum_error`` as well.
+    """
+    pairs, friendship_count = save_counted(friendships(links))
     friends = FriendLists.of_friendships(pairs)
-    ends, weight = _draw_pairs(pairs, samples)
     sizes = save(friends.sizes())
-    passed = _sample_paths(ends, friends, sizes).selectExpr("explode(via) AS user_id", "sample")
-    return grouped(stack(passed, sizes), "user_id", betweenness=f"count(sample) * {weight}D")
+    members = components(pairs).selectExpr("*", "1 AS ahead")
+    members, totals = save_measured(
+        look_back(members, ["component_id"], "user_id", ["ahead"], slices=ID_SLICES),
+        users="count(*)",
+        connected="coalesce(sum(component_size - 1D), 0)",
+    )
+    distant = totals["connected"] - 2 * friendship_count
+    if not distant:
+        return sizes.selectExpr("user_id", "0D AS betweenness")
+    share = distant / (totals["users"] * (totals["users"] - 1))
+    fewest = max((CERTAINTY * share / (2 * absolute_error)) ** 2, MIN_SAMPLES)
+    samples, drawn, needed = [], 0, fewest
+    while drawn < needed:
+        ends = _draw_pairs(members, pairs, (1.1 * needed - drawn) / distant, seed=len(samples))
+        samples.append(_sample_paths(save(ends), friends, sizes))
+        spread = "coalesce(stddev_pop(size(via)) / avg(size(via)), 0)"
+        drawn, variation = grouped(stack(*samples), [], drawn="count(*)", spread=spread).first()
+        needed = max(fewest, (CERTAINTY * variation / sum_error) ** 2)
+    passed = stack(*samples).selectExpr("explode(via) AS user_id", "sample")
+    return grouped(stack(passed, sizes), "user_id", betweenness=f"count(sample) * {share / drawn}D")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kith.functions.hashing import hash_bucket, hash_fraction
+from kith.functions.hashing import sampled_numbers
 from kith.operators.links import PAIR, friend_counts, friendships, pair_of, upward_links
-from kith.operators.lists import FriendLists
 from kith.operators.relational import grouped
 from kith.sources.scratch import save, save_measured
 
@@ -15,14 +14,16 @@ ENOUGH_CLOSED = 10_000
 
 
 def _closed_in_sample(corners: DataFrame, pairs: DataFrame, rate: float) -> int:
-    """Draw ``rate`` times each corner's wedges, without listing them all; count the closed."""
-    draws = f"floor({rate}D * wedges + {hash_fraction('user_id')})"
-    first = hash_bucket("size(friends)", "user_id", "draw", "1")
-    second = f"({first} + 1 + {hash_bucket('size(friends) - 1', 'user_id', 'draw', '2')})"
+    """Draw each wedge with the chance ``rate``, without listing them all, and count the closed.
+
+    With a corner's friends in a circle, a wedge is one of them and the ``gap`` to the other.
+    """
+    starts = "if(2 * gap = size(friends), gap, size(friends))"
+    draws, start = sampled_numbers(starts, rate, "user_id", "gap")
     sample = (
-        corners.where(f"{draws} > 0")
-        .selectExpr("*", f"explode(sequence(1, {draws})) AS draw")
-        .selectExpr(*pair_of(f"friends[{first}]", f"friends[{second} % size(friends)]"))
+        corners.selectExpr("*", "explode(sequence(1L, size(friends) div 2)) AS gap")
+        .selectExpr("*", draws)
+        .selectExpr(*pair_of(f"friends[{start}]", f"friends[({start} + gap) % size(friends)]"))
     )
     ends = save(grouped(sample, PAIR, draws="count(*)"))
     return grouped(ends.join(pairs, PAIR), [], closed="coalesce(sum(draws), 0)").first()["closed"]
@@ -39,20 +40,17 @@ def _triangles(pairs: DataFrame, enough_closed: int) -> int:
     )
     if not totals["wedges"]:
         return 0
-    rate = 10 * enough_closed / totals["wedges"]
-    while rate < 1:
-        closed = _closed_in_sample(corners, pairs, rate)
-        if closed >= enough_closed:
-            return round(closed / rate)
-        rate *= min(1.5 * enough_closed / max(closed, 1), 100)
-    return FriendLists.of_friendships(pairs).triangles().count()
+    rate = min(10 * enough_closed / totals["wedges"], 1)
+    while (closed := _closed_in_sample(corners, pairs, rate)) < enough_closed and rate < 1:
+        rate = min(rate * 1.5 * enough_closed / (closed + 1), 1)
+    return round(closed / rate)
 
 
 def triangle_estimate(links: DataFrame, enough_closed: int = ENOUGH_CLOSED) -> DataFrame:
     """One row with the exact ``friendships`` and ``wedges`` and the estimated ``triangles``.
 
     The sample grows until it holds ``enough_closed`` triangles, so its size depends on how
-    close-knit the graph is, not on how large. If that would take every wedge, the count is exact.
+    close-knit the graph is, not on how large. Once it takes every wedge, the count is exact.
     """
     pairs = save(friendships(links))
     return grouped(

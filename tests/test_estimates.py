@@ -146,3 +146,28 @@ def test_betweenness(spark, tiny_shards, odd_dir):
 def test_betweenness_when_hardly_any_pair_is_connected(spark):
     links = [link for start in range(0, 8000, 4) for link in chain(range(start, start + 4))]
     assert_betweenness(betweenness(link_frame(spark, links)), brute_force.friends_of(links))
+
+
+@pytest.mark.parametrize(
+    ("pairs", "users", "between"),
+    [
+        ([*((n, n + 1) for n in range(0, 100_000, 2)), (-1, 0), (-2, 2)], 100_002, 4),
+        (list(combinations(range(200), 2))[1:], 200, 2),
+    ],
+    ids=["couples and two chains", "all friends but for one pair"],
+)
+def test_betweenness_when_nearly_all_connected_users_are_friends(spark, pairs, users, between):
+    total = betweenness(link_frame(spark, mutual(pairs))).selectExpr("sum(betweenness)").first()[0]
+    assert total * users * (users - 1) == pytest.approx(between, rel=0.15)
+
+
+def test_betweenness_draws_more_samples_until_its_sum_is_close_enough(spark):
+    links = chain(range(7))
+    total = betweenness(link_frame(spark, links), sum_error=0.008).selectExpr("sum(betweenness)")
+    assert total.first()[0] == pytest.approx(70 / 42, rel=0.008)
+
+
+def test_a_graph_without_triangles_needs_no_common_friend_run(spark, monkeypatch):
+    monkeypatch.delattr(FriendLists, "friend_overlap")
+    links = mutual((a, b) for a in range(30) for b in range(30, 70))
+    assert triangle_estimate(link_frame(spark, links), enough_closed=50).first().triangles == 0
