@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame
 from kith.operators.lists import FriendLists
 from kith.operators.people import user_ages
 from kith.operators.relational import grouped
-from kith.plans.learning.training import Fit, LinearModel, feature_columns, is_held_out
+from kith.plans.learning.training import (
+    GIVE_UP_AFTER,
+    Fit,
+    LinearModel,
+    feature_columns,
+    is_held_out,
+)
 from kith.sources.scratch import save, save_measured
 
-# Placeholder and future birth dates say nothing about anybody's age, so they teach nothing.
-_IS_EVIDENCE = "NOT held_out AND age BETWEEN 0 AND 110"
+_IS_EVIDENCE = "NOT held_out AND age IS NOT NULL"
 
 FEATURES = {
     "lower_quartile": "quartiles[0]",
@@ -31,7 +36,8 @@ def predict_age_from_friends(friends: FriendLists, profiles: DataFrame, as_of: d
     """``user_id, held_out, age, predicted_age`` for everybody with a friend.
 
     The ages of held-out users reach the model neither as labels nor as friends' ages. Quality is
-    their mean absolute error, beside that of always guessing the median age.
+    their mean absolute error, beside that of always guessing the median age. Every other known age
+    counts; the Huber loss keeps placeholder and future birth dates from pulling the fit far.
     """
     users = save(
         friends.sizes()
@@ -50,8 +56,10 @@ def predict_age_from_friends(friends: FriendLists, profiles: DataFrame, as_of: d
         training=f"count_if({_IS_EVIDENCE})",
         median="coalesce(percentile(if(held_out, NULL, age), 0.5), 0D)",
     )
-    if known["training"] > len(FEATURES):
-        learner = LinearRegression(labelCol="age", regParam=1e-3, solver="normal")
+    if known["training"]:
+        learner = LinearRegression(
+            labelCol="age", loss="huber", regParam=1e-3, maxIter=GIVE_UP_AFTER, tol=1e-5
+        )
         model = LinearModel.fit(learner, examples.where(_IS_EVIDENCE), FEATURES)
     else:
         model = LinearModel(known["median"])

@@ -18,7 +18,13 @@ from kith.operators.links import PAIR, degrees, link_pairs, pair_of, proper_link
 from kith.operators.lists import FriendLists
 from kith.operators.people import PLACE
 from kith.operators.relational import grouped, stack
-from kith.plans.learning.training import Fit, LinearModel, feature_columns, is_held_out
+from kith.plans.learning.training import (
+    GIVE_UP_AFTER,
+    Fit,
+    LinearModel,
+    feature_columns,
+    is_held_out,
+)
 from kith.sources.scratch import save, save_measured
 
 PAIR_FEATURES = {
@@ -75,7 +81,7 @@ def _classify(rows: DataFrame, features: Mapping[str, str], columns: Sequence[st
     positives = counts["training_positives"]
     negatives = counts["training"] - positives
     if positives and negatives:
-        learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5)
+        learner = LogisticRegression(regParam=1e-3, maxIter=GIVE_UP_AFTER, tol=1e-5)
         model = LinearModel.fit(learner, examples.where("NOT held_out"), features)
     else:
         model = LinearModel(math.log((positives + 1) / (negatives + 1)))

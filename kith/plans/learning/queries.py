@@ -1,4 +1,7 @@
-"""The models, trained on and applied to a data folder."""
+"""The models, trained on and applied to a data folder.
+
+Each prediction also writes its held-out quality, as a table of one row, to the folder ``report``.
+"""
 
 from __future__ import annotations
 
@@ -11,28 +14,28 @@ from kith.plans.learning import age_model, embeddings, link_changes, segments
 from kith.sources.tables import REPORTING_DATE, read_links, read_network, read_table
 
 
-def predict_friend_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_friend_adds(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """How likely each viewer is to add the users whose pages they viewed."""
     requests = read_table(spark, data_dir, "pair_requests")
     events = read_table(spark, data_dir, "link_events")
     fit = link_changes.predict_friend_adds(requests, events, *read_network(spark, data_dir))
-    return fit.reported("friend adds")
+    return fit.reported("friend-adds", report)
 
 
-def predict_unfriending(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_unfriending(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """How likely each stored friendship is to be ended."""
     events = read_table(spark, data_dir, "link_events")
     fit = link_changes.predict_unfriending(events, *read_network(spark, data_dir))
-    return fit.reported("unfriending")
+    return fit.reported("unfriending", report)
 
 
 def predict_age_from_friends(
-    spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DATE, report: str | None = None
 ) -> DataFrame:
     """Each user's age as estimated from their friends, to fill in missing birth dates."""
     links, profiles = read_network(spark, data_dir)
     fit = age_model.predict_age_from_friends(FriendLists.returned_in(links), profiles, as_of)
-    return fit.reported("age estimates")
+    return fit.reported("age-estimates", report)
 
 
 def user_segments(spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from kith.operators.lists import FriendLists
 from kith.operators.people import user_ages
 from kith.operators.relational import grouped
-from kith.plans.learning.training import with_vector
+from kith.plans.learning.training import GIVE_UP_AFTER, require_converged, with_vector
 from kith.plans.structure.measures import local_clustering
 from kith.sources.scratch import save_measured
 
@@ -33,7 +33,9 @@ def user_segments(
     scaled = [f"{trait} / {spread[trait]}D" for trait in TRAITS if spread[trait]]
     if not scaled:
         return users.selectExpr("*", "0 AS segment")
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(with_vector(users, scaled))
+    learner = KMeans(k=segments, seed=seed, maxIter=GIVE_UP_AFTER, tol=0.02)
+    model = learner.fit(with_vector(users, scaled))
+    require_converged(learner, model.summary.numIter)
     distances = ", ".join(
         " + ".join(f"pow({trait} - ({value}D), 2)" for trait, value in zip(scaled, centre))
         for centre in model.clusterCenters()

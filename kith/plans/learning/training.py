@@ -11,10 +11,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kith.sources.scratch import new_folder
+
 log = logging.getLogger(__name__)
 
 HELD_OUT_ONE_IN = 5
 
+# Learners stop at their tolerance. One that is still going after this many steps has gone wrong.
+GIVE_UP_AFTER = 2000
+
+
+def require_converged(learner: Estimator, steps: int) -> None:
+    """Refuse a model whose training ran out of steps before it reached its tolerance."""
+    if steps >= learner.getMaxIter():
+        raise RuntimeError(f"{type(learner).__name__} did not converge in {steps} steps")
+
 
 def is_held_out(user: str) -> str:
     """Whether a user's rows are kept from training. They are still scored, like all others."""
@@ -42,6 +53,7 @@ class LinearModel:
     def fit(cls, learner: Estimator, examples: DataFrame, features: Collection[str]) -> LinearModel:
         """Train one of Spark's linear learners on the ``features`` columns."""
         model = learner.fit(with_vector(examples, features))
+        require_converged(learner, model.summary.totalIterations)
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
     def expression(self) -> str:
@@ -58,7 +70,17 @@ class Fit:
     model: LinearModel
     quality: dict[str, float | None]
 
-    def reported(self, subject: str) -> DataFrame:
-        """Log the held-out quality and return the predictions."""
-        log.info("held-out quality of %s: %s", subject, self.quality)
+    def reported(self, subject: str, report: str | None = None) -> DataFrame:
+        """Write the held-out quality as a table of one row, log it, and return the predictions.
+
+        The table goes to the new folder ``report``, by default one in the shared folder.
+        """
+        spark = self.predictions.sparkSession
+        report = report or new_folder(spark, f"quality-of-{subject}")
+        measures = [
+            F.lit(value).cast("bigint" if isinstance(value, int) else "double").alias(name)
+            for name, value in self.quality.items()
+        ]
+        spark.range(1, numPartitions=1).select(measures).write.parquet(report)
+        log.info("held-out quality of %s, written to %s: %s", subject, report, self.quality)
         return self.predictions

@@ -12,13 +12,12 @@ import numpy as np
 import pytest
 
 from kith.catalog import QUERIES
+from kith.cli import main
 from kith.operators.lists import FriendLists
 from kith.plans.learning.embeddings import user_embeddings
-from kith.plans.learning.link_changes import predict_friend_adds, predict_unfriending
-from kith.sources.tables import read_network, read_table
 from tests.support import brute_force
 from tests.support.compare import rows
-from tests.support.networks import link_frame, mutual, odd_tables, write_folder
+from tests.support.networks import chain, link_frame, mutual, odd_tables, write_folder
 
 
 def held_out_area(predictions) -> float:
@@ -28,20 +27,29 @@ def held_out_area(predictions) -> float:
     )
 
 
-def test_friend_adds_are_predictable(spark, medium_dir):
-    feeds = (read_table(spark, medium_dir, name) for name in ("pair_requests", "link_events"))
-    fit = predict_friend_adds(*feeds, *read_network(spark, medium_dir))
-    area = held_out_area(fit.predictions)
-    assert area >= 0.70
-    assert fit.quality["area_under_roc"] == pytest.approx(area, abs=0.01)
+@pytest.mark.parametrize(
+    ("query", "floor"), [("predict_friend_adds", 0.70), ("predict_unfriending", 0.62)]
+)
+def test_link_changes_are_predictable_and_say_how_well(spark, medium_dir, tmp_path, query, floor):
+    main(["query", query, medium_dir, str(tmp_path / "scores")])
+    area = held_out_area(spark.read.parquet(str(tmp_path / "scores")))
+    [quality] = spark.read.parquet(str(tmp_path / "scores-quality")).collect()
+    assert area >= floor
+    assert quality.area_under_roc == pytest.approx(area, abs=0.01)
 
 
-def test_unfriending_is_predictable(spark, medium_dir):
-    events = read_table(spark, medium_dir, "link_events")
-    fit = predict_unfriending(events, *read_network(spark, medium_dir))
-    area = held_out_area(fit.predictions)
-    assert area >= 0.62
-    assert fit.quality["area_under_roc"] == pytest.approx(area, abs=0.01)
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [
+        ("link_changes", "predict_unfriending"),
+        ("age_model", "predict_age_from_friends"),
+        ("segments", "user_segments"),
+    ],
+)
+def test_a_learner_that_runs_out_of_steps_fails(spark, odd_dir, monkeypatch, module, query):
+    monkeypatch.setattr(f"kith.plans.learning.{module}.GIVE_UP_AFTER", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        QUERIES[query](spark, odd_dir)
 
 
 def assert_same_scores_for_other_labels(first, second) -> None:
@@ -78,12 +86,24 @@ def test_unfriending_covers_every_friendship_and_ignores_held_out_labels(spark,
     assert_same_scores_for_other_labels(found, blinded)
 
 
-def test_ages_from_friends_beat_guessing_the_median(spark, medium_dir):
-    found = QUERIES["predict_age_from_friends"](spark, medium_dir).dropna(subset="age").collect()
+def test_ages_from_friends_beat_guessing_the_median(spark, medium_dir, tmp_path):
+    report = str(tmp_path / "quality")
+    found = QUERIES["predict_age_from_friends"](spark, medium_dir, report=report).dropna().collect()
     guess = median(row.age for row in found if not row.held_out)
     held_out = [row for row in found if row.held_out]
     error = mean(abs(row.predicted_age - row.age) for row in held_out)
     assert error <= 0.85 * mean(abs(guess - row.age) for row in held_out)
+    assert spark.read.parquet(report).first()[:2] == (len(held_out), pytest.approx(error))
+
+
+@pytest.mark.parametrize("couples", [1, 2, 20])
+def test_very_old_and_future_births_teach_the_age_model(spark, tmp_path, couples):
+    ages = {10 * n + end: (125, -5)[n % 2] for n in range(couples) for end in (1, 2)}
+    profiles = [(user, *[None] * 5, dt.date(2025 - age, 2, 28)) for user, age in ages.items()]
+    links = [(*link, None) for n in range(couples) for link in chain([10 * n + 1, 10 * n + 2])]
+    folder = write_folder(tmp_path, user_profiles=profiles, friend_links=links)
+    found = rows(QUERIES["predict_age_from_friends"](spark, folder))
+    assert {row[0]: row[3] for row in found} == pytest.approx(ages, abs=3)
 
 
 def test_held_out_birth_dates_affect_no_age_estimate(spark, odd_dir, tmp_path):
