@@ -23,13 +23,17 @@ from kith.streaming.follow import STREAM_JOBS, follow
 def run_query(
     spark: SparkSession, query: str, data_dir: str, output: str, as_of: dt.date | None = None
 ) -> None:
-    """Run one of the named queries on a data folder and write its result as Parquet."""
+    """Run one of the named queries on a data folder and write its result as Parquet.
+
+    A model's held-out quality is written beside it, to the same path with ``-quality`` added.
+    """
     function = QUERIES[query]
-    dated = as_of is not None and "as_of" in inspect.signature(function).parameters
+    offered = {"as_of": as_of, "report": f"{output.rstrip('/')}-quality"}
+    taken = inspect.signature(function).parameters
+    options = {name: value for name, value in offered.items() if value and name in taken}
     files.require_absent(spark, output)
     with scratch_space(spark):
-        result = function(spark, data_dir, as_of) if dated else function(spark, data_dir)
-        result.write.parquet(output)
+        function(spark, data_dir, **options).write.parquet(output)
 
 
 COMMANDS: dict[str, Callable[..., object]] = {
@@ -45,6 +49,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "sync-export": upkeep.sync_export,
     "merge-events": upkeep.merge_events,
     "merge-updates": upkeep.merge_updates,
+    "purge-profiles": upkeep.purge_profiles,
     "refresh-counts": upkeep.refresh_counts,
     "follow": follow,
     "query": run_query,

@@ -2,8 +2,8 @@
 
 Copying a list once per link costs the square of its length, and the longest lists do not fit in a
 task at all. So a list beyond the shard size, a *hub's*, is cut into hash shards. Two ordinary lists
-are intersected whole. When a hub is involved, each id of the shorter list travels alone to the one
-shard that could hold it, so the pair costs a constant times its shorter list.
+are intersected whole. When a hub is involved, each id of the shorter list is joined with the hub's
+links, so the pair costs a constant times its shorter list.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from kith.functions.hashing import hash_bucket
 from kith.operators.joins import heavy_keys, lookup, lookup_ends, lookup_user
-from kith.operators.links import PAIR, both_ways, friendships, proper_links
+from kith.operators.links import LINK, PAIR, both_ways, friendships, proper_links
 from kith.operators.relational import grouped
-from kith.sources.scratch import save
+from kith.sources.scratch import save, save_counted
 
 # Session setting for the expected number of ids in a shard.
 SHARD_SIZE_SETTING = "spark.kith.shardSize"
@@ -96,6 +96,13 @@ class FriendLists:
         keys = ["user_id", f"{hash_bucket(count, 'friend_id')} AS shard", f"{count} AS shard_count"]
         return cls(save(grouped(links, keys, friends="collect_set(friend_id)")), hubs)
 
+    @classmethod
+    def from_shards(cls, shards: DataFrame) -> FriendLists:
+        """The lists of some users, from all of their stored ``shards``."""
+        shards, in_hubs = save_counted(shards, where="shard_count > 1")
+        hubs = shards.where("shard_count > 1").select("user_id", "shard_count").distinct()
+        return cls(shards, save(hubs) if in_hubs else None)
+
     @classmethod
     def of_friendships(cls, pairs: DataFrame) -> FriendLists:
         """The lists of the undirected graph made of ``pairs``."""
@@ -129,10 +136,6 @@ class FriendLists:
         kept = self.shards.where(f"shard_count > 1 OR size(friends) > {length}")
         return FriendLists(kept, self.hubs)
 
-    def only(self, users: DataFrame) -> FriendLists:
-        """Just the lists of some distinct users, so that work on them does not shuffle the rest."""
-        return FriendLists(save(lookup(self.shards, users, "user_id", "left_semi")), self.hubs)
-
     @contextmanager
     def pinned(self) -> Iterator[FriendLists]:
         """The lists cached in join order, so that a loop of ``send`` calls shuffles them only once.
@@ -215,15 +218,10 @@ class FriendLists:
                 f"if({a_is_shorter}, user_a, user_b) AS user_id",
                 f"if({a_is_shorter}, shard_count_a, shard_count_b) AS shard_count",
                 f"if({a_is_shorter}, user_b, user_a) AS hub",
-                "greatest(shard_count_a, shard_count_b) AS hub_shards",
             )
         )
-        probes = (
-            lookup(_per_shard(oriented), self.shards, self._shard_key())
-            .selectExpr("pair", "hub AS user_id", "hub_shards", "explode_outer(friends) AS sought")
-            .selectExpr("*", f"{hash_bucket('hub_shards', 'sought')} AS shard")
-        )
-        hub_shards = self.shards.where("shard_count > 1")
-        return lookup(probes, hub_shards, self._shard_key()).selectExpr(
-            "pair.*", "if(array_contains(friends, sought), sought, NULL) AS mutual_id"
+        probes = lookup(_per_shard(oriented), self.shards, self._shard_key()).selectExpr(
+            "pair", "hub AS user_id", "explode_outer(friends) AS friend_id"
         )
+        listed = self.hub_links().selectExpr("*", "friend_id AS mutual_id")
+        return lookup(probes, listed, LINK).selectExpr("pair.*", "mutual_id")

@@ -23,13 +23,16 @@ def _receipts(links: DataFrame, profiles: DataFrame, closed: DataFrame) -> DataF
             "stack(2, user_id, 'owner', nullif(friend_id, user_id), 'listed') AS (user_id, role)"
         ).where("user_id IS NOT NULL"),
     )
-    return grouped(
-        stack(closed, lookup_user(mentions, closed, "user_id", "left_semi")),
+    # Counting comes first, because no salt can spread the equal rows that mention a popular user.
+    tallies = grouped(
+        stack(closed, mentions),
         "user_id",
         had_profile="count_if(role = 'profile') > 0",
         own_rows="count_if(role = 'owner')",
         rows_of_others="count_if(role = 'listed')",
+        is_closed="any(role IS NULL)",
     )
+    return tallies.where("is_closed").drop("is_closed")
 
 
 def erase_closed_accounts(

@@ -29,12 +29,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The one full spelling of ``path``, with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, path: str, content: bytes = b"") -> str:
     """Write a new file and return its full address."""
     system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
-    return system.makeQualified(location).toString()
+    return address(spark, path)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -22,6 +22,7 @@ from kith.sources import files
 
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 _saved_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,11 +45,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    system, location = files.locate(spark, own_folder)
+def _remove(spark: SparkSession, made_here: str) -> None:
+    system, location = files.locate(spark, made_here)
     system.delete(location, True)
 
 
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """An unused path below ``parent``, which stays unless it is given to ``remove_own``."""
+    path = files.child(parent, f"{prefix}-{uuid.uuid4().hex}")
+    _own_folders[files.address(spark, path)] = path
+    return path
+
+
+def remove_own(spark: SparkSession, *folders: str) -> None:
+    """Remove those of ``folders`` that ``own_folder`` named in this process, and no others."""
+    for folder in folders:
+        if made_here := _own_folders.pop(files.address(spark, folder), None):
+            _remove(spark, made_here)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """On the way out, remove the folders that ``new_folder`` handed out inside the block."""
@@ -62,17 +77,28 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
-def save(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-    """Write ``rows`` and read them back, then discard the table that they supersede."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
+def _save_at(path: str, rows: DataFrame, replacing: DataFrame | None) -> DataFrame:
     rows.write.parquet(path)
-    saved = spark.read.schema(rows.schema).parquet(path)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _saved_at[saved] = path
     discard(replacing)
     return saved
 
 
+def save(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Write ``rows`` and read them back, then discard the table that they supersede."""
+    return _save_at(new_folder(rows.sparkSession, "table"), rows, replacing)
+
+
+def save_alone(
+    spark: SparkSession, compute: Callable[[], DataFrame], replacing: DataFrame | None = None
+) -> DataFrame:
+    """Save what ``compute`` returns, and remove the tables that it saved on the way."""
+    path = new_folder(spark, "table")
+    with scratch_space(spark):
+        return _save_at(path, compute(), replacing)
+
+
 def save_measured(
     rows: DataFrame, /, replacing: DataFrame | None = None, **metrics: str
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -28,3 +28,11 @@ def executed_plan(frame) -> str:
     """The physical plan that adaptive execution ended up running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned(frame, metric: str) -> int:
+    """A metric of the query's file scans, in total. Adaptive execution must be off."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(s.metrics().apply(metric).value() for s in scans if "parquet" in s.nodeName())

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from kith.cli import main
-from kith.plans.upkeep import jobs, sql
+from kith.plans.upkeep import jobs, mutual_counts, sql
 from kith.plans.upkeep.erasure import erase_closed_accounts
 from kith.plans.upkeep.export_sync import SyncedLinks
 from kith.plans.upkeep.link_store import LinkStore
@@ -17,7 +17,7 @@ from kith.sources.tables import read_links, read_network, read_table, table_path
 from kith.sources.text import restore_adjacency
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, rows
-from tests.support.networks import frame, read_rows, write_table
+from tests.support.networks import at, frame, link_frame, mutual, read_rows, write_table
 
 
 def newest_first_then_again(data_dir: str, feed: str, folder) -> list[str]:
@@ -73,6 +73,39 @@ def test_mutual_counts_catch_up_after_a_stop_between_their_two_tables(spark, odd
     assert rows(counts.counts()) == sorted(expected)
 
 
+def test_mutual_counts_move_by_deltas_without_gathering_a_hubs_list(spark, tmp_path, monkeypatch):
+    links = set(mutual([*((0, fan) for fan in range(1, 3000)), (1, 2), (2, 3), (1, 3)]))
+    counts, growth, gathered = MutualCounts(spark, str(tmp_path)), mutual_counts._growth, []
+    counts.seed(link_frame(spark, links))
+
+    def counted(pairs, lists):
+        gathered.append(lists.count())
+        return growth(pairs, lists)
+
+    monkeypatch.setattr(mutual_counts, "_growth", counted)
+    for number, flips in enumerate([{(1, 9), (2, 9), (1, 3), (2, 3)}, {(1, 9), (9, 2), (2, 3)}]):
+        kinds = [(*link, "remove" if link in links else "add") for link in flips]
+        events = [(10 * number + n, at(number), at(number), *kind) for n, kind in enumerate(kinds)]
+        counts.load(frame(spark, "link_events", events))
+        links ^= flips
+        lists, graph = brute_force.lists_of(links), brute_force.friends_of(links)
+        expected = [(a, b, len(lists[a] & lists[b])) for a in graph for b in graph[a] if a < b]
+        assert rows(counts.counts()) == sorted(expected)
+    assert max(gathered) < 20
+
+
+def test_a_purge_leaves_a_closed_profile_in_no_file(spark, tmp_path):
+    store, person = ProfileStore(spark, str(tmp_path)), ("Ada", "Stone", None, None, None, None)
+    store.seed(frame(spark, "user_profiles", [(1, *person), (2, "Bo", *person[1:])]))
+    for update in [(1, at(1), at(1), 1, False, *person), (2, at(2), at(2), 1, True, *person)]:
+        store.load(frame(spark, "profile_updates", [update]))
+    assert jobs.purge_profiles(spark, str(tmp_path)).isEmpty()
+    every_file = spark.read.parquet(*map(str, tmp_path.rglob("part-*.parquet")))
+    assert {row.first_name for row in every_file.collect()} == {None, "Bo"}
+    store.load(frame(spark, "profile_updates", [(0, at(0), at(9), 1, False, *person)]))
+    assert [row.user_id for row in store.profiles().collect()] == [2]
+
+
 def test_erasure_leaves_every_other_row_as_it_was(spark, odd_dir, tmp_path):
     output = str(tmp_path / "erased")
     inputs = (*read_network(spark, odd_dir), read_table(spark, odd_dir, "profile_updates"))
