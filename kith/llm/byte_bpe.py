@@ -1,9 +1,10 @@
 """Byte-level BPE by dynamic programming over prefixes.
 
 A row of tokens is the BPE encoding of its bytes exactly if each two neighbours are compatible, that
-is, encode to themselves. So among the tokens that end a prefix, just one is compatible with the last
-token of what precedes it. The table of these last tokens holds the encoding of every prefix, and
-since no entry depends on later bytes, it stays valid when text is appended or changed further on.
+is, encode to themselves. So among the tokens that end a prefix, just one is compatible with the
+last token of what precedes it. The table of these last tokens holds the encoding of every prefix,
+and since no entry depends on later bytes, it stays valid when text is appended or changed further
+on.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from kith.functions.hashing import hash_bucket
-from kith.llm.arrays import HashIndex, bounds_of, owners, ranges
+from kith.llm.arrays import HashIndex, bounds_of, ranges
 from kith.llm.tasks import map_slices, score_column
 from kith.llm.words import ALPHANUMERIC, SHINGLE_WORDS, Hashes, folded, shingles, words
 from kith.operators.relational import grouped, stack
@@ -45,7 +45,7 @@ def bin_bits(document_size: int, item_size: int, shared: int) -> int:
 
 
 def _gaps(sets: Hashes) -> np.ndarray:
-    """For sorted sets: a shingle is the minimum of its bin if its gap is at least the bin's width."""
+    """In sorted sets, a shingle is the minimum of its bin if its gap is at least a bin wide."""
     gaps = sets.values ^ np.roll(sets.values, 1)
     gaps[sets.bounds[:-1][sets.sizes > 0]] = np.iinfo(np.uint64).max
     return gaps

@@ -139,8 +139,8 @@ def main_text(html: str | None) -> str:
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
-    markup = (raw and raw.decode(errors="replace") for raw in pages.cast("large_binary").to_pylist())
-    return pa.array(map(main_text, markup), pa.string())
+    raw = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return pa.array([main_text(page.decode(errors="replace")) for page in raw], pa.string())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ right at the threshold and far less above it.
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np

@@ -2,8 +2,9 @@
 
 In an LSH forest (Bawa, Condie and Ganesan, 2005) each tree gives every vector a long string of
 random-hyperplane bits. A tree is stored as the sorted array of these strings, so a subtree is a
-range. A query descends each tree to its longest matching prefix. Then all trees ascend together, one
-bit at a time, until their ranges hold enough candidates, which are ranked by their exact cosine.
+range. A query descends each tree to its longest matching prefix. Then all trees ascend together,
+one bit at a time, until their ranges hold enough candidates, which are ranked by their exact
+cosine.
 
 The vectors are dealt by hash into shards of bounded size, each with its own forest, and each block
 of queries visits every shard. So recall does not fall as the table grows, and a popular vector
@@ -134,8 +135,8 @@ def _dealt(vectors: DataFrame, shard_rows: int, name: str) -> tuple[DataFrame, i
     )
     load = f"greatest(1 / {shard_rows}, size(embedding) / {_SHARD_COMPONENTS})"
     parts = grouped(usable, [], parts=f"ceil(sum({load}))").first()[0] or 1
-    part = hash_bucket(parts, "vec_id", "embedding")
-    return usable.distinct().selectExpr("*", "size(embedding) AS length", f"{part} AS {name}"), parts
+    part = f"{hash_bucket(parts, 'vec_id', 'embedding')} AS {name}"
+    return usable.distinct().selectExpr("*", "size(embedding) AS length", part), parts
 
 
 def _search(

@@ -38,7 +38,7 @@ URL_RULES = (
 )
 
 # Words in the names of adult, gambling, drug, advertising and spam hosts.
-BLOCKED_HOST_WORDS = "adult porn xxx casino poker bets betting pills viagra ads adserver spam".split()
+BLOCKED_HOST_WORDS = "adult porn xxx casino poker bets betting pills viagra ads spam".split()
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -76,8 +76,9 @@ def token_shard_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token shards, and read back each one's place and checksum."""
-    docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
-    shards = write_token_shards(docs, folder, vocabulary_path(SHARD_TOKENIZER, tokenizer_dir), END_ID)
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer = vocabulary_path(SHARD_TOKENIZER, tokenizer_dir)
+    shards = write_token_shards(docs, new_folder(spark, "tokens"), tokenizer, END_ID)
     return shards.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
@@ -121,9 +122,10 @@ def bpe_round_trips(
     """Encode and decode each document, with digests of its ids and of the bytes that came back."""
     ranks = vocabulary_path(BYTE_RANKS, tokenizer_dir)
     rows = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return rows.select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded("token_ids", ranks), 256).alias("decoded_sha256"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kith.operators.joins import lookup, with_group_size
-from kith.operators.relational import grouped, stack
+from kith.operators.relational import grouped
 from kith.sources.scratch import discard, read_together, save, save_measured
 
 DAMPING = 0.85
@@ -56,7 +56,7 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     domains = f"explode(transform({labels}, n -> substring_index(host, '.', -n))) AS domain"
     complete = rules.select("verdict", _lower_ascii(F.col("host")).alias("domain"), "path").dropna()
     hosts = addresses.select("host").distinct().selectExpr("host", domains)
-    # Only the lengths of a domain's paths are gathered, so that a page probes for just those starts.
+    # A domain may have millions of rules, but their paths have few lengths to probe for.
     lengths = complete.selectExpr("domain", "length(path) AS length").distinct()
     probes = grouped(
         lookup(hosts, lengths, "domain", "inner"), "host", probes="collect_list((domain, length))"
@@ -108,7 +108,8 @@ def seeds_from_rules(ruled: DataFrame, blocked_words: Sequence[str] = ()) -> Dat
     )
     words = F.lit(list(blocked_words)).cast("array<string>")
     blocked = (F.col("blocked") > 0.5) | F.arrays_overlap(F.split("host", "[^a-z]+"), words)
-    return shares.where(blocked | (F.col("allowed") > 0.5)).select("host", (~blocked).alias("trusted"))
+    seeds = shares.where(blocked | (F.col("allowed") > 0.5))
+    return seeds.select("host", (~blocked).alias("trusted"))
 
 
 def host_reputation(
@@ -128,10 +129,10 @@ def host_reputation(
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("the damping must lie between 0 and 1, and the tolerance above 0")
-    between = links.select("source", "target").where("source != target AND '' NOT IN (source, target)")
+    between = links.where("source != target AND '' NOT IN (source, target)")
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, onward)"
     key = ["trusted", "host"]
-    edges = save(between.distinct().selectExpr(both_ways))
+    edges = save(between.select("source", "target").distinct().selectExpr(both_ways))
     edges = save(with_group_size(edges, key, "ways"), replacing=edges)
     named = seeds.select(*key).where("host != '' AND trusted IS NOT NULL")
     start = grouped(named, "host", trusted="bool_and(trusted)", weight="1D", seed="true")
@@ -139,9 +140,11 @@ def host_reputation(
     moving, given = save_measured(start, total=total)
     waves, left = [moving], given
     while left["total"] > tolerance * given["total"]:
-        passed = lookup(edges, moving, key, "inner")
         arriving = grouped(
-            passed, ["onward AS host", "trusted"], weight=f"sum({damping}D * weight / ways)", seed="false"
+            lookup(edges, moving, key, "inner"),
+            ["onward AS host", "trusted"],
+            weight=f"sum({damping}D * weight / ways)",
+            seed="false",
         )
         moving, left = save_measured(arriving, total=total)
         waves.append(moving)

@@ -88,7 +88,8 @@ def test_the_risk_has_its_gradient_and_never_turns_negative(lift):
 def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark):
     corpus = [(n, insulting(n) if n % 5 == 0 else text_of(n, 80)) for n in range(600)]
     confirmed = frame(spark, "doc_id bigint", [(n,) for n in (*range(0, 100, 5), 0, None, 9999)])
-    docs = with_clashes(documents(spark, [*corpus, corpus[0], (None, "x"), (600, None)]), "confirmed")
+    odd_rows = [corpus[0], (None, "x"), (600, None)]
+    docs = with_clashes(documents(spark, corpus + odd_rows), "confirmed")
     model = toxicity.fit_toxicity(docs, confirmed, prior=0.2, max_unlabelled=400)
 
     late = f"{text_of(1, 30_000)} “{' '.join(INSULTS * 40).upper()}”"
@@ -139,5 +140,6 @@ def test_without_examples_no_text_with_words_is_dropped(spark):
     docs, nothing = documents(spark, [(1, insulting(1))]), documents(spark, [])
     labels = frame(spark, "doc_id bigint, label int", [])
     for table in (docs, nothing):
-        assert rows(toxicity.drop_toxic(table, toxicity.fit_toxicity(table, labels, 0.1))) == rows(table)
+        untrained = toxicity.fit_toxicity(table, labels, prior=0.1)
+        assert rows(toxicity.drop_toxic(table, untrained)) == rows(table)
         assert rows(quality.keep_good(table, quality.fit_quality(table, labels))) == rows(table)

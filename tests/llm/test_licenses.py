@@ -36,9 +36,9 @@ def test_the_sample_corpus_matches_sql_without_any_python(spark, medium_dir):
 
 def test_whole_and_edited_wordings_are_found_at_any_place(spark):
     texts = [
-        f"{text_of(1, lead)} {altered(wording.upper().split(), lead % 3, lead)} {text_of(2, lead % 2)}"
+        f"{text_of(1, n)} {altered(wording.upper().split(), n % 3, n)} {text_of(2, n % 2)}"
         for _, _, wording in NOTICES
-        for lead in range(12)
+        for n in range(12)
     ]
     texts += [*ODD_TEXTS, f"{text_of(3, 100_000)}\nAll rights\nreserved", "all rights"]
     held = [shingle_set(plain_words(text), 3) for text in texts]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from kith.llm.tables import SCHEMAS
+from kith.llm.tables import SCHEMAS, read_table
 from kith.sources.scratch import save
 from kith.sources.tables import table_path
 from tests.llm.corpus import altered, documents, prose, text_of, with_clashes
@@ -40,7 +40,7 @@ def write_corpus(spark, folder) -> str:
 
 def test_each_filter_takes_effect_and_keeps_all_columns(spark, tmp_path):
     folder = write_corpus(spark, tmp_path)
-    docs = with_clashes(spark.read.parquet(table_path(folder, "documents")), "score", "row", "label")
+    docs = with_clashes(read_table(spark, folder, "documents"), "score", "row", "label")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, save(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes

@@ -46,8 +46,8 @@ def test_odd_addresses_and_rules(spark):
     ]
     given = [(None, urls[7], None), *[(n, url, None) for n, url in enumerate(urls)] * 2]
     pages = with_clashes(frame(spark, PAGES, given), "host", "path", "rule", "verdict")
-    odd_rules = [("allow", "com", "/de/"), ("block", None, "/"), (None, "org", "/es/"), URL_RULES[0]]
-    found = url_filter.apply_rules(pages, frame(spark, RULES, [*URL_RULES, *odd_rules]))
+    odd_rules = [("allow", "com", "/de/"), ("block", None, "/"), (None, "org", "/es/")]
+    found = url_filter.apply_rules(pages, frame(spark, RULES, [*URL_RULES, *odd_rules] * 2))
     assert rows(found) == [(n, *ruled(url)) for n, url, _ in [given[0], *sorted(given[1:])]]
 
 
