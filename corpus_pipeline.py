@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic, poor, duplicate and contaminated texts, then encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and
-the benchmark. It works on all that the stage before it kept, and its result is written as Parquet in
-``spark.checkpoint.dir`` before the next one starts.
+the benchmark. It works on all that the stage before it kept, and its result is written as Parquet
+in ``spark.checkpoint.dir`` before the next one starts.
 
 The filters return the rows that they keep with all their columns, whatever those are called, and
 nulls in any of them. No text is too long to be read whole, and an empty table stays empty.
@@ -13,6 +13,7 @@ nulls in any of them. No text is too long to be read whole, and an empty table s
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ from kith.llm.toxicity import drop_toxic
 from kith.llm.vocabularies import vocabulary_path
 from kith.session import build_session
 from kith.sources.files import require_absent
-from kith.sources.scratch import save, scratch_space
+from kith.sources.scratch import save_alone, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the documents of a data folder that pass every filter."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), replacing=docs)
+        docs = save_alone(spark, partial(stage, spark, docs, sf_dir), replacing=docs)
     return docs
 
 
