@@ -8,7 +8,8 @@ cosine.
 
 The vectors are dealt by hash into shards of bounded size, each with its own forest, and each block
 of queries visits every shard. So recall does not fall as the table grows, and a popular vector
-cannot overload a task.
+cannot overload a task. How many candidates are enough depends on the data: each shard measures it
+against brute force, with a small sample of its own vectors as queries.
 """
 
 from __future__ import annotations
@@ -32,18 +33,22 @@ from kith.operators.relational import grouped
 TREES = 256
 STRING_BITS = 32
 
-# A query's ranges must hold this share of a shard, counting a row once per tree. The default keeps
-# recall above 0.9 on vectors without any structure. Clustered vectors need far less.
-EFFORT = 1 / 3
+RECALL = 0.97
+CALIBRATION_ROWS = 96
 
 SHARD_ROWS = 16_384
 _SHARD_COMPONENTS = 1 << 22
 _QUERIES_AT_ONCE = 512
 
-# Takes a shard's vectors, the queries and the fewest rows to find; gives each query's candidates.
+# From a shard's unit vectors, the queries and how many nearest are sought, each one's candidates.
 _Retrieve = Callable[[np.ndarray, np.ndarray, int], Iterable[np.ndarray]]
 
 
+def _shared_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The length of the common prefix of two keys of one tree."""
+    return STRING_BITS - np.frexp(first ^ second)[1]
+
+
 class PrefixForest:
     """All trees in one sorted array. A key is the tree's number followed by a hash string."""
 
@@ -69,20 +74,29 @@ class PrefixForest:
         first = np.arange(self._trees)[:, None] * self._size
         place = np.searchsorted(self._sorted, keys)
         beside = (np.clip(place - back, first, first + self._size - 1) for back in (0, 1))
-        difference = np.minimum(*(self._sorted[side] ^ keys for side in beside))
-        return STRING_BITS - np.frexp(difference)[1]
+        return np.maximum(*(_shared_bits(self._sorted[side], keys) for side in beside))
+
+    def subtrees(self, keys: np.ndarray, depth: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of the range of strings that share ``depth`` bits with each key."""
+        span = np.int64(1) << (STRING_BITS - depth)
+        starts = np.searchsorted(self._sorted, keys & -span)
+        return starts, np.searchsorted(self._sorted, (keys & -span) + span) - starts
 
     def ascend(self, keys: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and length of each tree's range, at the first depth with ``wanted`` in all."""
+        """Each query's subtrees at the first depth at which they hold ``wanted`` rows in all."""
         depths, starts, lengths = self.descend(keys), np.zeros_like(keys), np.zeros_like(keys)
         for depth in range(int(depths.max()), -1, -1):
             rising = (depths >= depth) & (lengths.sum(axis=0) < wanted)
-            span = 1 << (STRING_BITS - depth)
-            lowest = keys[rising] & -span
-            starts[rising] = np.searchsorted(self._sorted, lowest)
-            lengths[rising] = np.searchsorted(self._sorted, lowest + span) - starts[rising]
+            starts[rising], lengths[rising] = self.subtrees(keys[rising], depth)
         return starts, lengths
 
+    def rows_to_reach(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The smallest ``wanted`` with which each query's ascent gets to its indexed target."""
+        keys = self.keys(queries)
+        beyond = _shared_bits(keys, self.keys(targets)).max(axis=0) + 1
+        _, lengths = self.subtrees(keys, np.minimum(beyond, STRING_BITS))
+        return lengths.sum(axis=0) * (beyond <= STRING_BITS) + 1
+
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
         """The distinct rows in each query's ranges."""
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
@@ -93,13 +107,18 @@ class PrefixForest:
 
 
 def _from_forest(
-    vectors: np.ndarray, queries: np.ndarray, fewest: int, trees: int, effort: float
+    vectors: np.ndarray, queries: np.ndarray, sought: int, trees: int, recall: float
 ) -> Iterator[np.ndarray]:
-    wanted = max((fewest + 2) * trees, math.ceil(effort * len(vectors)))
-    return PrefixForest(vectors, trees).candidates(queries, wanted)
+    forest = PrefixForest(vectors, trees)
+    sample = vectors[:: math.ceil(len(vectors) / CALIBRATION_ROWS)]
+    # The nearest of all is the sampled vector itself.
+    nearest = np.argsort(-sample @ vectors.T, axis=1)[:, 1:sought]
+    needs = forest.rows_to_reach(sample.repeat(nearest.shape[1], axis=0), vectors[nearest.ravel()])
+    enough = int(np.quantile(needs, recall, method="higher")) if len(needs) else 0
+    return forest.candidates(queries, max(enough, sought * trees))
 
 
-def _every_row(vectors: np.ndarray, queries: np.ndarray, fewest: int) -> list[np.ndarray]:
+def _every_row(vectors: np.ndarray, queries: np.ndarray, sought: int) -> list[np.ndarray]:
     return [np.arange(len(vectors))] * len(queries)
 
 
@@ -114,10 +133,10 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, retrieve: _Retrieve)
     """Each query's best rows in one shard: enough for ``k`` ids, even if ids repeat."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
-        ids, vectors, norms = _matrix(shard)
+        ids, vectors, norms = _matrix(shard.sort_by("vec_id"))
         query_ids, queries, query_norms = _matrix(block)
         repeats = int(np.unique(ids, return_counts=True)[1].max())
-        candidates = retrieve(vectors, queries, (k + 1) * repeats)
+        candidates = retrieve(vectors / norms[:, None], queries, (k + 1) * repeats)
         for query_id, query, norm, rows in zip(query_ids, queries, query_norms, candidates):
             rows = rows[ids[rows] != query_id]
             scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * norm)
@@ -163,19 +182,21 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
+    recall: float = RECALL,
     trees: int = TREES,
-    effort: float = EFFORT,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest ``vectors`` found for each of
     ``queries``, both given as ``vec_id, embedding``. ``score`` is the cosine in double precision.
+    The search is tuned to find the share ``recall`` of the true neighbours, on at most
+    ``CALIBRATION_ROWS`` vectors per shard. Every row is indexed.
 
     Ties go to the smaller id. A query never finds its own id, and gets all other rows if there are
     fewer than ``k``. Rows take no part if their id is null or their vector is null, empty, zero or
     has a null or non-finite component. Only vectors of equal length are compared. A repeated id
     counts once, with its best score. Other columns are not read, and empty tables give no rows.
     """
-    retrieve = partial(_from_forest, trees=trees, effort=effort)
+    retrieve = partial(_from_forest, trees=trees, recall=recall)
     return _search(vectors, queries, k, shard_rows, retrieve)
 
 

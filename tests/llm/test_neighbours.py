@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from kith.llm import neighbours
 from kith.llm.neighbours import STRING_BITS, PrefixForest, measure_recall, nearest_neighbours
 from kith.llm.queries import embedding_neighbours
+from kith.sources.scratch import save
 from tests.llm.corpus import stored, with_clashes
 from tests.support.compare import rows
 from tests.support.networks import frame
@@ -37,11 +41,14 @@ def test_recall_on_the_sample_embeddings(spark, medium_dir):
     assert recall(rows(embedding_neighbours(spark, medium_dir)), vectors) >= 0.9
 
 
-def test_recall_on_several_shards_of_vectors_without_any_structure(spark):
-    vectors = np.random.default_rng(1).normal(size=(20_000, 64))
-    table = table_of(spark, enumerate(vectors.tolist()))
+@pytest.mark.parametrize("shape", [(17_000, 32), (4000, 256)])
+def test_recall_on_vectors_without_any_structure(spark, tmp_path, shape):
+    vectors = np.random.default_rng(1).normal(size=shape)
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}
+    pq.write_table(pa.table(columns), tmp_path / "vectors")
+    table = spark.read.parquet(str(tmp_path / "vectors"))
     queries = table.where("vec_id % 50 = 0")
-    found = nearest_neighbours(table, queries)
+    found = save(nearest_neighbours(table, queries))
     assert measure_recall(found, table, queries) == pytest.approx(recall(rows(found), vectors))
     assert recall(rows(found), vectors) >= 0.9
 
@@ -58,6 +65,13 @@ def test_the_trees_stop_together_at_the_longest_prefix_with_enough_rows():
         assert len(found) < 200
 
 
+def test_clustered_vectors_need_few_candidates():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(400, 64)).repeat(20, axis=0) + 0.4 * rng.normal(size=(8000, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert max(map(len, neighbours._from_forest(unit, unit[::100], 6, 64, 0.97))) < 800
+
+
 def test_ties_odd_vectors_and_repeated_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     given = [
