@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kith.llm.html_tree import BLOCKS, CONTAINERS, PARAGRAPHS, Element, parse_page
+from kith.llm.html_tree import BLOCKS, CONTAINERS, PARAGRAPHS, SHORT_ARTICLE, Element, parse_page
 from kith.llm.tasks import sliced_udf
 
 # A block within the article is a menu if links make up more than this share of it.
@@ -54,6 +55,10 @@ def _path_to_body(element: Element) -> list[Element]:
     return path
 
 
+def _plain_characters(element: Element) -> int:
+    return element.characters - element.link_characters
+
+
 def _kind(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
@@ -62,49 +67,61 @@ class _Page:
     def __init__(self, body: Element):
         self._body = body
         self._density = {element: composite_density(element, body) for element in _subtree(body)}
+        self._sums = {element: self._density_sum(element) for element in self._density}
 
-    def density_sum(self, element: Element) -> float:
+    def _density_sum(self, element: Element) -> float:
         """The densities of the children. Text that stands directly in the element is one more."""
         children = _elements(element)
         loose = element.characters - sum(child.characters for child in children)
         own = composite_density(Element("p", element, characters=loose), self._body)
         return own + sum(self._density[child] for child in children)
 
-    def densest(self) -> Element:
-        """The container with the largest sum, within what the page calls its article, if any.
+    def scope(self) -> Element:
+        """Where the page says its article is: under its headline, or in an element so named."""
+        headline = max((e.characters for e in self._density if e.tag == "h1"), default=0)
+        enough = headline + min(SHORT_ARTICLE, _plain_characters(self._body) / 5)
+        headed = [
+            element
+            for element in self._density
+            if element.has_headline and element.tag in CONTAINERS
+            if element.tag == "article" or _plain_characters(element) >= enough
+        ]
+        outer = {above for element in headed for above in _path_to_body(element)[1:]}
+        innermost = (element for element in headed if element not in outer)
+        scope = max(innermost, key=_plain_characters, default=self._body)
+        named = (e for e in _subtree(scope) if e.tag in ("article", "main") and e.characters)
+        largest = max(named, key=_plain_characters, default=scope)
+        return scope if headed and 2 * largest.characters < scope.characters else largest
 
-        Of equal ones it is the first.
-        """
-        declared = [e for e in self._density if e.tag in ("article", "main") and e.characters]
-        scope = max(declared, key=lambda e: (e.has_headline, e.characters), default=self._body)
-        if self._body.has_headline and not scope.has_headline and scope.tag == "article":
-            scope = scope if 2 * scope.characters > self._body.characters else self._body
-        return max((e for e in _subtree(scope) if e.tag in CONTAINERS), key=self.density_sum)
+    def densest(self) -> Element:
+        """The container in scope with the largest density sum; of equal ones, the first."""
+        return max((e for e in _subtree(self.scope()) if e.tag in CONTAINERS), key=self._sums.get)
+
+    def continues(self, part: Element, sibling: Element) -> bool:
+        """Whether a sibling is more of the same: a paragraph, or a box of the same kind."""
+        if part.tag in ("article", "main"):
+            return False
+        if _kind(sibling) != _kind(part):
+            return sibling.tag in PARAGRAPHS and part.parent is not self._body
+        if part.tag == "section" or part.attributes.get("class"):
+            return True
+        return sibling.has_paragraph and 2 * self._sums[sibling] >= self._sums[part]
 
     def article(self) -> list[Element]:
-        """The densest container and the parts that continue it, in page order."""
+        """The densest container, its headline and the parts that continue it, in page order."""
         path = _path_to_body(self.densest())
         threshold = min(self._density[element] for element in path)
         start = next((n for n, element in enumerate(path) if element.tag == "article"), 0)
         parts = [path[start]]
-        for element, parent in zip(path[start:], path[start + 1 :]):
-            siblings, headless = _elements(parent), not any(map(_is_headline, parts))
-            place, own_sum = siblings.index(element), self.density_sum(element)
-
-            def continues(other: Element) -> bool:
-                if self._density[other] < threshold or element.tag in ("article", "main"):
-                    return False
-                if _kind(other) == _kind(element) != (other.tag, None):
-                    return True
-                alike = _kind(other) == _kind(element) and other.has_paragraph
-                weighty = other.tag == "section" or 2 * self.density_sum(other) >= own_sum
-                return alike and weighty or other.tag in PARAGRAPHS and parent is not self._body
-
-            def opens(other: Element) -> bool:
-                return headless and _is_headline(other) and not other.has_paragraph
-
-            before = [other for other in siblings[:place] if continues(other) or opens(other)]
-            parts = [*before, *parts, *filter(continues, siblings[place + 1 :])]
+        for part, parent in pairwise(path[start:]):
+            siblings = _elements(parent)
+            place = siblings.index(part)
+            dense = (sibling for sibling in siblings if self._density[sibling] >= threshold)
+            taken = {sibling for sibling in dense if self.continues(part, sibling)}
+            if not any(map(_is_headline, parts)):
+                taken |= {s for s in siblings[:place] if _is_headline(s) and not s.has_paragraph}
+            before, after = siblings[:place], siblings[place + 1 :]
+            parts = [*(s for s in before if s in taken), *parts, *(s for s in after if s in taken)]
         return parts
 
 

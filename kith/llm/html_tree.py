@@ -49,6 +49,9 @@ _PAGE_STATES = ("has-", "with-", "no-", "tag-", "category-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
+# So many characters under a headline are more than a motto or a byline.
+SHORT_ARTICLE = 200
+
 # Browsers stop nesting at this depth too. Deeper elements become siblings and lose no text.
 _MAX_DEPTH = 512
 
@@ -137,7 +140,8 @@ class _TreeBuilder(HTMLParser):
             of_article = self._open_tags["article"] or self._open_tags["main"]
             return not (of_article or words & {"article", "entry", "post", "story"})
         # A form or an oddly named wrapper may hold the whole page.
-        wraps_article = element.has_headline and element.has_paragraph and element.characters > 200
+        is_long = element.characters > SHORT_ARTICLE
+        wraps_article = element.has_headline and element.has_paragraph and is_long
         return (element.tag == "form" or not words.isdisjoint(_FURNITURE)) and not wraps_article
 
 
