@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from kith.llm import sql
+from kith.llm.__main__ import main
 from kith.llm.decontamination import bin_bits, drop_contaminated, find_leaks
-from kith.llm.queries import benchmark_leaks
 from tests.llm.corpus import (
     altered,
     by_sql,
@@ -48,8 +48,9 @@ def by_brute_force() -> list[tuple]:
     ]
 
 
-def test_the_sample_corpus_matches_sql(spark, medium_dir):
-    assert rows(benchmark_leaks(spark, medium_dir)) == by_sql(sql.BENCHMARK_LEAKS, medium_dir)
+def test_the_command_writes_what_sql_finds_in_the_sample_corpus(spark, medium_dir, tmp_path):
+    main(["benchmark_leaks", medium_dir, output := str(tmp_path / "leaks")])
+    assert rows(spark.read.parquet(output)) == by_sql(sql.BENCHMARK_LEAKS, medium_dir)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 500])
