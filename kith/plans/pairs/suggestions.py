@@ -1,13 +1,18 @@
-"""People you may know: an exact top-k by shared friends that never pairs up a hub's friends.
+"""People you may know: an exact top-k by shared friends.
 
-Two users who share an ordinary friend are found through that friend, whose list is bounded. For
-two who share only hubs, note that users with the same set of hubs, a *cohort*, are interchangeable
-except for their ids. Ties go to the smaller id, so only the first k members of a cohort whom a user
-does not list yet can reach that user's top k. Every candidate then gets its exact count.
+Two users who share an ordinary friend are found through that friend, whose list is bounded. For two
+who share only hubs, take the *club* of all who are friends with each of those hubs. Its members all
+share at least as many friends, and ties go to the smaller id. So only the first k members whom a
+user does not list yet can reach that user's top k. Every candidate then gets its exact count.
+
+A user with h hubs is in up to 2^h clubs, so clubs are formed only around users with few. The
+others, *collectors*, join those clubs too, but are paired directly with each other.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +22,16 @@ from kith.operators.lists import FriendLists
 from kith.operators.ranking import top_k_per_group
 from kith.operators.relational import grouped, stack
 from kith.operators.timeline import ID_SLICES, look_back
-from kith.sources.scratch import save, save_counted
+from kith.sources.scratch import read_together, save, save_counted
+
+# A user with more hubs than this among their friends is a collector.
+FEW_HUBS = 8
+
+_MEMBERSHIP = ["user_id", "club", "members"]
 
 
 def _acquainted(short_lists: DataFrame) -> DataFrame:
-    """A ``user_a, user_b`` row for every two ids in a list of bounded size."""
+    """A ``user_a, user_b`` row for every two entries in a list of bounded size."""
     return (
         short_lists.selectExpr("explode(friends) AS user_a", "friends")
         .selectExpr("user_a", "explode(friends) AS user_b")
@@ -29,78 +39,79 @@ def _acquainted(short_lists: DataFrame) -> DataFrame:
     )
 
 
-def _cohort_members(fans: DataFrame) -> DataFrame:
-    """``user_id, cohort`` for users with several hubs; a cohort goes by its smallest member."""
-    hub_sets = grouped(
-        fans,
-        "user_id",
-        hub_count="count(*)",
-        # 128 bits stand for the set, which could be too large to gather.
-        fingerprint="struct(bit_xor(xxhash64(1, friend_id)), bit_xor(xxhash64(2, friend_id)))",
-    ).where("hub_count >= 2")
-    cohorts = grouped(hub_sets, "fingerprint", cohort="min(user_id)")
-    return lookup(hub_sets, cohorts, "fingerprint", "inner").selectExpr("user_id", "cohort")
-
-
-def _partner_cohorts(members: DataFrame, hub_lists: FriendLists, hubs: DataFrame) -> DataFrame:
-    """``cohort, partner`` for cohorts that share at least two hubs, each also with itself.
+def _clubs(fans: DataFrame, hub_lists: FriendLists) -> DataFrame:
+    """``user_id, club, members`` for each ascending array of two or more hubs with several fans.
 
-    Of two shared hubs one is not the largest of either cohort, so each leaves its largest out.
+    A club is grown hub by hub for as long as it has two members, not both of them collectors.
     """
-    cohorts = members.where("user_id = cohort").select("user_id")
-    hub_sets = lookup_user(hub_lists.links(), cohorts, "user_id", "left_semi")
-    sized = lookup_user(hub_sets, hubs, "friend_id", "inner")
-    largest = grouped(sized, "user_id", friend_id="max(struct(shard_count, friend_id)).friend_id")
-    lesser = save(hub_sets.join(largest, LINK, "left_anti"))
-    met = tiled_join(lesser.toDF("user_a", "hub"), lesser.toDF("user_b", "hub"), ["hub"])
-    shared = hub_lists.overlap(met.selectExpr(*PAIR).distinct()).counts()
-    return shared.where("mutual_count >= 2").selectExpr("user_a AS cohort", "user_b AS partner")
+    levels = [fans.selectExpr("user_id", "collector", "array(friend_id) AS club")]
+    remaining = True
+    while remaining:
+        grown = hub_lists.send(levels[-1].drop("members")).where("user_id > array_max(club)")
+        grown = grown.selectExpr("sender AS user_id", "collector", "club || array(user_id) AS club")
+        clubs = grouped(grown, "club", members="if(every(collector), 0, count(*))")
+        level, remaining = save_counted(lookup(grown, clubs.where("members > 1"), "club", "inner"))
+        levels.append(level)
+    return read_together(levels[1:]).select(*_MEMBERSHIP)
 
 
-def _first_unlisted(members: DataFrame, partners: DataFrame, links: DataFrame, k: int) -> DataFrame:
-    """Pair each member with the first ``k`` members of every partner cohort whom they don't list.
+def _first_unlisted(clubs: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """Pair each user with the ``k`` club mates they don't list who share the most hubs.
 
-    Those stand within k places after the cohort's start or after somebody who is ruled out, and
-    only the ruled-out near the start matter.
+    A user reads on in a club, in ever longer steps, until one step brings ``k`` such mates.
     """
     counted = look_back(
-        members.selectExpr("*", "1 AS ahead"), ["cohort"], "user_id", ["ahead"], slices=ID_SLICES
+        clubs.selectExpr("*", "1 AS ahead"), ["club"], "user_id", ["ahead"], slices=ID_SLICES
     )
-    queue = save(counted.selectExpr("user_id", "cohort AS partner", "ahead_before + 1 AS place"))
-    excluded = stack(
-        lookup_user(links, members, "user_id", "left_semi"),
-        members.selectExpr("user_id", "user_id AS friend_id"),
-    )
-    ruled_out = save(lookup_user(excluded, queue, "friend_id", "inner").drop("friend_id"))
-    near_start = with_group_size(ruled_out, ["user_id", "partner"], "n").where(f"place <= n + {k}")
-    fronts = lookup(members, partners, "cohort", "inner").selectExpr("*", "0L AS place")
-    wanted = stack(fronts, near_start).selectExpr(
-        "user_id AS seeker", "partner", f"explode(sequence(place + 1, place + {k})) AS place"
-    )
-    found = lookup(wanted, queue, ["partner", "place"], "inner").where("seeker != user_id")
-    return found.selectExpr(*pair_of("seeker", "user_id"))
+    queue = save(counted.selectExpr("club", "ahead_before AS place", "user_id AS friend_id"))
+    reading, found, start = clubs, [], 0
+    for step in count(1):
+        stop = k * 2 ** (2 * step - 1)
+        places = f"explode(sequence({start}L, least(members, {stop}L) - 1)) AS place"
+        mates = lookup(reading.selectExpr("*", places), queue, ["club", "place"], "inner")
+        found.append(save(mates.where("user_id != friend_id").join(links, LINK, "left_anti")))
+        tallies = grouped(stack(reading, found[-1]), _MEMBERSHIP, mates="count(friend_id)")
+        unsatisfied = tallies.where(f"members > {stop} AND mates < {k}").drop("mates")
+        (reading, remaining), start = save_counted(unsatisfied, replacing=reading), stop
+        if not remaining:
+            break
+    best = grouped(read_together(found), LINK, hubs="max(size(club))")
+    leading = top_k_per_group(best, ["user_id"], [F.desc("hubs"), "friend_id"], k)
+    return leading.selectExpr(*pair_of())
+
+
+def _sharing_hubs(hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
+    """The pairs that could be among either user's first ``k`` by their hubs alone."""
+    sized = with_group_size(hub_lists.links(), "user_id", "hubs").where("hubs > 1")
+    fans, fan_count = save_counted(sized.selectExpr(*LINK, f"hubs > {FEW_HUBS} AS collector"))
+    if not fan_count:
+        return fans.selectExpr(*pair_of())
+    collected = fans.where("collector").select(*LINK)
+    met = tiled_join(collected.toDF("user_a", "hub"), collected.toDF("user_b", "hub"), ["hub"])
+    among_collectors = met.where("user_a < user_b").select(*PAIR)
+    return stack(_first_unlisted(_clubs(fans, hub_lists), links, k), among_collectors)
 
 
 def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
     """``shared_friends`` for every pair that could be among either user's first ``k``."""
-    sightings = _acquainted(lists.ordinary()).selectExpr("*", "true AS via_ordinary")
     if lists.hubs is None:
-        return grouped(sightings, PAIR, shared_friends="count(*)")
+        return grouped(_acquainted(lists.ordinary()), PAIR, shared_friends="count(*)")
 
     hub_lists = FriendLists.of(reverse(lists.hub_links()))
     ordinary_links = lists.ordinary().selectExpr("user_id", "explode(friends) AS friend_id")
-    to_fans = lookup_user(ordinary_links, hub_lists.sizes(), "friend_id", "left_semi")
-    hopeful = _acquainted(grouped(to_fans, "user_id", friends="collect_list(friend_id)"))
-    members, member_count = save_counted(_cohort_members(hub_lists.links()))
-    if member_count:
-        partners = _partner_cohorts(members, hub_lists, lists.hubs)
-        hopeful = stack(hopeful, _first_unlisted(members, partners, links, k))
-
+    marked = grouped(
+        lookup_user(ordinary_links, hub_lists.sizes("hubs"), "friend_id"),
+        "user_id",
+        friends="collect_list(struct(friend_id AS id, hubs IS NOT NULL AS is_fan))",
+    )
+    sightings = _acquainted(marked).selectExpr(
+        "user_a.id AS user_a", "user_b.id AS user_b", "user_a.is_fan AND user_b.is_fan AS both_fans"
+    )
     candidates = grouped(
-        stack(sightings, hopeful),
+        stack(sightings, _sharing_hubs(hub_lists, links, k)),
         PAIR,
-        ordinary="count(via_ordinary)",
-        may_share_hubs="any(via_ordinary IS NULL)",
+        ordinary="count(both_fans)",
+        may_share_hubs="coalesce(any(both_fans), true)",
     ).where("ordinary >= 2 OR may_share_hubs")
     counts = hub_lists.overlap(save(candidates)).counts()
     return counts.selectExpr(*PAIR, "ordinary + mutual_count AS shared_friends")
