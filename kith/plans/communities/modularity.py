@@ -24,7 +24,6 @@ MIN_GAIN = 0.003
 
 # On a small graph a first sweep can gain nothing just by the luck of who may move.
 MIN_SWEEPS = 3
-MAX_SWEEPS = 12
 
 
 @dataclass(frozen=True)
@@ -68,11 +67,14 @@ def _sweep(arcs: DataFrame, state: DataFrame, ends: int, seed: int) -> DataFrame
 
 
 def _partition(level: _Level, min_gain: float) -> tuple[DataFrame, float]:
-    """The best ``user_id, community`` that the sweeps find, and its modularity."""
+    """The best ``user_id, community`` that the sweeps find, and its modularity.
+
+    They go on while they gain ``min_gain``, which ends because modularity cannot pass 1.
+    """
     arcs = save(lookup_user(both_ways(level.ties), level.nodes.drop("size"), "user_id", "inner"))
     state = level.nodes.selectExpr("user_id", "strength", "user_id AS community")
     best, best_modularity = None, -math.inf
-    for sweep in range(MAX_SWEEPS + 1):
+    for sweep in count():
         swept, sums = save_measured(
             _sweep(arcs, state, level.ends, seed=sweep), modularity="coalesce(sum(modularity), 0)"
         )
@@ -111,6 +113,8 @@ def modularity_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> Data
     its smallest id; ``modularity`` is that of the whole level. Levels are added while they raise it
     by at least ``min_gain``.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be above 0")
     ties, tie_count = save_counted(friendships(links).selectExpr("*", "1L AS weight"))
     nodes = save(friend_counts(ties).toDF("user_id", "strength").selectExpr("*", "1L AS size"))
     level = _Level(ties, nodes, ends=max(2 * tie_count, 1))

@@ -2,21 +2,24 @@
 
 Each clique is sought at its *anchor*, the member with the fewest friends, among the anchor's more
 popular friends only (Eppstein, Löffler and Strash, 2010). Spark builds those neighbourhoods, which
-stay small even for hubs, and each is searched inside a task. A clique found that way could still
-grow by somebody less popular than its anchor. It then turns up again at such a person, with them
-added, and an anti-join removes it.
+stay small even for hubs, and deals the branches of a dense one to several tasks. A clique found
+that way could still grow by somebody less popular than its anchor. It then turns up again at such a
+person, with them added, and an anti-join removes it.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from kith.operators.joins import lookup
 from kith.operators.links import PAIR, friendships, upward_links
 from kith.operators.lists import FriendLists
 from kith.operators.relational import grouped
@@ -25,51 +28,76 @@ from kith.sources.scratch import save
 # The search travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A neighbourhood is searched in one share for every so many friendships within it.
+SHARE_LINKS = 256
+MAX_SHARES = 32
 
-def _search(stars: list[list[int]]) -> Iterator[list[int]]:
-    """Bron-Kerbosch with pivoting, on a graph in which each star's first id knows the others."""
-    friends: dict[int, set[int]] = defaultdict(set)
-    for centre, *others in stars:
-        friends[centre].update(others)
-        for other in others:
-            friends[other].add(centre)
-    pending: list[tuple[list[int], set[int], set[int]]] = [([], set(friends), set())]
+CLIQUES_PER_BATCH = 4096
+
+# A clique so far, who may still join it, and who has been tried with it already.
+_Branch = tuple[list[int], set[int], set[int]]
+
+
+def _branches(branch: _Branch, friends: dict[int, set[int]]) -> Iterator[_Branch]:
+    """One step of Bron-Kerbosch with pivoting, which every task takes in the same way."""
+    clique, open_ids, tried = branch
+    known = {member: len(friends[member] & open_ids) for member in sorted(open_ids | tried)}
+    # Whoever knows all the others is in every clique from here on, and needs no branch.
+    if sure := {member for member in open_ids if known[member] == len(open_ids) - 1}:
+        yield [*clique, *sure], open_ids - sure, {one for one in tried if sure <= friends[one]}
+        return
+    pivot = max(known, key=known.get)
+    for member in sorted(open_ids - friends[pivot]):
+        yield [*clique, member], open_ids & friends[member], tried & friends[member]
+        open_ids.remove(member)
+        tried.add(member)
+
+
+def _search(friends: dict[int, set[int]], share: int, shares: int) -> Iterator[list[int]]:
+    """The maximal cliques below one share of a graph's first branches."""
+    ended, first = [], deque([([], set(friends), set())])
+    while 0 < len(first) <= 4 * (shares - 1):
+        for branch in _branches(first.popleft(), friends):
+            (first if branch[1] else ended).append(branch)
+    pending = [*ended, *first][share::shares]
     while pending:
-        clique, open_ids, tried = pending.pop()
-        if not open_ids:
-            if not tried:
-                yield sorted(clique)
-            continue
-        known = {member: len(friends[member] & open_ids) for member in open_ids | tried}
-        # Whoever knows all the others is in every clique from here on, and needs no branch.
-        if sure := {member for member in open_ids if known[member] == len(open_ids) - 1}:
-            still_tried = {member for member in tried if sure <= friends[member]}
-            pending.append(([*clique, *sure], open_ids - sure, still_tried))
-            continue
-        pivot = max(known, key=known.get)
-        for member in open_ids - friends[pivot]:
-            pending.append(([*clique, member], open_ids & friends[member], tried & friends[member]))
-            open_ids.remove(member)
-            tried.add(member)
+        clique, open_ids, tried = branch = pending.pop()
+        if open_ids:
+            pending += _branches(branch, friends)
+        elif not tried:
+            yield sorted(clique)
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [list(_search(stars)) for stars in batch["stars"].to_pylist()]
-        cliques = pa.array(found, pa.list_(pa.list_(pa.int64())))
-        yield pa.record_batch([batch["anchor"], cliques], names=["anchor", "cliques"])
+    """Holds one neighbourhood and one batch of its cliques at a time."""
+
+    def cliques() -> Iterator[dict]:
+        stars = (star for batch in batches for star in batch.to_pylist())
+        for (anchor, *share), own in groupby(stars, itemgetter("user_a", "share", "shares")):
+            friends = defaultdict(set)
+            for star in own:
+                friends[star["user_b"]].update(star["mutual"])
+                for other in star["mutual"]:
+                    friends[other].add(star["user_b"])
+            yield from ({"anchor": anchor, "others": found} for found in _search(friends, *share))
+
+    found = cliques()
+    while some := list(islice(found, CLIQUES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def maximal_cliques(links: DataFrame) -> DataFrame:
     """The ascending array ``members`` of each maximal clique of three or more friends."""
     upward = save(upward_links(save(friendships(links))))
     inner = FriendLists.of(upward).overlap(upward.toDF(*PAIR)).lists().where("size(mutual) > 0")
-    neighbourhoods = grouped(
-        inner, "user_a AS anchor", stars="collect_list(concat(array(user_b), mutual))"
-    )
-    searched = neighbourhoods.mapInArrow(
-        _search_batches, "anchor bigint, cliques array<array<bigint>>"
+    inner = save(inner, replacing=upward)
+    shares = f"least(ceil(sum(size(mutual)) / {SHARE_LINKS}), {MAX_SHARES})"
+    dealt = (
+        lookup(inner, grouped(inner, "user_a", shares=shares), "user_a", "inner")
+        .selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
+        .repartition("user_a", "share")
+        .sortWithinPartitions("user_a", "share")
     )
-    found = save(searched.selectExpr("anchor", "explode(cliques) AS others"))
+    found = save(dealt.mapInArrow(_search_batches, "anchor bigint, others array<bigint>"), inner)
     cliques = found.selectExpr("sort_array(concat(array(anchor), others)) AS members")
     return cliques.join(found.selectExpr("others AS members").distinct(), "members", "left_anti")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
 from kith.catalog import QUERIES
@@ -13,6 +14,7 @@ from kith.operators.components import components
 from kith.operators.links import friendships
 from kith.operators.lists import FriendLists
 from kith.plans.communities.modularity import modularity_communities
+from kith.plans.structure import cliques
 from kith.plans.structure.cliques import maximal_cliques
 from kith.plans.structure.cohesion import cohesive_friendships
 from kith.plans.traversal.influence import influence_rank
@@ -145,6 +147,28 @@ def test_maximal_cliques_of_a_dense_random_graph(spark):
     assert rows(maximal_cliques(link_frame(spark, links))) == [(members,) for members in expected]
 
 
+def test_half_a_million_cliques_of_one_neighbourhood_are_shared_out(spark):
+    links = mutual((a, b) for a, b in combinations(range(36), 2) if a // 3 != b // 3)
+    found = maximal_cliques(link_frame(spark, links))
+    assert found.selectExpr("count(*)", "count(DISTINCT members)").first() == (3**12, 3**12)
+
+
+def test_cliques_leave_python_in_bounded_batches():
+    whole = {"user_a": -1, "share": 0, "shares": 1}
+    stars = [{**whole, "user_b": n, "mutual": list(range(n // 3 * 3 + 3, 90))} for n in range(87)]
+    first = next(cliques._search_batches([pa.RecordBatch.from_pylist(stars)]))
+    assert first.num_rows == cliques.CLIQUES_PER_BATCH
+
+
+def test_sweeps_go_on_for_as_long_as_they_gain(spark, monkeypatch):
+    def improving(arcs, state, ends, seed):
+        gained = f"{min(seed, 15)} / 100 AS modularity"
+        return state.selectExpr("*", "community AS home", "community AS next_community", gained)
+
+    monkeypatch.setattr("kith.plans.communities.modularity._sweep", improving)
+    assert modularity_communities(link_frame(spark, chain([1, 2]))).first().modularity == 0.3
+
+
 def test_modularity_communities_recover_planted_groups(spark):
     rng = random.Random(5)
     users = range(160)
