@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kith.operators.links import explode_links, pair_of
-from kith.operators.relational import grouped, stack
-from kith.sources.adjacency import parse_adjacency
+from kith.operators.links import pair_of
+from kith.operators.relational import grouped, side_by_side
+from kith.sources.adjacency import adjacency_links, outline_adjacency
 from kith.sources.scratch import save
 
 
 def audit_adjacency(lines: DataFrame) -> DataFrame:
     """``defect, occurrences`` for each of the seven kinds of defect, including those at 0."""
-    parsed = save(parse_adjacency(lines.select("line")).drop("line"))
+    parsed = save(outline_adjacency(lines))
     usable = parsed.where("status = 'ok'")
     in_lines = grouped(
         parsed,
         [],
         bad_owner="count_if(status = 'bad_owner')",
         extra_fields="count_if(status = 'extra_fields')",
-        bad_friend="coalesce(sum(bad_tokens), 0)",
+        tokens="coalesce(sum(tokens), 0)",
     )
     owners = grouped(usable, "user_id", lines="count(*)")
     in_owners = grouped(owners, [], repeated_owner="count_if(lines > 1)")
     pairs = grouped(
-        explode_links(usable),
+        adjacency_links(lines),
         pair_of(),
         forth="count_if(user_id <= friend_id)",
         back="count_if(user_id > friend_id)",
@@ -32,9 +32,11 @@ def audit_adjacency(lines: DataFrame) -> DataFrame:
     in_links = grouped(
         pairs,
         [],
+        ids="coalesce(sum(forth + back), 0)",
         repeated_link="count_if(forth > 1) + count_if(back > 1)",
         self_link="count_if(user_a = user_b)",
         one_way_link="count_if(user_a != user_b AND least(forth, back) = 0)",
     )
-    tallies = (in_lines, in_owners, in_links)
-    return stack(*(tally.unpivot([], None, "defect", "occurrences") for tally in tallies))
+    tallies = side_by_side(in_lines, in_owners, in_links)
+    defects = tallies.selectExpr("* EXCEPT (tokens, ids)", "tokens - ids AS bad_friend")
+    return defects.unpivot([], None, "defect", "occurrences")

@@ -44,7 +44,11 @@ def top_mutual_pairs(lists: FriendLists, k: int = TOP_PAIRS) -> DataFrame:
     """
 
     def best_beyond(length: int) -> DataFrame:
-        return rank_pairs(mutual_friends(lists.longer_than(length).friend_overlap()), k)
+        overlap = lists.longer_than(length).friend_overlap()
+        if lists.hubs is not None:
+            # Two hubs can share millions of ids, so only the winners' are gathered.
+            overlap = lists.overlap(save(rank_pairs(overlap.counts(), k).selectExpr(*PAIR)))
+        return rank_pairs(mutual_friends(overlap), k)
 
     length = lists.shards.selectExpr("approx_percentile(size(friends), 0.9, 100)").first()[0] or 0
     trial, found = save_measured(
