@@ -65,6 +65,12 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     )
 
 
+def outline_adjacency(lines: DataFrame) -> DataFrame:
+    """``user_id, status`` as in ``parse_adjacency``, and the list's non-empty ``tokens``."""
+    tokens = "bigint(length(replace(regexp_replace(listed, '[^,]+', '.'), ','))) AS tokens"
+    return _split_at_tabs(lines).selectExpr("user_id", "status", tokens)
+
+
 def parse_adjacency_loose(lines: DataFrame) -> DataFrame:
     """``user_id, friends`` for each line that starts with an id; commas or white space separate."""
     split = _split_loosely(lines)
