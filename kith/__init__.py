@@ -1,3 +1,3 @@
-"""Friendship-graph analytics on PySpark."""
+"""Friendship-graph analytics and training-data preparation on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
