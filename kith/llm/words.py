@@ -16,8 +16,8 @@ SHINGLE_WORDS = 5
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
-# The Unicode blocks of Latin-1 signs, general punctuation and East Asian punctuation.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Latin-1 signs, general and East Asian punctuation, and the replacement character.
+_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FFFD}]"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -55,7 +55,12 @@ class Hashes(NamedTuple):
 
 
 def folded(texts: pa.Array) -> pa.Array:
-    """The texts in lower case, with spaces for the punctuation outside ASCII."""
+    """The texts in lower case, with spaces for the punctuation outside ASCII and stray bytes."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        texts = pa.array([text.decode(errors="replace") for text in raw])
     return pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
 
 

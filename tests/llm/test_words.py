@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kith.llm.arrays import HashIndex
-from kith.llm.words import shingles, words
+from kith.llm.words import folded, shingles, words
 from tests.llm.corpus import shingle_set
 
 PIECES = ["a", "A", "b", "é", "É", " ", " ", "\n", "\x0b", "\x1c", "\x00", "\xa0", "abcdefgh"]
@@ -38,3 +38,9 @@ def test_an_index_finds_every_equal_pair(keys, sought):
     found = HashIndex(np.array(keys, np.uint64)).matches(np.array(sought, np.uint64))
     expected = [(s, k) for s, x in enumerate(sought) for k, y in enumerate(keys) if x == y]
     assert list(zip(*found)) == expected
+
+
+def test_bytes_that_are_not_utf_8_separate_words():
+    # Deliberately corrupted text, made up for the test.
+    damaged = pa.array([b"One\xffTwo", "“É”".encode()]).view(pa.string())
+    assert folded(damaged).to_pylist() == ["one two", " é "]
