@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kith.functions.hashing import hash_bucket
 from kith.llm.arrays import ranges
-from kith.llm.tasks import ship_library
+from kith.llm.tasks import prepare_executors
 from kith.operators.ranking import top_k_per_group
 from kith.operators.relational import grouped
 
@@ -161,7 +161,7 @@ def _dealt(vectors: DataFrame, shard_rows: int, name: str) -> tuple[DataFrame, i
 def _search(
     vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int, retrieve: _Retrieve
 ) -> DataFrame:
-    ship_library(vectors.sparkSession)
+    prepare_executors(vectors.sparkSession)
     indexed, shards = _dealt(vectors, shard_rows, "shard")
     asking, blocks = _dealt(queries, shard_rows, "block")
     indexed = indexed.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")

@@ -25,10 +25,13 @@ from kith.sources.scratch import shared_folder
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 16
 
+# Spark's own default is 64 MB, of which every task holds several copies outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, unless it already came as an archive."""
     package, context = Path(kith.__file__).parent, spark.sparkContext
     if context in _shipped_to or not package.is_dir():
@@ -42,11 +45,19 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
+def prepare_executors(spark: SparkSession) -> None:
+    """Send them this package, and keep Arrow batches small unless the session sets their size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _cuts(cells: pa.Array, slice_bytes: int) -> Iterator[slice]:
-    """Runs of rows that hold about ``slice_bytes``. A cell is never divided."""
+    """Even runs of rows that hold about ``slice_bytes``. A cell is never divided."""
     length = pc.list_value_length if pa.types.is_nested(cells.type) else pc.binary_length
     ends = np.cumsum(length(cells).fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)
-    breaks = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
+    total = int(ends.max(initial=0)) + 1
+    breaks = np.flatnonzero(np.diff(ends * round(total / slice_bytes) // total)) + 1
     return (slice(*rows) for rows in pairwise([0, *breaks.tolist(), len(cells)]))
 
 
@@ -72,7 +83,7 @@ def map_slices(
         for piece in slices(batches, column, slice_bytes):
             yield pa.record_batch(compute(piece))
 
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -89,7 +100,7 @@ def sliced_udf(
         parts = [compute(*(column[rows] for column in columns)) for rows in cuts]
         return pa.chunked_array(parts).combine_chunks()
 
-    ship_library(SparkSession.active())
+    prepare_executors(SparkSession.active())
     return F.arrow_udf(sliced, data_type)
 
 

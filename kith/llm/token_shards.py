@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from kith.llm.arrays import as_lists, bounds_of, pack
-from kith.llm.tasks import ship_library, slices
+from kith.llm.tasks import prepare_executors, slices
 from kith.llm.vocabularies import read_vocabulary
 from kith.llm.wavelet import WaveletMatrix
 from kith.llm.word_cache import TOKENISING_SLICE_BYTES, WordCache
@@ -128,7 +128,7 @@ def write_token_shards(
     """
     spark, tokenizer_file = docs.sparkSession, read_vocabulary(tokenizer_path)
     files.require_absent(spark, path)
-    ship_library(spark)
+    prepare_executors(spark)
     ordered = docs.selectExpr("bigint(doc_id) AS doc_id", "text").orderBy(
         F.asc_nulls_last("doc_id"), F.xxhash64("text")
     )
@@ -189,7 +189,7 @@ class TokenShards:
     """A folder that ``write_token_shards`` wrote. Positions count the stream's ids from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
-        ship_library(spark)
+        prepare_executors(spark)
         shards = spark.read.schema(_SHARD).parquet(files.child(path, "shards"))
         # One short row per writing task.
         manifest = F.broadcast(spark.read.schema(_MANIFEST).parquet(files.child(path, "manifest")))
