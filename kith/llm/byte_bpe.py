@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kith.llm.arrays import as_lists, bounds_of, pack, unpack
-from kith.llm.tasks import sliced_udf
+from kith.llm.tasks import map_slices, sliced_udf
 from kith.llm.vocabularies import read_vocabulary
 from kith.llm.word_cache import TOKENISING_SLICE_BYTES, WordCache
 
@@ -145,6 +145,11 @@ def _decode(rank_file: bytes, ids: pa.Array) -> pa.Array:
     return _codec(rank_file).decode(ids)
 
 
+def _round_trip(rank_file: bytes, batch: pa.RecordBatch) -> dict[str, object]:
+    ids = _encode(rank_file, batch["text"])
+    return {"doc_id": batch["doc_id"], "token_ids": ids, "decoded": _decode(rank_file, ids)}
+
+
 def _edit(rank_file: bytes, *columns: pa.Array) -> pa.Array:
     edits = zip(*(column.to_pylist() for column in columns))
     return pa.array([_codec(rank_file).edit(*edit) for edit in edits], pa.list_(pa.int32()))
@@ -194,3 +199,15 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     rows = docs.select("doc_id", encoded("text", ranks_path).alias("token_ids"))
     return rows.selectExpr("*", "bigint(size(token_ids)) AS n_tokens")
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """The rows of ``encode_documents`` with the bytes that their ids are ``decoded`` to.
+
+    It takes one pass. Given ``decoded`` of an ``encoded`` column, Spark would encode twice.
+    """
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    both_ways = partial(_round_trip, read_vocabulary(ranks_path))
+    schema = "doc_id bigint, token_ids array<int>, decoded binary"
+    rows = map_slices(texts, "text", both_ways, schema, TOKENISING_SLICE_BYTES)
+    return rows.selectExpr("*", "bigint(size(token_ids)) AS n_tokens")

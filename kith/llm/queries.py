@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm import byte_bpe, url_filter
+from kith.llm import url_filter
+from kith.llm.byte_bpe import round_trip
 from kith.llm.decontamination import find_leaks
 from kith.llm.html_text import extract_main_text
 from kith.llm.license_notices import standard_notices
@@ -121,11 +122,11 @@ def bpe_round_trips(
 ) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the bytes that came back."""
     ranks = vocabulary_path(BYTE_RANKS, tokenizer_dir)
-    rows = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
+    rows = round_trip(read_table(spark, data_dir, "documents"), ranks)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return rows.select(
         "doc_id",
         "n_tokens",
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kith.llm import word_cache
-from kith.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decoded, edited, encode_documents
+from kith.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decoded, edited, encode_documents, round_trip
 from kith.llm.queries import BYTE_RANKS, bpe_round_trips
 from kith.llm.vocabularies import read_vocabulary, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, stored, text_of, with_clashes
@@ -105,6 +105,8 @@ def test_odd_rows_and_an_empty_table(spark):
         for doc_id, text in given_rows
     ]
     assert encode_documents(documents(spark, []), ranks).isEmpty()
+    at_once = round_trip(documents(spark, given_rows), ranks).select(*found.columns, "decoded")
+    assert rows(at_once) == rows(found.withColumn("bytes", decoded("token_ids", ranks)))
 
 
 def test_unknown_ids_decode_to_null(spark):
