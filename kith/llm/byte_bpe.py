@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from kith.llm.arrays import as_lists, bounds_of, pack, unpack
 from kith.llm.tasks import map_slices, sliced_udf
@@ -32,7 +34,9 @@ from kith.llm.word_cache import TOKENISING_SLICE_BYTES, WordCache
 # The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECE = regex.compile(SPLIT_PATTERN)
+# This engine knows the same letters and digits as tiktoken. The ``regex`` package knows newer ones
+# too, and would cut around them differently.
+_PIECES = Split(Regex(SPLIT_PATTERN), "isolated")
 
 # No piece reaches across the end of a word, whatever stands further away.
 _WORD_END = rb"(?<=[!-~])(?=[ \n])"
@@ -106,7 +110,7 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
         ids = []
-        for piece in _PIECE.findall(text):
+        for piece, _ in _PIECES.pre_tokenize_str(text):
             ids += self.read_back(self.last_tokens(piece.encode()))
         return ids
 

@@ -48,6 +48,13 @@ def test_texts_get_the_ids_of_tiktoken(texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(true_ids, texts))
 
 
+def test_characters_from_all_of_unicode_are_cut_as_tiktoken_cuts_them():
+    # An apostrophe joins a sign before it, but after a letter or digit it starts a suffix.
+    codes = (code for code in range(0, 0x40000, 7) if not 0xD800 <= code < 0xE000)
+    text = " ".join(f"{chr(code)}'s" for code in codes)
+    assert codec().cache.encode(pa.array([text]))[0].tolist() == true_ids(text)
+
+
 @given(st.text("aabehnrst", min_size=1, max_size=60))
 @settings(deadline=None)
 def test_a_table_holds_every_prefix_and_is_continued_exactly(word):
