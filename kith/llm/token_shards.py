@@ -34,6 +34,9 @@ from kith.sources import files
 
 SHARD_TOKENS = 1 << 21
 
+# The manifest has two numbers per writing task, so this is room for over a million tasks.
+MAX_BROADCAST_MANIFEST_BYTES = 16 << 20
+
 _SHARD = (
     "part int, part_offset bigint, n_tokens bigint, doc_ids array<bigint>, "
     "doc_lengths array<bigint>, alphabet array<int>, planes binary"
@@ -185,41 +188,58 @@ class _Shard(NamedTuple):
             }
 
 
+def _ask(shards: DataFrame, question: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                yield from map(pa.record_batch, question(_Shard.of(row)))
+
+    return shards.mapInArrow(answer, schema)
+
+
 class TokenShards:
     """A folder that ``write_token_shards`` wrote. Positions count the stream's ids from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
         prepare_executors(spark)
         shards = spark.read.schema(_SHARD).parquet(files.child(path, "shards"))
-        # One short row per writing task.
-        manifest = F.broadcast(spark.read.schema(_MANIFEST).parquet(files.child(path, "manifest")))
+        manifest = spark.read.schema(_MANIFEST).parquet(files.child(path, "manifest"))
+        if files.size(spark, files.child(path, "manifest")) <= MAX_BROADCAST_MANIFEST_BYTES:
+            manifest = F.broadcast(manifest)
         placed = shards.join(manifest, "part")
         self._shards = placed.selectExpr("*", "part_start + part_offset AS start")
 
     def documents(self) -> DataFrame:
         """``doc_id, start, n_tokens, ids``; the ids as little-endian unsigned 32-bit integers."""
-        return self._ask(_Shard.documents, "doc_id long, start long, n_tokens long, ids binary")
+        schema = "doc_id long, start long, n_tokens long, ids binary"
+        return _ask(self._shards, _Shard.documents, schema)
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """``position, token`` for those of ``positions`` that the stream has."""
-        question = partial(_Shard.tokens_at, positions=np.array(positions, np.int64))
-        return self._ask(question, "position long, token int")
+        """``position, token`` for those of ``positions`` that the stream has.
+
+        Only the shards that hold one of them have their bit planes read.
+        """
+        sought = np.array(positions, np.int64)
+        question = partial(_Shard.tokens_at, positions=sought)
+        return _ask(self._holding(sought), question, "position long, token int")
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """``token, occurrences`` for each distinct one of ``tokens``."""
         question = partial(_Shard.counts, tokens=np.unique(np.array(tokens, np.int32)))
-        answers = self._ask(question, "token int, occurrences long")
+        answers = _ask(self._shards, question, "token int, occurrences long")
         return grouped(answers, "token", occurrences="sum(occurrences)")
 
     def occurrences(self, token: int) -> DataFrame:
         """``position, doc_id, offset`` wherever ``token`` stands; ``offset`` is in the document."""
+        having = self._shards.where(F.array_contains("alphabet", int(token)))
         question = partial(_Shard.occurrences, token=token)
-        return self._ask(question, "position long, doc_id long, offset long")
-
-    def _ask(self, question: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_struct_array():
-                    yield from map(pa.record_batch, question(_Shard.of(row)))
-
-        return self._shards.mapInArrow(answer, schema)
+        return _ask(having, question, "position long, doc_id long, offset long")
+
+    def _holding(self, positions: np.ndarray) -> DataFrame:
+        """The shards, under a filter with which Parquet skips those far from all ``positions``."""
+        first, last = F.col("start"), F.col("start") + F.col("n_tokens") - 1
+        holds = F.exists(F.lit(positions), lambda position: position.between(first, last))
+        # At most one row per position.
+        found = self._shards.where(holds).select("part", "part_offset").toArrow().to_pydict()
+        same_part, same_offset = (F.col(name).isin(values) for name, values in found.items())
+        return self._shards.where(same_part & same_offset)

@@ -13,11 +13,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from kith.llm.queries import END_ID, SHARD_TOKENIZER, token_shard_digests
-from kith.llm.token_shards import _word_cache, write_token_shards
+from kith.llm.token_shards import TokenShards, _word_cache, write_token_shards
 from kith.llm.vocabularies import read_vocabulary, vocabulary_path
 from kith.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_TEXTS, documents, stored, text_of, with_clashes
 from tests.support.compare import rows
+from tests.support.sessions import NO_BROADCAST, configured, executed_plan, scanned
 
 
 def ids_of(texts, name: str = SHARD_TOKENIZER) -> list[list[int]]:
@@ -83,6 +84,28 @@ def test_odd_rows_in_many_shards_are_read_counted_and_searched(spark, tmp_path):
         write_token_shards(docs, folder, tokenizer, END_ID)
 
 
+def test_a_position_is_read_from_its_own_shard_alone(spark, tmp_path):
+    texts = [text_of(seed, 30) for seed in range(40)]
+    arguments = (str(tmp_path / "tokens"), vocabulary_path(SHARD_TOKENIZER), END_ID)
+    shards = write_token_shards(documents(spark, enumerate(texts)), *arguments, shard_tokens=1)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = shards.tokens_at([1000])
+        # The shard and its row of the manifest.
+        assert scanned(found, "numOutputRows") == 2
+    assert rows(found) == [(1000, np.concatenate(ids_of(texts))[1000])]
+    assert shards.tokens_at([]).isEmpty() and shards.occurrences(60_000).isEmpty()
+
+
+def test_the_manifest_is_broadcast_only_while_it_is_small(spark, tmp_path, monkeypatch):
+    folder, docs = str(tmp_path / "tokens"), documents(spark, enumerate(ODD_TEXTS))
+    with configured(spark, NO_BROADCAST):
+        small = write_token_shards(docs, folder, vocabulary_path(SHARD_TOKENIZER), END_ID)
+        monkeypatch.setattr("kith.llm.token_shards.MAX_BROADCAST_MANIFEST_BYTES", 1)
+        sent, joined = small.documents(), TokenShards(spark, folder).documents()
+        assert "Broadcast" in executed_plan(sent) and "Broadcast" not in executed_plan(joined)
+        assert rows(sent) == rows(joined)
+
+
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     arguments = (str(tmp_path / "tokens"), vocabulary_path(SHARD_TOKENIZER), END_ID)
     assert write_token_shards(documents(spark, []), *arguments).documents().isEmpty()
