@@ -7,6 +7,7 @@ These helpers keep the shuffled form balanced.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,15 +69,12 @@ def _splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: st
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, part_rows: int
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, heavy: DataFrame
 ) -> DataFrame:
     """Spread each heavy key's left rows over salts, and copy its right rows to every one of them.
 
     A row's salt is a hash of the row, so it is the same when a lost task is run again.
     """
-    heavy = heavy_keys(left, keys, part_rows, "_salts")
-    if heavy is None:
-        return _splittable_join(left, right, keys, how)
     salts = "coalesce(_salts, 1)"
     salted = _splittable_join(left, heavy, keys, "left").selectExpr(
         *left.columns, f"{hash_bucket(salts, *left.columns)} AS _salt"
@@ -87,18 +85,33 @@ def _salted_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _bundled(rows: DataFrame, size: int) -> DataFrame:
+    """Equal rows as distinct bundles: the copies numbered ``_first`` to ``_last``."""
+    counted = grouped(rows, rows.columns, _copies="count(*)")
+    cut = counted.selectExpr("*", f"explode(sequence(1L, _copies, {size}L)) AS _first")
+    return cut.selectExpr(*rows.columns, "_first", f"least(_first + {size - 1}, _copies) AS _last")
+
+
+def _unbundled(bundles: DataFrame) -> DataFrame:
+    copies = bundles.selectExpr("*", "explode(sequence(_first, _last)) AS _copy")
+    return copies.drop("_first", "_last", "_copy")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a ``table`` with few rows per key.
 
     A hot key is spread over many tasks: by Spark where it can, and otherwise by salting, which
-    costs one more pass over ``rows``.
+    costs one more pass over ``rows``. Exact copies of a row would all get one salt, so they are
+    counted first and travel in bundles.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if splits_hot_keys(rows.sparkSession):
+    needs_salt = not splits_hot_keys(rows.sparkSession)
+    heavy = heavy_keys(rows, keys, LOOKUP_ROWS, "_salts") if needs_salt else None
+    if heavy is None:
         return _splittable_join(rows, table, keys, how)
-    return _salted_join(rows, table, keys, how, LOOKUP_ROWS)
+    return _unbundled(_salted_join(_bundled(rows, isqrt(LOOKUP_ROWS)), table, keys, how, heavy))
 
 
 def lookup_user(rows: DataFrame, table: DataFrame, role: str, how: str = "left") -> DataFrame:
@@ -132,4 +145,7 @@ def tiled_join(
     Such a key can be small in bytes and still be most of the output, which adaptive execution does
     not see. So it is always salted, into tiles of about ``tile_rows`` left rows.
     """
-    return _salted_join(left, right, list(on), "inner", tile_rows)
+    heavy = heavy_keys(left, on, tile_rows, "_salts")
+    if heavy is None:
+        return _splittable_join(left, right, list(on), "inner")
+    return _salted_join(left, right, list(on), "inner", heavy)
