@@ -1,31 +1,38 @@
 """Friend lists in shards of bounded size, and what two lists have in common.
 
 Copying a list once per link costs the square of its length, and the longest lists do not fit in a
-task at all. So a list beyond the shard size, a *hub's*, is cut into hash shards. Two ordinary lists
-are intersected whole. When a hub is involved, each id of the shorter list is joined with the hub's
-links, so the pair costs a constant times its shorter list.
+task at all. So a list beyond the shard size, a *hub's*, is cut into hash shards. One list of a
+pair is offered to the other: whole to an ordinary list, and in the same join id by id to a hub's
+links. Only the shorter list goes to a hub, so the pair costs a constant times that list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from kith.functions.hashing import hash_bucket
 from kith.operators.joins import heavy_keys, lookup, lookup_ends, lookup_user
-from kith.operators.links import LINK, PAIR, both_ways, friendships, proper_links
-from kith.operators.relational import grouped
+from kith.operators.links import PAIR, both_ways, friendships, pair_of, proper_links
+from kith.operators.relational import grouped, stack
 from kith.sources.scratch import save, save_counted
 
 # Session setting for the expected number of ids in a shard.
 SHARD_SIZE_SETTING = "spark.kith.shardSize"
 DEFAULT_SHARD_SIZE = 2048
 
+# Sending a list of up to this many ids costs less than finding out whether the other is shorter.
+SHORT_LIST = 32
+
 # As a one-row generator this is computed once; a plain column would be copied into later filters.
-_INTERSECTION = "explode(array(coalesce(array_intersect(friends_a, friends_b), array()))) AS mutual"
+_INTERSECTION = "explode(array(coalesce(array_intersect(held, sought), array()))) AS mutual"
+
+_IS_SHORT = f"size(friends) <= {SHORT_LIST}"
+_IS_HUB = "shard_count > 1 AS is_hub"
+_PARCEL = ["user_id", "parcel"]
 
 
 def _per_shard(rows: DataFrame) -> DataFrame:
@@ -34,43 +41,52 @@ def _per_shard(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (shard_count)", shard)
 
 
+def _parcels(rows: DataFrame, name: str, *kept: str) -> DataFrame:
+    """Address the ``friends`` of each row, under ``name``, to a ``parcel`` of its user's list.
+
+    A hub's list has a parcel for every id in it. Any other is one parcel under its owner's id.
+    """
+    parcels = "posexplode_outer(if(is_hub, friends, array(user_id))) AS (place, parcel)"
+    ids = f"if(is_hub, array(parcel), friends) AS {name}"
+    return rows.selectExpr("*", parcels).selectExpr(*_PARCEL, ids, *kept)
+
+
 @dataclass(frozen=True)
 class Overlap:
     """The ids that both users of a pair list, for a set of distinct pairs.
 
-    ``whole`` has the array ``mutual`` for each pair of ordinary users. ``scattered`` has a row per
-    ``mutual_id`` for each pair with a hub, and rows with a null one so that no pair goes missing.
+    ``pieces`` has every pair with the array ``mutual``. Where one of the two ``is_hub``, their ids
+    are spread over several such rows.
     """
 
     pair_columns: list[str]
-    whole: DataFrame
-    scattered: DataFrame | None = None
+    pieces: DataFrame
+    has_hubs: bool
 
     def saved(self) -> Overlap:
         """The same overlap, computed once for several results."""
-        scattered = None if self.scattered is None else save(self.scattered)
-        return Overlap(self.pair_columns, save(self.whole), scattered)
+        return replace(self, pieces=save(self.pieces))
 
     def rows(self) -> DataFrame:
         """One row per pair and ``mutual_id``."""
-        rows = self.whole.selectExpr(*self.pair_columns, "explode(mutual) AS mutual_id")
-        if self.scattered is None:
-            return rows
-        return rows.unionByName(self.scattered.where("mutual_id IS NOT NULL"))
+        return self.pieces.selectExpr(*self.pair_columns, "explode(mutual) AS mutual_id")
 
     def counts(self) -> DataFrame:
         """Every pair with its ``mutual_count``, which may be 0."""
-        return self._per_pair("mutual_count", "bigint(size(mutual))", "count(mutual_id)")
+        return self._per_pair("mutual_count", "bigint(size(mutual))", "sum(size(mutual))")
 
     def lists(self) -> DataFrame:
         """Every pair with the ascending array ``mutual``, for results that must spell it out."""
-        return self._per_pair("mutual", "sort_array(mutual)", "sort_array(collect_list(mutual_id))")
+        gathered = "sort_array(flatten(collect_list(mutual)))"
+        return self._per_pair("mutual", "sort_array(mutual)", gathered)
 
-    def _per_pair(self, name: str, from_array: str, from_rows: str) -> DataFrame:
-        pairs = self.whole.selectExpr(*self.pair_columns, f"{from_array} AS {name}")
-        if self.scattered is None:
+    def _per_pair(self, name: str, of_one: str, of_several: str) -> DataFrame:
+        whole = self.pieces.where("NOT is_hub")
+        pairs = whole.selectExpr(*self.pair_columns, f"{of_one} AS {name}")
+        if not self.has_hubs:
             return pairs
-        return pairs.unionByName(grouped(self.scattered, self.pair_columns, **{name: from_rows}))
+        scattered = self.pieces.where("is_hub")
+        return pairs.unionByName(grouped(scattered, self.pair_columns, **{name: of_several}))
 
 
 @dataclass(frozen=True)
@@ -170,58 +186,74 @@ class FriendLists:
 
     def overlap(self, pairs: DataFrame) -> Overlap:
         """What any two users share; an unknown user has an empty list."""
-        columns, scattered = pairs.columns, None
-        if self.hubs is not None:
-            scattered = self._probe_hubs(pairs)
-            pairs = lookup_ends(pairs, self.hubs.select("user_id"), "left_anti")
-        whole = lookup_ends(pairs, self.ordinary()).selectExpr(*columns, _INTERSECTION)
-        return Overlap(columns, whole, scattered)
+        offers = lookup(self._requests(pairs), self.shards, self._shard_key())
+        return self._intersect(offers, pairs.columns)
 
     def friend_overlap(self) -> Overlap:
         """What each pair who list each other share.
 
-        Ordinary users find their pairs in their own lists, so one join does all their work.
+        Ordinary users find their pairs in their own lists and offer these to the larger id, so
+        without hubs one join does all the work. Hubs need another, to ask for their friends' lists,
+        and every list beyond ``SHORT_LIST`` then asks along with them.
         """
-        ordinary = self.ordinary()
-        offers = ordinary.selectExpr(
-            "user_id AS user_a", "explode(friends) AS user_b", "friends AS friends_a"
-        ).where("user_a < user_b")
-        whole = (
-            lookup(offers, ordinary.toDF("user_b", "friends_b"), "user_b", "inner")
-            .where("array_contains(friends_b, user_a)")
-            .selectExpr(*PAIR, _INTERSECTION)
-        )
-        if self.hubs is None:
-            return Overlap(PAIR, whole)
-        return Overlap(PAIR, whole, self._probe_hubs(self._hub_friendships()))
+        senders = self.ordinary()
+        if self.hubs is not None:
+            senders = senders.where(_IS_SHORT)
+        offers = senders.selectExpr("*", "explode(friends) AS other", "false AS is_hub")
+        offers = offers.where("user_id < other")
+        if self.hubs is not None:
+            offers = stack(lookup_user(offers, self.hubs, "other", "left_anti"), self._answers())
+        returned = "is_hub OR array_contains(held, if(user_id = user_a, user_b, user_a))"
+        return self._intersect(offers.selectExpr("*", *pair_of("user_id", "other")), PAIR, returned)
 
     def triangles(self) -> DataFrame:
         """``user_a < user_b < user_c`` once for each triangle of an undirected graph."""
         corners = self.friend_overlap().rows().where("mutual_id > user_b")
         return corners.withColumnRenamed("mutual_id", "user_c")
 
-    def _hub_friendships(self) -> DataFrame:
-        to_hubs = lookup_user(self.links(), self.hubs, "friend_id", "left_semi")
-        return friendships(self.hub_links().unionByName(to_hubs))
-
     def _shard_key(self) -> list[str]:
         return ["user_id"] if self.hubs is None else ["user_id", "shard"]
 
-    def _probe_hubs(self, pairs: DataFrame) -> DataFrame:
-        """For the pairs with a hub, look for each id of the shorter list in the longer one."""
+    def _requests(self, pairs: DataFrame) -> DataFrame:
+        """Each pair, addressed to every shard of the user who has fewer than the ``other``."""
+        if self.hubs is None:
+            return pairs.selectExpr("*", "user_a AS user_id", "user_b AS other", "false AS is_hub")
         a_is_shorter = "coalesce(shard_count_a, 1) <= coalesce(shard_count_b, 1)"
-        oriented = (
-            lookup_ends(pairs, self.hubs)
-            .where("shard_count_a > 1 OR shard_count_b > 1")
-            .selectExpr(
-                f"struct({', '.join(pairs.columns)}) AS pair",
-                f"if({a_is_shorter}, user_a, user_b) AS user_id",
-                f"if({a_is_shorter}, shard_count_a, shard_count_b) AS shard_count",
-                f"if({a_is_shorter}, user_b, user_a) AS hub",
-            )
+        oriented = lookup_ends(pairs, self.hubs).selectExpr(
+            *pairs.columns,
+            f"if({a_is_shorter}, user_a, user_b) AS user_id",
+            f"if({a_is_shorter}, shard_count_a, shard_count_b) AS shard_count",
+            f"if({a_is_shorter}, user_b, user_a) AS other",
+            "coalesce(shard_count_a, shard_count_b) IS NOT NULL AS is_hub",
         )
-        probes = lookup(_per_shard(oriented), self.shards, self._shard_key()).selectExpr(
-            "pair", "hub AS user_id", "explode_outer(friends) AS friend_id"
+        return _per_shard(oriented)
+
+    def _answers(self) -> DataFrame:
+        """The offers that long lists ask for: their friends' shorter lists, unless sent unasked."""
+        requests = self.longer_than(SHORT_LIST).shards.selectExpr(
+            "user_id AS other", _IS_HUB, "size(friends) AS length", "explode(friends) AS user_id"
+        )
+        # No shard can tell alone whether a link is returned, so hubs are asked by friends only.
+        between_hubs = lookup_user(self.hub_links(), self.hubs, "friend_id", "left_semi")
+        requests = stack(
+            lookup_user(requests, self.hubs, "user_id", "left_anti").selectExpr("*", "0L AS shard"),
+            self._requests(friendships(between_hubs)).drop(*PAIR),
         )
-        listed = self.hub_links().selectExpr("*", "friend_id AS mutual_id")
-        return lookup(probes, listed, LINK).selectExpr("pair.*", "mutual_id")
+        is_due = f"if({_IS_SHORT}, user_id > other, size(friends) + int(user_id > other) <= length)"
+        answering = f"shard_count > 1 OR (is_hub OR {is_due}) AND array_contains(friends, other)"
+        return lookup(requests, self.shards, self._shard_key(), "inner").where(answering)
+
+    def _intersect(self, offers: DataFrame, columns: list[str], condition: str = "true") -> Overlap:
+        """Look for the ``friends`` of each offer among the ids ``held`` by the ``other`` user."""
+        kept = [*columns, "is_hub"]
+        offers = offers.selectExpr(*kept, "other AS user_id", "friends")
+        if self.hubs is None:
+            held = self.shards.selectExpr("user_id", "friends AS held")
+            met = lookup(offers.withColumnRenamed("friends", "sought"), held, "user_id")
+        else:
+            held = _parcels(self.shards.selectExpr("*", _IS_HUB), "held")
+            met = lookup(_parcels(offers, "sought", *kept, "place"), held, _PARCEL)
+            # An offer's first parcel stays even if it meets nothing, so that no pair goes missing.
+            met = met.where("held IS NOT NULL OR coalesce(place, 0) = 0")
+        pieces = met.where(condition).selectExpr(*kept, _INTERSECTION)
+        return Overlap(columns, pieces, has_hubs=self.hubs is not None)

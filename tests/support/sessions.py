@@ -36,3 +36,15 @@ def scanned(frame, metric: str) -> int:
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(n) for n in range(leaves.size()))
     return sum(s.metrics().apply(metric).value() for s in scans if "parquet" in s.nodeName())
+
+
+def shuffle_sizes(frame) -> list[int]:
+    """The uncompressed bytes of each of the query's shuffles. Adaptive execution must be off."""
+    frame.collect()
+    sizes, pending = [], [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += (node.children().apply(n) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply("dataSize").value())
+    return sizes

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kith.operators.joins import tiled_join
-from kith.operators.lists import SHARD_SIZE_SETTING, FriendLists
+from kith.operators.lists import SHARD_SIZE_SETTING, SHORT_LIST, FriendLists
 from kith.operators.ranking import top_k_per_group
 from kith.operators.timeline import ID_SLICES, TIME_SLICES, look_back
 from kith.plans.pairs.suggestions import friend_suggestions
@@ -40,6 +40,22 @@ def test_overlaps_are_set_intersections_at_any_shard_size(session, links, shard_
         ]
 
 
+def test_friends_overlap_between_short_lists_long_lists_and_hubs(spark):
+    rng, users = random.Random(5), range(150)
+    # Lengths on both sides of each limit, many of them tied.
+    lengths = [3, SHORT_LIST, SHORT_LIST + 1, 60, 80, 81, 140]
+    links = [
+        (user, friend)
+        for user in users
+        for friend in rng.sample([other for other in users if other != user], rng.choice(lengths))
+    ]
+    lists, graph = brute_force.lists_of(links), brute_force.friends_of(links)
+    with configured(spark, {SHARD_SIZE_SETTING: "80"}):
+        found = rows(FriendLists.of(link_frame(spark, links)).friend_overlap().lists())
+    pairs = sorted((a, b) for a in graph for b in graph[a] if a < b)
+    assert found == [(a, b, sorted(lists[a] & lists[b])) for a, b in pairs]
+
+
 @pytest.mark.parametrize("slices", [(), TIME_SLICES, ID_SLICES])
 def test_look_back_equals_a_pass_in_order(spark, slices):
     rng, expected = random.Random(4), []
