@@ -10,12 +10,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import dropwhile, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kith.llm.html_tree import BLOCKS, CONTAINERS, PARAGRAPHS, SHORT_ARTICLE, Element, parse_page
+from kith.llm.html_tree import (
+    BLOCKS,
+    CONTAINERS,
+    HEADINGS,
+    PARAGRAPHS,
+    SHORT_ARTICLE,
+    Element,
+    parse_page,
+)
 from kith.llm.tasks import sliced_udf
 
 # A block within the article is a menu if links make up more than this share of it.
@@ -118,9 +126,12 @@ class _Page:
             place = siblings.index(part)
             dense = (sibling for sibling in siblings if self._density[sibling] >= threshold)
             taken = {sibling for sibling in dense if self.continues(part, sibling)}
-            if not any(map(_is_headline, parts)):
-                taken |= {s for s in siblings[:place] if _is_headline(s) and not s.has_paragraph}
             before, after = siblings[:place], siblings[place + 1 :]
+            if not any(map(_is_headed, parts)):
+                headlines = {s for s in before if _is_headline(s) and not s.has_paragraph}
+                taken |= headlines
+                if parent is not self._body and any(s.tag == "h1" for s in headlines):
+                    taken.update(_under_headline(before, after))
             parts = [*(s for s in before if s in taken), *parts, *(s for s in after if s in taken)]
         return parts
 
@@ -129,6 +140,19 @@ def _is_headline(element: Element) -> bool:
     return element.has_headline or element.tag == "h1"
 
 
+def _is_headed(part: Element) -> bool:
+    """Whether a part has its own headline. In an ``article`` element a lesser heading will do."""
+    opening = next((e.tag for e in _subtree(part) if e.tag in PARAGRAPHS), None)
+    return _is_headline(part) or (part.tag == "article" and opening in HEADINGS)
+
+
+def _under_headline(before: list[Element], after: list[Element]) -> Iterator[Element]:
+    """However sparse, what lies between a headline and its text, and the blocks that trail that."""
+    between = dropwhile(lambda sibling: sibling.tag != "h1", before)
+    yield from (s for s in between if s.has_paragraph or s.tag not in CONTAINERS)
+    yield from takewhile(lambda s: s.tag not in CONTAINERS and s.tag not in HEADINGS, after)
+
+
 def _is_menu(element: Element) -> bool:
     mostly_links = element.link_characters > MENU_LINK_SHARE * element.characters
     return mostly_links and element.links > 1 and element.tag in BLOCKS - PARAGRAPHS

@@ -22,6 +22,8 @@ BLOCKS = (
     | _names("blockquote ul ol li dl dd table tr th figure details fieldset hgroup br hr")
     | _names("header footer nav aside menu dialog")
 )
+_MARGINS = _names("nav aside footer")
+_INNER_HEADINGS = _names("h2 h3 h4 h5 h6 th")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _NEVER_CONTENT = _names(
     "title script style noscript template svg canvas iframe object audio video "
@@ -45,10 +47,17 @@ _FURNITURE = _names(
     "sidebar aside complementary widget related share social newsletter subscribe signup "
     "notice cookie cookies consent popup modal dialog comment comments reply replies"
 )
+_ARTICLE = _names("article entry post story")
 _PAGE_STATES = ("has-", "with-", "no-", "tag-", "category-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
+# Headings that stand over readers' comments.
+_DISCUSSION = re.compile(
+    r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?|leave a (reply|comment)",
+    re.IGNORECASE,
+)
+
 # So many characters under a headline are more than a motto or a byline.
 SHORT_ARTICLE = 200
 
@@ -70,6 +79,31 @@ class Element:
     links: int = 0
     has_headline: bool = False
     has_paragraph: bool = False
+    has_margin: bool = False
+
+
+def _name_words(element: Element) -> set[str]:
+    """The words of an element's names. A heading's id only repeats its text, so it is left out."""
+    keys = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(element.attributes.get(key) or "" for key in keys).split()
+    named = " ".join(name for name in names if not name.startswith(_PAGE_STATES))
+    return {word.lower() for word in _NAME_WORD.findall(named)}
+
+
+def _wraps_article(element: Element, words: set[str]) -> bool:
+    """Whether a form or an oddly named element holds the whole page rather than furniture."""
+    may_frame = element.tag == "form" or (words & _FURNITURE == {"sidebar"} and len(words) > 1)
+    is_page = element.has_headline or (may_frame and element.has_margin)
+    return is_page and element.has_paragraph and element.characters > SHORT_ARTICLE
+
+
+def _is_discussion(box: Element) -> bool:
+    """Whether a box is headed as readers' comments and holds more boxes, not running text."""
+    children = [child for child in box.children if isinstance(child, Element)]
+    if not children or children[0].tag not in _INNER_HEADINGS:
+        return False
+    title = "".join(text for text in children[0].children if isinstance(text, str))
+    return bool(_DISCUSSION.fullmatch(title.strip())) and all(c.tag != "p" for c in children)
 
 
 class _TreeBuilder(HTMLParser):
@@ -112,7 +146,9 @@ class _TreeBuilder(HTMLParser):
         while len(self.open) > depth:
             element, parent = self.open.pop(), self.open[-1]
             self._open_tags[element.tag] -= 1
-            if self._is_furniture(element):
+            words = _name_words(element) if element.attributes else set()
+            if self._is_furniture(element, words):
+                parent.has_margin |= element.tag in _MARGINS or "sidebar" in words
                 if element.tag in BLOCKS:
                     parent.children.append(Element("br", parent))
                 continue
@@ -126,23 +162,24 @@ class _TreeBuilder(HTMLParser):
             parent.links += element.links
             parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
             parent.has_paragraph |= element.has_paragraph or element.tag in ("p", "main")
+            parent.has_margin |= element.has_margin
 
-    def _is_furniture(self, element: Element) -> bool:
+    def _is_furniture(self, element: Element, words: set[str]) -> bool:
         attributes = element.attributes
         if element.tag in _NEVER_CONTENT or "hidden" in attributes:
             return True
         if _UNDISPLAYED.search(attributes.get("style") or ""):
             return True
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-        named = " ".join(name for name in names if not name.startswith(_PAGE_STATES))
-        words = {word.lower() for word in _NAME_WORD.findall(named)}
-        if element.tag == "header" or "header" in words:
-            of_article = self._open_tags["article"] or self._open_tags["main"]
-            return not (of_article or words & {"article", "entry", "post", "story"})
-        # A form or an oddly named wrapper may hold the whole page.
-        is_long = element.characters > SHORT_ARTICLE
-        wraps_article = element.has_headline and element.has_paragraph and is_long
-        return (element.tag == "form" or not words.isdisjoint(_FURNITURE)) and not wraps_article
+        if element.tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+            # In a listing, names such as "comment" are those of the syntax.
+            return False
+        if element.tag == "header" or ("header" in words and element.tag not in _INNER_HEADINGS):
+            in_article = self._open_tags["article"] or self._open_tags["main"]
+            if not (in_article or (words | _name_words(element.parent)) & _ARTICLE):
+                return True
+        if element.tag == "form" or not words.isdisjoint(_FURNITURE):
+            return not _wraps_article(element, words)
+        return element.tag in CONTAINERS and _is_discussion(element)
 
 
 def parse_page(html: str) -> Element:
