@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kith.catalog import QUERIES
+from kith.plans.communities.shards import shard_users
+from kith.plans.links.release import release_network
 from kith.plans.reports import jobs as reports
 from kith.plans.upkeep import jobs as upkeep
 from kith.session import build_session
@@ -51,6 +53,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "merge-updates": upkeep.merge_updates,
     "purge-profiles": upkeep.purge_profiles,
     "refresh-counts": upkeep.refresh_counts,
+    "release": release_network,
+    "shard-users": shard_users,
     "follow": follow,
     "query": run_query,
 }
@@ -60,6 +64,7 @@ _ARGUMENTS = {
     "query": ("query", {"choices": QUERIES, "metavar": "query", "help": "see the list command"}),
     "job": ("job", {"choices": STREAM_JOBS}),
     "k": ("-k", {"type": int, "help": "how many rows the ranking keeps"}),
+    "shards": ("--shards", {"type": int, "help": "how many shards to write"}),
     "as_of": ("--as-of", {"type": dt.date.fromisoformat, "help": "the day for ages, YYYY-MM-DD"}),
     "every": ("--every", {"help": "keep running, with a batch at this interval: '1 minute'"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "the largest batch, in files"}),

@@ -60,6 +60,22 @@ def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     return lookup(rows, save(ranks), count).selectExpr(*rows.columns, name)
 
 
+def with_ordinal(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number any amount of rows 0, 1, ... by an ``order`` that has no ties.
+
+    Each task numbers one range of the order, and only the ranges' sizes meet in one place.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = save(
+        ranged.selectExpr("*", "spark_partition_id() _range", "monotonically_increasing_id() _id")
+    )
+    shifts = grouped(local, "_range", _rows="count(*)", _first="min(_id)").selectExpr(
+        "_range", "sum(_rows) OVER (ORDER BY _range) - _rows - _first AS _shift"
+    )
+    shifted = lookup(local, save(shifts), "_range", "inner")
+    return shifted.selectExpr(*rows.columns, f"_id + _shift AS {name}")
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. It is an aggregate, so tasks reduce before the shuffle."""
     values = ", ".join(name for name in rows.columns if name not in key)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kith.operators.lists import FriendLists
-from kith.plans.communities import labels, modularity
+from kith.plans.communities import labels, modularity, shards
+from kith.sources.scratch import new_folder
 from kith.sources.tables import read_links
 
 
@@ -17,3 +18,8 @@ def label_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's community on every level of a hierarchy with high modularity."""
     return modularity.modularity_communities(read_links(spark, data_dir))
+
+
+def balanced_user_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's place among 16 shards of nearly equal size, and how many friends are there."""
+    return shards.write_user_shards(read_links(spark, data_dir), new_folder(spark, "shards"))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kith.plans.links import views
+from kith.plans.links import release, views
 from kith.sources import layouts
 from kith.sources.scratch import new_folder
 from kith.sources.tables import REPORTING_DATE, read_links, read_network
@@ -39,3 +39,9 @@ def symmetric_adjacency_export(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "export")
     views.export_symmetric_adjacency(*read_network(spark, data_dir), output)
     return layouts.ADJACENCY.read(spark, output)
+
+
+def pseudonymous_release(spark: SparkSession, data_dir: str, secret: str = "demo") -> DataFrame:
+    """What a release for analysts shows of each user, under which new number."""
+    folders = (new_folder(spark, purpose) for purpose in ("release", "mapping"))
+    return release.write_release(*read_network(spark, data_dir), secret, *folders)

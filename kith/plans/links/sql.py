@@ -52,3 +52,20 @@ SELECT user_id, count(friend_id) AS friend_count,
 FROM (SELECT user_id FROM friend_links UNION SELECT user_id FROM user_profiles)
 LEFT JOIN friends USING (user_id) GROUP BY 1
 """
+
+PSEUDONYMOUS_RELEASE = f"""
+WITH {LINKS},
+everybody AS (
+  SELECT user_id FROM links UNION SELECT friend_id FROM links UNION SELECT user_id FROM user_profiles
+),
+traits AS (
+  SELECT user_id, state, city, (floor(year(dob) / 10) * 10)::INT AS decade
+  FROM everybody LEFT JOIN user_profiles USING (user_id)
+),
+narrow AS (SELECT *, count(*) OVER (PARTITION BY state, city, decade) >= 10 AS whole FROM traits),
+wide AS (SELECT *, count(*) OVER (PARTITION BY whole, state, decade) >= 10 AS shown FROM narrow)
+SELECT user_id, row_number() OVER (ORDER BY sha256('demo:' || user_id)) - 1 AS release_id,
+       if(shown, state, NULL) AS state, if(whole, city, NULL) AS city,
+       if(shown, decade, NULL) AS birth_decade, coalesce(lists, 0) AS lists
+FROM wide LEFT JOIN (SELECT user_id, count(*) AS lists FROM links GROUP BY 1) USING (user_id)
+"""

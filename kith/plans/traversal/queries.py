@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kith.operators.lists import FriendLists
-from kith.plans.traversal import connectivity, influence, spreading, strong
+from kith.plans.traversal import connectivity, influence, seeding, spreading, strong
 from kith.sources.tables import read_links, read_network
 
 
@@ -37,3 +37,8 @@ def fill_missing_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's influence as PageRank over who lists whom."""
     return influence.influence_rank(read_links(spark, data_dir))
+
+
+def campaign_seed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty users to carry an announcement, each reaching the most whom the earlier ones miss."""
+    return seeding.campaign_seeds(read_links(spark, data_dir))
