@@ -51,8 +51,8 @@ def _cut_line(rows: DataFrame, shards: int) -> DataFrame:
 
 def _wishes(arcs: DataFrame, placed: DataFrame, seed: int) -> DataFrame:
     """Each user's ``local_friends``, the shard of their ``wish``, and the friends they ``gain``."""
-    there = placed.withColumnRenamed("shard", "there")
-    spread = grouped(lookup_user(arcs, there, "friend_id"), ["user_id", "there"], friends="count(*)")
+    located = lookup_user(arcs, placed.withColumnRenamed("shard", "there"), "friend_id")
+    spread = grouped(located, ["user_id", "there"], friends="count(*)")
     tie_break = hash_fraction(seed, "user_id", "there")
     rated = grouped(
         spread.join(placed, "user_id"),
@@ -95,10 +95,10 @@ def _moved(wishes: DataFrame, limit: int) -> DataFrame:
         return wishes.select("user_id", "shard")
     starts = accumulate((wished[move] for move in moves), initial=0)
     ends = [start + granted[move] for move, start in zip(moves, starts)]
-    cutoffs = wishes.sparkSession.createDataFrame(pa.table([*zip(*moves), ends], [*_MOVE, "cutoff"]))
-    queue = with_ordinal(wishes.where("shard != wish"), [*_MOVE, F.desc("gain"), "user_id"], "place")
+    cutoffs = wishes.sparkSession.createDataFrame(pa.table([*zip(*moves), ends], [*_MOVE, "stop"]))
+    queue = with_ordinal(wishes.where("shard != wish"), [*_MOVE, F.desc("gain"), "user_id"], "turn")
     movers = lookup(queue, cutoffs, _MOVE, "inner").selectExpr(
-        "user_id", "if(place < cutoff, wish, shard) AS shard"
+        "user_id", "if(turn < stop, wish, shard) AS shard"
     )
     return movers.unionByName(wishes.where("shard = wish").select("user_id", "shard"))
 

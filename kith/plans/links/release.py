@@ -32,8 +32,8 @@ def _traits(state: str, city: str, birth_decade: str) -> str:
 
 def _coarsened(users: DataFrame, min_group: int) -> DataFrame:
     """For each combination of ``traits``, those that may be ``shown`` for it."""
-    without_city = _traits("traits.state", "NULL", "traits.birth_decade")
-    groups = save(grouped(users, "traits", size="count(*)").selectExpr("*", f"{without_city} wider"))
+    wider = _traits("traits.state", "NULL", "traits.birth_decade")
+    groups = save(grouped(users, "traits", size="count(*)").selectExpr("*", f"{wider} AS wider"))
     rare = grouped(groups.where(f"size < {min_group}"), "wider", wider_size="sum(size)")
     shown = (
         f"CASE WHEN size >= {min_group} THEN traits WHEN wider_size >= {min_group} THEN wider "

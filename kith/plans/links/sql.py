@@ -56,7 +56,8 @@ LEFT JOIN friends USING (user_id) GROUP BY 1
 PSEUDONYMOUS_RELEASE = f"""
 WITH {LINKS},
 everybody AS (
-  SELECT user_id FROM links UNION SELECT friend_id FROM links UNION SELECT user_id FROM user_profiles
+  SELECT user_id FROM links UNION SELECT friend_id FROM links
+  UNION SELECT user_id FROM user_profiles
 ),
 traits AS (
   SELECT user_id, state, city, (floor(year(dob) / 10) * 10)::INT AS decade
