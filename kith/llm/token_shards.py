@@ -11,10 +11,9 @@ The ids of all documents form one stream in ``doc_id`` order. A folder holds it
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache, partial
-from itertools import batched, pairwise
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +21,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from kith.llm.arrays import as_lists, bounds_of, pack
+from kith.llm.chunk_tokenizer import cached_tokenizer
 from kith.llm.tasks import prepare_executors, slices
 from kith.llm.vocabularies import read_vocabulary
 from kith.llm.wavelet import WaveletMatrix
-from kith.llm.word_cache import TOKENISING_SLICE_BYTES, WordCache
+from kith.llm.word_cache import TOKENISING_SLICE_BYTES
 from kith.operators.relational import grouped
 from kith.sources import files
 
@@ -42,39 +41,8 @@ _SHARD = (
     "doc_lengths array<bigint>, alphabet array<int>, planes binary"
 )
 _MANIFEST = "part int, part_start bigint"
-_CHUNKS_PER_TEXT = 64
 _ROWS_AT_ONCE = 1 << 16
 
-# No chunk can hold this, because texts are cut between its two characters.
-_SEPARATOR = "~ "
-
-# A tokenizer that treats words separately encodes this the same whole and in chunks.
-_PROBE = "It's a  probe,\n\nof 12 New York wörds, e.g. example.org. \n"
-
-
-def _encode_chunks(tokenizer: Tokenizer, chunks: Sequence[str]) -> pa.Array:
-    """The ids of each chunk. Passing many in one text halves the library's time per chunk."""
-    joined = [_SEPARATOR.join([*some, ""]) for some in batched(chunks, _CHUNKS_PER_TEXT)]
-    encodings = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-    ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
-    ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
-    return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-
-@lru_cache(1)
-def _word_cache(tokenizer_file: bytes) -> WordCache:
-    """Built once in each Python worker, so that it serves all of that worker's tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_buffer(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-    cache = WordCache(partial(_encode_chunks, tokenizer))
-    if cache.encode(pa.array([_PROBE]))[0].tolist() != expected:
-        raise ValueError("the tokenizer must not merge past the end of a word")
-    return cache
-
 
 def _in_shards(parts: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows of ``doc_id, ids``. A shard ends with the document that fills it."""
@@ -94,7 +62,7 @@ def _build_shards(
     batches: Iterator[pa.RecordBatch], tokenizer_file: bytes, end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     def tokenised(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, bounds = _word_cache(tokenizer_file).encode(batch["text"])
+        ids, bounds = cached_tokenizer(tokenizer_file).encode(batch["text"])
         ended = as_lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 

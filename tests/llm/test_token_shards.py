@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
+from kith.llm.chunk_tokenizer import cached_tokenizer
 from kith.llm.queries import END_ID, SHARD_TOKENIZER, token_shard_digests
-from kith.llm.token_shards import TokenShards, _word_cache, write_token_shards
+from kith.llm.token_shards import TokenShards, write_token_shards
 from kith.llm.vocabularies import read_vocabulary, vocabulary_path
 from kith.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_TEXTS, documents, stored, text_of, with_clashes
@@ -46,10 +47,23 @@ def test_access_rank_and_select_agree_with_the_sequence(size, alphabet):
 def test_encoding_by_chunks_equals_encoding_whole_texts(name):
     rng, pieces = np.random.default_rng(1), [*"".join(ODD_TEXTS[1:-1]), "<|endoftext|>", "'s"]
     texts = ["".join(rng.choice(np.array(pieces, object), size % 40)) for size in range(4000)]
-    ids, bounds = _word_cache(read_vocabulary(vocabulary_path(name))).encode(pa.array(texts))
+    ids, bounds = cached_tokenizer(read_vocabulary(vocabulary_path(name))).encode(pa.array(texts))
     assert [[*own, END_ID] for own in np.split(ids, bounds[1:-1])] == ids_of(texts, name)
 
 
+@pytest.mark.parametrize("splits_at_capitals", [False, True])
+def test_plain_words_get_their_own_ids_among_other_chunks(splits_at_capitals):
+    tokenizer = Tokenizer.from_file(vocabulary_path(SHARD_TOKENIZER))
+    if splits_at_capitals:
+        capitals = pre_tokenizers.Split(Regex("[A-Z]"), "merged_with_next")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([capitals, tokenizer.pre_tokenizer])
+        tokenizer.normalizer = None
+    texts = [f"a {sign}\n\nx{sign}y {sign * 3}, 12 b{sign}" for sign in map(chr, range(33, 0x500))]
+    ids, bounds = cached_tokenizer(tokenizer.to_str().encode()).encode(pa.array(texts))
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [own.ids for own in expected]
+
+
 def test_the_sample_corpus_comes_back_from_its_files(spark, small_dir):
     doc_ids, texts = zip(*sorted(stored(small_dir, "documents", "doc_id", "text")))
     ids = ids_of(texts)
