@@ -10,21 +10,27 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kith.operators.joins import lookup, with_group_size
 from kith.operators.relational import grouped
-from kith.sources.scratch import discard, read_together, save, save_measured
+from kith.sources.scratch import discard, read_together, save, save_counted, save_measured
 
 DAMPING = 0.85
 
-# Propagation ends when less than this share of the seeds' weight is still on its way.
+# Propagation ends when all the weight still on its way is at most this share of the threshold.
 TOLERANCE = 0.01
 
 # A seed gives out a weight of 1. Its only linking host keeps about an eighth of that.
 DISTRUST_THRESHOLD = 0.02
 
+# So many edges take some megabytes. Following them in memory saves a Spark job for every hop.
+MEMORY_EDGES = 200_000
+
 # Shorter titles, such as "Home", are shared by pages that have nothing to do with each other.
 MIN_REPRINT_TITLE = 30
 
@@ -112,12 +118,56 @@ def seeds_from_rules(ruled: DataFrame, blocked_words: Sequence[str] = ()) -> Dat
     return seeds.select("host", (~blocked).alias("trusted"))
 
 
+def _spread_by_joins(
+    edges: DataFrame, start: DataFrame, damping: float, negligible: float
+) -> list[DataFrame]:
+    """Saved tables of the weight at ``start`` and after each hop, until it is ``negligible``."""
+    total = "coalesce(sum(weight), 0)"
+    moving, left = save_measured(start, total=total)
+    waves = [moving]
+    while left["total"] > negligible:
+        arriving = grouped(
+            lookup(edges, moving, ["trusted", "host"], "inner"),
+            ["onward AS host", "trusted"],
+            weight=f"sum({damping}D * weight / ways)",
+            seed="false",
+        )
+        moving, left = save_measured(arriving, total=total)
+        waves.append(moving)
+    return waves
+
+
+def _spread_in_memory(
+    edges: DataFrame, start: DataFrame, damping: float, negligible: float
+) -> list[DataFrame]:
+    """As ``_spread_by_joins``, with all hops in one table. Seeds without edges are not fetched."""
+    start = save(start)
+    table = lookup(edges, start, ["trusted", "host"]).toArrow()
+    hosts = pc.unique(pa.concat_arrays([table[end].combine_chunks() for end in ("host", "onward")]))
+    # Each host has two nodes: an even one for its distrust and an odd one for its trust.
+    here, onward = (
+        2 * pc.index_in(table[end], hosts).to_numpy() + table["trusted"].to_numpy()
+        for end in ("host", "onward")
+    )
+    passed = damping / table["ways"].to_numpy()
+    moving, arrived = np.zeros((2, 2 * len(hosts)))
+    moving[here] = table["weight"].fill_null(0).to_numpy()
+    while moving.sum() > negligible:
+        moving = np.bincount(onward, passed * moving[here], len(moving))
+        arrived += moving
+    nodes = np.flatnonzero(arrived)
+    reached = {"host": hosts.take(nodes // 2), "trusted": nodes % 2 == 1, "weight": arrived[nodes]}
+    hops = edges.sparkSession.createDataFrame(pa.table(reached))
+    return [start, save(hops.selectExpr("*", "false AS seed"))]
+
+
 def host_reputation(
     links: DataFrame,
     seeds: DataFrame,
     threshold: float = DISTRUST_THRESHOLD,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
+    memory_edges: int = MEMORY_EDGES,
 ) -> DataFrame:
     """``host, trust, distrust, verdict`` for the hosts that ``seeds`` (``host, trusted``) reach
     over ``links`` (``source, target``).
@@ -126,28 +176,22 @@ def host_reputation(
     Each seed gives out the same weight however many there are, so the threshold need not change
     with the crawl. Seeds keep their own verdict, and one that is named both ways is blocked.
     Repeated rows count once. Rows with a null, links within a host and empty hosts are ignored.
+
+    All scores together fall short of their limits by less than ``tolerance * threshold``, however
+    many seeds there are. A graph of at most ``memory_edges`` edges, two per link, is followed in
+    memory and a larger one by joins, with the same hops and scores.
     """
-    if not (0 < damping < 1 and tolerance > 0):
-        raise ValueError("the damping must lie between 0 and 1, and the tolerance above 0")
+    if not (0 < damping < 1 and tolerance > 0 and threshold > 0):
+        raise ValueError("the damping must lie between 0 and 1, tolerance and threshold above 0")
     between = links.where("source != target AND '' NOT IN (source, target)")
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, onward)"
     key = ["trusted", "host"]
     edges = save(between.select("source", "target").distinct().selectExpr(both_ways))
-    edges = save(with_group_size(edges, key, "ways"), replacing=edges)
+    edges, count = save_counted(with_group_size(edges, key, "ways"), replacing=edges)
     named = seeds.select(*key).where("host != '' AND trusted IS NOT NULL")
     start = grouped(named, "host", trusted="bool_and(trusted)", weight="1D", seed="true")
-    total = "coalesce(sum(weight), 0)"
-    moving, given = save_measured(start, total=total)
-    waves, left = [moving], given
-    while left["total"] > tolerance * given["total"]:
-        arriving = grouped(
-            lookup(edges, moving, key, "inner"),
-            ["onward AS host", "trusted"],
-            weight=f"sum({damping}D * weight / ways)",
-            seed="false",
-        )
-        moving, left = save_measured(arriving, total=total)
-        waves.append(moving)
+    spread = _spread_in_memory if count <= memory_edges else _spread_by_joins
+    waves = spread(edges, start, damping, tolerance * threshold)
     scores = grouped(
         read_together(waves),
         "host",

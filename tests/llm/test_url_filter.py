@@ -16,6 +16,7 @@ from tests.support.networks import frame
 PAGES = "page_id bigint, url string, html string"
 RULES = "verdict string, host string, path string"
 LINKS, SEEDS = "source string, target string", "host string, trusted boolean"
+BOTH_METHODS = pytest.mark.parametrize("memory_edges", [0, url_filter.MEMORY_EDGES])
 
 
 def ruled(url: str | None) -> tuple:
@@ -51,12 +52,14 @@ def test_odd_addresses_and_rules(spark):
     assert rows(found) == [(n, *ruled(url)) for n, url, _ in [given[0], *sorted(given[1:])]]
 
 
-def test_trust_and_distrust_solve_the_pagerank_equations(spark):
+@BOTH_METHODS
+def test_trust_and_distrust_solve_the_pagerank_equations(spark, memory_edges):
     linked = np.random.default_rng(1).random((30, 30)) < 0.1
     given = [(f"h{a}", f"h{b}") for a, b in np.argwhere(linked)] * 2 + [("h0", None), ("", "h2")]
     seeds = [("h0", True), ("h1", True), ("h2", False), ("h2", True), (None, True), ("h4", None)]
+    tables = frame(spark, LINKS, given), frame(spark, SEEDS, seeds)
     found = url_filter.host_reputation(
-        frame(spark, LINKS, given), frame(spark, SEEDS, seeds), damping=0.5, tolerance=1e-4
+        *tables, damping=0.5, tolerance=1e-4, memory_edges=memory_edges
     )
     scores = {row.host: (row.trust, row.distrust) for row in found.collect()}
     np.fill_diagonal(linked, False)
@@ -67,6 +70,21 @@ def test_trust_and_distrust_solve_the_pagerank_equations(spark):
         assert got == pytest.approx(true, abs=3e-4)
 
 
+@BOTH_METHODS
+def test_unlinked_seeds_change_no_score_or_verdict(spark, memory_edges):
+    links = frame(spark, LINKS, [("z", "a"), ("a", "b"), ("b", "casino")])
+
+    def chain(unlinked: int) -> list[tuple]:
+        seeds = [("casino", False), *((f"h{n}.org", True) for n in range(unlinked))]
+        table = frame(spark, SEEDS, seeds)
+        found = url_filter.host_reputation(links, table, memory_edges=memory_edges)
+        return rows(found.where("host NOT LIKE '%.org'"))
+
+    crowded = chain(1000)
+    assert [row[3] for row in crowded] == ["block"] * 4
+    assert crowded == chain(0)
+
+
 def judged(spark, given: list[tuple]) -> dict:
     pages = with_clashes(frame(spark, PAGES, given), "source", "target", "article", "trust")
     rules = frame(spark, RULES, [("allow", "good.test", "/"), ("block", "bad.test", "/")])
