@@ -3,12 +3,14 @@
 Articles have many characters per tag and few of them in links. Every element gets a density that
 says so, and a density sum over its children. The container with the largest sum is the article. The
 lowest density on the path from it to the body is the threshold that the article's other parts, if
-it has any, must reach.
+it has any, must reach. Density cannot tell readers' comments from an article, so a thread of them
+that follows a marked article is passed over.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import dropwhile, pairwise, takewhile
 
@@ -29,6 +31,9 @@ from kith.llm.tasks import sliced_udf
 # A block within the article is a menu if links make up more than this share of it.
 MENU_LINK_SHARE = 0.8
 
+# A box may be a thread if boxes of one kind hold more than this share of its text.
+THREAD_SHARE = 0.8
+
 
 def composite_density(element: Element, body: Element) -> float:
     """Characters per tag, scaled down by the element's share of link text and link tags.
@@ -84,7 +89,7 @@ class _Page:
         own = composite_density(Element("p", element, characters=loose), self._body)
         return own + sum(self._density[child] for child in children)
 
-    def scope(self) -> Element:
+    def marked(self) -> Element:
         """Where the page says its article is: under its headline, or in an element so named."""
         headline = max((e.characters for e in self._density if e.tag == "h1"), default=0)
         enough = headline + min(SHORT_ARTICLE, _plain_characters(self._body) / 5)
@@ -101,9 +106,33 @@ class _Page:
         largest = max(named, key=_plain_characters, default=scope)
         return scope if headed and 2 * largest.characters < scope.characters else largest
 
+    def comments(self) -> set[Element]:
+        """The threads that follow a marked and complete article, with all in and around them."""
+        marked, order = self.marked(), list(self._density)
+        inside = set(_subtree(marked))
+        after = order[order.index(marked) + len(inside) :]
+        threads = [box for box in after if not box.has_headline and _is_thread(box)]
+        if not (threads and _stands_alone(marked)):
+            return set()
+        found: set[Element] = set()
+        held: Counter[Element] = Counter()
+        for thread in threads:
+            if thread not in found:
+                found.update(_subtree(thread))
+                held.update(dict.fromkeys(_path_to_body(thread), thread.characters))
+        around = {box for box in held if 2 * held[box] > box.characters}
+        return found | around
+
     def densest(self) -> Element:
-        """The container in scope with the largest density sum; of equal ones, the first."""
-        return max((e for e in _subtree(self.scope()) if e.tag in CONTAINERS), key=self._sums.get)
+        """The container with the largest density sum, comments aside; of equal ones, the first."""
+        comments = self.comments()
+        boxes = (e for e in self._sums if e.tag in CONTAINERS and e not in comments)
+        return max(boxes, key=self._sums.get)
+
+    def opening(self, before: list[Element], parts: list[Element]) -> set[Element]:
+        """The last box with a headline and a lead, unless that is a site's name and motto."""
+        least = SHORT_ARTICLE if _opens_with_heading(parts[0]) else 0
+        return set([s for s in before if s.has_headline and _plain_characters(s) > least][-1:])
 
     def continues(self, part: Element, sibling: Element) -> bool:
         """Whether a sibling is more of the same: a paragraph, or a box of the same kind."""
@@ -129,21 +158,45 @@ class _Page:
             before, after = siblings[:place], siblings[place + 1 :]
             if not any(map(_is_headed, parts)):
                 headlines = {s for s in before if _is_headline(s) and not s.has_paragraph}
-                taken |= headlines
+                taken |= headlines or self.opening(before, parts)
                 if parent is not self._body and any(s.tag == "h1" for s in headlines):
                     taken.update(_under_headline(before, after))
             parts = [*(s for s in before if s in taken), *parts, *(s for s in after if s in taken)]
         return parts
 
 
+def _is_thread(box: Element) -> bool:
+    """Whether a box holds a row of like boxes with a post in each, rather than running text."""
+    posts, sizes = Counter(), Counter()
+    for child in _elements(box):
+        is_box = child.tag in ("div", "article") or (child.tag == "li" and child.has_paragraph)
+        if is_box and child.characters:
+            kind = child.tag, *(child.attributes.get("class") or "").split()[:1]
+            posts[kind] += 1
+            sizes[kind] += child.characters
+    return any(posts[kind] > 1 and sizes[kind] > THREAD_SHARE * box.characters for kind in posts)
+
+
+def _stands_alone(box: Element) -> bool:
+    """Whether a box is an article by itself, rather than a teaser or a headline with its lead."""
+    if box.tag in ("article", "main") and box.has_headline and box.has_paragraph:
+        return True
+    headings = set(_blocks([element for element in _subtree(box) if element.tag in HEADINGS]))
+    lines = (line for line in _blocks([box]) if line not in headings)
+    return sum(2 * len(line) > SHORT_ARTICLE for line in lines) > 1
+
+
+def _opens_with_heading(part: Element) -> bool:
+    return next((e.tag for e in _subtree(part) if e.tag in PARAGRAPHS), None) in HEADINGS
+
+
 def _is_headline(element: Element) -> bool:
     return element.has_headline or element.tag == "h1"
 
 
 def _is_headed(part: Element) -> bool:
     """Whether a part has its own headline. In an ``article`` element a lesser heading will do."""
-    opening = next((e.tag for e in _subtree(part) if e.tag in PARAGRAPHS), None)
-    return _is_headline(part) or (part.tag == "article" and opening in HEADINGS)
+    return _is_headline(part) or (part.tag == "article" and _opens_with_heading(part))
 
 
 def _under_headline(before: list[Element], after: list[Element]) -> Iterator[Element]:
