@@ -56,6 +56,10 @@ def _size_bounds(sizes: np.ndarray) -> np.ndarray:
     return 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
 
 
+def _words_of(texts: pa.Array) -> Hashes:
+    return words(folded(texts), ALPHANUMERIC)
+
+
 class _ItemPartition:
     """The items of one size class, ready to be matched at any number of bins."""
 
@@ -76,12 +80,11 @@ class _ItemPartition:
         return np.column_stack([doc, self._items[ours]])[self._gaps[ours] >= widths[doc]]
 
 
-class ItemIndex:
-    """A bounded block of benchmark items."""
+class _ItemGroup:
+    """The items that are matched by shingles of one width."""
 
-    def __init__(self, items: pa.Table, containment: float, width: int):
-        self._ids, self._width = items["item_id"].combine_chunks(), width
-        self._sets = self._sets_of(items["text"].combine_chunks())
+    def __init__(self, sequences: Hashes, containment: float, width: int):
+        self._sets, self._width = shingles(sequences, width).distinct(), width
         self._sizes = self._sets.sizes
         self._needed = np.ceil(np.round(containment * self._sizes, 9)).astype(np.int64)
         bounds = _size_bounds(self._sizes) * (self._sizes > 0)
@@ -90,16 +93,14 @@ class ItemIndex:
             for bound in np.unique(bounds[bounds > 0])
         ]
 
-    def _sets_of(self, texts: pa.Array) -> Hashes:
-        return shingles(words(folded(texts), ALPHANUMERIC), self._width).distinct()
-
     def _count_shared(self, held: np.ndarray, items: np.ndarray) -> np.ndarray:
         sought = self._sets.values[ranges(self._sets.bounds[items], self._sizes[items])]
         found = held.take(np.searchsorted(held, sought), mode="clip") == sought
         return np.diff(bounds_of(found)[bounds_of(self._sizes[items])])
 
-    def _matches(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        docs = self._sets_of(texts)
+    def matches(self, sequences: Hashes) -> np.ndarray:
+        """A column of document, item, shared shingles and item shingles for each verified pair."""
+        docs = shingles(sequences, self._width).distinct()
         gaps = _gaps(docs)
         pairs = [partition.candidates(docs, gaps) for partition in self._partitions]
         doc, item = np.unique(np.concatenate([np.empty((0, 2), np.int64), *pairs]), axis=0).T
@@ -107,18 +108,36 @@ class ItemIndex:
         for text, first, count in zip(*np.unique(doc, return_index=True, return_counts=True)):
             own = slice(first, first + count)
             shared[own] = self._count_shared(docs.of(text), item[own])
-        confirmed = shared >= self._needed[item]
-        return doc[confirmed], item[confirmed], shared[confirmed]
+        return np.stack([doc, item, shared, self._sizes[item]])[:, shared >= self._needed[item]]
+
+
+class ItemIndex:
+    """A bounded block of benchmark items."""
+
+    def __init__(self, items: pa.Table, containment: float, width: int):
+        self._ids, texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
+        widths = np.minimum(_words_of(texts).sizes, width)
+        self._groups = []
+        for own in np.unique(widths[widths > 0]).tolist():
+            rows = np.flatnonzero(widths == own)
+            self._groups.append((rows, _ItemGroup(_words_of(texts.take(rows)), containment, own)))
+
+    def _matches(self, texts: pa.Array) -> np.ndarray:
+        sequences, found = _words_of(texts), [np.empty((4, 0), np.int64)]
+        for rows, group in self._groups:
+            doc, item, shared, size = group.matches(sequences)
+            found.append(np.stack([doc, rows[item], shared, size]))
+        return np.hstack(found)
 
     def leaks(self, batch: pa.RecordBatch) -> dict[str, object]:
         """The verified pairs of a document of ``batch`` and an item."""
-        doc, item, shared = self._matches(batch["text"])
+        doc, item, shared, size = self._matches(batch["text"])
         return {
             "doc_id": batch["doc_id"].take(doc),
             "item_id": self._ids.take(item),
             "shared_shingles": shared,
-            "item_shingles": self._sizes[item],
-            "containment": shared / self._sizes[item],
+            "item_shingles": size,
+            "containment": shared / size,
         }
 
     def items_held(self, texts: pa.Array) -> np.ndarray:
@@ -171,10 +190,10 @@ def find_leaks(
     The items are broadcast in blocks of about ``block_bytes``. The corpus is read once per block
     and never shuffled.
 
-    Null and blank texts match nothing. An item of fewer than ``width`` words only matches a text
-    of just those words, so that a stray "yes" cannot condemn the corpus. Null ids are passed on, a
-    repeated document is reported each time and a repeated item once. Other columns are not read,
-    and an empty table on either side gives no rows.
+    Null and blank texts match nothing. An item of fewer than ``width`` words matches every text
+    that has those words in a row, so an item "yes" matches all that say so. Null ids are passed
+    on, a repeated document is reported each time and a repeated item once. Other columns are not
+    read, and an empty table on either side gives no rows.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     schema = (

@@ -24,14 +24,22 @@ _NOT_SPACE = (
     r"'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"
 )
 
-BENCHMARK_LEAKS = f"""
+
+def _leaks(width: int) -> str:
+    """The matches of the items whose shingles have ``width`` words."""
+    items = f"(FROM benchmark WHERE least(len({_ALPHANUMERIC}), 5) = {width})"
+    docs = f"(FROM documents WHERE EXISTS {items})"
+    return f"""
 SELECT doc_id, item_id, count(*) AS shared_shingles, i.size AS item_shingles,
     count(*) / i.size AS containment
-FROM {_shingles("documents", "doc_id", _ALPHANUMERIC, 5)} d
-JOIN {_shingles("benchmark", "item_id", _ALPHANUMERIC, 5)} i USING (shingle)
+FROM {_shingles(docs, "doc_id", _ALPHANUMERIC, width)} d
+JOIN {_shingles(items, "item_id", _ALPHANUMERIC, width)} i USING (shingle)
 GROUP BY doc_id, item_id, i.size HAVING containment >= 0.75
 """
 
+
+BENCHMARK_LEAKS = "UNION ALL".join(map(_leaks, range(1, 6)))
+
 LICENSE_MATCHES = f"""
 WITH notices(license, template, text) AS (VALUES {", ".join(map(repr, NOTICES))})
 SELECT doc_id, license, template, count(*) AS shared_shingles, n.size AS template_shingles,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from kith.llm import sql
@@ -39,13 +40,15 @@ def items_of(spark, given):
 
 
 def by_brute_force() -> list[tuple]:
-    docs, items = ([shingle_set(plain_words(text)) for text in side] for side in (TEXTS, ITEMS))
-    return [
+    widths = [min(len(plain_words(text)), 5) for text in ITEMS]
+    docs = {n: [shingle_set(plain_words(text), n) for text in TEXTS] for n in set(widths) - {0}}
+    return sorted(
         (doc_id, item_id, len(doc & item), len(item), len(doc & item) / len(item))
-        for doc_id, doc in enumerate(docs)
-        for item_id, item in enumerate(items)
-        if item and len(doc & item) >= 0.75 * len(item)
-    ]
+        for item_id, width in enumerate(widths)
+        if (item := shingle_set(plain_words(ITEMS[item_id])))
+        for doc_id, doc in enumerate(docs[width])
+        if len(doc & item) >= 0.75 * len(item)
+    )
 
 
 def test_the_command_writes_what_sql_finds_in_the_sample_corpus(spark, medium_dir, tmp_path):
@@ -66,6 +69,19 @@ def test_items_of_any_size_are_found_in_documents_of_any_size(spark, block_bytes
     assert [doc_id for (doc_id,) in rows(clean.select("doc_id"))] == sorted(spared)
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    short = ["Alpha", "beta gamma", "one, two, three", "north east south west"]
+    texts = [f"{text_of(1, 3000)} {quote} {text_of(2, 9)}" for quote in [*short, "gamma beta"]]
+    docs, items = documents(spark, enumerate(texts)), items_of(spark, enumerate(short))
+    expected = [(n, n, 1, 1, 1.0) for n in range(4)]
+    assert rows(find_leaks(docs, items)) == expected
+    assert rows(drop_contaminated(docs, items).select("doc_id")) == [(4,)]
+    connection = duckdb.connect()
+    connection.register("documents", docs.toArrow())
+    connection.register("benchmark", items.toArrow())
+    assert sorted(connection.sql(sql.BENCHMARK_LEAKS).fetchall()) == expected
+
+
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
     assert bin_bits(2**16, 64, 30) >= bin_bits(2**10, 64, 30) + 5
     assert 2 ** bin_bits(2**16, 512, 200) <= 2**16 / 8
