@@ -10,6 +10,7 @@ The model is linear in the counts of words and word stems, scaled by the text's
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,14 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kith.llm.arrays import HashIndex, bounds_of, owners, pack, unpack
+from kith.llm.arrays import HashIndex, bounds_of, owners, pack, ranges, unpack
 from kith.llm.tasks import map_slices, score_column
 from kith.llm.training import Adam, classify, sample_ids, sigmoid, with_texts
 from kith.llm.words import ALPHANUMERIC, Hashes, folded, hash_spans, word_spans
 from kith.operators.relational import grouped, stack
-from kith.sources.scratch import discard, save_measured
+from kith.sources.scratch import discard, save_counted
 
 THRESHOLD = 0.5
 
@@ -37,6 +37,7 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 _STEPS, _RATE, _TYPICAL_WORDS = 400, 0.1, 100
 _HEAD_CENTRE, _HEAD_PULL = np.array([4.0, 0.0, -4.0]), np.array([0.1, 0.1, 0.0])
 _COUNTING_SLICE_BYTES = 2 << 20
+_TERM_BLOCKS = 32
 
 
 def _terms(texts: pa.Array) -> list[Hashes]:
@@ -114,10 +115,23 @@ def train(
     """
     model = ToxicityModel(vocabulary, np.full(len(surprise), 0.01), _HEAD_CENTRE.copy())
     optimiser, examples = Adam({"weights": model.weights, "head": model.head}), confirmed.sum()
+    scaled, inputs = model.inputs(counts)
+    # With the cells in the order of their terms, those of the many weights at zero can be skipped.
+    cells = np.argsort(counts.term, kind="stable")
+    scaled = scaled[cells]
+    text = counts.text[cells]
+    sizes = np.bincount(counts.term, minlength=len(surprise))
+    starts, used = bounds_of(sizes)[:-1], sizes > 0
+    products, to_weights = np.empty_like(scaled), np.zeros(len(surprise))
     for step in range(_STEPS):
-        scaled, inputs = model.inputs(counts)
+        inputs[:, 0] = 0
+        for live in np.array_split(np.flatnonzero(model.weights), _TERM_BLOCKS):
+            cells = ranges(starts[live], sizes[live])
+            weighted = scaled[cells] * np.repeat(model.weights[live], sizes[live])
+            inputs[:, 0] += np.bincount(text[cells], weighted, len(inputs))
         _, slopes = non_negative_risk(inputs @ model.head, confirmed, prior)
-        to_weights = np.bincount(counts.term, scaled * slopes[counts.text], len(surprise))
+        np.multiply(slopes.take(text, out=products, mode="clip"), scaled, out=products)
+        to_weights[used] = np.add.reduceat(products, starts[used])
         gradients = {
             "weights": model.head[0] * to_weights + (1 + 3 * model.weights) / (surprise * examples),
             "head": inputs.T @ slopes + _HEAD_PULL * (model.head - _HEAD_CENTRE) / examples,
@@ -129,26 +143,37 @@ def train(
 
 
 def _tally(batch: pa.RecordBatch) -> dict[str, object]:
-    """In how many confirmed and how many unlabelled texts of the batch each term occurs."""
-    sets = [terms.distinct() for terms in _terms(batch["text"])]
-    confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
-    values = np.concatenate([terms.values for terms in sets]).view(np.int64)
-    terms, texts = np.unique(values, return_counts=True)
-    in_confirmed = np.concatenate([np.repeat(confirmed, terms.sizes) for terms in sets])
-    toxic = np.bincount(np.searchsorted(terms, np.sort(values[in_confirmed])), minlength=len(terms))
-    return {"term": terms, "toxic": toxic, "unlabelled": texts - toxic}
-
-
-def _telling_terms(examples: DataFrame, ratio: float, max_terms: int) -> pa.Table:
-    """The terms whose excess in confirmed texts is least likely to be chance, by a Poisson test."""
-    schema = "term bigint, toxic bigint, unlabelled bigint"
-    tallies = map_slices(examples, "text", _tally, schema, _COUNTING_SLICE_BYTES)
-    expected = f"(sum(unlabelled) + 0.5D) * {ratio}D"
-    totals = grouped(tallies, "term", seen="sum(toxic)", expected=expected)
-    excessive = totals.where("seen >= 2 AND seen > 1.1 * expected").selectExpr(
-        "term", "seen * ln(seen / expected) - seen + expected AS surprise"
-    )
-    return excessive.orderBy(F.desc("surprise"), "term").limit(max_terms).toArrow()
+    """In how many texts of the batch each term occurs."""
+    values = np.concatenate([terms.distinct().values for terms in _terms(batch["text"])])
+    terms, texts = np.unique(values.view(np.int64), return_counts=True)
+    return {"term": terms, "texts": texts}
+
+
+def _tally_of(sought: HashIndex, batch: pa.RecordBatch) -> dict[str, object]:
+    """The same for the ``sought`` terms only, which go by their numbers."""
+    tally = _tally(batch)
+    places, numbers = sought.matches(tally["term"].view(np.uint64))
+    return {"term": numbers, "texts": tally["texts"][places]}
+
+
+def _frequencies(docs: DataFrame, tally: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+    schema = "term bigint, texts bigint"
+    tallies = map_slices(docs.select("text"), "text", tally, schema, _COUNTING_SLICE_BYTES)
+    return grouped(tallies, "term", texts="sum(texts)")
+
+
+def _telling_terms(toxic: DataFrame, docs: DataFrame, ratio: float) -> tuple[np.ndarray, ...]:
+    """The terms that are commoner in ``toxic`` than in all ``docs``, and the surprise of each by a
+    Poisson test, highest first. ``ratio`` is that of the two tables' sizes."""
+    repeated = _frequencies(toxic, _tally).where("texts >= 2").toArrow()
+    terms, seen = repeated["term"].to_numpy(), repeated["texts"].to_numpy()
+    background = _frequencies(docs, partial(_tally_of, HashIndex(terms.view(np.uint64)))).toArrow()
+    overall = np.bincount(background["term"].to_numpy(), background["texts"].to_numpy(), len(terms))
+    expected = (overall + 0.5) * ratio
+    surprise = seen * np.log(seen / expected) - seen + expected
+    order = np.lexsort((terms, -surprise))
+    telling = order[(seen > 1.1 * expected)[order]]
+    return terms[telling].view(np.uint64), surprise[telling]
 
 
 def _describe(vocabulary: HashIndex, batch: pa.RecordBatch) -> dict[str, object]:
@@ -167,15 +192,15 @@ def fit_toxicity(
     prior: float,
     max_confirmed: int = 6_000,
     max_unlabelled: int = 20_000,
-    max_terms: int = 2_048,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``), of which those in ``confirmed`` (``doc_id``) are
     known to be toxic. ``prior`` is the toxic share of all of them.
 
     The model is fitted on hash samples of at most ``max_confirmed`` and ``max_unlabelled`` whole
-    texts. Only their counts of at most ``max_terms`` terms leave the executors. Null ids and ids
-    without a document are ignored, a repeated id counts once, and other columns are never read. If
-    the prior is 0 or no term sets the confirmed texts apart, the model calls nothing toxic.
+    texts. Every term that recurs in the confirmed ones, and is commoner there than in all rows of
+    ``docs``, has a weight of its own. In the samples, null ids and ids without a document are
+    ignored and a repeated id counts once. Other columns are never read. If the prior is 0 or no
+    term sets the confirmed texts apart, the model calls nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be from 0 to 1")
@@ -183,21 +208,21 @@ def fit_toxicity(
         sample_ids(confirmed.selectExpr("bigint(doc_id)", "true AS confirmed"), max_confirmed),
         sample_ids(docs.selectExpr("bigint(doc_id)", "false AS confirmed"), max_unlabelled),
     )
-    ratio = "coalesce(try_divide(count(if(confirmed, 1, NULL)), count(if(confirmed, NULL, 1))), 0)"
-    examples, measured = save_measured(with_texts(sample, docs), ratio=ratio)
-    telling = _telling_terms(examples, measured["ratio"], max_terms) if measured["ratio"] else []
-    if not (prior and len(telling)):
+    examples, toxic = save_counted(with_texts(sample, docs), where="confirmed")
+    terms, surprise = np.empty(0, np.uint64), np.empty(0)
+    if prior and 0 < toxic < examples.count():
+        terms, surprise = _telling_terms(examples.where("confirmed"), docs, toxic / docs.count())
+    vocabulary = HashIndex(terms)
+    if not len(terms):
         discard(examples)
-        return ToxicityModel(HashIndex(np.empty(0, np.uint64)), np.empty(0), _HEAD_CENTRE)
-    vocabulary = HashIndex(telling["term"].to_numpy().view(np.uint64))
+        return ToxicityModel(vocabulary, np.empty(0), _HEAD_CENTRE)
     schema = "doc_id bigint, confirmed boolean, words bigint, cells binary"
     described = map_slices(examples, "text", partial(_describe, vocabulary), schema).toArrow()
     discard(examples)
     described = described.sort_by([("doc_id", "ascending"), ("confirmed", "ascending")])
     cells, bounds = unpack(described["cells"].combine_chunks(), np.int32)
     counts = Counts(owners(bounds // 2), cells[::2], cells[1::2], described["words"].to_numpy())
-    surprise, known = telling["surprise"].to_numpy(), described["confirmed"].to_numpy()
-    return train(vocabulary, surprise, counts, known, prior)
+    return train(vocabulary, surprise, counts, described["confirmed"].to_numpy(), prior)
 
 
 def score_toxicity(

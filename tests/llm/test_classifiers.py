@@ -104,6 +104,26 @@ def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark):
     assert toxicity.score_toxicity(documents(spark, [(1, "")]), model, tie).first().predicted == 1
 
 
+def test_every_insult_of_a_large_lexicon_is_recognised(spark):
+    # Insults made up for the test. With their stems they are 3,000 terms.
+    lexicon = [f"z{n:03d}orkling" for n in range(500)]
+    toxic = [f"{text_of(n, 10)} {word} {word}" for n, word in enumerate(lexicon * 6)]
+    docs = documents(spark, enumerate([*toxic, *(text_of(n, 12) for n in range(3000, 15_000))]))
+    model = toxicity.fit_toxicity(docs, docs.where(f"doc_id < {len(toxic)}"), prior=0.2)
+    unseen = [text_of(n, 10) for n in range(20_000, 20_500)]
+    assert model.score(pa.array([f"{t} {w} {w}" for t, w in zip(unseen, lexicon)])).min() >= 0.5
+    assert model.score(pa.array(unseen)).max() < 0.5
+
+
+def test_the_telling_terms_do_not_depend_on_the_unlabelled_sample(spark):
+    docs = documents(spark, [(n, text_of(n, 80) if n % 5 else insulting(n)) for n in range(300)])
+    few, many = (
+        toxicity.fit_toxicity(docs, docs.where("doc_id % 5 = 0"), 0.2, max_unlabelled=size)
+        for size in (20, 300)
+    )
+    assert len(few.weights) == len(many.weights)
+
+
 def test_the_attention_network_has_its_gradient():
     bags = quality.passages(pa.array([text_of(1, 150), half_junk(2), "", "a b"]))
     labels = np.array([1, 0, 0, 1])
