@@ -70,6 +70,16 @@ def slices(
             yield batch[rows]
 
 
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict[str, object]]],
+    schema: str,
+) -> DataFrame:
+    """Replace the batches of each task by the named columns that ``compute`` yields for them."""
+    prepare_executors(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: map(pa.record_batch, compute(batches)), schema)
+
+
 def map_slices(
     rows: DataFrame,
     column: str,
@@ -78,13 +88,7 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace each slice of ``rows`` by the named columns that ``compute`` makes of it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, column, slice_bytes):
-            yield pa.record_batch(compute(piece))
-
-    prepare_executors(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, lambda task: map(compute, slices(task, column, slice_bytes)), schema)
 
 
 def sliced_udf(
