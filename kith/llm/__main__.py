@@ -23,6 +23,10 @@ QUERIES = {
         queries.embedding_neighbours,
         queries.bpe_round_trips,
         queries.token_shard_digests,
+        queries.conversation_repairs,
+        queries.repaired_turns,
+        queries.importance_sample,
+        queries.language_model_scores,
     )
 }
 

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from kith.llm import url_filter
 from kith.llm.byte_bpe import round_trip
+from kith.llm.conversations import repair_conversations
 from kith.llm.decontamination import find_leaks
 from kith.llm.html_text import extract_main_text
+from kith.llm.language_model import fit_language_model, score_texts
 from kith.llm.license_notices import standard_notices
 from kith.llm.licenses import scan_licenses
 from kith.llm.near_duplicates import near_duplicate_groups
 from kith.llm.neighbours import nearest_neighbours
 from kith.llm.quality import QualityModel, fit_quality, score_quality
+from kith.llm.resampling import Features, resample
 from kith.llm.tables import literal_table, read_table
 from kith.llm.token_shards import write_token_shards
 from kith.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -25,9 +28,12 @@ from kith.sources.scratch import new_folder, save
 SHARD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# The documents whose labels are kept back to measure each classifier.
+# The documents that are kept back to measure each model.
 TOXICITY_HELD_OUT = "crc32(binary(string(doc_id))) % 5 <=> 0"
 QUALITY_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
+LANGUAGE_HELD_OUT = "crc32(binary(string(doc_id))) % 7 <=> 2"
+
+RESAMPLING_SEED = 2024
 
 # Verdict, host, start of the path.
 URL_RULES = (
@@ -130,3 +136,26 @@ def bpe_round_trips(
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each conversation, and the cheapest edits that make its roles alternate."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).report()
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after repair, each with its edit and its former number."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in the tenth that is drawn by it."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, Features(longest=1), seed=RESAMPLING_SEED)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, learnt from six sevenths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_texts(docs, fit_language_model(docs.where(f"NOT ({LANGUAGE_HELD_OUT})")))
+    return scored.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", *scored.columns[1:])

@@ -1,7 +1,11 @@
-"""DuckDB SQL that states, by brute force, what the search-based corpus queries return."""
+"""DuckDB SQL that states, by brute force, what corpus queries return."""
 
 from __future__ import annotations
 
+import string
+import zlib
+from functools import reduce
+
 from kith.llm.license_notices import NOTICES
 
 
@@ -19,10 +23,19 @@ def _shingles(table: str, key: str, words: str, width: int, keep_short: bool = T
 
 
 _ALPHANUMERIC = r"regexp_extract_all(lower(text), '[\pL\pN]+')"
-_NOT_SPACE = (
-    "regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', "
-    r"'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"
-)
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_NOT_SPACE = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+_NOT_SEPARATOR = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+
+def _crc32(text: str) -> str:
+    """The checksum of a text's UTF-8 bytes, for which DuckDB has no function."""
+    ones = 0xFFFFFFFF
+    remainders = (zlib.crc32(bytes([1 << bit]), ones) ^ ones for bit in range(8))
+    terms = (f"(xor(crc, byte) >> {bit} & 1) * {value}" for bit, value in enumerate(remainders))
+    data = f"[('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(hex({text}), '..')]"
+    step = reduce("xor({}, {})".format, terms, "crc >> 8")
+    return f"xor(list_reduce({data}, lambda crc, byte: {step}, {ones}), {ones})"
 
 
 def _leaks(width: int) -> str:
@@ -64,3 +77,46 @@ SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS compone
     doc_id = min(other) AS kept
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id) GROUP BY doc_id
 """
+
+IMPORTANCE_SAMPLE = f"""
+WITH words AS MATERIALIZED (
+    SELECT doc_id, 1 AS s, 0 AS t, unnest({_NOT_SEPARATOR}) AS word FROM documents
+    UNION ALL SELECT NULL, 0, 1, unnest({_NOT_SEPARATOR}) FROM benchmark
+),
+features AS MATERIALIZED (
+    FROM words JOIN (
+        SELECT word, {_crc32("word")} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)
+    ) USING (word)
+),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (sum(t) + 1)::DOUBLE * (sum(sum(s)) OVER () + 10000)
+        / ((sum(s) + 1)::DOUBLE * (sum(sum(t)) OVER () + 10000))
+    ))::BIGINT AS gain FROM features GROUP BY bucket
+),
+scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform,
+        weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM documents LEFT JOIN (features JOIN gains USING (bucket)) USING (doc_id) GROUP BY doc_id
+),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scored
+    WHERE n_features >= 20 QUALIFY rank <= 10 * count(*) OVER () // 100
+)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)
+"""
+
+# All columns of the language model's scores but the network's own.
+WORD_COUNT_SCORES = f"""
+WITH tokens AS MATERIALIZED (
+    SELECT doc_id, {_crc32("doc_id::VARCHAR")} % 7 = 2 AS held_out,
+        unnest(list_append({_NOT_SPACE}, ' ')) AS token
+    FROM documents
+),
+counts AS MATERIALIZED (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
+"""
