@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kith.operators.joins import tiled_join
 from kith.operators.lists import SHARD_SIZE_SETTING, SHORT_LIST, FriendLists
 from kith.operators.ranking import top_k_per_group
+from kith.operators.sieve import sieve_of, sift
 from kith.operators.timeline import ID_SLICES, TIME_SLICES, look_back
 from kith.plans.pairs.suggestions import friend_suggestions
 from kith.plans.reports.content import top_mutual_pairs
@@ -107,3 +108,11 @@ def test_suggestions_are_exact_when_crowds_share_only_hubs(spark, tiny_shards, s
         best = sorted((-len(graph[user] & graph[other]), other) for other in strangers)[:3]
         expected += [(user, n, other, -m) for n, (m, other) in enumerate(best, start=1) if m <= -2]
     assert rows(friend_suggestions(link_frame(spark, links), k=3)) == expected
+
+
+def test_a_sieve_passes_every_key_and_few_other_rows(spark):
+    hashed = spark.range(200_000).selectExpr("id", "if(id = 7, NULL, xxhash64(id)) AS hash")
+    sieve = sieve_of(hashed.where("id % 4 = 0"), "hash")
+    passed, refused = (sift(hashed, "hash", sieve, passing) for passing in (True, False))
+    assert passed.where("id % 4 = 0").count() == 50_000 <= passed.count() < 51_000
+    assert refused.count() == 200_000 - passed.count()
