@@ -17,6 +17,7 @@ ARROW_TYPES = {
     "int": pa.int32(),
     "array<int>": pa.list_(pa.int32()),
     "array<double>": pa.list_(pa.float64()),
+    "double": pa.float64(),
     "string": pa.string(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
