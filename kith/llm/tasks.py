@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import kith
-from kith.sources import files
-from kith.sources.scratch import shared_folder
+from kith.shipping import ship_library
 
 # Arrays derived from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -28,26 +20,10 @@ _ROW_BYTES = 16
 # Spark's own default is 64 MB, of which every task holds several copies outside the heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Let the executors import this package, unless it already came as an archive."""
-    package, context = Path(kith.__file__).parent, spark.sparkContext
-    if context in _shipped_to or not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in sorted(package.rglob("*.py")):
-            modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = files.child(shared_folder(spark), f"kith-{uuid.uuid4().hex}.zip")
-    context.addPyFile(files.create(spark, path, archive.getvalue()))
-    _shipped_to.add(context)
-
 
 def prepare_executors(spark: SparkSession) -> None:
     """Send them this package, and keep Arrow batches small unless the session sets their size."""
-    _ship_library(spark)
+    ship_library(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
