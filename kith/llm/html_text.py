@@ -1,38 +1,32 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
 
 Articles have many characters per tag and few of them in links. Every element gets a density that
-says so, and a density sum over its children. The container with the largest sum is the article. The
-lowest density on the path from it to the body is the threshold that the article's other parts, if
-it has any, must reach. Density cannot tell readers' comments from an article, so a thread of them
-that follows a marked article is passed over.
+says so, and a density sum over its children. The box with the largest sum is the heart of the
+article, and the lowest density on the path from it to the body is the threshold. From the body
+down, every subtree that reaches the threshold has its own largest sum marked.
+
+An article is in one piece: it runs from its headline through the marked subtrees. So headings, short
+lists and tables among them stay however sparse they are, while sparse boxes of links go.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import dropwhile, pairwise, takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from kith.llm.html_tree import (
-    BLOCKS,
-    CONTAINERS,
-    HEADINGS,
-    PARAGRAPHS,
-    SHORT_ARTICLE,
-    Element,
-    parse_page,
-)
+from pyspark.sql import Column, DataFrame
+
+from kith.llm.html_elements import BLOCKS, BOXES, COMPOSITIONS, HEADINGS, PARAGRAPHS, Element
+from kith.llm.html_tree import parse_page
 from kith.llm.tasks import sliced_udf
 
-# A block within the article is a menu if links make up more than this share of it.
+# The share of link text above which a block is a menu, and above which a sparse box is furniture.
 MENU_LINK_SHARE = 0.8
+SPARSE_LINK_SHARE = 0.25
 
-# A box may be a thread if boxes of one kind hold more than this share of its text.
-THREAD_SHARE = 0.8
+_RUNNING_TEXT = PARAGRAPHS - HEADINGS
+_TEXT_BLOCKS = PARAGRAPHS | {"li", "tr", "blockquote"}
 
 
 def composite_density(element: Element, body: Element) -> float:
@@ -50,186 +44,153 @@ def composite_density(element: Element, body: Element) -> float:
     return characters / tags * math.log(plainness, base)
 
 
-def _elements(parent: Element) -> list[Element]:
-    return [child for child in parent.children if isinstance(child, Element)]
-
-
-def _subtree(root: Element) -> Iterator[Element]:
-    pending = [root]
-    while pending:
-        yield (element := pending.pop())
-        pending += reversed(_elements(element))
-
-
-def _path_to_body(element: Element) -> list[Element]:
-    path = [element]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    return path
-
-
-def _plain_characters(element: Element) -> int:
-    return element.characters - element.link_characters
+class Densities:
+    """The ``density`` and density ``sums`` of a page's elements, and what follows from them."""
 
-
-def _kind(element: Element) -> tuple[str, str | None]:
-    return element.tag, element.attributes.get("class")
-
-
-class _Page:
     def __init__(self, body: Element):
-        self._body = body
-        self._density = {element: composite_density(element, body) for element in _subtree(body)}
-        self._sums = {element: self._density_sum(element) for element in self._density}
+        self.body, self.order = body, list(body.subtree())
+        self.density = {element: composite_density(element, body) for element in self.order}
+        self.sums = {element: self._density_sum(element) for element in self.order}
+        self._best: dict[Element, Element | None] = {}
+        for element in reversed(self.order):
+            boxes = [element] * (element.tag in BOXES) + [self._best[c] for c in element.elements()]
+            self._best[element] = max(filter(None, boxes), key=self.sums.get, default=None)
+        self.densest = self._best[body]
+        self.threshold = min(map(self.density.get, self.densest.path_to_body()))
 
     def _density_sum(self, element: Element) -> float:
         """The densities of the children. Text that stands directly in the element is one more."""
-        children = _elements(element)
-        loose = element.characters - sum(child.characters for child in children)
-        own = composite_density(Element("p", element, characters=loose), self._body)
-        return own + sum(self._density[child] for child in children)
-
-    def marked(self) -> Element:
-        """Where the page says its article is: under its headline, or in an element so named."""
-        headline = max((e.characters for e in self._density if e.tag == "h1"), default=0)
-        enough = headline + min(SHORT_ARTICLE, _plain_characters(self._body) / 5)
-        headed = [
-            element
-            for element in self._density
-            if element.has_headline and element.tag in CONTAINERS
-            if element.tag == "article" or _plain_characters(element) >= enough
-        ]
-        outer = {above for element in headed for above in _path_to_body(element)[1:]}
-        innermost = (element for element in headed if element not in outer)
-        scope = max(innermost, key=_plain_characters, default=self._body)
-        named = (e for e in _subtree(scope) if e.tag in ("article", "main") and e.characters)
-        largest = max(named, key=_plain_characters, default=scope)
-        return scope if headed and 2 * largest.characters < scope.characters else largest
-
-    def comments(self) -> set[Element]:
-        """The threads that follow a marked and complete article, with all in and around them."""
-        marked, order = self.marked(), list(self._density)
-        inside = set(_subtree(marked))
-        after = order[order.index(marked) + len(inside) :]
-        threads = [box for box in after if not box.has_headline and _is_thread(box)]
-        if not (threads and _stands_alone(marked)):
-            return set()
+        children = element.elements()
+        loose = Element("p", element)
+        loose.characters = element.characters - sum(child.characters for child in children)
+        loose.link_characters = loose.characters * element.is_link()
+        return composite_density(loose, self.body) + sum(map(self.density.get, children))
+
+    def is_dense(self, element: Element) -> bool:
+        return self.density[element] >= self.threshold
+
+    def marked(self) -> set[Element]:
+        """For each dense block below dense elements only, its box of the largest sum, or itself."""
+        marks, pending = set(), [self.body]
+        while pending:
+            element = pending.pop()
+            if element.tag in BLOCKS:
+                marks.add(self._best[element] or element)
+            pending += filter(self.is_dense, element.elements())
+        return marks
+
+
+def _link_share(element: Element) -> float:
+    """The share of links in the text that is not the element's own headings."""
+    titles = (child for child in element.elements() if child.tag in HEADINGS)
+    untitled = element.characters - sum(t.characters - t.link_characters for t in titles)
+    return element.link_characters / max(untitled, 1)
+
+
+class _Article:
+    """The stretch of a page that its marked subtrees span, and what is left out of it."""
+
+    def __init__(self, page: Densities):
+        self._page = page
+        self._start = {element: place for place, element in enumerate(page.order)}
+        path = page.densest.path_to_body()
+        self._bound = next((e for e in path if e.role in COMPOSITIONS), page.body)
+        self._spine = set(path)
+        self._strays = self._find_strays()
+        marks = [mark for mark in page.marked() if self._holds(self._bound, mark)]
+        self._parts = self._running_text(marks)
+        headline = self._headline(min(self._parts, key=self._start.get))
+        above = set(headline.path_to_body())
+        shared = next(element for element in path if element in above)
+        self._frame = shared if self._bound is page.body else self._bound
+        self._spine |= above
+        self._parts += [headline, *(mark for mark in marks if self._holds(self._frame, mark))]
+        self._parts += [self._bound] * (self._bound.role == "article")
+        self._marked_until = max(map(self._stop, self._parts))
+
+    def _stop(self, element: Element) -> int:
+        return self._start[element] + element.tags + 1
+
+    def _holds(self, outer: Element, inner: Element) -> bool:
+        return self._start[outer] <= self._start[inner] < self._stop(outer)
+
+    def _find_strays(self) -> set[Element]:
+        """All in the doubtful elements and the articles that do not hold the densest box."""
         found: set[Element] = set()
-        held: Counter[Element] = Counter()
-        for thread in threads:
-            if thread not in found:
-                found.update(_subtree(thread))
-                held.update(dict.fromkeys(_path_to_body(thread), thread.characters))
-        around = {box for box in held if 2 * held[box] > box.characters}
-        return found | around
-
-    def densest(self) -> Element:
-        """The container with the largest density sum, comments aside; of equal ones, the first."""
-        comments = self.comments()
-        boxes = (e for e in self._sums if e.tag in CONTAINERS and e not in comments)
-        return max(boxes, key=self._sums.get)
-
-    def opening(self, before: list[Element], parts: list[Element]) -> set[Element]:
-        """The last box with a headline and a lead, unless that is a site's name and motto."""
-        least = SHORT_ARTICLE if _opens_with_heading(parts[0]) else 0
-        return set([s for s in before if s.has_headline and _plain_characters(s) > least][-1:])
-
-    def continues(self, part: Element, sibling: Element) -> bool:
-        """Whether a sibling is more of the same: a paragraph, or a box of the same kind."""
-        if part.tag in ("article", "main"):
+        for element in self._page.order:
+            is_apart = element.is_doubtful or element.role == "article"
+            if element.parent in found or (is_apart and element not in self._spine):
+                found.add(element)
+        return found
+
+    def _running_text(self, marks: list[Element]) -> list[Element]:
+        """The densest box, and the marked boxes of paragraphs from its headline on."""
+        densest = self._page.densest
+        titles = (e for e in reversed(self._page.order[: self._stop(densest)]) if e.tag == "h1")
+        start = self._start[next(titles, self._page.body)]
+        boxes = (m for m in marks if m.tag in BOXES and m.holds & _RUNNING_TEXT)
+        own = (box for box in boxes if box not in self._strays)
+        return [densest, *(box for box in own if self._start[box] >= start or "h1" in box.holds)]
+
+    def _headline(self, first: Element) -> Element:
+        """The highest heading over the first part. An h1 in a box apart may be the site's name, so
+        it counts only if there is no other."""
+        above, bound = set(first.path_to_body()), self._bound
+        blocks = (e for e in first.subtree() if e.tag in PARAGRAPHS and e.characters)
+        before = [e for e in self._page.order[: self._start[first]] if e.tag in HEADINGS]
+        is_bounded = bound is not self._page.body
+        own = [e for e in before if (self._holds(bound, e) if is_bounded else e.parent in above)]
+        own += [opening for opening in [next(blocks, first)] if opening.tag in HEADINGS]
+        titles = own or [e for e in before if e.tag == "h1"][-1:]
+        return min(titles, key=lambda title: title.tag, default=first)
+
+    def _is_left_out(self, block: Element) -> bool:
+        if block.tag not in BLOCKS or block in self._spine:
             return False
-        if _kind(sibling) != _kind(part):
-            return sibling.tag in PARAGRAPHS and part.parent is not self._body
-        if part.tag == "section" or part.attributes.get("class"):
+        links, is_sparse = _link_share(block), not self._page.is_dense(block)
+        if links > MENU_LINK_SHARE and block.links > 1 and block.tag not in PARAGRAPHS:
+            return True
+        if block in self._strays and not self._holds(self._frame, block):
             return True
-        return sibling.has_paragraph and 2 * self._sums[sibling] >= self._sums[part]
-
-    def article(self) -> list[Element]:
-        """The densest container, its headline and the parts that continue it, in page order."""
-        path = _path_to_body(self.densest())
-        threshold = min(self._density[element] for element in path)
-        start = next((n for n, element in enumerate(path) if element.tag == "article"), 0)
-        parts = [path[start]]
-        for part, parent in pairwise(path[start:]):
-            siblings = _elements(parent)
-            place = siblings.index(part)
-            dense = (sibling for sibling in siblings if self._density[sibling] >= threshold)
-            taken = {sibling for sibling in dense if self.continues(part, sibling)}
-            before, after = siblings[:place], siblings[place + 1 :]
-            if not any(map(_is_headed, parts)):
-                headlines = {s for s in before if _is_headline(s) and not s.has_paragraph}
-                taken |= headlines or self.opening(before, parts)
-                if parent is not self._body and any(s.tag == "h1" for s in headlines):
-                    taken.update(_under_headline(before, after))
-            parts = [*(s for s in before if s in taken), *parts, *(s for s in after if s in taken)]
-        return parts
-
-
-def _is_thread(box: Element) -> bool:
-    """Whether a box holds a row of like boxes with a post in each, rather than running text."""
-    posts, sizes = Counter(), Counter()
-    for child in _elements(box):
-        is_box = child.tag in ("div", "article") or (child.tag == "li" and child.has_paragraph)
-        if is_box and child.characters:
-            kind = child.tag, *(child.attributes.get("class") or "").split()[:1]
-            posts[kind] += 1
-            sizes[kind] += child.characters
-    return any(posts[kind] > 1 and sizes[kind] > THREAD_SHARE * box.characters for kind in posts)
-
-
-def _stands_alone(box: Element) -> bool:
-    """Whether a box is an article by itself, rather than a teaser or a headline with its lead."""
-    if box.tag in ("article", "main") and box.has_headline and box.has_paragraph:
-        return True
-    headings = set(_blocks([element for element in _subtree(box) if element.tag in HEADINGS]))
-    lines = (line for line in _blocks([box]) if line not in headings)
-    return sum(2 * len(line) > SHORT_ARTICLE for line in lines) > 1
-
-
-def _opens_with_heading(part: Element) -> bool:
-    return next((e.tag for e in _subtree(part) if e.tag in PARAGRAPHS), None) in HEADINGS
-
-
-def _is_headline(element: Element) -> bool:
-    return element.has_headline or element.tag == "h1"
-
-
-def _is_headed(part: Element) -> bool:
-    """Whether a part has its own headline. In an ``article`` element a lesser heading will do."""
-    return _is_headline(part) or (part.tag == "article" and _opens_with_heading(part))
-
-
-def _under_headline(before: list[Element], after: list[Element]) -> Iterator[Element]:
-    """However sparse, what lies between a headline and its text, and the blocks that trail that."""
-    between = dropwhile(lambda sibling: sibling.tag != "h1", before)
-    yield from (s for s in between if s.has_paragraph or s.tag not in CONTAINERS)
-    yield from takewhile(lambda s: s.tag not in CONTAINERS and s.tag not in HEADINGS, after)
-
-
-def _is_menu(element: Element) -> bool:
-    mostly_links = element.link_characters > MENU_LINK_SHARE * element.characters
-    return mostly_links and element.links > 1 and element.tag in BLOCKS - PARAGRAPHS
-
-
-def _blocks(parts: list[Element]) -> Iterator[str]:
-    """The text between one edge of a block and the next. ``None`` marks an edge."""
-    pending: list[Element | str | None] = [None, *reversed(parts)]
-    pieces: list[str] = []
-    while pending:
-        item = pending.pop()
-        if item is None:
-            yield " ".join("".join(pieces).split())
-            pieces.clear()
-        elif isinstance(item, str):
-            pieces.append(item)
-        else:
-            edge = [None] if item.tag in BLOCKS else []
-            pending += edge if _is_menu(item) else [*edge, *reversed(item.children), *edge]
+        is_furnishing = links > SPARSE_LINK_SHARE or not block.holds & _TEXT_BLOCKS
+        if block.is_doubtful:
+            return links > SPARSE_LINK_SHARE or (is_sparse and is_furnishing)
+        if block.tag != "div" or not is_sparse or self._holds(self._page.densest, block):
+            return False
+        if self._start[block] < self._marked_until:
+            return links > SPARSE_LINK_SHARE and block.links > 1
+        return is_furnishing or self._frame.role not in COMPOSITIONS
+
+    def lines(self) -> Iterator[tuple[str, bool]]:
+        """The text between one edge of a block and the next, and whether a heading ends there."""
+        start = min(map(self._start.get, self._parts))
+        stop = max(self._marked_until, self._stop(self._frame))
+        ends = (e for e in [*self._parts, self._frame] if self._stop(e) == stop)
+        last, has_begun = min(ends, key=self._start.get), False
+        pending: list[tuple[Element | str, bool]] = [(self._page.body, False)]
+        pieces: list[str] = []
+        while True:
+            item, is_end = pending.pop()
+            if isinstance(item, str):
+                pieces += [item] * has_begun
+                continue
+            if item.tag in BLOCKS or item is last:
+                yield " ".join("".join(pieces).split()), is_end and item.tag in HEADINGS
+                pieces.clear()
+            has_begun |= self._start[item] >= start
+            if is_end and item is last:
+                return
+            if not is_end:
+                children = [] if self._is_left_out(item) else item.children
+                pending += [(item, True), *((child, False) for child in reversed(children))]
+                last = item if not children and self._holds(item, last) else last
 
 
 def main_text(html: str | None) -> str:
-    """The article of one page, a line per block."""
-    return "\n".join(filter(None, _blocks(_Page(parse_page(html or "")).article())))
+    """The article of one page, a line per block. Headings that head nothing are left off its end."""
+    lines = [line for line in _Article(Densities(parse_page(html or ""))).lines() if line[0]]
+    end = max((n for n, (_, is_heading) in enumerate(lines, 1) if not is_heading), default=None)
+    return "\n".join(text for text, _ in lines[:end])
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -237,6 +198,11 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array([main_text(page.decode(errors="replace")) for page in raw], pa.string())
 
 
+def main_text_of(html: Column | str) -> Column:
+    """``main_text`` for a column of pages."""
+    return sliced_udf(_main_texts, "string")(html)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
@@ -244,9 +210,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     left out. Character references are decoded, white space within a block becomes one space, and
     blocks are joined by line breaks. No page is too long or too deeply nested to be read whole.
 
-    A null or empty page, or one of furniture only, has an empty text. Of equally dense containers
-    the first is taken. Repeated rows and null ids or addresses are passed on, other columns are not
-    read, an empty table gives no rows, and nothing is shuffled.
+    A null or empty page, or one of furniture only, has an empty text. A density equal to the
+    threshold reaches it, and of equal sums the first is the largest. Repeated rows and null ids or
+    addresses are passed on, other columns are not read, an empty table gives no rows, and nothing
+    is shuffled.
     """
-    rows = pages.select("page_id", "url", sliced_udf(_main_texts, "string")("html").alias("text"))
+    rows = pages.select("page_id", "url", main_text_of("html").alias("text"))
     return rows.selectExpr("*", "bigint(length(text)) AS n_chars")

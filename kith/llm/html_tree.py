@@ -1,191 +1,94 @@
-"""A web page as a tree of its visible elements, without those that are marked as furniture."""
+"""Parsing a web page into a tree of its visible elements, without furniture and comments."""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
+from kith.llm.html_elements import BLOCKS, BOXES, COMPOSITIONS, HEADINGS, Element, names
+from kith.llm.html_furniture import NEVER_CONTENT, comments_among, is_furniture, progress_after
 
-def _names(names: str) -> frozenset[str]:
-    return frozenset(names.split())
-
-
-# HTML elements by their part in a page.
-HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-PARAGRAPHS = HEADINGS | _names("p pre address dt caption figcaption summary")
-CONTAINERS = _names("body main article section div td form center")
-BLOCKS = (
-    PARAGRAPHS
-    | CONTAINERS
-    | _names("blockquote ul ol li dl dd table tr th figure details fieldset hgroup br hr")
-    | _names("header footer nav aside menu dialog")
-)
-_MARGINS = _names("nav aside footer")
-_INNER_HEADINGS = _names("h2 h3 h4 h5 h6 th")
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_NEVER_CONTENT = _names(
-    "title script style noscript template svg canvas iframe object audio video "
-    "select textarea button nav aside footer menu dialog"
-)
+_VOID = names("area base br col embed hr img input link meta param source track wbr")
 
 # The open elements that a start tag ends by implication, and those behind which it does not look.
 _ENDS = {
-    **dict.fromkeys(BLOCKS - {"br"}, (HEADINGS | {"p"}, BLOCKS | _NEVER_CONTENT)),
+    **dict.fromkeys(BLOCKS - {"br"}, (HEADINGS | {"p"}, BLOCKS | NEVER_CONTENT)),
     "a": ({"a"}, BLOCKS),
-    "li": ({"li"}, _names("ul ol menu table")),
-    **dict.fromkeys(("dt", "dd"), (_names("dt dd"), _names("dl table"))),
-    **dict.fromkeys(("td", "th"), (_names("td th"), {"table"})),
+    "li": ({"li"}, names("ul ol menu table")),
+    **dict.fromkeys(("dt", "dd"), (names("dt dd"), names("dl table"))),
+    **dict.fromkeys(("td", "th"), (names("td th"), {"table"})),
     "tr": ({"tr"}, {"table"}),
 }
 
-# Words by which a class, id or role says that an element is not part of the article.
-_FURNITURE = _names(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination masthead footer contentinfo "
-    "sidebar aside complementary widget related share social newsletter subscribe signup "
-    "notice cookie cookies consent popup modal dialog comment comments reply replies"
-)
-_ARTICLE = _names("article entry post story")
-_PAGE_STATES = ("has-", "with-", "no-", "tag-", "category-")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-
-# Headings that stand over readers' comments.
-_DISCUSSION = re.compile(
-    r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?|leave a (reply|comment)",
-    re.IGNORECASE,
-)
-
-# So many characters under a headline are more than a motto or a byline.
-SHORT_ARTICLE = 200
-
-# Browsers stop nesting at this depth too. Deeper elements become siblings and lose no text.
-_MAX_DEPTH = 512
-
-
-@dataclass(eq=False, slots=True)
-class Element:
-    """An element, and once it is closed the totals of everything in it."""
-
-    tag: str
-    parent: Element | None
-    attributes: dict[str, str | None] = field(default_factory=dict)
-    children: list[Element | str] = field(default_factory=list)
-    characters: int = 0
-    tags: int = 0
-    link_characters: int = 0
-    links: int = 0
-    has_headline: bool = False
-    has_paragraph: bool = False
-    has_margin: bool = False
-
-
-def _name_words(element: Element) -> set[str]:
-    """The words of an element's names. A heading's id only repeats its text, so it is left out."""
-    keys = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
-    names = " ".join(element.attributes.get(key) or "" for key in keys).split()
-    named = " ".join(name for name in names if not name.startswith(_PAGE_STATES))
-    return {word.lower() for word in _NAME_WORD.findall(named)}
-
-
-def _wraps_article(element: Element, words: set[str]) -> bool:
-    """Whether a form or an oddly named element holds the whole page rather than furniture."""
-    may_frame = element.tag == "form" or (words & _FURNITURE == {"sidebar"} and len(words) > 1)
-    is_page = element.has_headline or (may_frame and element.has_margin)
-    return is_page and element.has_paragraph and element.characters > SHORT_ARTICLE
-
-
-def _is_discussion(box: Element) -> bool:
-    """Whether a box is headed as readers' comments and holds more boxes, not running text."""
-    children = [child for child in box.children if isinstance(child, Element)]
-    if not children or children[0].tag not in _INNER_HEADINGS:
-        return False
-    title = "".join(text for text in children[0].children if isinstance(text, str))
-    return bool(_DISCUSSION.fullmatch(title.strip())) and all(c.tag != "p" for c in children)
-
 
 class _TreeBuilder(HTMLParser):
+    """Open elements are indexed by tag, so a tag costs the same at any depth."""
+
     def __init__(self) -> None:
         super().__init__()
-        self.open = [Element("body", None)]
-        self._open_tags: Counter[str] = Counter()
+        self._open = [Element("body", None)]
+        self._depths: defaultdict[str, list[int]] = defaultdict(lambda: [0])
+        self._progress = self._compositions = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _ENDS:
             self._end(*_ENDS[tag])
-        self.close_from(_MAX_DEPTH)
-        self.open.append(Element(tag, self.open[-1], dict(attrs)))
-        self._open_tags[tag] += 1
+        self._depths[tag].append(len(self._open))
+        self._open.append(Element(tag, self._open[-1], dict(attrs), self._progress))
+        self._compositions += self._open[-1].role in COMPOSITIONS
         if tag in _VOID:
-            self.close_from(len(self.open) - 1)
+            self._close_from(len(self._open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            self._end({tag}, () if tag in BLOCKS or tag in _NEVER_CONTENT else CONTAINERS)
+        self._end({tag}, () if tag in BLOCKS or tag in NEVER_CONTENT else BOXES)
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
-        self.open[-1].characters += len(data.strip())
+        self._open[-1].children.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![`` as browsers do. The base class raises on what it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def _end(self, tags, barriers) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return self.close_from(depth)
-            if self.open[depth].tag in barriers:
-                return
-
-    def close_from(self, depth: int) -> None:
-        while len(self.open) > depth:
-            element, parent = self.open.pop(), self.open[-1]
-            self._open_tags[element.tag] -= 1
-            words = _name_words(element) if element.attributes else set()
-            if self._is_furniture(element, words):
-                parent.has_margin |= element.tag in _MARGINS or "sidebar" in words
-                if element.tag in BLOCKS:
-                    parent.children.append(Element("br", parent))
-                continue
-            if element.tag == "a" and "href" in element.attributes:
-                element.link_characters = element.characters
-                parent.links += 1
-            parent.children.append(element)
-            parent.characters += element.characters
-            parent.tags += element.tags + 1
-            parent.link_characters += element.link_characters
-            parent.links += element.links
-            parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
-            parent.has_paragraph |= element.has_paragraph or element.tag in ("p", "main")
-            parent.has_margin |= element.has_margin
-
-    def _is_furniture(self, element: Element, words: set[str]) -> bool:
-        attributes = element.attributes
-        if element.tag in _NEVER_CONTENT or "hidden" in attributes:
-            return True
-        if _UNDISPLAYED.search(attributes.get("style") or ""):
-            return True
-        if element.tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+    def body(self) -> Element:
+        self.close()
+        self._close_from(1)
+        return _completed(self._open[0])
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self._depths[tag][-1] for tag in tags), default=0)
+
+    def _end(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._open) - 1 or self._innermost(barriers) <= depth):
+            self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            element, parent = _completed(self._open.pop()), self._open[-1]
+            self._depths[element.tag].pop()
+            self._compositions -= element.role in COMPOSITIONS
             # In a listing, names such as "comment" are those of the syntax.
-            return False
-        if element.tag == "header" or ("header" in words and element.tag not in _INNER_HEADINGS):
-            in_article = self._open_tags["article"] or self._open_tags["main"]
-            if not (in_article or (words | _name_words(element.parent)) & _ARTICLE):
-                return True
-        if element.tag == "form" or not words.isdisjoint(_FURNITURE):
-            return not _wraps_article(element, words)
-        return element.tag in CONTAINERS and _is_discussion(element)
+            is_syntax = element.tag == "span" and self._innermost(("pre", "code"))
+            if is_syntax or not is_furniture(element, self._compositions > 0):
+                parent.children.append(element)
+                self._progress = progress_after(element, self._progress)
+            elif element.tag in BLOCKS:
+                parent.children.append(Element("br", parent))
+
+
+def _completed(element: Element) -> Element:
+    if len(children := element.elements()) > 1 and (comments := comments_among(children)):
+        gap = {comment: Element("br", element) for comment in comments}
+        element.children = [gap.get(child, child) for child in element.children]
+    element.add_up()
+    return element
 
 
 def parse_page(html: str) -> Element:
     """The page's body. Missing end tags are implied and stray ones ignored."""
     builder = _TreeBuilder()
     builder.feed(html)
-    builder.close()
-    builder.close_from(1)
-    return builder.open[0]
+    return builder.body()
