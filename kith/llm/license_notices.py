@@ -6,8 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kith.llm.tables import literal_table
 
-# Licence, kind of wording, wording: one-line statements, and the licences' own standard headers.
+# The SPDX identifiers of common licences.
+_IDENTIFIERS = (
+    "0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 "
+    "CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 "
+    "MIT MIT-0 MPL-2.0 OFL-1.1 Unlicense Zlib"
+).split()
+
+# The standard header of the GNU licences, and each one's identifier, name and version.
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "Public License as published by the Free Software Foundation, either version {} of the License, "
+    "or (at your option) any later version."
+)
+_GNU_LICENSES = (
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+
+# The grant of the BSD licences, their two common clauses, and the third.
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met"
+)
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions "
+    "and the following disclaimer. Redistributions in binary form must reproduce the above "
+    "copyright notice, this list of conditions and the following disclaimer in the documentation "
+    "and/or other materials provided with the distribution."
+)
+_BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+
+# Licence, kind of wording, wording: tags, one-line statements, and standard headers.
 NOTICES = (
+    *((name, "tag", f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS),
     ("proprietary", "statement", "All rights reserved."),
     ("MIT", "statement", "under the MIT License"),
     (
@@ -25,12 +65,9 @@ NOTICES = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License at",
     ),
-    (
-        "BSD",
-        "header",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
+    ("BSD", "header", _BSD_GRANT),
+    ("BSD-2-Clause", "header", f"{_BSD_GRANT}: {_BSD_CLAUSES}"),
+    ("BSD-3-Clause", "header", f"{_BSD_GRANT}: {_BSD_CLAUSES} {_BSD_THIRD_CLAUSE}"),
     (
         "ISC",
         "header",
@@ -53,6 +90,7 @@ NOTICES = (
         "is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation",
     ),
+    *((name, "header", _GNU_HEADER.format(*title)) for name, *title in _GNU_LICENSES),
     ("CC-BY-4.0", "statement", "CC BY 4.0"),
     ("CC-BY-4.0", "header", "Creative Commons Attribution 4.0 International"),
     ("CC-BY-SA-4.0", "statement", "CC BY-SA 4.0"),

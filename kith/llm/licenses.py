@@ -5,16 +5,22 @@ The windows overlap by so much that any segment lies whole in one of them. A pas
 required share of a template has it of some segment too, which puts a floor under the similarity of
 that segment and that window. The bands are set from this floor. A template that a band retrieves is
 then verified by its exact containment in the text.
+
+The templates are a table of any size and are only ever joined. Shingles that no template has are
+left out of the windows, which spares most of the hashing and can only raise that similarity.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kith.operators.joins import lookup
 from kith.operators.relational import grouped
+from kith.operators.sieve import sieve_of, sift
+from kith.sources.scratch import save
 
 CONTAINMENT = 0.8
 MISS = 1e-6
@@ -27,11 +33,20 @@ NOTICE_SHINGLE_WORDS = 3
 # Bands have two rows where at most so many of them reach ``MISS``, and otherwise one.
 MAX_DOUBLE_BANDS = 96
 
-# The templates are broadcast. This much text makes an index of some tens of megabytes.
-MAX_TEMPLATE_CHARACTERS = 500_000
+# Many licence headers also reserve all rights, so this is a text's licence only if it has no other.
+FALLBACK = "proprietary"
 
 WORD = r"[\p{L}\p{N}]+"
 
+_MATCH = ["doc_id", "license", "template", "shared_shingles", "template_shingles", "containment"]
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """``license, template, text`` from a folder of full texts, such as ``MIT.txt`` or ``GPL-3``."""
+    name = F.regexp_replace("_metadata.file_name", r"\.(txt|md)$", "").alias("license")
+    texts = spark.read.text(folder, wholetext=True)
+    return texts.select(name, F.lit("full text").alias("template"), F.col("value").alias("text"))
+
 
 def banding(segment_size: int, containment: float) -> tuple[int, int]:
     """``bands, rows`` with which a segment misses its window with probability under ``MISS``."""
@@ -65,11 +80,8 @@ def _shingled(rows: DataFrame, width: int, *kept: str) -> DataFrame:
     return split.selectExpr(*kept, f"{hashed} AS shingles")
 
 
-def _checked_templates(templates: DataFrame, width: int) -> DataFrame:
+def _numbered(templates: DataFrame, width: int) -> DataFrame:
     distinct = templates.select("license", "template", "text").distinct()
-    size = "sum(length(concat_ws(' ', license, template, text)))"
-    if (grouped(distinct, [], size=size).first()[0] or 0) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARACTERS} template characters at once")
     numbered = distinct.selectExpr("*", "xxhash64(to_json(struct(*))) AS template_key")
     return _shingled(numbered, width, "template_key", "license", "template")
 
@@ -88,24 +100,58 @@ def _template_index(templates: DataFrame, bands_by_size: list[str]) -> DataFrame
     return banded.selectExpr(f"{_band_key('segment')} AS band_key", "template_key").distinct()
 
 
-def _windows(docs: DataFrame, vocabulary: list[int], width: int) -> DataFrame:
-    """``doc_id, held, window``, where ``held`` is all the template shingles of the whole text.
+def _known_shingles(docs: DataFrame, templates: DataFrame, width: int) -> DataFrame:
+    """``doc_id, doc_key, place, shingle`` wherever a text has a shingle of any template."""
+    vocabulary = save(templates.selectExpr("explode(shingles) AS shingle").distinct())
+    keyed = docs.selectExpr("doc_id", "xxhash64(doc_id, text) AS doc_key", "text")
+    # An inner explode would make Spark add a filter that computes the shingles a second time.
+    placed = _shingled(keyed, width, "doc_id", "doc_key").selectExpr(
+        "doc_id", "doc_key", "posexplode_outer(shingles) AS (place, shingle)"
+    )
+    likely = sift(placed, "shingle", sieve_of(vocabulary, "shingle"))
+    return lookup(likely, vocabulary, "shingle", "left_semi")
+
+
+def _retrieved(known: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
+    """``doc_key, template_key`` where a window and a segment agree in a band. Licences are copied
+    word for word, so each distinct window is hashed once."""
+    last = f"place DIV {STRIDE}"
+    covering = f"explode(sequence(greatest({last} - {WINDOW // STRIDE - 1}, 0), {last})) AS number"
+    windows = grouped(
+        known.selectExpr("*", covering),
+        ["doc_key", "number"],
+        window="sort_array(collect_set(shingle))",
+    )
+    bands_by_size = [_band_numbers(*banding(size + 1, containment)) for size in range(SEGMENT)]
+    bands = f"explode(array_distinct(concat({', '.join(bands_by_size)}))) AS band"
+    banded = windows.select("window").distinct().selectExpr("window", bands)
+    keyed = banded.selectExpr("window", f"{_band_key('window')} AS band_key")
+    colliding = lookup(keyed, _template_index(templates, bands_by_size), "band_key", "inner")
+    found = lookup(windows, colliding.select("window", "template_key").distinct(), "window", "inner")
+    return found.select("doc_key", "template_key").distinct()
 
-    A window without any template shingle agrees with no segment in any band, so it is not made.
-    """
-    known = f"shingle IN ({', '.join(f'{shingle}L' for shingle in vocabulary) or 'NULL'})"
-    places = f"array_compact(transform(shingles, (shingle, place) -> if({known}, place, NULL)))"
-    marked = _shingled(docs, width, "doc_id").selectExpr("*", f"{places} AS places")
-    last = f"place - place % {STRIDE}"
-    covering = ", ".join(f"greatest({last} - {back}, 0)" for back in range(0, WINDOW, STRIDE))
-    starts = f"array_distinct(flatten(transform(places, place -> array({covering}))))"
-    prepared = marked.selectExpr(
-        "doc_id",
-        "array_distinct(transform(places, place -> shingles[place])) AS held",
-        f"transform({starts}, start -> slice(shingles, start + 1, {WINDOW})) AS windows",
+
+def _matches(docs: DataFrame, templates: DataFrame, containment: float, width: int) -> DataFrame:
+    """The verified matches, each with its ``template_key`` and its ``shared`` shingles."""
+    if not 0 < containment <= 1:
+        raise ValueError("the containment must be above 0 and at most 1")
+    templates = save(_numbered(templates, width))
+    known = save(_known_shingles(docs, templates, width))
+    held = grouped(known, ["doc_key", "doc_id"], held="collect_set(shingle)")
+    sought = templates.withColumn("shingles", F.array_distinct("shingles"))
+    pairs = _retrieved(known, templates, containment).join(held, "doc_key")
+    measured = (
+        lookup(pairs, sought, "template_key", "inner")
+        .where(f"size(held) / size(shingles) >= {containment}D")
+        .selectExpr("*", "array_intersect(shingles, held) AS shared")
+        .selectExpr("*", "bigint(size(shingles)) AS template_shingles")
     )
-    # An inner explode would make Spark add a filter that computes all of the above a second time.
-    return prepared.selectExpr("doc_id", "held", "explode_outer(windows) AS window")
+    return grouped(
+        measured.where(f"size(shared) / template_shingles >= {containment}D"),
+        ["doc_id", "license", "template", "template_key", "template_shingles"],
+        shared="max(struct(size(shared), shared)).shared",
+        shared_shingles="bigint(max(size(shared)))",
+    ).selectExpr("*", "shared_shingles / template_shingles AS containment")
 
 
 def scan_licenses(
@@ -121,29 +167,29 @@ def scan_licenses(
     counts. Case and punctuation are ignored. A wording that stands in one passage is missed with
     probability under ``MISS``; shingles that are strewn over a text are not sought.
 
-    Null texts and texts of fewer than ``width`` words match nothing, on either side. Null ids and
-    names are passed on. Repeated rows count once, and a repeated id gets its best match. Other
-    columns are not read, and an empty table gives no rows. Only retrieved pairs are shuffled.
+    Null texts and texts of fewer than ``width`` words match nothing, on either side, and none is
+    too long to be read whole. Null ids and names are passed on. Repeated rows count once, and a
+    repeated id gets its best match. Other columns are not read, and an empty table gives no rows.
     """
-    if not 0 < containment <= 1:
-        raise ValueError("the containment must be above 0 and at most 1")
-    templates = _checked_templates(templates, width)
-    vocabulary = grouped(templates, [], all="array_distinct(flatten(collect_list(shingles)))")
-    bands_by_size = [_band_numbers(*banding(size + 1, containment)) for size in range(SEGMENT)]
-    bands = f"if(window IS NULL, NULL, array_distinct(concat({', '.join(bands_by_size)})))"
-    retrieved = (
-        _windows(docs, sorted(vocabulary.first()[0]), width)
-        .selectExpr("*", f"explode({bands}) AS band")
-        .selectExpr("doc_id", "held", f"{_band_key('window')} AS band_key")
-        .join(F.broadcast(_template_index(templates, bands_by_size)), "band_key")
-        .select("doc_id", "held", "template_key")
-        .distinct()
-    )
-    verified = grouped(
-        retrieved.join(F.broadcast(templates), "template_key"),
-        ["doc_id", "license", "template", "template_key"],
-        shared_shingles="max(bigint(size(array_intersect(shingles, held))))",
-        template_shingles="max(bigint(size(array_distinct(shingles))))",
-    )
-    measured = verified.selectExpr("*", "shared_shingles / template_shingles AS containment")
-    return measured.where(F.col("containment") >= containment).drop("template_key")
+    return _matches(docs, templates, containment, width).select(*_MATCH)
+
+
+def identify_licenses(
+    docs: DataFrame,
+    templates: DataFrame,
+    containment: float = CONTAINMENT,
+    width: int = NOTICE_SHINGLE_WORDS,
+) -> DataFrame:
+    """The rows of ``scan_licenses`` that no more specific match explains.
+
+    Related licences share most of their wording. So each shingle of a document is credited to the
+    match with most shared shingles, then the highest containment, then the first name, and a match
+    that gets none is left out. So is a ``FALLBACK`` match beside any other licence.
+    """
+    shared = _matches(docs, templates, containment, width).selectExpr("*", "explode(shared) shingle")
+    best = f"min(struct(-shared_shingles, -containment, {', '.join(_MATCH[1:])}))"
+    credited = grouped(shared, ["doc_id", "shingle"], match=best)
+    granted = f"filter(matches, it -> NOT it.license <=> '{FALLBACK}')"
+    chosen = f"inline(if(size({granted}) > 0, {granted}, matches))"
+    winners = grouped(credited, "doc_id", matches="collect_set(match)")
+    return winners.selectExpr("doc_id", chosen).select(*_MATCH)

@@ -12,12 +12,12 @@ from kith.llm.decontamination import find_leaks
 from kith.llm.html_text import extract_main_text
 from kith.llm.language_model import fit_language_model, score_texts
 from kith.llm.license_notices import standard_notices
-from kith.llm.licenses import scan_licenses
+from kith.llm.licenses import identify_licenses
 from kith.llm.near_duplicates import near_duplicate_groups
 from kith.llm.neighbours import nearest_neighbours
 from kith.llm.quality import QualityModel, fit_quality, score_quality
 from kith.llm.resampling import Features, resample
-from kith.llm.tables import literal_table, read_table
+from kith.llm.tables import literal_table, optional_table, read_table
 from kith.llm.token_shards import write_token_shards
 from kith.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from kith.llm.training import agreed_labels
@@ -70,7 +70,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that state a licence, with the wording that each one uses."""
-    return scan_licenses(read_table(spark, data_dir, "documents"), standard_notices(spark))
+    templates = optional_table(spark, data_dir, "license_templates") or standard_notices(spark)
+    return identify_licenses(read_table(spark, data_dir, "documents"), templates)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +107,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+def _guessed_seeds(ruled: DataFrame) -> DataFrame:
+    """Seeds for a folder without a table of them, from the rules and the hosts' names."""
+    by_name = url_filter.seeds_from_names(ruled, BLOCKED_HOST_WORDS)
+    return stack(url_filter.seeds_from_rules(ruled), by_name)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, by the rule for its address or else by its host's reputation."""
     pages = read_table(spark, data_dir, "pages")
     rules = literal_table(spark, URL_RULES, "verdict", "host", "path")
     ruled = save(url_filter.apply_rules(pages, rules))
-    links = stack(url_filter.hyperlinks(pages), url_filter.reprints(pages))
-    seeds = url_filter.seeds_from_rules(ruled, BLOCKED_HOST_WORDS)
+    seeds = optional_table(spark, data_dir, "host_seeds") or _guessed_seeds(ruled)
+    links = url_filter.host_links(pages)
     return url_filter.judge_urls(ruled, url_filter.host_reputation(links, seeds))
 
 

@@ -54,12 +54,21 @@ GROUP BY doc_id, item_id, i.size HAVING containment >= 0.75
 BENCHMARK_LEAKS = "UNION ALL".join(map(_leaks, range(1, 6)))
 
 LICENSE_MATCHES = f"""
-WITH notices(license, template, text) AS (VALUES {", ".join(map(repr, NOTICES))})
-SELECT doc_id, license, template, count(*) AS shared_shingles, n.size AS template_shingles,
-    count(*) / n.size AS containment
-FROM {_shingles("documents", "doc_id", _ALPHANUMERIC, 3, keep_short=False)} d
-JOIN {_shingles("notices", "license, template", _ALPHANUMERIC, 3)} n USING (shingle)
-GROUP BY doc_id, license, template, n.size HAVING containment >= 0.8
+WITH notices(license, template, text) AS (VALUES {", ".join(map(repr, NOTICES))}),
+matches AS (
+    SELECT doc_id, license, template, count(*) AS shared_shingles, n.size AS template_shingles,
+        count(*) / n.size AS containment, unnest(list(shingle)) AS shared
+    FROM {_shingles("documents", "doc_id", _ALPHANUMERIC, 3, keep_short=False)} d
+    JOIN {_shingles("notices", "license, template", _ALPHANUMERIC, 3)} n USING (shingle)
+    GROUP BY doc_id, license, template, n.size HAVING containment >= 0.8
+),
+credited AS (
+    SELECT DISTINCT * EXCLUDE (shared) FROM matches QUALIFY 1 = row_number() OVER (
+        PARTITION BY doc_id, shared ORDER BY -shared_shingles, -containment, license, template
+    )
+)
+FROM credited
+QUALIFY license != 'proprietary' OR bool_and(license = 'proprietary') OVER (PARTITION BY doc_id)
 """
 
 DUPLICATE_GROUPS = f"""

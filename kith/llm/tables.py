@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kith.sources import files
 from kith.sources.tables import table_path
 
 SCHEMAS = {
@@ -18,12 +19,24 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# Where a folder has one of these, it takes the place of what the library would assume.
+OPTIONAL_SCHEMAS = {
+    "host_seeds": "host string, trusted boolean",
+    "license_templates": "license string, template string, text string",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables, with the types and any further columns that its files have."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """One of the optional tables, if the folder has it."""
+    is_there = files.exists(spark, table_path(data_dir, name))
+    return read_table(spark, data_dir, name) if is_there else None
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], *names: str) -> DataFrame:
     """A few rows of settings as part of the plan, so that no Python process has to serve them."""
     cells = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

@@ -10,33 +10,25 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kith.llm.html_text import main_text_of
+from kith.llm.propagation import personalised_pagerank
 from kith.operators.joins import lookup, with_group_size
-from kith.operators.relational import grouped
-from kith.sources.scratch import discard, read_together, save, save_counted, save_measured
+from kith.operators.relational import grouped, stack
+from kith.sources.scratch import discard, save
 
 DAMPING = 0.85
 
-# Propagation ends when all the weight still on its way is at most this share of the threshold.
+# The errors of all scores together stay under this share of the threshold.
 TOLERANCE = 0.01
 
-# A seed gives out a weight of 1. Its only linking host keeps about an eighth of that.
+# A blocked seed gives this to a host that alone links to it, from a sixth of its pages.
 DISTRUST_THRESHOLD = 0.02
 
-# So many edges take some megabytes. Following them in memory saves a Spark job for every hop.
-MEMORY_EDGES = 200_000
-
-# Shorter titles, such as "Home", are shared by pages that have nothing to do with each other.
-MIN_REPRINT_TITLE = 30
-
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
-_TITLE = r"(?i)<title[^<>]*>([^<]*)"
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -55,7 +47,8 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     One of ``rules`` (``verdict, host, path``) fits its host and all subdomains, where the address's
     path starts with its own. The longest wins; of equally long ones, a block. Where none fits,
     ``rule`` and ``verdict`` are null, and a rule with a null in it fits nothing. An address that is
-    null or lacks ``://`` has an empty host and path. The rules may be a table of any size.
+    null or lacks ``://`` has an empty host and path, and none is too long. The rules may be a
+    table of any size.
     """
     addresses = _addressed(pages)
     labels = "sequence(1, size(split(host, '[.]')))"
@@ -81,84 +74,55 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def hyperlinks(pages: DataFrame) -> DataFrame:
-    """``source, target``: the hosts to which the ``html`` of a host's pages links."""
-    targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
-    linked = _addressed(pages, F.explode(targets).alias("target"))
-    return linked.select("host", _lower_ascii(F.col("target"))).toDF("source", "target")
-
+def _reprints(outlines: DataFrame) -> DataFrame:
+    """``host, target, votes``: how many pages of a host carry an article that is the target's.
 
-def reprints(pages: DataFrame) -> DataFrame:
-    """``source, target``: a host that reprints an article endorses the one that had it first.
-
-    An article is known by its title, and the page with the smallest id counts as the first.
+    Of the hosts that carry an article, it is taken to be from the one with the largest share of
+    articles that nobody else has, and then the first by name. Copiers have few of their own.
     """
-    title = F.regexp_extract("html", _TITLE, 1)
-    article = F.when(F.length(title) >= MIN_REPRINT_TITLE, F.xxhash64(title))
-    carried = _addressed(pages, article.alias("article"))
-    carriers = save(grouped(carried, ["article", "host"], since="min(page_id)"))
-    origins = grouped(carriers, "article", target="min(struct(since IS NULL, since, host)).host")
-    return lookup(carriers, origins, "article", "inner").selectExpr("host AS source", "target")
-
-
-def seeds_from_rules(ruled: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame:
-    """``host, trusted`` for the hosts on most of whose pages ``apply_rules`` has one verdict.
-
-    A host is also a blocked seed if one of ``blocked_words`` is a whole word of its name.
+    carried = grouped(outlines.where("article IS NOT NULL"), ["article", "host"], votes="count(*)")
+    carried = save(with_group_size(carried, "article", "carriers"))
+    shares = grouped(carried, "host", own="count_if(carriers = 1) / count(*)")
+    shared = lookup(carried.where("carriers > 1"), shares, "host", "inner")
+    origins = grouped(shared, "article", target="min(struct(-own, host)).host")
+    return lookup(carried, origins, "article", "inner").select("host", "target", "votes")
+
+
+def host_links(pages: DataFrame, reprint_weight: float = 1.0) -> DataFrame:
+    """``source, target, weight``: the share of a host's ``pages`` (``page_id, url, html``) that
+    link to another host. Each page is read once, and whole however long it is.
+
+    A page whose main text is another host's counts as ``reprint_weight`` links to it. With 0,
+    no text is extracted. Page ids and their order play no part. A null or empty page links nowhere,
+    a repeated row counts again, and a page without a host is ignored. Other columns are not read,
+    and an empty table gives no rows.
     """
-    shares = grouped(
-        ruled,
-        "host",
-        allowed="avg(int(verdict <=> 'allow'))",
-        blocked="avg(int(verdict <=> 'block'))",
-    )
+    named = F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1)
+    columns = [F.array_distinct(F.transform(named, _lower_ascii)).alias("targets")]
+    if reprint_weight:
+        text = main_text_of("html")
+        columns.append(F.when(text != "", F.xxhash64(text)).alias("article"))
+    outlines = save(_addressed(pages, *columns).drop("page_id").where("host != ''"))
+    votes = outlines.selectExpr("host", "explode(targets) AS target", "1D AS votes")
+    if reprint_weight:
+        votes = stack(votes, _reprints(outlines).withColumn("votes", F.col("votes") * reprint_weight))
+    links = grouped(votes.where("host != target"), ["host", "target"], votes="sum(votes)")
+    sized = lookup(links, grouped(outlines, "host", pages="count(*)"), "host", "inner")
+    return sized.selectExpr("host AS source", "target", "votes / pages AS weight")
+
+
+def seeds_from_rules(ruled: DataFrame) -> DataFrame:
+    """``host, trusted`` for the hosts on most of whose pages ``apply_rules`` has one verdict."""
+    most = "2 * count_if(verdict = '{}') > count(*)"
+    sides = grouped(ruled, "host", trusted=most.format("allow"), blocked=most.format("block"))
+    return sides.where("trusted OR blocked").drop("blocked")
+
+
+def seeds_from_names(hosts: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
+    """``host, trusted``: as blocked, the ``hosts`` with one of these words in their name."""
     words = F.lit(list(blocked_words)).cast("array<string>")
-    blocked = (F.col("blocked") > 0.5) | F.arrays_overlap(F.split("host", "[^a-z]+"), words)
-    seeds = shares.where(blocked | (F.col("allowed") > 0.5))
-    return seeds.select("host", (~blocked).alias("trusted"))
-
-
-def _spread_by_joins(
-    edges: DataFrame, start: DataFrame, damping: float, negligible: float
-) -> list[DataFrame]:
-    """Saved tables of the weight at ``start`` and after each hop, until it is ``negligible``."""
-    total = "coalesce(sum(weight), 0)"
-    moving, left = save_measured(start, total=total)
-    waves = [moving]
-    while left["total"] > negligible:
-        arriving = grouped(
-            lookup(edges, moving, ["trusted", "host"], "inner"),
-            ["onward AS host", "trusted"],
-            weight=f"sum({damping}D * weight / ways)",
-            seed="false",
-        )
-        moving, left = save_measured(arriving, total=total)
-        waves.append(moving)
-    return waves
-
-
-def _spread_in_memory(
-    edges: DataFrame, start: DataFrame, damping: float, negligible: float
-) -> list[DataFrame]:
-    """As ``_spread_by_joins``, with all hops in one table. Seeds without edges are not fetched."""
-    start = save(start)
-    table = lookup(edges, start, ["trusted", "host"]).toArrow()
-    hosts = pc.unique(pa.concat_arrays([table[end].combine_chunks() for end in ("host", "onward")]))
-    # Each host has two nodes: an even one for its distrust and an odd one for its trust.
-    here, onward = (
-        2 * pc.index_in(table[end], hosts).to_numpy() + table["trusted"].to_numpy()
-        for end in ("host", "onward")
-    )
-    passed = damping / table["ways"].to_numpy()
-    moving, arrived = np.zeros((2, 2 * len(hosts)))
-    moving[here] = table["weight"].fill_null(0).to_numpy()
-    while moving.sum() > negligible:
-        moving = np.bincount(onward, passed * moving[here], len(moving))
-        arrived += moving
-    nodes = np.flatnonzero(arrived)
-    reached = {"host": hosts.take(nodes // 2), "trusted": nodes % 2 == 1, "weight": arrived[nodes]}
-    hops = edges.sparkSession.createDataFrame(pa.table(reached))
-    return [start, save(hops.selectExpr("*", "false AS seed"))]
+    named = hosts.select("host").distinct().where(F.arrays_overlap(F.split("host", "[^a-z]+"), words))
+    return named.selectExpr("host", "false AS trusted")
 
 
 def host_reputation(
@@ -167,41 +131,40 @@ def host_reputation(
     threshold: float = DISTRUST_THRESHOLD,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    memory_edges: int = MEMORY_EDGES,
 ) -> DataFrame:
     """``host, trust, distrust, verdict`` for the hosts that ``seeds`` (``host, trusted``) reach
-    over ``links`` (``source, target``).
+    over ``links`` (``source, target, weight``).
 
     A host is blocked if its distrust reaches ``threshold`` and exceeds its trust, so a tie allows.
-    Each seed gives out the same weight however many there are, so the threshold need not change
-    with the crawl. Seeds keep their own verdict, and one that is named both ways is blocked.
-    Repeated rows count once. Rows with a null, links within a host and empty hosts are ignored.
+    A link passes on no more of a score than its weight, so one stray link condemns nobody. Each
+    seed gives out the same however many there are, so the threshold need not change with the crawl.
+    The errors of all scores together are under ``tolerance * threshold``.
 
-    All scores together fall short of their limits by less than ``tolerance * threshold``, however
-    many seeds there are. A graph of at most ``memory_edges`` edges, two per link, is followed in
-    memory and a larger one by joins, with the same hops and scores.
+    Seeds keep their own verdict, and one that is named both ways is blocked. A repeated link counts
+    once, with its largest weight. Rows with a null, weights that are not positive and finite, links
+    within a host and empty hosts are ignored. Other columns are not read.
     """
     if not (0 < damping < 1 and tolerance > 0 and threshold > 0):
         raise ValueError("the damping must lie between 0 and 1, tolerance and threshold above 0")
-    between = links.where("source != target AND '' NOT IN (source, target)")
-    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, onward)"
-    key = ["trusted", "host"]
-    edges = save(between.select("source", "target").distinct().selectExpr(both_ways))
-    edges, count = save_counted(with_group_size(edges, key, "ways"), replacing=edges)
-    named = seeds.select(*key).where("host != '' AND trusted IS NOT NULL")
-    start = grouped(named, "host", trusted="bool_and(trusted)", weight="1D", seed="true")
-    spread = _spread_in_memory if count <= memory_edges else _spread_by_joins
-    waves = spread(edges, start, damping, tolerance * threshold)
+    between = "source != target AND '' NOT IN (source, target)"
+    usable = links.where(f"{between} AND weight > 0 AND weight < double('inf')")
+    # A host has two nodes: one for its trust, and one for its distrust, which flows backwards.
+    edges = grouped(usable, ["source", "target"], weight="double(max(weight))").selectExpr(
+        "stack(2, '+' || source, '+' || target, '-' || target, '-' || source) AS (node, onward)",
+        "weight",
+    )
+    named = seeds.where("host != '' AND trusted IS NOT NULL")
+    own = save(grouped(named, "host", own="bool_and(trusted)"))
+    start = own.selectExpr("if(own, '+', '-') || host AS node", "1D AS weight")
+    ranks = personalised_pagerank(edges, start, damping, tolerance * threshold).scores
+    sides = ranks.selectExpr("substr(node, 2) AS host", "left(node, 1) AS side", "score")
+    total = "sum(if(side = '{}', score, 0))"
     scores = grouped(
-        read_together(waves),
-        "host",
-        trust=f"{1 - damping}D * sum(if(trusted, weight, 0))",
-        distrust=f"{1 - damping}D * sum(if(trusted, 0, weight))",
-        own="max(if(seed, trusted, NULL))",
+        stack(sides, own), "host", trust=total.format("+"), distrust=total.format("-"), own="max(own)"
     )
     allowed = f"coalesce(own, distrust < {threshold}D OR distrust <= trust)"
     judged = save(scores.selectExpr("*", f"if({allowed}, 'allow', 'block') AS verdict").drop("own"))
-    discard(edges, *waves)
+    discard(own, ranks)
     return judged
 
 

@@ -11,19 +11,21 @@ from kith.llm import licenses, sql
 from kith.llm.license_notices import NOTICES, standard_notices
 from kith.llm.licenses import MISS, SEGMENT, WINDOW, banding, scan_licenses
 from kith.llm.queries import license_matches
+from kith.sources.tables import table_path
 from tests.llm.corpus import (
     ODD_TEXTS,
     altered,
     by_sql,
     documents,
     plain_words,
+    prose,
     shingle_set,
     text_of,
     with_clashes,
 )
 from tests.support.compare import rows
 from tests.support.networks import frame
-from tests.support.sessions import executed_plan
+from tests.support.sessions import NO_BROADCAST, configured, executed_plan
 
 TEMPLATES = "license string, template string, text string"
 
@@ -73,7 +75,49 @@ def test_empty_tables(spark):
     assert scan_licenses(documents(spark, [(1, "a b c")]), frame(spark, TEMPLATES, [])).isEmpty()
 
 
-def test_too_many_templates_are_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(licenses, "MAX_TEMPLATE_CHARACTERS", 100)
-    with pytest.raises(ValueError, match="at most 100"):
-        scan_licenses(documents(spark, []), standard_notices(spark))
+def test_a_large_table_of_templates_is_joined_without_any_python(spark, tmp_path, monkeypatch):
+    # Made-up licences, 700,000 characters in all.
+    wordings = [prose(n, 300) for n in range(400)]
+    texts = [f"{text_of(1000 + n, 50)} {altered(wordings[9 * n], n, n)}" for n in range(40)]
+    expected = [
+        (n, f"L{9 * n}", "full text", shared, len(sought), shared / len(sought))
+        for n, text in enumerate(texts)
+        for sought in [shingle_set(wordings[9 * n], 3)]
+        if (shared := len(sought & shingle_set(text.split(), 3))) / len(sought) >= 0.8
+    ]
+    (tmp_path / "texts").mkdir()
+    for n, wording in enumerate(wordings):
+        (tmp_path / "texts" / f"L{n}.txt").write_text("\n".join(wording))
+    templates = licenses.read_templates(spark, str(tmp_path / "texts"))
+    templates.write.parquet(table_path(str(tmp_path), "license_templates"))
+    documents(spark, enumerate(texts)).write.parquet(table_path(str(tmp_path), "documents"))
+    save, plans = licenses.save, []
+    monkeypatch.setattr(licenses, "save", lambda it: plans.append(executed_plan(it)) or save(it))
+    with configured(spark, NO_BROADCAST):
+        found = license_matches(spark, str(tmp_path))
+        assert rows(found) == expected and 15 < len(expected) < 30
+    assert not re.search("Python|Arrow|RDD|Cartesian|INSET", "".join([*plans, executed_plan(found)]))
+
+
+def test_the_most_specific_wording_names_the_licence(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms "
+        "of the GNU {}General Public License as published by\n# the Free Software Foundation, either "
+        "version {} of the License, or\n# (at your option) any later version."
+    ).format
+    bsd = {name: text for name, kind, text in NOTICES if kind == "header"}
+    cases = [
+        ("// SPDX-License-Identifier: MIT", {"MIT"}),
+        ("// SPDX-License-Identifier: MIT-0", {"MIT-0"}),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", {"GPL-2.0"}),
+        (gnu("", 3), {"GPL-3.0"}),
+        (gnu("Lesser ", 2.1), {"LGPL-2.1"}),
+        (f"{gnu('', 2)} {gnu('Affero ', 3)}", {"GPL-2.0", "AGPL-3.0"}),
+        (f"All rights reserved. {bsd['BSD']}", {"BSD"}),
+        (f"All rights reserved. {bsd['BSD-3-Clause'].replace('. ', '. 2. ')}", {"BSD-3-Clause"}),
+        (bsd["BSD-2-Clause"], {"BSD-2-Clause"}),
+        ("(c) Somebody. All rights reserved.", {"proprietary"}),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = rows(licenses.identify_licenses(docs, standard_notices(spark)))
+    assert [row[:2] for row in found] == [(n, x) for n, c in enumerate(cases) for x in sorted(c[1])]

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from kith.llm import url_filter
-from kith.llm.queries import URL_RULES, url_verdicts
-from tests.llm.corpus import stored, with_clashes
+from kith.llm import propagation, url_filter
+from kith.llm.html_text import main_text
+from kith.llm.queries import BLOCKED_HOST_WORDS, URL_RULES, url_verdicts
+from kith.llm.tables import OPTIONAL_SCHEMAS
+from kith.sources.scratch import save
+from kith.sources.tables import table_path
+from tests.llm.corpus import stored, text_of, with_clashes
 from tests.support.compare import rows
 from tests.support.networks import frame
+from tests.support.sessions import NO_BROADCAST, configured, shuffle_sizes
 
 PAGES = "page_id bigint, url string, html string"
 RULES = "verdict string, host string, path string"
-LINKS, SEEDS = "source string, target string", "host string, trusted boolean"
-BOTH_METHODS = pytest.mark.parametrize("memory_edges", [0, url_filter.MEMORY_EDGES])
+LINKS, SEEDS = "source string, target string, weight double", OPTIONAL_SCHEMAS["host_seeds"]
+EDGES, STARTS = "node bigint, onward bigint, weight double", "node bigint, weight double"
 
 
 def ruled(url: str | None) -> tuple:
@@ -30,14 +36,70 @@ def ruled(url: str | None) -> tuple:
     return host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
 
 
-def test_the_sample_pages_follow_the_rules(spark, medium_dir):
-    urls = sorted(stored(medium_dir, "pages", "page_id", "url"))
+def solved(weights: np.ndarray, seeded: np.ndarray, damping: float = 0.85) -> np.ndarray:
+    steps = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    return np.linalg.solve(np.eye(len(steps)) - damping * steps.T, (1 - damping) * seeded)
+
+
+def link_weights(pages: list[tuple], hosts: list[str]) -> np.ndarray:
+    carried = [(ruled(url)[0], main_text(html), html) for _, url, html in pages]
+    carriers, articles = defaultdict(set), defaultdict(set)
+    for host, text, _ in carried:
+        carriers[text].add(host)
+        articles[host].add(text)
+    own = {host: np.mean([len(carriers[t]) == 1 for t in articles[host]]) for host in articles}
+    weights, sizes = np.zeros((len(hosts), len(hosts))), Counter(host for host, *_ in carried)
+    for host, text, html in carried:
+        origin = min(carriers[text], key=lambda carrier: (-own[carrier], carrier))
+        linked = set(re.findall('href="http://([^/]+)', html))
+        for target in [origin, *linked]:
+            weights[hosts.index(host), hosts.index(target)] += (target != host) / sizes[host]
+    return weights
+
+
+def assert_solved_densely(found: list[tuple], pages: list[tuple], seeds: dict[str, bool]) -> None:
+    hosts = sorted({ruled(url)[0] for _, url, _ in pages})
+    weights = link_weights(pages, hosts)
+    trust = solved(weights, np.array([seeds.get(host) is True for host in hosts]))
+    distrust = solved(weights.T, np.array([seeds.get(host) is False for host in hosts]))
+    for row, (page_id, url, _) in zip(found, sorted(pages), strict=True):
+        host, path, rule, verdict = ruled(url)
+        good, bad = trust[hosts.index(host)], distrust[hosts.index(host)]
+        by_links = "allow" if seeds.get(host, bad < 0.02 or bad <= good) else "block"
+        assert row[:5] == (page_id, host, path, rule, verdict or by_links)
+        assert row[5:] == pytest.approx((good, bad), abs=2e-4)
+
+
+def test_the_sample_pages_follow_the_rules_and_a_dense_solution(spark, medium_dir):
+    pages, verdicts, seeds = stored(medium_dir, "pages", "page_id", "url", "html"), {}, {}
+    for _, url, _ in pages:
+        verdicts.setdefault(ruled(url)[0], []).append(ruled(url)[3])
+    for host, own in verdicts.items():
+        if set(re.split("[^a-z]", host)) & set(BLOCKED_HOST_WORDS):
+            seeds[host] = False
+        elif 2 * max(own.count("allow"), own.count("block")) > len(own):
+            seeds[host] = own.count("allow") > own.count("block")
     found = rows(url_verdicts(spark, medium_dir))
-    assert [row[:4] for row in found] == [(page_id, *ruled(url)[:3]) for page_id, url in urls]
-    assert all(ruled(url)[3] in (None, row[4]) for row, (_, url) in zip(found, urls))
+    assert_solved_densely(found, pages, seeds)
     assert {row[4] for row in found if row[3] is None} == {"allow", "block"}
 
 
+@pytest.mark.parametrize("numbering", [1, -1])
+def test_seeds_from_a_table_expose_a_link_farm_however_pages_are_numbered(spark, tmp_path, numbering):
+    rng, pages = np.random.default_rng(2), []
+    for n in range(400):
+        host = n % 40
+        target = rng.integers(30, 34) if host >= 30 or n == 7 else rng.integers(30)
+        html = f'<nav><a href="http://h{target}.test/">x</a></nav><p>Story {rng.integers(9000)}'
+        pages.append((n * numbering, f"http://h{host}.test/{n}", html))
+    seeds = {"h0.test": True, "h1.test": True, "h30.test": False, "h31.test": False}
+    for name, schema, given in [("pages", PAGES, pages), ("host_seeds", SEEDS, seeds.items())]:
+        frame(spark, schema, given).write.parquet(table_path(str(tmp_path), name))
+    found = rows(url_verdicts(spark, str(tmp_path)))
+    assert_solved_densely(found, pages, seeds)
+    assert {row[1] for row in found if row[4] == "block"} == {f"h{n}.test" for n in range(30, 40)}
+
+
 def test_odd_addresses_and_rules(spark):
     urls = [
         *(None, "", "example.org/es/", "://", "http://a.org", "http://a.org?x=/", "http://org/"),
@@ -52,32 +114,47 @@ def test_odd_addresses_and_rules(spark):
     assert rows(found) == [(n, *ruled(url)) for n, url, _ in [given[0], *sorted(given[1:])]]
 
 
-@BOTH_METHODS
-def test_trust_and_distrust_solve_the_pagerank_equations(spark, memory_edges):
+def test_trust_and_distrust_solve_the_pagerank_equations(spark):
     linked = np.random.default_rng(1).random((30, 30)) < 0.1
-    given = [(f"h{a}", f"h{b}") for a, b in np.argwhere(linked)] * 2 + [("h0", None), ("", "h2")]
+    given = [(f"h{a}", f"h{b}", weight) for a, b in np.argwhere(linked) for weight in (1, 0.5, 1)]
+    given += [("h0", None, 1), ("", "h2", 1), *(("h0", "h9", w) for w in (None, -1, np.nan, np.inf))]
     seeds = [("h0", True), ("h1", True), ("h2", False), ("h2", True), (None, True), ("h4", None)]
     tables = frame(spark, LINKS, given), frame(spark, SEEDS, seeds)
-    found = url_filter.host_reputation(
-        *tables, damping=0.5, tolerance=1e-4, memory_edges=memory_edges
-    )
+    found = url_filter.host_reputation(*tables, damping=0.5, tolerance=1e-4)
     scores = {row.host: (row.trust, row.distrust) for row in found.collect()}
     np.fill_diagonal(linked, False)
     for column, (edges, starts) in enumerate([(linked, [0, 1]), (linked.T, [2])]):
-        steps = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        true = np.linalg.solve(np.eye(30) - 0.5 * steps.T, 0.5 * np.isin(range(30), starts))
         got = [scores.get(f"h{host}", (0, 0))[column] for host in range(30)]
-        assert got == pytest.approx(true, abs=3e-4)
+        assert got == pytest.approx(solved(edges, np.isin(range(30), starts), 0.5), abs=2e-6)
+
+
+def test_circling_weight_takes_few_hops_and_a_hub_is_split(spark):
+    linked = np.random.default_rng(3).random((300, 300)) < 0.03
+    linked[0] = linked[:, 0] = True
+    edges = frame(spark, EDGES, [(*pair, 1) for pair in np.argwhere(linked).tolist()])
+    seeds = frame(spark, STARTS, [(n, 1) for n in range(20)])
+    scores, hops = propagation.personalised_pagerank(edges, seeds, 0.85, 2e-4, part_edges=200)
+    errors = [score for _, score in rows(scores)] - solved(linked, np.arange(300) < 20)
+    # Wave by wave, the weight of 20 would take 71 hops to die away.
+    assert np.abs(errors).sum() < 2e-4 and hops <= 15
 
 
-@BOTH_METHODS
-def test_unlinked_seeds_change_no_score_or_verdict(spark, memory_edges):
-    links = frame(spark, LINKS, [("z", "a"), ("a", "b"), ("b", "casino")])
+def test_a_hop_does_not_shuffle_the_edges(spark):
+    columns = "id % 9 AS node", "0L AS part", "id % 7 AS onward", "id / 9 AS share", "1L AS parts"
+    wave = spark.range(9).selectExpr("id AS node", "1L AS parts", "1D AS weight")
+    with configured(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        edges = save(spark.range(100_000).selectExpr(*columns))
+        edges = edges.repartition(3, "node", "part").persist()
+        assert sum(shuffle_sizes(propagation.hop(edges, wave))) < 10_000
+        edges.unpersist()
+
+
+def test_unlinked_seeds_change_no_score_or_verdict(spark):
+    links = frame(spark, LINKS, [("z", "a", 1), ("a", "b", 1), ("b", "casino", 1)])
 
     def chain(unlinked: int) -> list[tuple]:
         seeds = [("casino", False), *((f"h{n}.org", True) for n in range(unlinked))]
-        table = frame(spark, SEEDS, seeds)
-        found = url_filter.host_reputation(links, table, memory_edges=memory_edges)
+        found = url_filter.host_reputation(links, frame(spark, SEEDS, seeds))
         return rows(found.where("host NOT LIKE '%.org'"))
 
     crowded = chain(1000)
@@ -89,21 +166,21 @@ def judged(spark, given: list[tuple]) -> dict:
     pages = with_clashes(frame(spark, PAGES, given), "source", "target", "article", "trust")
     rules = frame(spark, RULES, [("allow", "good.test", "/"), ("block", "bad.test", "/")])
     by_rule = url_filter.apply_rules(pages, rules)
-    links = url_filter.hyperlinks(pages).union(url_filter.reprints(pages))
-    reputation = url_filter.host_reputation(links, url_filter.seeds_from_rules(by_rule, ["spam"]))
+    seeds = url_filter.seeds_from_rules(by_rule).union(url_filter.seeds_from_names(by_rule, ["spam"]))
+    reputation = url_filter.host_reputation(url_filter.host_links(pages), seeds)
     return dict(url_filter.judge_urls(by_rule, reputation).select("host", "verdict").collect())
 
 
 def test_linking_to_a_blocked_host_blocks_unless_a_trusted_one_vouches(spark):
-    title = "<title>An article with a long enough title</title>"
+    article = "<p>Short.</p>"
     cases = {
         "good.test": ("<a href='//critic.test/'>", "allow"),
-        "bad.test": (f"{title}<a href=http://victim.test>", "block"),
+        "bad.test": (f"{article}<a href=http://victim.test>", "block"),
         "promoter.test": ('<A class=x HREF="https://BAD.test/x">', "block"),
         "feeder.test": ("<a href='http://promoter.test?x'>", "block"),
         "critic.test": ("<a href='http://bad.test'>", "allow"),
         "victim.test": ("<a data-href='http://bad.test' href='/bad.test'>", "allow"),
-        "copier.test": (title, "block"),
+        "copier.test": (article, "block"),
         "spam-4-u.test": (None, "block"),
         "spamalot.test": ("", "allow"),
     }
@@ -111,5 +188,15 @@ def test_linking_to_a_blocked_host_blocks_unless_a_trusted_one_vouches(spark):
     assert judged(spark, pages) == {host: verdict for host, (_, verdict) in cases.items()}
 
 
+@pytest.mark.parametrize("reprint_weight", [0, 0.5])
+def test_links_of_odd_pages(spark, reprint_weight):
+    twice = f"<p>{text_of(1, 50_000)}<nav><a href=//B.test>b</a><a href=//b.test/2>b</a></nav>"
+    given = [*[(1, "x://a.test", twice)] * 2, (None, "x://a.test", None), (2, "x://a.test", "")]
+    given += [(3, None, twice), (4, "x://c.test", ""), (5, "x://c.test", twice.split("<nav>")[0])]
+    found = url_filter.host_links(with_clashes(frame(spark, PAGES, given), "votes"), reprint_weight)
+    reprinted = [("c.test", "a.test", 0.25)] if reprint_weight else []
+    assert rows(found) == [("a.test", "b.test", 0.5), *reprinted]
+
+
 def test_an_empty_table(spark):
     assert judged(spark, []) == {}
