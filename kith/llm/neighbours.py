@@ -1,22 +1,21 @@
-"""Approximate nearest neighbours by cosine, with a forest of hash prefixes.
-
-In an LSH forest (Bawa, Condie and Ganesan, 2005) each tree gives every vector a long string of
-random-hyperplane bits. A tree is stored as the sorted array of these strings, so a subtree is a
-range. A query descends each tree to its longest matching prefix. Then all trees ascend together,
-one bit at a time, until their ranges hold enough candidates, which are ranked by their exact
-cosine.
-
-The vectors are dealt by hash into shards of bounded size, each with its own forest, and each block
-of queries visits every shard. So recall does not fall as the table grows, and a popular vector
-cannot overload a task. How many candidates are enough depends on the data: each shard measures it
-against brute force, with a small sample of its own vectors as queries.
+"""Approximate nearest neighbours by cosine, with one forest of hash prefixes over all vectors.
+
+Every vector is hashed once. The trees are cut into shards of bounded size by ranges of their
+strings, and a query travels only to the shards that hold its subtrees. There the candidates lie
+side by side and are ranked by their exact cosine.
+
+How far queries must ascend depends on the data. It is measured beforehand: a small sample of the
+queries is answered by brute force, in one pass over the vectors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,158 +23,215 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.functions.hashing import hash_bucket
-from kith.llm.arrays import ranges
-from kith.llm.tasks import prepare_executors
+from kith.functions.hashing import hash_fraction
+from kith.llm.arrays import as_lists, mix, ranges
+from kith.llm.prefix_forest import Directory, hash_keys, prefix_span
+from kith.llm.tasks import map_batches, slices
+from kith.operators.joins import lookup
 from kith.operators.ranking import top_k_per_group
-from kith.operators.relational import grouped
-
-TREES = 256
-STRING_BITS = 32
+from kith.operators.relational import grouped, stack
+from kith.sources.scratch import save_counted
 
+TREES = 12
 RECALL = 0.97
-CALIBRATION_ROWS = 96
-
 SHARD_ROWS = 16_384
+
+# The directory is sent to every task: 8 bytes per tree for each of so many vectors.
+DIRECTORY_ROWS = 65_536
+CALIBRATION_QUERIES = 256
+
 _SHARD_COMPONENTS = 1 << 22
-_QUERIES_AT_ONCE = 512
-
-# From a shard's unit vectors, the queries and how many nearest are sought, each one's candidates.
-_Retrieve = Callable[[np.ndarray, np.ndarray, int], Iterable[np.ndarray]]
-
-
-def _shared_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The length of the common prefix of two keys of one tree."""
-    return STRING_BITS - np.frexp(first ^ second)[1]
-
-
-class PrefixForest:
-    """All trees in one sorted array. A key is the tree's number followed by a hash string."""
-
-    def __init__(self, vectors: np.ndarray, trees: int = TREES):
-        self._size, self._trees = len(vectors), trees
-        shape = (trees, vectors.shape[1], STRING_BITS)
-        self._planes = np.random.default_rng(0).standard_normal(shape, np.float32)
-        keys = self.keys(vectors)
-        self._rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in keys])
-        keys.sort(axis=1)
-        self._sorted = keys.ravel()
-
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of keys per tree."""
-        keys, rounded = np.empty((self._trees, len(vectors)), np.int64), vectors.astype(np.float32)
-        for tree, planes in enumerate(self._planes):
-            keys[tree] = np.packbits(rounded @ planes > 0).view(">u4")
-            keys[tree] += tree << STRING_BITS
-        return keys
-
-    def descend(self, keys: np.ndarray) -> np.ndarray:
-        """The longest prefix that each key shares with a string of its tree: one beside it."""
-        first = np.arange(self._trees)[:, None] * self._size
-        place = np.searchsorted(self._sorted, keys)
-        beside = (np.clip(place - back, first, first + self._size - 1) for back in (0, 1))
-        return np.maximum(*(_shared_bits(self._sorted[side], keys) for side in beside))
-
-    def subtrees(self, keys: np.ndarray, depth: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and length of the range of strings that share ``depth`` bits with each key."""
-        span = np.int64(1) << (STRING_BITS - depth)
-        starts = np.searchsorted(self._sorted, keys & -span)
-        return starts, np.searchsorted(self._sorted, (keys & -span) + span) - starts
-
-    def ascend(self, keys: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's subtrees at the first depth at which they hold ``wanted`` rows in all."""
-        depths, starts, lengths = self.descend(keys), np.zeros_like(keys), np.zeros_like(keys)
-        for depth in range(int(depths.max()), -1, -1):
-            rising = (depths >= depth) & (lengths.sum(axis=0) < wanted)
-            starts[rising], lengths[rising] = self.subtrees(keys[rising], depth)
-        return starts, lengths
-
-    def rows_to_reach(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The smallest ``wanted`` with which each query's ascent gets to its indexed target."""
-        keys = self.keys(queries)
-        beyond = _shared_bits(keys, self.keys(targets)).max(axis=0) + 1
-        _, lengths = self.subtrees(keys, np.minimum(beyond, STRING_BITS))
-        return lengths.sum(axis=0) * (beyond <= STRING_BITS) + 1
-
-    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
-        """The distinct rows in each query's ranges."""
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            keys = self.keys(queries[first : first + _QUERIES_AT_ONCE])
-            starts, lengths = self.ascend(keys, wanted)
-            for own in zip(starts.T, lengths.T):
-                yield np.flatnonzero(np.bincount(self._rows[ranges(*own)]))
-
-
-def _from_forest(
-    vectors: np.ndarray, queries: np.ndarray, sought: int, trees: int, recall: float
-) -> Iterator[np.ndarray]:
-    forest = PrefixForest(vectors, trees)
-    sample = vectors[:: math.ceil(len(vectors) / CALIBRATION_ROWS)]
-    # The nearest of all is the sampled vector itself.
-    nearest = np.argsort(-sample @ vectors.T, axis=1)[:, 1:sought]
-    needs = forest.rows_to_reach(sample.repeat(nearest.shape[1], axis=0), vectors[nearest.ravel()])
-    enough = int(np.quantile(needs, recall, method="higher")) if len(needs) else 0
-    return forest.candidates(queries, max(enough, sought * trees))
-
-
-def _every_row(vectors: np.ndarray, queries: np.ndarray, sought: int) -> list[np.ndarray]:
-    return [np.arange(len(vectors))] * len(queries)
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and their norms. Scaling by a power of two is exact and rules out overflow."""
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1).astype(float)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return rows["vec_id"].to_numpy(), vectors, np.linalg.norm(vectors, axis=1)
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, retrieve: _Retrieve) -> pa.Table:
-    """Each query's best rows in one shard: enough for ``k`` ids, even if ids repeat."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        ids, vectors, norms = _matrix(shard.sort_by("vec_id"))
-        query_ids, queries, query_norms = _matrix(block)
-        repeats = int(np.unique(ids, return_counts=True)[1].max())
-        candidates = retrieve(vectors / norms[:, None], queries, (k + 1) * repeats)
-        for query_id, query, norm, rows in zip(query_ids, queries, query_norms, candidates):
-            rows = rows[ids[rows] != query_id]
-            scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * norm)
-            good = np.flatnonzero(scores >= np.sort(scores)[-k * repeats :].min(initial=np.inf))
-            best = good[np.lexsort((ids[rows[good]], -scores[good]))[: k * repeats]]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _dealt(vectors: DataFrame, shard_rows: int, name: str) -> tuple[DataFrame, int]:
-    """The usable vectors with the number of their part under ``name``, and how many parts."""
+_COMPONENTS_AT_ONCE = 1 << 16
+_SCORES_AT_ONCE = 1 << 21
+_FOUND = "query bigint, vec_id bigint, score double"
+_NEAREST_FIRST = "-score", "vec_id"
+
+
+def _matrix(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(cells).to_numpy().reshape(len(cells), -1)
+
+
+class _Vectors:
+    """Rows of equal length. Scaling by a power of two is exact and rules out overflow."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
+        values = _matrix(rows["embedding"]).astype(float)
+        self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+        self.norms, self.ids = np.linalg.norm(self.values, axis=1), rows["vec_id"].to_numpy()
+        self.repeats = int(np.unique(self.ids, return_counts=True)[1].max())
+
+    def nearest(self, span: slice, queries: _Vectors, asking: np.ndarray, k: int) -> Iterator[dict]:
+        """For the ``asking`` queries, the best rows of a span: enough for ``k`` ids.
+
+        A matrix product rounds equal rows unequally, so it only picks the rows to score one by one.
+        """
+        values, norms = self.values[span], self.norms[span]
+        most = min(k * self.repeats, len(norms))
+        for own in np.array_split(asking, math.ceil(len(asking) * len(norms) / _SCORES_AT_ONCE)):
+            rough = queries.values[own] @ values.T / norms
+            query, row = np.nonzero(rough >= np.partition(rough, -most)[:, [-most]] - 1e-11)
+            query, row = own[query], row + span.start
+            products = np.einsum("ij,ij->i", queries.values[query], self.values[row])
+            scores = products / (queries.norms[query] * self.norms[row])
+            order = np.lexsort((self.ids[row], -scores, query))
+            best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < most]
+            found = queries.ids[query[best]], self.ids[row[best]], scores[best]
+            yield dict(zip(("query", "vec_id", "score"), found))
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for piece in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
+        lengths = pc.list_value_length(piece["embedding"])
+        for length in pc.unique(lengths):
+            yield length.as_py(), piece.filter(pc.equal(lengths, length))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> abs(x) < double('inf'))"
-    usable = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
+    return vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
         f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
     )
-    load = f"greatest(1 / {shard_rows}, size(embedding) / {_SHARD_COMPONENTS})"
-    parts = grouped(usable, [], parts=f"ceil(sum({load}))").first()[0] or 1
-    part = f"{hash_bucket(parts, 'vec_id', 'embedding')} AS {name}"
-    return usable.distinct().selectExpr("*", "size(embedding) AS length", part), parts
 
 
-def _search(
-    vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int, retrieve: _Retrieve
+def _hashed(vectors: DataFrame, trees: int) -> tuple[DataFrame, int]:
+    """The vectors with their ``keys``, saved, and their number."""
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for _, rows in _by_length(batches):
+            keys = hash_keys(_Vectors(rows).values, trees).T.ravel()
+            listed = as_lists(keys, trees * np.arange(len(rows) + 1))
+            yield {"vec_id": rows["vec_id"], "embedding": rows["embedding"], "keys": listed}
+
+    schema = f"{vectors.schema.toNullable().toDDL()}, keys array<bigint>"
+    return save_counted(map_batches(vectors, add_keys, schema))
+
+
+def _sample(hashed: DataFrame, size: int, most: int) -> DataFrame:
+    """At most ``most`` of ``size`` rows, always the same."""
+    draw = F.expr(hash_fraction("vec_id", "keys"))
+    return hashed.where(draw * size <= 2 * most).orderBy(draw).limit(most)
+
+
+def _best(found: DataFrame, asker: str, k: int) -> DataFrame:
+    scored = grouped(found, [asker, "vec_id"], score="max(score)")
+    return top_k_per_group(scored, [asker], list(map(F.expr, _NEAREST_FIRST)), k)
+
+
+def _true_neighbours(index: DataFrame, probes: DataFrame, k: int) -> pa.Table:
+    """``length, keys, targets``: the keys of a few queries and of each of their ``k`` nearest."""
+    asked = probes.select("vec_id", "embedding").toArrow()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for length, rows in _by_length(batches):
+            if alike := asked.filter(pc.equal(pc.list_value_length(asked["embedding"]), length)):
+                everything, all_asking = slice(0, len(rows)), np.arange(len(alike))
+                yield from _Vectors(rows).nearest(everything, _Vectors(alike), all_asking, k)
+
+    pairs = _best(map_batches(index.drop("keys"), scan, _FOUND), "query", k)
+    named = probes.selectExpr("vec_id AS query", "size(embedding) AS length", "keys")
+    targets = index.selectExpr("vec_id", "size(embedding) AS length", "keys AS targets")
+    found = targets.join(F.broadcast(pairs.join(named, "query")), ["vec_id", "length"])
+    once = grouped(found, ["query", "vec_id", "length", "keys"], targets="min(targets)")
+    return once.where("keys != targets").toArrow()
+
+
+@dataclass(frozen=True)
+class _Router:
+    """Sends rows to their shards. Vectors of each length have a forest of their own, with its
+    directory and the number of entries that a query wants."""
+
+    forests: dict[int, tuple[Directory, float]]
+    trees: int
+
+    def _forest(self, length: int) -> tuple[Directory, float]:
+        return self.forests.get(length) or (Directory(np.empty((self.trees, 0), int), 1, 1), 1)
+
+    def route(self, batches: Iterator[pa.RecordBatch], asks: bool) -> Iterator[dict]:
+        """A vector goes to one shard of each tree, and a query to all that hold its subtrees."""
+        for length, rows in _by_length(batches):
+            (directory, wanted), keys = self._forest(length), _matrix(rows["keys"]).T
+            spans = prefix_span(keys, directory.ascend(keys, wanted)) if asks else (keys, keys)
+            lowest, highest = (ends.ravel() for ends in spans)
+            shards, count = directory.shards_over(lowest, highest)
+            if asks:
+                shards, copied = ranges(shards, count), np.repeat(np.arange(keys.size), count)
+            else:
+                salts = mix(rows["vec_id"].to_numpy().view(np.uint64)).view(np.int64)
+                shards, copied = shards + np.tile(salts, self.trees) % count, np.arange(keys.size)
+            for first in range(0, len(copied), keys.size):
+                some = copied[first : first + keys.size]
+                yield {
+                    **{name: rows[name].take(some % len(rows)) for name in ("vec_id", "embedding")},
+                    "shard": (length << 40) + shards[first : first + keys.size],
+                    "lowest": lowest[some],
+                    "highest": highest[some],
+                }
+
+    def routed(self, hashed: DataFrame, asks: bool) -> DataFrame:
+        schema = f"{hashed.drop('keys').schema.toDDL()}, shard long, lowest long, highest long"
+        rows = map_batches(hashed, partial(self.route, asks=asks), schema)
+        return rows.withColumn("asks", F.lit(int(asks)))
+
+
+def _router(
+    sample: pa.Table, truth: pa.Table, scale: float, k: int, recall: float, trees: int, rows: int
+) -> _Router:
+    forests = {}
+    for length in pc.unique(sample["length"]).to_pylist():
+        own, pairs = (table.filter(pc.field("length") == length) for table in (sample, truth))
+        shard_rows = min(rows, max(_SHARD_COMPONENTS // length, 1))
+        directory = Directory(_matrix(own["keys"]).T, scale, shard_rows)
+        # With so many entries, some tree has k distinct ids in its range.
+        wanted = k * trees * np.unique(own["vec_id"], return_counts=True)[1].max()
+        if pairs:
+            needs = directory.entries_to_reach(_matrix(pairs["keys"]).T, _matrix(pairs["targets"]).T)
+            wanted = max(wanted, np.quantile(needs, recall, method="higher"))
+        forests[length] = directory, wanted if recall < 1 else math.inf
+    return _Router(forests, trees)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    for batch in batches:
+        kinds = 2 * batch["shard"].to_numpy() + batch["asks"].to_numpy()
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(kinds)) + 1, len(batch)]):
+            yield *divmod(kinds[start], 2), batch[start:stop]
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[dict]:
+    """A shard's vectors come first, in key order, and are held while its queries stream past."""
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        held, shard = [], None
+        for _, asks, rows in runs:
+            if not asks:
+                held.append(rows)
+            elif held:
+                table = pa.Table.from_batches(held)
+                shard, queries, keys = shard or _Vectors(table), _Vectors(rows), table["lowest"]
+                starts = np.searchsorted(keys, rows["lowest"])
+                stops = np.searchsorted(keys, rows["highest"], "right")
+                spans, which = np.unique([starts, stops], axis=1, return_inverse=True)
+                for number in np.flatnonzero(spans[0] < spans[1]):
+                    asking = np.flatnonzero(which == number)
+                    yield from shard.nearest(slice(*spans[:, number]), queries, asking, k)
+
+
+def routed_rows(
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float, trees: int, shard_rows: int
 ) -> DataFrame:
-    prepare_executors(vectors.sparkSession)
-    indexed, shards = _dealt(vectors, shard_rows, "shard")
-    asking, blocks = _dealt(queries, shard_rows, "block")
-    indexed = indexed.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-    asking = asking.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
-    tile = ("length", "shard", "block")
-    # Both sides may stem from one table, and a cogroup needs their columns to be distinct.
-    tiles = indexed.groupBy(*tile).cogroup(asking.toDF(*asking.columns).groupBy(*tile))
-    found = tiles.applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, retrieve),
-        "query_id bigint, vec_id bigint, score double",
-    )
-    scored = grouped(found, ["query_id", "vec_id"], score="max(score)")
-    ranked = top_k_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.selectExpr("query_id", "position AS rank", "vec_id", "score")
+    """What is shuffled to find the ``k`` nearest: the trees' rows, and the queries sent to them.
+
+    Equal vectors score alike, so of these only the ``k`` smallest ids can ever be found, and one
+    query, which goes by their hash, asks for all.
+    """
+    firsts = top_k_per_group(_usable(vectors).distinct(), ["embedding"], ["vec_id"], k)
+    index, size = _hashed(firsts.drop("position"), trees)
+    unlike = _usable(queries).selectExpr("xxhash64(embedding) AS vec_id", "embedding").distinct()
+    asked, questions = _hashed(unlike, trees)
+    outline = index.selectExpr("vec_id", "size(embedding) AS length", "keys")
+    sample = _sample(outline, size, DIRECTORY_ROWS).toArrow()
+    truth = _true_neighbours(index, _sample(asked, questions, CALIBRATION_QUERIES), k)
+    router = _router(sample, truth, size / max(len(sample), 1), k, recall, trees, shard_rows)
+    return stack(router.routed(index, asks=False), router.routed(asked, asks=True))
 
 
 def nearest_neighbours(
@@ -188,16 +244,25 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest ``vectors`` found for each of
     ``queries``, both given as ``vec_id, embedding``. ``score`` is the cosine in double precision.
-    The search is tuned to find the share ``recall`` of the true neighbours, on at most
-    ``CALIBRATION_ROWS`` vectors per shard. Every row is indexed.
+
+    All vectors are searched. Their shards are laid out on a sample of ``DIRECTORY_ROWS``, and the
+    ascent is tuned on ``CALIBRATION_QUERIES`` to find the share ``recall`` of the true neighbours.
+    With a recall of 1 every query ascends to the root, and the result is exact.
 
     Ties go to the smaller id. A query never finds its own id, and gets all other rows if there are
     fewer than ``k``. Rows take no part if their id is null or their vector is null, empty, zero or
     has a null or non-finite component. Only vectors of equal length are compared. A repeated id
     counts once, with its best score. Other columns are not read, and empty tables give no rows.
     """
-    retrieve = partial(_from_forest, trees=trees, recall=recall)
-    return _search(vectors, queries, k, shard_rows, retrieve)
+    if min(k, trees, shard_rows) < 1 or not 0 < recall <= 1:
+        raise ValueError("k, trees and shard rows must be 1 or more, and the recall from 0 to 1")
+    rows = routed_rows(vectors, queries, k + 1, recall, trees, shard_rows)
+    shards = rows.repartition("shard").sortWithinPartitions("shard", "asks", "lowest")
+    found = _best(map_batches(shards, partial(_search_shards, k=k + 1), _FOUND), "query", k + 1)
+    asking = _usable(queries).selectExpr("vec_id AS query_id", "xxhash64(embedding) AS query")
+    answers = lookup(asking.distinct(), found, "query", "inner").where("query_id != vec_id")
+    ranked = _best(answers, "query_id", k)
+    return ranked.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5) -> float:
@@ -206,6 +271,6 @@ def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k:
     It is 1 if there is nothing to find.
     """
     pair = ["query_id", "vec_id"]
-    truth = _search(vectors, queries, k, SHARD_ROWS, _every_row).select(*pair)
+    truth = nearest_neighbours(vectors, queries, k, recall=1, trees=1).select(*pair)
     marked = truth.join(found.selectExpr(*pair, "1D AS hit"), pair, "left")
     return grouped(marked, [], recall="coalesce(avg(coalesce(hit, 0)), 1)").first()[0]

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from kith.llm import neighbours
-from kith.llm.neighbours import STRING_BITS, PrefixForest, measure_recall, nearest_neighbours
+from kith.llm.neighbours import RECALL, TREES, measure_recall, nearest_neighbours, routed_rows
+from kith.llm.prefix_forest import STRING_BITS, Directory, hash_keys, prefix_span
 from kith.llm.queries import embedding_neighbours
 from kith.sources.scratch import save
 from tests.llm.corpus import stored, with_clashes
@@ -55,21 +56,46 @@ def test_recall_on_vectors_without_any_structure(spark, tmp_path, shape):
 
 def test_the_trees_stop_together_at_the_longest_prefix_with_enough_rows():
     vectors = np.random.default_rng(2).normal(size=(3003, 16))
-    forest = PrefixForest(vectors[3:], trees=8)
-    strings, sought = forest.keys(vectors[3:]), forest.keys(vectors[:3])
-    for number, found in enumerate(forest.candidates(vectors[:3], 60)):
+    strings, sought = hash_keys(vectors[3:], 8), hash_keys(vectors[:3], 8)
+    directory = Directory(strings, 1, 100)
+    for number, ends in enumerate(np.transpose(prefix_span(sought, directory.ascend(sought, 60)))):
         shared = STRING_BITS - np.frexp(strings ^ sought[:, [number]])[1]
-        assert forest.descend(sought)[:, number].tolist() == shared.max(axis=1).tolist()
+        assert directory.descend(sought)[:, number].tolist() == shared.max(axis=1).tolist()
+        found = ((strings >= ends[:, :1]) & (strings <= ends[:, 1:])).any(axis=0)
         depth = np.sort(shared, axis=None)[-60]
-        assert found.tolist() == np.flatnonzero(shared.max(axis=0) >= depth).tolist()
-        assert len(found) < 200
+        assert found.tolist() == (shared.max(axis=0) >= depth).tolist()
+        assert found.sum() < 200
 
 
-def test_clustered_vectors_need_few_candidates():
+def clustered(size: int) -> np.ndarray:
     rng = np.random.default_rng(3)
-    vectors = rng.normal(size=(400, 64)).repeat(20, axis=0) + 0.4 * rng.normal(size=(8000, 64))
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    assert max(map(len, neighbours._from_forest(unit, unit[::100], 6, 64, 0.97))) < 800
+    return rng.normal(size=(size // 20, 64)).repeat(20, axis=0) + 0.4 * rng.normal(size=(size, 64))
+
+
+def test_clustered_vectors_need_few_candidates_and_linear_shuffles(spark):
+    sizes = []
+    for size in (4000, 8000):
+        table = table_of(spark, enumerate(clustered(size)))
+        routed = routed_rows(table, table.where("vec_id % 5 = 0"), 6, RECALL, TREES, 256).toArrow()
+        sizes.append(len(routed))
+    asks = routed["asks"].to_numpy() == 1
+    strings = np.sort(routed["lowest"].filter(~asks))
+    spans = routed.filter(asks).group_by(["vec_id", "lowest", "highest"]).aggregate([])
+    found = np.searchsorted(strings, spans["highest"], "right")
+    found -= np.searchsorted(strings, spans["lowest"])
+    assert np.bincount(np.unique(spans["vec_id"], return_inverse=True)[1], found).max() < 800
+    assert len(strings) == 8000 * TREES and sizes[1] <= 2.5 * sizes[0]
+
+
+def test_a_sampled_directory_keeps_recall_and_splits_a_crowded_string(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "DIRECTORY_ROWS", 500)
+    vectors = clustered(6000)
+    vectors[:2000] = vectors[0] + 1e-3 * vectors[:2000]
+    table = table_of(spark, enumerate(vectors))
+    queries = table.where("vec_id % 50 = 0")
+    assert recall(rows(nearest_neighbours(table, queries, shard_rows=256)), vectors) >= 0.9
+    shards = routed_rows(table, queries, 6, RECALL, TREES, 256).where("asks = 0").groupBy("shard")
+    assert shards.count().where("count > 3 * 256").isEmpty()
 
 
 def test_ties_odd_vectors_and_repeated_ids(spark):
