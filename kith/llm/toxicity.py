@@ -5,26 +5,33 @@ class prior. So the loss on clean texts is the loss on the unlabelled ones less
 loss on the toxic ones. A flexible model can push that estimate below zero by memorising examples;
 non-negative positive-unlabelled learning (Kiryo et al., 2017) clips it at zero.
 
-The model is linear in the counts of words and word stems, scaled by the text's length.
+Words and word stems have weights, which are summed in overlapping windows over the whole text. A
+soft maximum over the windows is the text's evidence, so no amount of clean text hides a passage.
+
+The examples stay on the executors, which sum the gradients. What they send back and forth is a few
+numbers per term, however many and however long the texts are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kith.llm.arrays import HashIndex, bounds_of, owners, pack, ranges, unpack
-from kith.llm.tasks import map_slices, score_column
-from kith.llm.training import Adam, classify, sample_ids, sigmoid, with_texts
+from kith.llm.arrays import HashIndex, bounds_of, owners, pack, unpack
+from kith.llm.tasks import map_batches, map_slices, score_column, slices
+from kith.llm.training import classify, sample_ids, sigmoid, with_texts
 from kith.llm.words import ALPHANUMERIC, Hashes, folded, hash_spans, word_spans
 from kith.operators.relational import grouped, stack
-from kith.sources.scratch import discard, save_counted
+from kith.operators.sieve import SIEVE_WORDS, sieve_of
+from kith.sources.scratch import discard, save, save_counted
 
 THRESHOLD = 0.5
 
@@ -34,173 +41,218 @@ MISS_COST = 5.0
 # Stems let the model recognise forms of a word that it has not seen.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-_STEPS, _RATE, _TYPICAL_WORDS = 400, 0.1, 100
-_HEAD_CENTRE, _HEAD_PULL = np.array([4.0, 0.0, -4.0]), np.array([0.1, 0.1, 0.0])
-_COUNTING_SLICE_BYTES = 2 << 20
-_TERM_BLOCKS = 32
+# A window is two blocks of words, and one starts at every block.
+BLOCK_WORDS = 64
+
+# Windows are pooled by the norm of this order.
+POOLING = 16
+
+PASSES = 20
 
+# A pass brings back two gradients from each of at most so many tasks.
+GRADIENT_TASKS = 16
 
-def _terms(texts: pa.Array) -> list[Hashes]:
-    """The words of each text, and then their stems of each length."""
+_FIRST_BIAS, _HIGHEST_BIAS = -4.0, -1.0
+_FIRST_STEP, _LONGEST_STEP = 0.15, 1.0
+_PENALTY = 4.0
+_SLICES_PER_TALLY = 32
+
+
+def _terms(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """``hashes, places`` of the words and of their stems of each length, and the texts' bounds.
+    Places and bounds count words."""
     data, bounds = unpack(folded(texts))
     starts, lengths = word_spans(data, bounds, ALPHANUMERIC)
-    terms = [Hashes(hash_spans(data, starts, lengths), np.searchsorted(starts, bounds))]
+    terms = [(hash_spans(data, starts, lengths), np.arange(len(starts)))]
     for length in STEM_BYTES:
-        longer = starts[lengths > length]
-        stems = ~hash_spans(data, longer, np.full_like(longer, length))
-        terms.append(Hashes(stems, np.searchsorted(longer, bounds)))
-    return terms
+        longer = np.flatnonzero(lengths > length)
+        terms.append((~hash_spans(data, starts[longer], np.full_like(longer, length)), longer))
+    return terms, np.searchsorted(starts, bounds)
 
 
-class Counts(NamedTuple):
-    """A sparse matrix of how often each ``text`` has each ``term``, and each text's ``words``."""
+class Occurrences(NamedTuple):
+    """Which ``term`` stands in which ``block``. ``bounds`` divides the blocks into texts."""
 
-    text: np.ndarray
     term: np.ndarray
-    count: np.ndarray
-    words: np.ndarray
+    block: np.ndarray
+    bounds: np.ndarray
+
 
+def find_terms(vocabulary: HashIndex, texts: pa.Array) -> Occurrences:
+    """Every occurrence of a term of the vocabulary. Even an empty text has a block."""
+    terms, words = _terms(texts)
+    matches = [(vocabulary.matches(hashes), places) for hashes, places in terms]
+    term = np.concatenate([term for (_, term), _ in matches])
+    place = np.concatenate([places[found] for (found, _), places in matches])
+    text = np.searchsorted(words, place, "right") - 1
+    bounds = bounds_of(np.diff(words) // BLOCK_WORDS + 1)
+    return Occurrences(term, bounds[text] + (place - words[text]) // BLOCK_WORDS, bounds)
 
-def _count(vocabulary: HashIndex, texts: pa.Array) -> Counts:
-    terms, cells = _terms(texts), []
-    for values, bounds in terms:
-        places, term = vocabulary.matches(values)
-        cells.append((np.searchsorted(bounds, places, "right") - 1) << 32 | term)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return Counts(*np.divmod(cells, 1 << 32), counts, terms[0].sizes)
+
+def _pooled(found: Occurrences, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's evidence, and its slope with respect to a weight in each of its blocks."""
+    firsts, text = found.bounds[:-1], owners(found.bounds)
+    blocks = np.bincount(found.block, weights[found.term], len(text)).astype(float)
+    goes_on = text[1:] == text[:-1]
+    windows = blocks + np.append(blocks[1:] * goes_on, 0) + 1e-12
+    peaks = np.maximum.reduceat(windows, firsts)
+    evidence = peaks * np.add.reduceat((windows / peaks[text]) ** POOLING, firsts) ** (1 / POOLING)
+    slopes = (windows / evidence[text]) ** (POOLING - 1)
+    return evidence, slopes + np.append(0, slopes[:-1] * goes_on)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Non-negative ``weights`` of the terms, and a ``head`` over their sum, the length and 1."""
+    """The terms that have a weight, out of ``n_candidates``, and the logit of a text with none."""
 
     vocabulary: HashIndex
     weights: np.ndarray
-    head: np.ndarray
+    bias: float
+    n_candidates: int
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """How likely each whole text is to be toxic."""
-        return sigmoid((self.inputs(_count(self.vocabulary, texts))[1] * self.head).sum(axis=1))
-
-    def inputs(self, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
-        """What the weights multiply, per cell, and what the head multiplies, per text."""
-        length = 1 + counts.words / _TYPICAL_WORDS
-        scaled = counts.count / np.sqrt(length)[counts.text]
-        evidence = np.bincount(counts.text, scaled * self.weights[counts.term], len(length))
-        return scaled, np.column_stack([evidence, np.log(length), np.ones(len(length))])
+        return sigmoid(_pooled(find_terms(self.vocabulary, texts), self.weights)[0] + self.bias)
 
 
-def non_negative_risk(
-    logits: np.ndarray, confirmed: np.ndarray, prior: float
-) -> tuple[float, np.ndarray]:
-    """The estimated risk per toxic text, and its gradient with respect to the logits.
+def loss_sums(found: Occurrences, shares: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """A row for misses and one for false alarms: the loss, summed over the texts by that row of
+    ``shares``, and then its gradient. The ``parameters`` are the weights and then the bias.
 
     A miss costs the logistic loss. A false alarm costs the sigmoid loss, which is bounded, so that
     the toxic texts among the unlabelled ones cannot outweigh their correction by much.
     """
-    scores = sigmoid(logits)
-    toxic = confirmed / confirmed.sum()
-    clean = ~confirmed / (prior * (~confirmed).sum()) - toxic
-    misses, alarms = toxic @ np.logaddexp(0, -logits), clean @ scores
-    slopes = (1 - scores) * (clean * scores * (alarms > 0) - MISS_COST * toxic)
-    return MISS_COST * misses + max(alarms, 0), slopes
+    evidence, slopes = _pooled(found, parameters[:-1])
+    logits, text = evidence + parameters[-1], owners(found.bounds)
+    scores, sums = sigmoid(logits), np.empty((2, len(parameters) + 1))
+    sums[:, 0] = (shares * [np.logaddexp(0, -logits), scores]).sum(axis=1)
+    for row, to_logits in zip(sums, shares * [scores - 1, scores * (1 - scores)]):
+        to_blocks = to_logits[text] * slopes
+        row[1:] = np.bincount(found.term, to_blocks[found.block], len(parameters))
+        row[-1] = to_logits.sum()
+    return sums
 
 
-def train(
-    vocabulary: HashIndex, surprise: np.ndarray, counts: Counts, confirmed: np.ndarray, prior: float
-) -> ToxicityModel:
-    """Minimise the risk. The less ``surprise`` a term has, the harder its weight is held back.
+def non_negative_risk(sums: np.ndarray) -> tuple[float, np.ndarray]:
+    """The estimated risk per toxic text and its gradient, from the ``loss_sums`` of all texts."""
+    misses, alarms = sums
+    total = MISS_COST * misses + alarms * (alarms[0] > 0)
+    return total[0], total[1:]
+
+
+def loss_shares(confirmed: int, unlabelled: int, prior: float) -> np.ndarray:
+    """What an unlabelled text, in column 0, and a confirmed one count in each of the two losses."""
+    return np.array([[0, 1 / confirmed], [1 / (prior * unlabelled), -1 / confirmed]])
 
-    Length may only lower a score, so that a long text is never condemned for its size.
+
+def train(sum_losses: Callable[[np.ndarray], np.ndarray], restraint: np.ndarray) -> np.ndarray:
+    """The parameters that minimise the risk, with each weight held back by its ``restraint``.
+
+    Steps follow only the signs of the gradient and adapt their lengths (Igel and Hüsken, 2000).
+    That needs few passes, and is deaf to the order in which tasks are summed.
     """
-    model = ToxicityModel(vocabulary, np.full(len(surprise), 0.01), _HEAD_CENTRE.copy())
-    optimiser, examples = Adam({"weights": model.weights, "head": model.head}), confirmed.sum()
-    scaled, inputs = model.inputs(counts)
-    # With the cells in the order of their terms, those of the many weights at zero can be skipped.
-    cells = np.argsort(counts.term, kind="stable")
-    scaled = scaled[cells]
-    text = counts.text[cells]
-    sizes = np.bincount(counts.term, minlength=len(surprise))
-    starts, used = bounds_of(sizes)[:-1], sizes > 0
-    products, to_weights = np.empty_like(scaled), np.zeros(len(surprise))
-    for step in range(_STEPS):
-        inputs[:, 0] = 0
-        for live in np.array_split(np.flatnonzero(model.weights), _TERM_BLOCKS):
-            cells = ranges(starts[live], sizes[live])
-            weighted = scaled[cells] * np.repeat(model.weights[live], sizes[live])
-            inputs[:, 0] += np.bincount(text[cells], weighted, len(inputs))
-        _, slopes = non_negative_risk(inputs @ model.head, confirmed, prior)
-        np.multiply(slopes.take(text, out=products, mode="clip"), scaled, out=products)
-        to_weights[used] = np.add.reduceat(products, starts[used])
-        gradients = {
-            "weights": model.head[0] * to_weights + (1 + 3 * model.weights) / (surprise * examples),
-            "head": inputs.T @ slopes + _HEAD_PULL * (model.head - _HEAD_CENTRE) / examples,
-        }
-        optimiser.step(gradients, _RATE * (1 - step / _STEPS))
-        np.maximum(model.weights, 0, out=model.weights)
-        np.minimum(model.head, [np.inf, 0, -1], out=model.head)
-    return model
-
-
-def _tally(batch: pa.RecordBatch) -> dict[str, object]:
-    """In how many texts of the batch each term occurs."""
-    values = np.concatenate([terms.distinct().values for terms in _terms(batch["text"])])
-    terms, texts = np.unique(values.view(np.int64), return_counts=True)
-    return {"term": terms, "texts": texts}
-
-
-def _tally_of(sought: HashIndex, batch: pa.RecordBatch) -> dict[str, object]:
-    """The same for the ``sought`` terms only, which go by their numbers."""
-    tally = _tally(batch)
-    places, numbers = sought.matches(tally["term"].view(np.uint64))
-    return {"term": numbers, "texts": tally["texts"][places]}
-
-
-def _frequencies(docs: DataFrame, tally: Callable[[pa.RecordBatch], dict]) -> DataFrame:
-    schema = "term bigint, texts bigint"
-    tallies = map_slices(docs.select("text"), "text", tally, schema, _COUNTING_SLICE_BYTES)
+    parameters = np.append(np.zeros(len(restraint)), _FIRST_BIAS)
+    steps, before = np.full_like(parameters, _FIRST_STEP), np.zeros_like(parameters)
+    for _ in range(PASSES):
+        _, gradient = non_negative_risk(sum_losses(parameters))
+        gradient[:-1] += _PENALTY * restraint * (1 + parameters[:-1])
+        signs = np.sign(gradient) * ((parameters != 0) | (gradient < 0))
+        agreement = signs * before
+        steps[agreement > 0] = np.minimum(1.2 * steps[agreement > 0], _LONGEST_STEP)
+        steps[agreement < 0] /= 2
+        before = signs * (agreement >= 0)
+        parameters -= steps * before
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+        parameters[-1] = min(parameters[-1], _HIGHEST_BIAS)
+    return parameters
+
+
+def _tally(batches: Iterator[pa.RecordBatch], sieve: np.ndarray | None) -> Iterator[dict]:
+    """In how many texts each term occurs that passes the sieve."""
+    for pieces in batched(slices(batches, "text"), _SLICES_PER_TALLY):
+        found = []
+        for terms, bounds in (_terms(piece["text"]) for piece in pieces):
+            for hashes, places in terms:
+                if sieve is not None:
+                    words = sieve[hashes.view(np.int64) >> 6 & SIEVE_WORDS - 1]
+                    passing = np.flatnonzero(words >> (hashes & 63) & 1)
+                    hashes, places = hashes[passing], places[passing]
+                found.append(Hashes(hashes, np.searchsorted(places, bounds)).distinct().values)
+        tally = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
+        yield dict(zip(("term", "texts"), tally))
+
+
+def _frequencies(docs: DataFrame, sieve: np.ndarray | None = None) -> DataFrame:
+    tally = partial(_tally, sieve=sieve)
+    tallies = map_batches(docs.select("text"), tally, "term bigint, texts bigint")
     return grouped(tallies, "term", texts="sum(texts)")
 
 
-def _telling_terms(toxic: DataFrame, docs: DataFrame, ratio: float) -> tuple[np.ndarray, ...]:
-    """The terms that are commoner in ``toxic`` than in all ``docs``, and the surprise of each by a
+def _telling_terms(toxic: DataFrame, docs: DataFrame, ratio: float, most: int) -> pa.Table:
+    """The terms that are commoner in ``toxic`` than in all ``docs``, with their ``surprise`` by a
     Poisson test, highest first. ``ratio`` is that of the two tables' sizes."""
-    repeated = _frequencies(toxic, _tally).where("texts >= 2").toArrow()
-    terms, seen = repeated["term"].to_numpy(), repeated["texts"].to_numpy()
-    background = _frequencies(docs, partial(_tally_of, HashIndex(terms.view(np.uint64)))).toArrow()
-    overall = np.bincount(background["term"].to_numpy(), background["texts"].to_numpy(), len(terms))
-    expected = (overall + 0.5) * ratio
-    surprise = seen * np.log(seen / expected) - seen + expected
-    order = np.lexsort((terms, -surprise))
-    telling = order[(seen > 1.1 * expected)[order]]
-    return terms[telling].view(np.uint64), surprise[telling]
-
-
-def _describe(vocabulary: HashIndex, batch: pa.RecordBatch) -> dict[str, object]:
-    counts = _count(vocabulary, batch["text"])
-    cells = np.column_stack([counts.term, counts.count]).astype(np.int32).ravel()
+    repeated = save(_frequencies(toxic).where("texts >= 2").toDF("term", "seen"))
+    words, bits = sieve_of(repeated, "term").toArrow()
+    sieve = np.zeros(SIEVE_WORDS, np.uint64)
+    sieve[words.to_numpy()] = bits.to_numpy().view(np.uint64)
+    counted = repeated.join(_frequencies(docs, sieve), "term")
+    compared = counted.selectExpr("*", f"(texts + 0.5D) * {ratio}D AS expected")
+    telling = compared.where("seen > 1.1D * expected").selectExpr(
+        "term", "seen * ln(seen / expected) - seen + expected AS surprise"
+    )
+    found = telling.orderBy(F.desc("surprise"), "term").limit(most).toArrow()
+    discard(repeated)
+    return found
+
+
+def _describe(batch: pa.RecordBatch, vocabulary: HashIndex) -> dict[str, object]:
+    term, block, bounds = find_terms(vocabulary, batch["text"])
+    order = np.argsort(block, kind="stable")
+    cells = np.column_stack([term, block - bounds[owners(bounds)][block]])[order].astype(np.int32)
     return {
-        **{name: batch[name] for name in ("doc_id", "confirmed")},
-        "words": counts.words,
-        "cells": pack(cells, bounds_of(2 * np.bincount(counts.text, minlength=len(batch)))),
+        "confirmed": batch["confirmed"].cast(pa.int32()),
+        "blocks": np.diff(bounds),
+        "cells": pack(cells.ravel(), 2 * np.searchsorted(block[order], bounds)),
     }
 
 
+def _sum_in_task(
+    batches: Iterator[pa.RecordBatch], shares: np.ndarray, parameters: np.ndarray
+) -> Iterator[dict]:
+    sums = np.zeros((2, len(parameters) + 1))
+    for batch in batches:
+        cells, ends = unpack(batch["cells"], np.int32)
+        bounds = bounds_of(batch["blocks"].to_numpy())
+        found = Occurrences(cells[::2], cells[1::2] + bounds[owners(ends // 2)], bounds)
+        sums += loss_sums(found, shares[:, batch["confirmed"].to_numpy()], parameters)
+    yield {"sums": [sums.tobytes()]}
+
+
+def _sum_losses(described: DataFrame, shares: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    in_task = partial(_sum_in_task, shares=shares, parameters=parameters)
+    parts = map_batches(described.coalesce(GRADIENT_TASKS), in_task, "sums binary").collect()
+    return sum(np.frombuffer(part.sums).reshape(2, -1) for part in parts)
+
+
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 6_000,
     max_unlabelled: int = 20_000,
+    max_terms: int = 1 << 16,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``), of which those in ``confirmed`` (``doc_id``) are
     known to be toxic. ``prior`` is the toxic share of all of them.
 
     The model is fitted on hash samples of at most ``max_confirmed`` and ``max_unlabelled`` whole
-    texts. Every term that recurs in the confirmed ones, and is commoner there than in all rows of
-    ``docs``, has a weight of its own. In the samples, null ids and ids without a document are
-    ignored and a repeated id counts once. Other columns are never read. If the prior is 0 or no
-    term sets the confirmed texts apart, the model calls nothing toxic.
+    texts. Its candidates are the terms that recur in the confirmed ones and are commoner there than
+    in all rows of ``docs``, up to the ``max_terms`` most surprising. Nothing else is collected, so
+    a pass brings back 256 bytes per candidate at most.
+
+    In the samples, null ids and ids without a document are ignored and a repeated id counts once.
+    Other columns are never read. If the prior is 0 or no term sets the confirmed texts apart, the
+    model calls nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be from 0 to 1")
@@ -209,20 +261,20 @@ def fit_toxicity(
         sample_ids(docs.selectExpr("bigint(doc_id)", "false AS confirmed"), max_unlabelled),
     )
     examples, toxic = save_counted(with_texts(sample, docs), where="confirmed")
-    terms, surprise = np.empty(0, np.uint64), np.empty(0)
-    if prior and 0 < toxic < examples.count():
-        terms, surprise = _telling_terms(examples.where("confirmed"), docs, toxic / docs.count())
-    vocabulary = HashIndex(terms)
-    if not len(terms):
-        discard(examples)
-        return ToxicityModel(vocabulary, np.empty(0), _HEAD_CENTRE)
-    schema = "doc_id bigint, confirmed boolean, words bigint, cells binary"
-    described = map_slices(examples, "text", partial(_describe, vocabulary), schema).toArrow()
+    unlabelled = examples.count() - toxic
+    terms, parameters = np.empty(0, np.uint64), np.array([_FIRST_BIAS])
+    if prior and toxic and unlabelled:
+        telling = _telling_terms(examples.where("confirmed"), docs, toxic / docs.count(), max_terms)
+        terms = telling["term"].to_numpy().view(np.uint64)
+    if len(terms):
+        describe = partial(_describe, vocabulary=HashIndex(terms))
+        schema = "confirmed int, blocks bigint, cells binary"
+        examples = save(map_slices(examples, "text", describe, schema), replacing=examples)
+        sum_losses = partial(_sum_losses, examples, loss_shares(toxic, unlabelled, prior))
+        parameters = train(sum_losses, 1 / (telling["surprise"].to_numpy() * toxic))
     discard(examples)
-    described = described.sort_by([("doc_id", "ascending"), ("confirmed", "ascending")])
-    cells, bounds = unpack(described["cells"].combine_chunks(), np.int32)
-    counts = Counts(owners(bounds // 2), cells[::2], cells[1::2], described["words"].to_numpy())
-    return train(vocabulary, surprise, counts, described["confirmed"].to_numpy(), prior)
+    used = np.flatnonzero(parameters[:-1])
+    return ToxicityModel(HashIndex(terms[used]), parameters[used], parameters[-1], len(terms))
 
 
 def score_toxicity(
@@ -230,9 +282,9 @@ def score_toxicity(
 ) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``docs``, from all of its ``text``.
 
-    A null or empty text scores like any text without a telling term, below one half. A score equal
-    to the threshold predicts 1. Repeated rows and null ids are scored like any other, an empty
-    table gives no rows, and nothing is shuffled.
+    Appending words to a text never lowers its score. A null or empty text scores like any text without
+    a telling term, below one half. A score equal to the threshold predicts 1. Repeated rows and null
+    ids are scored like any other, an empty table gives no rows, and nothing is shuffled.
     """
     return classify(docs, model, threshold)
 

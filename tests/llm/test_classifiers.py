@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +16,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kith.llm import quality, queries, toxicity
+from kith.llm.arrays import HashIndex
 from kith.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, text_of, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, stored, text_of, with_clashes
 from tests.support.compare import rows
 from tests.support.networks import frame
 
@@ -78,11 +82,46 @@ def test_neither_held_out_labels_nor_row_order_change_a_score(
 
 @pytest.mark.parametrize("lift", [0, 9])
 def test_the_risk_has_its_gradient_and_never_turns_negative(lift):
-    confirmed = np.arange(30) < 6
-    logits = np.random.default_rng(1).normal(size=30) + lift * (2 * confirmed - 1)
-    risk, slopes = toxicity.non_negative_risk(logits, confirmed, 0.3)
-    true = numerical_gradient(lambda: toxicity.non_negative_risk(logits, confirmed, 0.3)[0], logits)
-    assert risk >= 0 and slopes == pytest.approx(true, abs=1e-6)
+    rng, confirmed = np.random.default_rng(1), np.arange(30) < 6
+    terms = np.append(rng.integers(1, 9, 200), np.zeros(6, int))
+    blocks = np.append(rng.integers(90, size=200), 3 * np.arange(6))
+    found = toxicity.Occurrences(terms, blocks, 3 * np.arange(31))
+    shares = toxicity.loss_shares(6, 24, 0.3)[:, confirmed.astype(int)]
+    parameters = np.array([lift + 0.1, *rng.random(8), -3 - lift / 2])
+
+    def risk() -> tuple[float, np.ndarray]:
+        return toxicity.non_negative_risk(toxicity.loss_sums(found, shares, parameters))
+
+    assert (toxicity.loss_sums(found, shares, parameters)[1, 0] < 0) == bool(lift)
+    true = numerical_gradient(lambda: risk()[0], parameters)
+    assert risk()[0] >= 0 and risk()[1] == pytest.approx(true, abs=1e-6)
+
+
+def test_toxicity_scores_equal_a_window_by_window_version():
+    weights = {"zorkling": 2.5, "ba": 0.2, "école": 0.7}
+    (hashes, _), (stems, _), *_ = toxicity._terms(pa.array([" ".join(weights)]))[0]
+    vocabulary = HashIndex(np.append(hashes, stems[0]))
+    model = toxicity.ToxicityModel(vocabulary, np.array([*weights.values(), 0.4]), -4.0, 4)
+    texts = [*ODD_TEXTS, "Zork zorks!", *(insulting(n, 31 * n) for n in range(40))]
+    for text, score in zip(texts, model.score(pa.array(texts))):
+        each = [weights.get(w, 0) + 0.4 * (w[:4] == "zork" != w) for w in plain_words(text)]
+        evidence = sum(sum(each[n : n + 128]) ** 16 for n in range(0, len(each), 64)) ** (1 / 16)
+        assert score == pytest.approx(1 / (1 + math.exp(4 - evidence)))
+
+
+def test_clean_words_around_a_toxic_text_do_not_hide_it(spark):
+    data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = queries.toxicity_model(docs, labels)
+    held_out = docs.join(labels.where(queries.TOXICITY_HELD_OUT), "doc_id").orderBy("doc_id")
+    clean, toxic = (held_out.where(f"toxic = {n}").toArrow()["text"].combine_chunks() for n in (0, 1))
+    caught = toxic.filter(model.score(toxic) >= 0.5).to_pylist()
+    filler = " ".join(clean.filter(model.score(clean) < 0.5).to_pylist()).split()
+    assert (model.score(clean) >= 0.5).sum() <= 2
+    for before, after in [(0, 5000), (2500, 2500), (19_000, 0)]:
+        ends = " ".join(filler[:before]), " ".join(filler[before : before + after])
+        scores = model.score(pa.array([f" {text} ".join(ends) for text in ["", *caught]]))
+        assert scores[0] < 0.5 and (scores[1:] >= 0.5).mean() >= 0.9
 
 
 def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark):
@@ -92,7 +131,7 @@ def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark):
     docs = with_clashes(documents(spark, corpus + odd_rows), "confirmed")
     model = toxicity.fit_toxicity(docs, confirmed, prior=0.2, max_unlabelled=400)
 
-    late = f"{text_of(1, 30_000)} “{' '.join(INSULTS * 40).upper()}”"
+    late = f"{text_of(1, 30_000)} “{' '.join(INSULTS).upper()}”"
     clean = [*ODD_TEXTS, text_of(1, 100_000)]
     extra = [(None, insulting(1)), *[(700, late)] * 2, *((701, text) for text in clean)]
     table = with_clashes(documents(spark, corpus + extra), "score", "predicted")
@@ -121,7 +160,14 @@ def test_the_telling_terms_do_not_depend_on_the_unlabelled_sample(spark):
         toxicity.fit_toxicity(docs, docs.where("doc_id % 5 = 0"), 0.2, max_unlabelled=size)
         for size in (20, 300)
     )
-    assert len(few.weights) == len(many.weights)
+    assert few.n_candidates == many.n_candidates > len(many.weights)
+
+
+def test_the_number_of_terms_bounds_what_is_collected(spark):
+    docs = documents(spark, [(n, (text_of if n % 5 else insulting)(n, 3000)) for n in range(300)])
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id % 5 = 0"), 0.2, max_terms=20)
+    assert model.n_candidates == 20
+    assert rows(toxicity.drop_toxic(docs, model)) == rows(docs.where("doc_id % 5 != 0"))
 
 
 def test_the_attention_network_has_its_gradient():
@@ -137,6 +183,39 @@ def test_the_attention_network_has_its_gradient():
         assert slopes == pytest.approx(numerical_gradient(loss, model.weights[name]), abs=1e-6)
 
 
+def plain_features(text: str) -> list[list[float]]:
+    """The features of each passage of an ASCII text with three words or more."""
+    spans = list(re.finditer(r"\S+", text))
+    words, parts = [span[0].lower() for span in spans], math.ceil(len(spans) / 64)
+    firsts = [n * len(words) // parts for n in range(parts)]
+    triples = list(zip(words, words[1:], words[2:]))
+    edges, found = [0, *(spans[first].start() for first in firsts[1:]), len(text)], []
+    for (first, stop), (start, end) in zip(pairwise([*firsts, len(words)]), pairwise(edges)):
+        tallies = [sum(c in kind for c in text[start:end]) for kind in quality._KINDS]
+        shares = np.array([*tallies, end - start - sum(tallies)]) / (end - start)
+        traits = [
+            (math.log(len(w)), len(w) <= 3, len(w) >= 15, w in words[first:n], is_echo)
+            for n, w in enumerate(words[first:stop], first)
+            for is_echo in [n < len(triples) and triples[n] in triples[:n]]
+        ]
+        size = stop - first
+        found.append([*shares**0.5, *np.mean(traits, axis=0), math.log1p(size), size / 64])
+    return found
+
+
+def test_quality_scores_equal_a_passage_by_passage_version():
+    texts = [*map(half_junk, range(4)), *(text_of(n, 3 + 50 * n) for n in range(4)), "Go on, " * 90]
+    model = quality.train(quality.passages(pa.array(texts)), np.arange(9) % 2)
+    w = model.weights
+    for text, score in zip(texts, model.score(pa.array(texts))):
+        inputs = [(features - model.centre) / model.spread for features in plain_features(text)]
+        encoded = [np.tanh(passage @ w["encode"] + w["encode_bias"]) for passage in inputs]
+        gated = [np.tanh(h @ w["signal"]) / (1 + np.exp(-h @ w["gate"])) for h in encoded]
+        pooled = np.average(encoded, axis=0, weights=[math.exp(g @ w["attend"]) for g in gated])
+        logit = pooled @ w["judge"] + w["judge_bias"][0]
+        assert score == pytest.approx(1 / (1 + math.exp(-logit)), rel=1e-4)
+
+
 def test_attention_goes_to_the_passages_that_decide(spark):
     corpus = [(n, text_of(n, 270) if n % 2 else half_junk(n)) for n in range(200)]
     odd_labels = [(1, 1), (2, 1), (3, None), (None, 0), (999, 1), (200, 0)]
