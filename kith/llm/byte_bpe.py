@@ -114,11 +114,17 @@ class ByteBpe:
             ids += self.read_back(self.last_tokens(piece.encode()))
         return ids
 
-    def edit(self, ids: Sequence[int], start: int, stop: int, replacement: str) -> list[int]:
-        """The ids after ``text[start:stop]`` is replaced. Only the words touched are encoded."""
-        spellings = [self._spellings[token] for token in ids]
-        ends, old = list(accumulate(map(len, spellings))), b"".join(spellings)
-        text = old.decode()
+    def edit(self, ids: Sequence[int], start: int, stop: int, replacement: str) -> list[int] | None:
+        """The ids after ``text[start:stop]`` is replaced, or ``None`` if they spell no text.
+
+        Only the words touched are encoded.
+        """
+        try:
+            spellings = [self._spellings[token] for token in ids]
+            ends, old = list(accumulate(map(len, spellings))), b"".join(spellings)
+            text = old.decode()
+        except (KeyError, UnicodeDecodeError):
+            return None
         first, last = len(text[:start].encode()), len(text[: max(start, stop)].encode())
         before = _LAST_WORD_END.search(old, 0, first)
         after = _NEXT_WORD_END.search(old, last + 1)
@@ -185,7 +191,8 @@ def edited(
 
     They equal a fresh encoding, but only the words around the edit are encoded again. Positions
     count from 0 and are clamped to the text. A null position is the end, so two nulls append. Null
-    ids or a null replacement are empty.
+    ids or a null replacement are empty. The result is null if one of the ids is null or unknown, or
+    if they end within a character.
     """
     end = F.lit(np.iinfo(np.int32).max)
     return sliced_udf(partial(_edit, read_vocabulary(ranks_path)), "array<int>")(

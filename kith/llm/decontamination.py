@@ -114,9 +114,10 @@ class _ItemGroup:
 class ItemIndex:
     """A bounded block of benchmark items."""
 
-    def __init__(self, items: pa.Table, containment: float, width: int):
+    def __init__(self, items: pa.Table, containment: float, width: int, min_words: int = 1):
         self._ids, texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
-        widths = np.minimum(_words_of(texts).sizes, width)
+        sizes = _words_of(texts).sizes
+        widths = np.minimum(sizes, width) * (sizes >= min_words)
         self._groups = []
         for own in np.unique(widths[widths > 0]).tolist():
             rows = np.flatnonzero(widths == own)
@@ -159,13 +160,13 @@ def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 
 def _indexes(
-    items: DataFrame, containment: float, width: int, block_bytes: int
+    items: DataFrame, containment: float, width: int, block_bytes: int, min_words: int
 ) -> Iterator[Broadcast[ItemIndex]]:
     if not 0 < containment <= 1:
         raise ValueError("the containment must be above 0 and at most 1")
     context = items.sparkSession.sparkContext
     for block in _blocks(items, block_bytes):
-        yield context.broadcast(ItemIndex(block.toArrow(), containment, width))
+        yield context.broadcast(ItemIndex(block.toArrow(), containment, width, min_words))
 
 
 def _leaks(index: Broadcast[ItemIndex], batch: pa.RecordBatch) -> dict[str, object]:
@@ -182,6 +183,7 @@ def find_leaks(
     containment: float = CONTAINMENT,
     width: int = SHINGLE_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    min_words: int = 1,
 ) -> DataFrame:
     """``doc_id, item_id, shared_shingles, item_shingles, containment`` for each row of ``docs``
     (``doc_id, text``) that holds at least ``containment`` of the shingles of one of ``items``
@@ -190,8 +192,10 @@ def find_leaks(
     The items are broadcast in blocks of about ``block_bytes``. The corpus is read once per block
     and never shuffled.
 
-    Null and blank texts match nothing. An item of fewer than ``width`` words matches every text
-    that has those words in a row, so an item "yes" matches all that say so. Null ids are passed
+    An item of fewer than ``width`` words matches every text that has those words in a row, so an
+    item "yes" matches all that say so. Items of fewer than ``min_words`` words are not sought.
+
+    Null and blank texts match nothing, and none is too long to be read whole. Null ids are passed
     on, a repeated document is reported each time and a repeated item once. Other columns are not
     read, and an empty table on either side gives no rows.
     """
@@ -200,7 +204,7 @@ def find_leaks(
         "doc_id bigint, item_id bigint, shared_shingles bigint, item_shingles bigint, "
         "containment double"
     )
-    indexes = _indexes(items, containment, width, block_bytes)
+    indexes = _indexes(items, containment, width, block_bytes, min_words)
     return stack(*(map_slices(texts, "text", partial(_leaks, index), schema) for index in indexes))
 
 
@@ -210,10 +214,11 @@ def drop_contaminated(
     containment: float = CONTAINMENT,
     width: int = SHINGLE_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    min_words: int = 1,
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns unchanged."""
     saved = None
-    for number, index in enumerate(_indexes(items, containment, width, block_bytes)):
+    for number, index in enumerate(_indexes(items, containment, width, block_bytes, min_words)):
         if number:
             # Otherwise Spark would fuse the filters, and one task would hold every block.
             docs = saved = save(docs, replacing=saved)

@@ -131,3 +131,6 @@ def test_a_table_of_edits_and_appends(spark):
     found = table.select("n", edited("ids", "start", "stop", "new", vocabulary_path(BYTE_RANKS)))
     expected = ["un thé noir", "un café noire", "café noir", "new"]
     assert [ids for _, ids in rows(found)] == list(map(true_ids, expected))
+    broken = frame(spark, schema, [(0, ids, 0, 0, "") for ids in ([None], [-1], [10**6])])
+    found = broken.select(edited("ids", "start", "stop", "new", vocabulary_path(BYTE_RANKS)))
+    assert rows(found) == [(None,)] * 3

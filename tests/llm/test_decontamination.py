@@ -98,3 +98,10 @@ def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), items).isEmpty()
     assert find_leaks(docs, items_of(spark, [])).isEmpty()
     assert drop_contaminated(docs, items_of(spark, [])).count() == 1
+
+
+def test_items_can_be_too_short_to_count(spark):
+    docs = documents(spark, [(1, "the cat"), (2, "on the mat")])
+    items = frame(spark, "item_id bigint, text string", [(0, "The"), (1, "the mat")])
+    assert drop_contaminated(docs, items).isEmpty()
+    assert rows(drop_contaminated(docs, items, min_words=2)) == [(1, "the cat")]
