@@ -11,6 +11,8 @@ The pairs of a bucket are never listed. Instead:
 3. Each set is compared with one central set nearby, its home. That settles a group of close copies
    of any size in linear time.
 4. Bucket mates that this leaves apart meet in tiles of bounded size, which return spanning trees.
+5. Where that would take many tiles per set, a few are tried first. What they connect need not meet
+   any more, so a family made from one template costs some rounds of linear work.
 
 None of these steps loses a link. Only the bands can, with probability under ``MISS`` for a pair
 right at the threshold and far less above it.
@@ -18,7 +20,9 @@ right at the threshold and far less above it.
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.functions.hashing import hash_bucket
+from kith.functions.hashing import hash_bucket, hash_fraction
 from kith.llm.arrays import as_lists, bounds_of, mix, owners
 from kith.llm.tasks import map_slices
 from kith.llm.words import SHINGLE_WORDS, Hashes, shingles, words
@@ -34,6 +38,7 @@ from kith.operators.components import components
 from kith.operators.joins import lookup
 from kith.operators.links import PAIR
 from kith.operators.relational import grouped, stack
+from kith.operators.sieve import sieve_of, sift
 from kith.sources.scratch import discard, save, save_counted
 
 PERCENT = 75
@@ -42,6 +47,9 @@ MAX_BANDS = 128
 CROWD = 512
 BLOCK_SETS = 256
 
+# Another round of tiles is not worth it if all that are left cost at most so many rounds.
+_LAST_ROUND = 3
+
 # A set takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 1024
 _COLUMNS_AT_ONCE = 4096
@@ -135,7 +143,10 @@ def _divide_crowds(members: DataFrame, sets: DataFrame, percent: int, crowd: int
 
 
 def _compare_with_homes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``set_no, home, linked, places``. The more bucket mates a set has, the more central it is."""
+    """``set_no, home, places``, and the home as ``group_no`` if the set is linked to it.
+
+    The more bucket mates a set has, the more central it is.
+    """
     weights = grouped(members, "set_no", weight="sum(size)")
     heads = grouped(members.join(weights, "set_no"), "bucket", head="max(struct(weight, set_no))")
     nearby = lookup(members, heads, "bucket", "inner")
@@ -147,24 +158,24 @@ def _compare_with_homes(members: DataFrame, sets: DataFrame, percent: int) -> Da
         f">= {percent}L * (size(shingles) + size(theirs))"
     )
     places = f"ceil(size(shingles) / {_SHINGLES_PER_PLACE})"
-    compared = both.selectExpr("set_no", "home", f"{linked} AS linked", f"{places} AS places")
-    return save(compared, replacing=centres)
+    group = f"if({linked}, home, NULL) AS group_no"
+    return save(both.selectExpr("set_no", "home", f"{places} AS places", group), replacing=centres)
 
 
 def _tiles(members: DataFrame, homes: DataFrame, block_sets: int) -> DataFrame:
-    """``set_no, tile``, such that bucket mates meet in a tile unless they are linked to one home.
+    """``set_no, tile``, such that bucket mates meet in a tile unless they are in one group.
 
-    A home has two camps, the sets that are linked to it and those that are not, and a camp is
-    dealt into blocks. A tile is two blocks, and a set only visits camps in which it has a mate.
+    A group is a camp, and so are a home's sets that are in no group. A camp is dealt into blocks. A
+    tile is two blocks, and a set only visits camps in which it has a mate.
     """
-    camped = homes.selectExpr("set_no", "linked", "places", "2 * home + int(linked) AS camp")
+    camped = homes.selectExpr("set_no", "places", "coalesce(2 * group_no + 1, 2 * home) AS camp")
     camps = grouped(camped, "camp", blocks=f"least(count(*), ceil(sum(places) / {block_sets}))")
     seated = members.join(lookup(camped, camps, "camp", "inner"), "set_no")
     present = seated.selectExpr("bucket", "camp AS other", "blocks AS other_blocks").distinct()
     own_block = f"xxhash64(camp, {hash_bucket('blocks', 'set_no')})"
     visits = (
         lookup(seated, present, "bucket", "inner")
-        .where("camp != other OR NOT linked")
+        .where("camp != other OR camp % 2 = 0")
         .selectExpr("set_no", f"{own_block} AS block", "other", "other_blocks")
         .distinct()
         .selectExpr("*", "explode(sequence(0L, other_blocks - 1)) AS number")
@@ -173,16 +184,23 @@ def _tiles(members: DataFrame, homes: DataFrame, block_sets: int) -> DataFrame:
     return visits.selectExpr("set_no", f"xxhash64(least({ends}), greatest({ends})) AS tile")
 
 
+def _some_tiles(tiles: DataFrame, share: float, seed: int) -> DataFrame:
+    """Whole tiles, drawn at random, that have about ``share`` of the seats."""
+    draw = hash_fraction(seed, "tile")
+    last = grouped(tiles, [], last=f"approx_percentile({draw}, {share}D)").first()[0]
+    return tiles.where(f"{draw} <= {last}D")
+
+
 def _overlaps(sets: Hashes) -> np.ndarray:
     """The intersection size of every two sets, from the shingles that several of them hold."""
     order = np.argsort(sets.values)
     holders = np.unique(sets.values[order], return_counts=True)[1]
     rows = owners(sets.bounds)[order][np.repeat(holders > 1, holders)]
-    bounds, count = bounds_of(holders[holders > 1]), len(sets.sizes)
-    overlaps = np.zeros((count, count))
+    bounds, size = bounds_of(holders[holders > 1]), len(sets.sizes)
+    overlaps = np.zeros((size, size))
     for first in range(0, len(bounds) - 1, _COLUMNS_AT_ONCE):
         part = bounds[first : first + _COLUMNS_AT_ONCE + 1]
-        holds = np.zeros((count, len(part) - 1), np.float32)
+        holds = np.zeros((size, len(part) - 1), np.float32)
         holds[rows[part[0] : part[-1]], owners(part)] = 1
         overlaps += holds @ holds.T
     return overlaps
@@ -202,6 +220,52 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"set_no": numbers[tied], "home": numbers[roots][tied]})
 
 
+def _links_in(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    seated = tiles.join(sets, "set_no").groupBy("tile")
+    return seated.applyInArrow(lambda tile: _spanning_links(tile, percent), "set_no long, home long")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``set_no, group_no, size`` of the components that ``links`` make of the ``groups``."""
+    known = groups.where("set_no != group_no").select("set_no", "group_no")
+    pairs = save(known.union(links).toDF(*PAIR))
+    merged = components(pairs).toDF("set_no", "group_no", "size")
+    discard(pairs)
+    return merged
+
+
+def _regrouped(homes: DataFrame, groups: DataFrame, block_sets: int) -> DataFrame:
+    """The sets with their new groups. A small group away from its home is not worth a camp, and
+    homes that are connected become one, so that the sets left over share their blocks."""
+    own = homes.drop("group_no").join(groups, "set_no", "left")
+    both = lookup(own, groups.selectExpr("set_no AS home", "group_no AS home_group"), "home")
+    group = f"if(group_no = home_group OR 2 * size > {block_sets}, group_no, NULL) AS group_no"
+    return both.selectExpr("set_no", "coalesce(home_group, home) AS home", "places", group)
+
+
+def _link_up(members: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """``set_no, group_no`` for the sets that are linked to a bucket mate.
+
+    A round tries about one seat per set, and twice as many as the round before if that one spared
+    few. All tiles that are left are then used: once they are few, or a round connects nothing.
+    """
+    groups = homes = _compare_with_homes(members, sets, percent)
+    joined, effort, seats_before = [-1, homes.where("set_no != group_no").count()], 1, math.inf
+    for number in count():
+        tiles = save(_tiles(members, homes, block_sets))
+        seats, seated = grouped(tiles, [], seats="count(*)", sets="count(DISTINCT set_no)").first()
+        effort, seats_before = effort * (1 if seats < 0.75 * seats_before else 2), seats
+        if seats <= _LAST_ROUND * effort * seated or joined[-1] == joined[-2]:
+            break
+        links = _links_in(_some_tiles(tiles, effort * seated / seats, number), sets, percent)
+        groups, connected = save_counted(_merged(groups, links), tiles, "set_no != group_no")
+        homes = save(_regrouped(homes, groups, block_sets), replacing=homes)
+        joined.append(connected)
+    found = _merged(groups, _links_in(tiles, sets, percent)).drop("size")
+    discard(tiles, groups, homes)
+    return found
+
+
 def _connect(
     texts: DataFrame, distinct: DataFrame, percent: int, width: int, crowd: int, block_sets: int
 ) -> DataFrame:
@@ -210,22 +274,15 @@ def _connect(
         _shared(distinct.selectExpr("set_no", "explode(buckets) AS bucket")),
         where=f"size > {crowd}",
     )
-    wanted = distinct.join(members, "set_no", "left_semi").select("set_no", *_ROW_KEY)
-    found = grouped(lookup(texts, wanted, list(_ROW_KEY), "inner"), "set_no", text="first(text)")
+    wanted = save(distinct.join(members, "set_no", "left_semi").select("set_no", *_ROW_KEY))
+    likely = sift(texts, "row_hash", sieve_of(wanted, "row_hash"))
+    found = grouped(lookup(likely, wanted, list(_ROW_KEY), "inner"), "set_no", text="first(text)")
     schema = "set_no bigint, shingles array<bigint>"
-    sets = save(map_slices(found, "text", partial(_spell_out, width=width), schema))
+    sets = save(map_slices(found, "text", partial(_spell_out, width=width), schema), wanted)
     if crowded:
         members = save(_divide_crowds(members, sets, percent, crowd), replacing=members)
-    homes = _compare_with_homes(members, sets, percent)
-    tiles = _tiles(members, homes, block_sets).join(sets, "set_no").groupBy("tile")
-    links = stack(
-        homes.where("linked AND set_no != home").select("set_no", "home"),
-        tiles.applyInArrow(lambda tile: _spanning_links(tile, percent), "set_no long, home long"),
-    )
-    links = save(links.toDF(*PAIR))
-    discard(members, sets, homes)
-    groups = components(links).toDF("set_no", "group_no", "size").drop("size")
-    discard(links)
+    groups = _link_up(members, sets, percent, block_sets)
+    discard(members, sets)
     return groups
 
 
@@ -266,9 +323,9 @@ def near_duplicate_groups(
     share at least ``percent`` of their union, so a tie links. ``component_id`` is the smallest id
     that links lead to. ``crowd`` and ``block_sets`` size the work and do not change the result.
 
-    A null or blank text has no shingles and stands alone. Rows with a repeated or null id are
-    each grouped by their own text; a null id is kept only if its group has no other. Other
-    columns are not read, and an empty table gives no rows.
+    A null or blank text has no shingles and stands alone, and a very long one is compared whole.
+    Rows with a repeated or null id are each grouped by their own text; a null id is kept only if
+    its group has no other. Other columns are not read, and an empty table gives no rows.
     """
     rows = _grouped_rows(docs, percent, width, crowd, block_sets)
     return rows.selectExpr(
@@ -281,11 +338,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
-    It is the one with the smallest id. Of rows that agree in id and text, one stays.
+    It is the one with the smallest id. Of rows that agree in id and text, one stays. Rows that
+    certainly stay as they are do not pass through a shuffle.
     """
     rows = _grouped_rows(docs, percent, width, CROWD, BLOCK_SETS)
-    dropped = rows.where("row_id != first.row_id OR row_hash != first.row_hash")
+    is_dropped = "any(row_id != first.row_id OR row_hash != first.row_hash)"
+    fates = grouped(rows, list(_ROW_KEY), dropped=is_dropped, copies="count(*)")
+    touched = save(fates.where("dropped OR copies > 1"))
     keys = [F.expr(value).alias(name) for name, value in _ROW_KEY.items()]
-    once = docs.select(*keys, F.struct("*").alias("row")).dropDuplicates(list(_ROW_KEY))
-    kept = once.join(dropped.select(*_ROW_KEY).distinct(), list(_ROW_KEY), "left_anti")
-    return kept.select("row.*")
+    keyed, sieve = docs.select(*keys, F.struct("*").alias("row")), sieve_of(touched, "row_hash")
+    once = sift(keyed, "row_hash", sieve).dropDuplicates(list(_ROW_KEY))
+    kept = once.join(touched.where("dropped"), list(_ROW_KEY), "left_anti")
+    return stack(sift(keyed, "row_hash", sieve, passing=False), kept).select("row.*")

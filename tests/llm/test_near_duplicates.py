@@ -106,6 +106,29 @@ def test_work_on_close_copies_and_on_boilerplate_is_linear(spark, monkeypatch):
     assert seats[0] < 3000
 
 
+def templated(size: int) -> list[str]:
+    """Texts from one template of 150 words, with 13 slots of three values each."""
+    fillings = np.random.default_rng(size).integers(3, size=(size, 13))
+    slots = [dict(zip(range(8, 150, 11), filling)) for filling in fillings]
+    return [" ".join(f"{w}{own.get(n, '')}" for n, w in enumerate(prose(7, 150))) for own in slots]
+
+
+def test_a_family_from_one_template_is_connected_in_linear_work(spark, monkeypatch):
+    links_in, seats = near_duplicates._links_in, []
+
+    def counted_links(tiles, *arguments):
+        seats[-1] += tiles.count()
+        return links_in(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links_in", counted_links)
+    for size in (2000, 1000):
+        seats.append(0)
+        docs = documents(spark, enumerate(templated(size)))
+        found = rows(near_duplicate_groups(docs))
+    assert found == by_brute_force(templated(1000))
+    assert seats[0] <= 2.5 * seats[1] and seats[0] <= 6 * 2000
+
+
 def test_null_and_repeated_ids_leave_one_row_of_each_group(spark):
     a, b, c = (text_of(seed, 40) for seed in range(3))
     given = [(7, a), (7, a), (9, a + " x"), (None, a), (None, b), (7, c), (8, None), (9, "")]
