@@ -1,8 +1,9 @@
 """What the markup of a page says is not its article.
 
 Density cannot tell an advert or a reader's comment from a paragraph, so tags and roles decide
-first. A class or id decides only if it says nothing else than furniture, as ``cookie-bar`` does. One
-word of a longer name, as in ``related-work``, only makes an element doubtful, and density decides.
+first. A class or id decides only if it says nothing else than furniture, as ``cookie-bar`` does.
+One word of a longer name, as in ``related-work``, only makes an element doubtful, and density
+decides.
 """
 
 from __future__ import annotations
@@ -19,25 +20,26 @@ NEVER_CONTENT = names(
     "select textarea button nav aside footer menu dialog"
 )
 _ROLES = names(
-    "navigation menu menubar banner contentinfo complementary search alert dialog alertdialog comment"
+    "navigation menu menubar banner contentinfo complementary search alert dialog alertdialog "
+    "comment"
 )
 
 # Words in names: of furniture that consists of text, of furniture that consists of links, of
 # articles, and those that only tell the shape or place of something.
 _TEXT_FURNITURE = names(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner masthead "
-    "footer copyright sidebar aside newsletter subscribe signup notice cookie cookies consent popup "
-    "modal dialog comment comments commentlist reply replies kommentar kommentare commentaire "
-    "commentaires comentario comentarios"
+    "footer copyright sidebar aside newsletter subscribe signup notice cookie cookies consent "
+    "popup modal dialog comment comments commentlist reply replies kommentar kommentare "
+    "commentaire commentaires comentario comentarios"
 )
 _LINK_FURNITURE = names(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination widget related share social"
 )
 _ARTICLE = names("article entry post story")
 _LAYOUT = _ARTICLE | names(
-    "area bar block body bottom box col column container content form header inline inner item left "
-    "list main outer page panel primary reader right secondary section site slot text thread title "
-    "top unit user wrap wrapper"
+    "area bar block body bottom box col column container content form header inline inner item "
+    "left list main outer page panel primary reader right secondary section site slot text thread "
+    "title top unit user wrap wrapper"
 )
 _FURNITURE = _TEXT_FURNITURE | _LINK_FURNITURE
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -47,7 +49,8 @@ _UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _DISCUSSION = re.compile(
     r"[\d\W]*((reader|user)s?'? )?"
     r"(comments?|replies|responses|leave a (reply|comment)|(leser)?kommentare?r?|commentaires?|"
-    r"coment[aá]rios?|comment[io]|reacties?|komentarze|yorumlar|комментарии|评论|コメント|댓글)[\d\W]*",
+    r"coment[aá]rios?|comment[io]|reacties?|komentarze|yorumlar|"
+    r"комментарии|评论|コメント|댓글)[\d\W]*",
     re.IGNORECASE,
 )
 
@@ -65,12 +68,12 @@ class Progress(IntEnum):
 
 
 def progress_after(element: Element, before: int) -> int:
-    """How far the article has come once ``element`` is closed."""
+    """How far the article has come once ``element`` is closed. A new headline starts it anew."""
     if {"h1", "p"} <= element.holds and element.tag in BOXES:
         return max(before, Progress.ITS_BOX + (element.role in COMPOSITIONS))
     if element.tag == "p" and before:
         return max(before, Progress.TEXT)
-    return max(before, Progress.HEADLINE * (element.tag == "h1"))
+    return Progress.HEADLINE if element.tag == "h1" else before
 
 
 def _names(element: Element) -> list[set[str]]:
@@ -101,12 +104,12 @@ def is_furniture(element: Element, in_composition: bool) -> bool:
     if tag == "header" or (tag in BOXES and any("header" in name for name in plain)):
         if not (in_composition or words.union(*_names(element.parent)) & _ARTICLE):
             return True
+    element.is_doubtful = not words.isdisjoint(_FURNITURE)
     frames_page = MARGIN in element.holds and (tag == "form" or {"content", "sidebar"} <= words)
     if frames_page or "main" in element.holds or {"h1", "p"} <= element.holds:
         return False
     if "sidebar" in words:
         element.parent.holds.add(MARGIN)
-    element.is_doubtful = not words.isdisjoint(_FURNITURE)
     return tag == "form" or any(name & _TEXT_FURNITURE for name in plain)
 
 
@@ -137,7 +140,8 @@ def _threads(children: list[Element]) -> list[Element]:
         is_late = box.characters and box.progress >= Progress.TEXT
         if is_late and (box.role in ("div", "article") or is_item):
             kinds[box.tag, *(box.attributes.get("class") or "").split()[:1]].append(box)
-    return [box for row in kinds.values() if len(row) > 1 and all(map(_is_post, row)) for box in row]
+    rows = (row for row in kinds.values() if len(row) > 1 and all(map(_is_post, row)))
+    return [box for row in rows for box in row]
 
 
 def _discussion(children: list[Element]) -> list[Element]:

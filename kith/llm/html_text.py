@@ -5,8 +5,8 @@ says so, and a density sum over its children. The box with the largest sum is th
 article, and the lowest density on the path from it to the body is the threshold. From the body
 down, every subtree that reaches the threshold has its own largest sum marked.
 
-An article is in one piece: it runs from its headline through the marked subtrees. So headings, short
-lists and tables among them stay however sparse they are, while sparse boxes of links go.
+An article is in one piece: it runs from its headline through the marked subtrees. So headings,
+short lists and tables among them stay however sparse they are, while sparse boxes of links go.
 """
 
 from __future__ import annotations
@@ -187,7 +187,7 @@ class _Article:
 
 
 def main_text(html: str | None) -> str:
-    """The article of one page, a line per block. Headings that head nothing are left off its end."""
+    """The article of one page, a line per block. Headings at its very end are left off."""
     lines = [line for line in _Article(Densities(parse_page(html or ""))).lines() if line[0]]
     end = max((n for n, (_, is_heading) in enumerate(lines, 1) if not is_heading), default=None)
     return "\n".join(text for text, _ in lines[:end])

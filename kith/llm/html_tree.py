@@ -75,8 +75,9 @@ class _TreeBuilder(HTMLParser):
             if is_syntax or not is_furniture(element, self._compositions > 0):
                 parent.children.append(element)
                 self._progress = progress_after(element, self._progress)
-            elif element.tag in BLOCKS:
-                parent.children.append(Element("br", parent))
+            else:
+                parent.children += [Element("br", parent)] * (element.tag in BLOCKS)
+                self._progress = element.progress
 
 
 def _completed(element: Element) -> Element:
