@@ -8,16 +8,16 @@ from kith.llm.tables import literal_table
 
 # The SPDX identifiers of common licences.
 _IDENTIFIERS = (
-    "0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 "
-    "CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 "
-    "MIT MIT-0 MPL-2.0 OFL-1.1 Unlicense Zlib"
+    "0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 "
+    "CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-3.0 ISC "
+    "LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-2.0 OFL-1.1 Unlicense Zlib"
 ).split()
 
 # The standard header of the GNU licences, and each one's identifier, name and version.
 _GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
-    "Public License as published by the Free Software Foundation, either version {} of the License, "
-    "or (at your option) any later version."
+    "Public License as published by the Free Software Foundation, either version {} of the "
+    "License, or (at your option) any later version."
 )
 _GNU_LICENSES = (
     ("GPL-2.0", "General", "2"),
@@ -34,10 +34,10 @@ _BSD_GRANT = (
     "permitted provided that the following conditions are met"
 )
 _BSD_CLAUSES = (
-    "Redistributions of source code must retain the above copyright notice, this list of conditions "
-    "and the following disclaimer. Redistributions in binary form must reproduce the above "
-    "copyright notice, this list of conditions and the following disclaimer in the documentation "
-    "and/or other materials provided with the distribution."
+    "Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
 )
 _BSD_THIRD_CLAUSE = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "

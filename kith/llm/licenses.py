@@ -127,7 +127,8 @@ def _retrieved(known: DataFrame, templates: DataFrame, containment: float) -> Da
     banded = windows.select("window").distinct().selectExpr("window", bands)
     keyed = banded.selectExpr("window", f"{_band_key('window')} AS band_key")
     colliding = lookup(keyed, _template_index(templates, bands_by_size), "band_key", "inner")
-    found = lookup(windows, colliding.select("window", "template_key").distinct(), "window", "inner")
+    retrieved = colliding.select("window", "template_key").distinct()
+    found = lookup(windows, retrieved, "window", "inner")
     return found.select("doc_key", "template_key").distinct()
 
 
@@ -186,7 +187,8 @@ def identify_licenses(
     match with most shared shingles, then the highest containment, then the first name, and a match
     that gets none is left out. So is a ``FALLBACK`` match beside any other licence.
     """
-    shared = _matches(docs, templates, containment, width).selectExpr("*", "explode(shared) shingle")
+    matches = _matches(docs, templates, containment, width)
+    shared = matches.selectExpr("*", "explode(shared) AS shingle")
     best = f"min(struct(-shared_shingles, -containment, {', '.join(_MATCH[1:])}))"
     credited = grouped(shared, ["doc_id", "shingle"], match=best)
     granted = f"filter(matches, it -> NOT it.license <=> '{FALLBACK}')"

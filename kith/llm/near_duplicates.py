@@ -221,8 +221,8 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _links_in(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    seated = tiles.join(sets, "set_no").groupBy("tile")
-    return seated.applyInArrow(lambda tile: _spanning_links(tile, percent), "set_no long, home long")
+    seated, schema = tiles.join(sets, "set_no"), "set_no bigint, home bigint"
+    return seated.groupBy("tile").applyInArrow(lambda tile: _spanning_links(tile, percent), schema)
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:

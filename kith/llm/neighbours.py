@@ -44,7 +44,6 @@ _SHARD_COMPONENTS = 1 << 22
 _COMPONENTS_AT_ONCE = 1 << 16
 _SCORES_AT_ONCE = 1 << 21
 _FOUND = "query bigint, vec_id bigint, score double"
-_NEAREST_FIRST = "-score", "vec_id"
 
 
 def _matrix(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -114,7 +113,7 @@ def _sample(hashed: DataFrame, size: int, most: int) -> DataFrame:
 
 def _best(found: DataFrame, asker: str, k: int) -> DataFrame:
     scored = grouped(found, [asker, "vec_id"], score="max(score)")
-    return top_k_per_group(scored, [asker], list(map(F.expr, _NEAREST_FIRST)), k)
+    return top_k_per_group(scored, [asker], [F.desc("score"), "vec_id"], k)
 
 
 def _true_neighbours(index: DataFrame, probes: DataFrame, k: int) -> pa.Table:
@@ -184,7 +183,8 @@ def _router(
         # With so many entries, some tree has k distinct ids in its range.
         wanted = k * trees * np.unique(own["vec_id"], return_counts=True)[1].max()
         if pairs:
-            needs = directory.entries_to_reach(_matrix(pairs["keys"]).T, _matrix(pairs["targets"]).T)
+            keys, targets = (_matrix(pairs[side]).T for side in ("keys", "targets"))
+            needs = directory.entries_to_reach(keys, targets)
             wanted = max(wanted, np.quantile(needs, recall, method="higher"))
         forests[length] = directory, wanted if recall < 1 else math.inf
     return _Router(forests, trees)

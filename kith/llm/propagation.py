@@ -61,8 +61,8 @@ def _laid_out(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
 def hop(edges: DataFrame, wave: DataFrame) -> DataFrame:
     """The next wave, over edges that are partitioned by ``node, part``."""
     sent = wave.selectExpr("node", "explode(sequence(0L, parts - 1)) AS part", "weight")
-    arriving = edges.join(sent, ["node", "part"])
-    return grouped(arriving, ["onward AS node", "parts"], weight="sum(weight * share)", settled="0D")
+    arriving, receiver = edges.join(sent, ["node", "part"]), ["onward AS node", "parts"]
+    return grouped(arriving, receiver, weight="sum(weight * share)", settled="0D")
 
 
 def _mixed(waves: DataFrame, mix: np.ndarray) -> _Wave:
@@ -80,14 +80,12 @@ def _jump(waves: list[_Wave]) -> _Wave:
     numbers = range(len(waves))
     apart = (wave.table.withColumnRenamed("weight", f"wave{n}") for n, wave in enumerate(waves))
     sums = {f"wave{n}": f"coalesce(sum(wave{n}), 0)" for n in numbers}
+    pairs = combinations_with_replacement(numbers, 2)
     side_by_side, products = save_measured(
         grouped(stack(*apart), ["node", "parts"], settled="sum(settled)", **sums),
-        **{
-            f"product{a}_{b}": f"sum(if(parts > 0, wave{a} * wave{b}, 0))"
-            for a, b in combinations_with_replacement(numbers, 2)
-        },
+        **{f"dot{a}_{b}": f"sum(if(parts > 0, wave{a} * wave{b}, 0))" for a, b in pairs},
     )
-    gram = np.array([[products[f"product{min(a, b)}_{max(a, b)}"] for a in numbers] for b in numbers])
+    gram = np.array([[products[f"dot{min(a, b)}_{max(a, b)}"] for a in numbers] for b in numbers])
     scale = np.diag(gram) ** -0.5
     steadied = gram * np.outer(scale, scale) + 1e-12 * np.eye(len(gram))
     mix = scale * np.linalg.solve(steadied, scale)
@@ -110,7 +108,8 @@ def personalised_pagerank(
     together are under ``error``, however many seeds there are.
     """
     edges, size = save_counted(edges)
-    nodes = save(grouped(edges, "node", total="sum(weight)", parts=f"ceil(count(*) / {part_edges})"))
+    parts = f"ceil(count(*) / {part_edges})"
+    nodes = save(grouped(edges, "node", total="sum(weight)", parts=parts))
     edges = save(_laid_out(edges, nodes, damping), replacing=edges)
     placed = edges.repartition(math.ceil(size / part_edges) or 1, "node", "part").persist()
     try:

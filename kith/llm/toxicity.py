@@ -282,9 +282,9 @@ def score_toxicity(
 ) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``docs``, from all of its ``text``.
 
-    Appending words to a text never lowers its score. A null or empty text scores like any text without
-    a telling term, below one half. A score equal to the threshold predicts 1. Repeated rows and null
-    ids are scored like any other, an empty table gives no rows, and nothing is shuffled.
+    Appending words to a text never lowers its score. A null or empty text scores like any text
+    without a telling term, below one half. A score equal to the threshold predicts 1. Repeated rows
+    and null ids are scored like any other, an empty table gives no rows, and nothing is shuffled.
     """
     return classify(docs, model, threshold)
 

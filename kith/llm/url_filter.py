@@ -105,7 +105,8 @@ def host_links(pages: DataFrame, reprint_weight: float = 1.0) -> DataFrame:
     outlines = save(_addressed(pages, *columns).drop("page_id").where("host != ''"))
     votes = outlines.selectExpr("host", "explode(targets) AS target", "1D AS votes")
     if reprint_weight:
-        votes = stack(votes, _reprints(outlines).withColumn("votes", F.col("votes") * reprint_weight))
+        reprints = _reprints(outlines).withColumn("votes", F.col("votes") * reprint_weight)
+        votes = stack(votes, reprints)
     links = grouped(votes.where("host != target"), ["host", "target"], votes="sum(votes)")
     sized = lookup(links, grouped(outlines, "host", pages="count(*)"), "host", "inner")
     return sized.selectExpr("host AS source", "target", "votes / pages AS weight")
@@ -121,8 +122,8 @@ def seeds_from_rules(ruled: DataFrame) -> DataFrame:
 def seeds_from_names(hosts: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
     """``host, trusted``: as blocked, the ``hosts`` with one of these words in their name."""
     words = F.lit(list(blocked_words)).cast("array<string>")
-    named = hosts.select("host").distinct().where(F.arrays_overlap(F.split("host", "[^a-z]+"), words))
-    return named.selectExpr("host", "false AS trusted")
+    named = hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), words))
+    return named.selectExpr("host", "false AS trusted").distinct()
 
 
 def host_reputation(
@@ -158,10 +159,8 @@ def host_reputation(
     start = own.selectExpr("if(own, '+', '-') || host AS node", "1D AS weight")
     ranks = personalised_pagerank(edges, start, damping, tolerance * threshold).scores
     sides = ranks.selectExpr("substr(node, 2) AS host", "left(node, 1) AS side", "score")
-    total = "sum(if(side = '{}', score, 0))"
-    scores = grouped(
-        stack(sides, own), "host", trust=total.format("+"), distrust=total.format("-"), own="max(own)"
-    )
+    trust, distrust = (f"sum(if(side = '{side}', score, 0))" for side in "+-")
+    scores = grouped(stack(sides, own), "host", trust=trust, distrust=distrust, own="max(own)")
     allowed = f"coalesce(own, distrust < {threshold}D OR distrust <= trust)"
     judged = save(scores.selectExpr("*", f"if({allowed}, 'allow', 'block') AS verdict").drop("own"))
     discard(own, ranks)

@@ -114,7 +114,8 @@ def test_clean_words_around_a_toxic_text_do_not_hide_it(spark):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = queries.toxicity_model(docs, labels)
     held_out = docs.join(labels.where(queries.TOXICITY_HELD_OUT), "doc_id").orderBy("doc_id")
-    clean, toxic = (held_out.where(f"toxic = {n}").toArrow()["text"].combine_chunks() for n in (0, 1))
+    sides = (held_out.where(f"toxic = {label}").toArrow() for label in (0, 1))
+    clean, toxic = (side["text"].combine_chunks() for side in sides)
     caught = toxic.filter(model.score(toxic) >= 0.5).to_pylist()
     filler = " ".join(clean.filter(model.score(clean) < 0.5).to_pylist()).split()
     assert (model.score(clean) >= 0.5).sum() <= 2

@@ -96,14 +96,15 @@ def test_a_large_table_of_templates_is_joined_without_any_python(spark, tmp_path
     with configured(spark, NO_BROADCAST):
         found = license_matches(spark, str(tmp_path))
         assert rows(found) == expected and 15 < len(expected) < 30
-    assert not re.search("Python|Arrow|RDD|Cartesian|INSET", "".join([*plans, executed_plan(found)]))
+    plans.append(executed_plan(found))
+    assert not re.search("Python|Arrow|RDD|Cartesian|INSET", "".join(plans))
 
 
 def test_the_most_specific_wording_names_the_licence(spark):
     gnu = (
-        "This program is free software: you can redistribute it and/or modify\n# it under the terms "
-        "of the GNU {}General Public License as published by\n# the Free Software Foundation, either "
-        "version {} of the License, or\n# (at your option) any later version."
+        "This program is free software: you can redistribute it and/or modify\n# it under the "
+        "terms of the GNU {}General Public License as published by\n# the Free Software "
+        "Foundation, either version {} of the License, or\n# (at your option) any later version."
     ).format
     bsd = {name: text for name, kind, text in NOTICES if kind == "header"}
     cases = [

@@ -53,6 +53,22 @@ def test_the_whole_run_encodes_the_clean_documents(spark, tmp_path):
     assert found == [(n, true_ids(text), len(true_ids(text))) for n, text in CLEAN.items()]
 
 
+def test_the_later_stages_on_nulls_ties_and_clashing_columns(spark, tmp_path):
+    item, words = prose(9001, 8), prose(9002, 8)
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(0, " ".join(item))])
+    benchmark.write.parquet(table_path(str(tmp_path), "benchmark"))
+    # Seven of eight words are three of four shingles: exactly the threshold of both filters.
+    ties = [(5, " ".join(words[:7])), (6, " ".join(item[:7]))]
+    staying = [(None, "no id"), (1, None), (2, ""), (3, ""), (4, " ".join(words))]
+    given = documents(spark, [*staying, *ties, staying[-1]])
+    docs = with_clashes(given, "token_ids", "n_tokens", "row_hash", "_word")
+    for (_, stage), left in zip(corpus_pipeline.STAGES[2:], (ties[1:], [])):
+        docs = save(stage(spark, docs, str(tmp_path)))
+        assert rows(docs.select("doc_id", "text")) == [*staying, *left]
+    encoded = [(n, ids, len(ids)) for n, text in staying for ids in [true_ids(text or "")]]
+    assert rows(corpus_pipeline.encode(spark, docs, str(tmp_path))) == encoded
+
+
 def test_an_empty_table_stays_empty_in_every_stage(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), small_dir).isEmpty()

@@ -85,7 +85,7 @@ def test_the_sample_pages_follow_the_rules_and_a_dense_solution(spark, medium_di
 
 
 @pytest.mark.parametrize("numbering", [1, -1])
-def test_seeds_from_a_table_expose_a_link_farm_however_pages_are_numbered(spark, tmp_path, numbering):
+def test_given_seeds_expose_a_link_farm_however_pages_are_numbered(spark, tmp_path, numbering):
     rng, pages = np.random.default_rng(2), []
     for n in range(400):
         host = n % 40
@@ -117,7 +117,8 @@ def test_odd_addresses_and_rules(spark):
 def test_trust_and_distrust_solve_the_pagerank_equations(spark):
     linked = np.random.default_rng(1).random((30, 30)) < 0.1
     given = [(f"h{a}", f"h{b}", weight) for a, b in np.argwhere(linked) for weight in (1, 0.5, 1)]
-    given += [("h0", None, 1), ("", "h2", 1), *(("h0", "h9", w) for w in (None, -1, np.nan, np.inf))]
+    given += [("h0", None, 1), ("", "h2", 1)]
+    given += [("h0", "h9", weight) for weight in (None, -1, np.nan, np.inf)]
     seeds = [("h0", True), ("h1", True), ("h2", False), ("h2", True), (None, True), ("h4", None)]
     tables = frame(spark, LINKS, given), frame(spark, SEEDS, seeds)
     found = url_filter.host_reputation(*tables, damping=0.5, tolerance=1e-4)
@@ -166,7 +167,8 @@ def judged(spark, given: list[tuple]) -> dict:
     pages = with_clashes(frame(spark, PAGES, given), "source", "target", "article", "trust")
     rules = frame(spark, RULES, [("allow", "good.test", "/"), ("block", "bad.test", "/")])
     by_rule = url_filter.apply_rules(pages, rules)
-    seeds = url_filter.seeds_from_rules(by_rule).union(url_filter.seeds_from_names(by_rule, ["spam"]))
+    by_name = url_filter.seeds_from_names(by_rule, ["spam"])
+    seeds = url_filter.seeds_from_rules(by_rule).union(by_name)
     reputation = url_filter.host_reputation(url_filter.host_links(pages), seeds)
     return dict(url_filter.judge_urls(by_rule, reputation).select("host", "verdict").collect())
 
