@@ -1,33 +1,47 @@
 """Shards of nearly equal size that keep most friendships inside one shard.
 
 Users are lined up so that every community, on every level, stands together, and the line is cut
-into equal parts (Aydin, Bateni and Mirrokni, 2016). Balanced label propagation (Ugander and
-Backstrom, 2013) then moves users towards their friends, under quotas that keep the size limit.
-Only counts per pair of shards leave the executors.
+into equal parts (Aydin, Bateni and Mirrokni, 2016). The cut is refined level by level: whole
+communities move first, from the coarsest down, and then single users.
+
+Balanced label propagation (Ugander and Backstrom, 2013) makes the moves that gain at once.
+Annealing finds those that must lose first. For each of its rounds the shards are split into two
+sides, since a friendship across the sides is cut whatever moves within them, and each side into
+blocks of bounded size. Only counts per pair of shards leave the executors.
 """
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections import Counter
 from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import accumulate, count
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.functions.hashing import hash_fraction
-from kith.operators.joins import lookup, lookup_user
-from kith.operators.links import both_ways, friendships
+from kith.operators.joins import lookup, lookup_ends, lookup_user
+from kith.operators.links import PAIR, both_ways, friendships
 from kith.operators.ranking import with_ordinal
-from kith.operators.relational import grouped
+from kith.operators.relational import grouped, stack
+from kith.operators.timeline import ID_SLICES, look_back
+from kith.plans.communities.annealing import Block, anneal
 from kith.plans.communities.modularity import modularity_communities
+from kith.shipping import ship_library
 from kith.sources import files
 from kith.sources.scratch import discard, save, save_alone, save_measured
 from kith.sources.tables import read_links
 
 SHARDS = 16
 SLACK_PERCENT = 5
+LOCAL_SHARE = 0.55
 
 # If all moved at once, friends would swap places for ever.
 MOVING_SHARE = 0.7
@@ -35,18 +49,40 @@ MOVING_SHARE = 0.7
 # Sweeps end once so many in a row have made less than this share of the friendships local.
 MIN_GAIN, PATIENCE = 0.002, 2
 
+# Communities only give the start, and a round of annealing costs several sweeps. So they must gain
+# more to go on, the latter once the share is reached.
+WORTHWHILE_GAIN = 0.02
+HEAT, STEPS = 0.7, 400
+
+# Short of the share, a search that has stalled is warmed up again so often, to cool more slowly.
+RESTARTS = 2
+
+# A block has about so many links, in strips from all along the line and so from all shards.
+BLOCK_LINKS, BLOCK_STRIPS = 200_000, 64
+
 _MOVE = ["shard", "wish"]
 _Move = tuple[int, int]
 
 
-def _cut_line(rows: DataFrame, shards: int) -> DataFrame:
-    """``user_id, shard`` in parts whose sizes differ by one at most."""
+class _Rated(NamedTuple):
+    """A saved table of ``_wishes``, and the share of all friendships that is local in it."""
+
+    wishes: DataFrame
+    share: float
+
+    def placed(self) -> DataFrame:
+        return self.wishes.select("user_id", "shard")
+
+
+def _line(arcs: DataFrame) -> DataFrame:
+    """Each user's ``place``, the ``links_before`` it, and their ``communities``, coarsest first."""
     ancestry = "sort_array(collect_list(struct(level, community_size, community_id)), false)"
-    users, sums = save_measured(
-        grouped(modularity_communities(rows), "user_id", ancestry=ancestry), users="count(*)"
+    users = grouped(modularity_communities(arcs, WORTHWHILE_GAIN), "user_id", ancestry=ancestry)
+    users = save(users.join(grouped(arcs, "user_id", links="count(*)"), "user_id"))
+    line = with_ordinal(users, ["ancestry", "user_id"], "place").selectExpr(
+        "user_id", "ancestry.community_id AS communities", "place", "links", "0 AS line"
     )
-    line = with_ordinal(users, ["ancestry", "user_id"], "place")
-    return line.selectExpr("user_id", f"int(place * {shards} DIV {sums['users'] or 1}) AS shard")
+    return look_back(line, ["line"], "place", ["links"], slices=ID_SLICES).drop("line")
 
 
 def _wishes(arcs: DataFrame, placed: DataFrame, seed: int) -> DataFrame:
@@ -103,42 +139,156 @@ def _moved(wishes: DataFrame, limit: int) -> DataFrame:
     return movers.unionByName(wishes.where("shard = wish").select("user_id", "shard"))
 
 
-def _refined(arcs: DataFrame, placed: DataFrame, limit: int) -> DataFrame:
-    """The best assignment that sweeps from ``placed`` come by."""
-    best, best_share, idle = None, -1.0, 0
-    for sweep in count():
-        wishes, sums = save_measured(
-            _wishes(arcs, placed, seed=sweep),
-            replacing=placed,
-            share="coalesce(sum(local_friends) / sum(friend_count), 1)",
-        )
-        idle = idle + 1 if sums["share"] < best_share + MIN_GAIN else 0
-        if sums["share"] > best_share:
-            discard(best)
-            best, best_share = wishes, sums["share"]
-        if idle == PATIENCE or best_share == 1:
-            return best.drop("wish", "gain")
-        spent = None if wishes is best else wishes
-        placed = save_alone(arcs.sparkSession, lambda: _moved(wishes, limit), replacing=spent)
+def _rated(arcs: DataFrame, placed: DataFrame, seed: int = 0) -> _Rated:
+    share = "coalesce(sum(local_friends) / sum(friend_count), 1)"
+    wishes, sums = save_measured(_wishes(arcs, placed, seed), replacing=placed, share=share)
+    return _Rated(wishes, sums["share"])
+
+
+def _propagated(arcs: DataFrame, best: _Rated, limit: int) -> _Rated:
+    """The best assignment that sweeps of label propagation come by."""
+    current, idle = best, 0
+    for sweep in count(1):
+        if idle == PATIENCE or best.share == 1:
+            return best
+        spent = None if current is best else current.wishes
+        placed = save_alone(arcs.sparkSession, lambda: _moved(current.wishes, limit), spent)
+        current = _rated(arcs, placed, sweep)
+        idle = idle + 1 if current.share < best.share + MIN_GAIN else 0
+        if current.share > best.share:
+            discard(best.wishes)
+            best = current
+
+
+def _as_block(rows: pa.Table, shards: int) -> tuple[np.ndarray, Block]:
+    """The nodes, from the rows that have a size, and their ties, from the other rows."""
+
+    def columns(condition: pc.Expression, *names: str) -> list[np.ndarray]:
+        chosen = rows.filter(condition).sort_by("node")
+        return [chosen[name].to_numpy() for name in ("node", *names)]
+
+    nodes, sizes, homes = columns(pc.field("size").is_valid(), "size", "shard")
+    outside = np.zeros((len(nodes), shards))
+    own, there, weights = columns(pc.field("there").is_valid(), "there", "weight")
+    outside[np.searchsorted(nodes, own), there] = weights
+    *ends, weights = columns(pc.field("other").is_valid(), "other", "weight")
+    return nodes, Block(sizes, homes, outside, *np.searchsorted(nodes, ends), weights)
+
+
+@dataclass
+class _Annealer:
+    """Runs rounds of annealing, each with other sides and other chances than the one before."""
+
+    arcs: DataFrame
+    line: DataFrame
+    shards: int
+    limit: int
+    blocks: int
+    strip_links: int
+    rounds: int = 0
+
+    def _blocks(self, located: DataFrame) -> DataFrame:
+        """A row per node, per tie within a block, and per node and shard for the other ties."""
+        ends = lookup_ends(self.arcs.toDF(*PAIR), located, "inner").where("node_a != node_b")
+        within = "block_a = block_b"
+        far = f"if({within}, node_b, NULL) AS other", f"if({within}, NULL, shard_b) AS there"
+        ties = grouped(ends, ["block_a AS block", "node_a AS node", *far], weight="count(*)")
+        return stack(grouped(located, ["block", "node", "shard"], size="count(*)"), ties)
+
+    def round(self, start: _Rated, unit: str = "user_id", effort: int = 1) -> _Rated:
+        """Anneal the nodes that are made of all users with one ``unit`` in one shard."""
+        self.rounds += 1
+        seed, shards, blocks = self.rounds, self.shards, self.blocks
+        sides = np.random.default_rng(seed).permutation(shards) % 2 * (shards > 2)
+        room = np.full(shards, self.limit)
+        for shard, users in grouped(start.wishes, "shard", users="count(*)").collect():
+            room[shard] -= users
+        side = f"array({', '.join(map(str, sides))})[shard]"
+        block = f"links_before DIV {self.strip_links} % {blocks} * 2 + {side} AS block"
+        lined = start.placed().join(self.line, "user_id").selectExpr("*", block)
+        node = f"xxhash64({unit}, shard, block) AS node"
+        located = save(lined.selectExpr("user_id", "shard", "block", node))
+
+        def settle(rows: pa.Table) -> pa.Table:
+            number, own_side = divmod(rows["block"][0].as_py(), 2)
+            nodes, block = _as_block(rows, shards)
+            own_room = (room + (number + seed) % blocks) // blocks * (sides == own_side)
+            chances = [seed, number, own_side]
+            found = anneal(block, own_room, HEAT * effort**0.5, STEPS * effort, chances)
+            return pa.table({"node": nodes, "shard": found})
+
+        # Blocks of one side do not see each other's moves, so only some of them move in a round.
+        turns = min(blocks, 2 * effort)
+        moving = self._blocks(located).where(f"(block DIV 2 + {seed}) % {turns} = 0")
+        moved = moving.groupBy("block").applyInArrow(settle, "node bigint, shard int")
+        placed = lookup(located, moved.toDF("node", "moved"), "node")
+        placed = placed.selectExpr("user_id", "coalesce(moved, shard) AS shard")
+        return _rated(self.arcs, save(placed, replacing=located), seed)
+
+    def improved(self, start: _Rated, unit: str = "user_id", effort: int = 1) -> _Rated:
+        """The result of a round, or ``start`` if that is no worse."""
+        worse, better = sorted([self.round(start, unit, effort), start], key=lambda it: it.share)
+        discard(worse.wishes)
+        return better
+
+    def searched(self, best: _Rated, wanted: float) -> _Rated:
+        """Anneal users while it is worthwhile, and ever harder while the share is not reached."""
+        idle = restarts = 0
+        while best.share < 1 and restarts <= RESTARTS:
+            before, best = best.share, self.improved(best, effort=2**restarts)
+            if wanted <= best.share < before + WORTHWHILE_GAIN:
+                break
+            idle = idle + 1 if best.share < before + MIN_GAIN else 0
+            if idle == PATIENCE:
+                idle, restarts = 0, restarts + 1
+        return best
+
+
+def assign_shards(
+    arcs: DataFrame, shards: int, slack_percent: int, wanted: float, block_links: int = BLOCK_LINKS
+) -> DataFrame:
+    """``user_id, shard, friend_count, local_friends`` from friendships listed in both directions.
+
+    Warns if the best assignment found keeps less than the share ``wanted`` of them local.
+    """
+    spark = arcs.sparkSession
+    ship_library(spark)
+    line = save_alone(spark, lambda: _line(arcs))
+    sums = grouped(line, [], users="count(*)", links="sum(links)", levels="max(size(communities))")
+    users, links, levels = sums.fillna(0).first()
+    limit = -(-users * (100 + slack_percent) // (100 * shards))
+    blocks, strip_links = math.ceil(links / block_links), math.ceil(block_links / BLOCK_STRIPS)
+    annealer = _Annealer(arcs, line, shards, limit, blocks, strip_links)
+    best = _rated(arcs, line.selectExpr("user_id", f"int(place * {shards} DIV {users}) AS shard"))
+    for level in range(levels):
+        best = annealer.improved(best, f"communities[{level}]")
+    best = annealer.searched(_propagated(arcs, best, limit), wanted)
+    discard(line)
+    if best.share < wanted:
+        warnings.warn(f"only {best.share:.1%} of the friendships could be kept within a shard")
+    return best.wishes.drop("wish", "gain")
 
 
 def write_user_shards(
-    rows: DataFrame, path: str, shards: int = SHARDS, slack_percent: int = SLACK_PERCENT
+    rows: DataFrame,
+    path: str,
+    shards: int = SHARDS,
+    slack_percent: int = SLACK_PERCENT,
+    local_share: float = LOCAL_SHARE,
 ) -> DataFrame:
     """Write all friends of each user, as ``user_id, friend_id``, to the folder ``shard=N``.
 
-    No shard holds more users than an equal part plus ``slack_percent``, rounded up. A hub's friends
-    may span several files of its folder. Returns ``user_id, shard, friend_count, local_friends``
-    for everybody with a friend.
+    No shard holds more users than an equal part plus ``slack_percent``, rounded up. The search goes
+    on until ``local_share`` of the friendships are local, and warns if it has to give up. A hub's
+    friends may span several files of its folder. Returns ``user_id, shard, friend_count,
+    local_friends`` for everybody with a friend.
     """
     if shards < 1 or slack_percent < 0:
         raise ValueError("there must be a shard, and the slack cannot be negative")
     spark = rows.sparkSession
     files.require_absent(spark, path)
     arcs = save(both_ways(friendships(rows)))
-    placed = save_alone(spark, lambda: _cut_line(arcs, shards))
-    limit = -(-placed.count() * (100 + slack_percent) // (100 * shards))
-    assigned = _refined(arcs, placed, limit)
+    assigned = assign_shards(arcs, shards, slack_percent, local_share)
     stored = lookup(arcs, assigned.select("user_id", "shard"), "user_id", "inner")
     stored.orderBy("shard", "user_id", "friend_id").write.partitionBy("shard").parquet(path)
     files.mark_complete(spark, path)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kith.plans.communities.shards import quotas, shard_users, write_user_shards
+from kith.plans.communities.annealing import Block, anneal, granted
+from kith.plans.communities.shards import assign_shards, quotas, shard_users, write_user_shards
 from tests.support.compare import rows
 from tests.support.networks import clique, link_frame, read_rows
 
@@ -44,7 +48,46 @@ def test_shards_are_balanced_local_and_readable_alone(spark, medium_dir, tmp_pat
 
 
 def test_a_close_knit_group_is_split_to_keep_the_limit(spark, tmp_path):
-    found = rows(write_user_shards(link_frame(spark, clique(range(20))), f"{tmp_path}/shards", 4))
+    links = link_frame(spark, clique(range(20)))
+    with pytest.warns(UserWarning, match="of the friendships"):
+        found = rows(write_user_shards(links, f"{tmp_path}/shards", 4))
     sizes = Counter(shard for _, shard, *_ in found)
     assert max(sizes.values()) <= 6
     assert [row[2:] for row in found] == [(19, sizes[row[1]] - 1) for row in found]
+
+
+@given(st.lists(st.tuples(st.integers(1, 9), MOVES, st.integers(-5, 5)), min_size=1), MOVES)
+def test_granted_wishes_never_overfill_a_shard(nodes, room):
+    sizes, moves, gains = map(np.array, zip(*nodes))
+    limits = np.bincount(moves[:, 0], sizes, 4) + [*room, 0, 0]
+    found = granted(sizes, *moves.T, gains, limits)
+    assert (np.bincount(found, sizes, 4) <= limits).all() and (moves.T == found).any(axis=0).all()
+
+
+def test_annealing_swaps_groups_between_full_shards_although_each_move_loses():
+    # Four triangles. The first belongs with the third and the second with the fourth.
+    ties = [(a, b) for a in range(12) for b in range(12) if a != b and a // 3 == b // 3]
+    sources, targets = np.array(ties + [(a, (a + 6) % 12) for a in range(12)]).T
+    start = np.arange(12) // 6
+    block = Block(np.ones(12, int), start, np.zeros((12, 2)), sources, targets, np.ones(36))
+    found = anneal(block, np.zeros(2), heat=1.5, steps=400, seed=[1])
+    assert (found[sources] == found[targets]).all() and found.sum() == 6
+
+
+def planted(seed: int, within: int, across: int) -> list[tuple[int, int]]:
+    """Random friendships among 3,200 ids, so many within and across the groups ``id % 16``."""
+    rng, pairs = random.Random(seed), set()
+    while len(pairs) < within + across:
+        a, b = sorted(rng.sample(range(3200), 2))
+        if (a % 16 == b % 16) == (len(pairs) < within):
+            pairs.add((a, b))
+    return [link for a, b in pairs for link in ((a, b), (b, a))]
+
+
+@pytest.mark.parametrize(("seed", "within", "block_links"), [(1, 4800, 10**6), (2, 5600, 4000)])
+def test_faint_groups_are_found_also_across_blocks(spark, seed, within, block_links):
+    arcs = planted(seed, within, 8000 - within)
+    links = link_frame(spark, arcs).select("user_id", "friend_id")
+    shard = {row[0]: row[1] for row in rows(assign_shards(links, 16, 5, 0.55, block_links))}
+    assert max(Counter(shard.values()).values()) <= -(-105 * len(shard) // 1600)
+    assert sum(shard[a] == shard[b] for a, b in arcs) >= 0.55 * len(arcs)
