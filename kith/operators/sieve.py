@@ -1,7 +1,7 @@
 """Turning rows away before a join, by a bitmap of the hashes of the other side's keys.
 
-The bitmap has the same size however many keys there are, so it is always safe to broadcast. It never
-turns away a row that has a match. The more keys, the more other rows it lets through.
+The bitmap has the same size however many keys there are, so it is always safe to broadcast. It
+never turns away a row that has a match. The more keys, the more other rows it lets through.
 """
 
 from __future__ import annotations
