@@ -55,7 +55,7 @@ GRADIENT_TASKS = 16
 _FIRST_BIAS, _HIGHEST_BIAS = -4.0, -1.0
 _FIRST_STEP, _LONGEST_STEP = 0.15, 1.0
 _PENALTY = 4.0
-_SLICES_PER_TALLY = 32
+_SLICES_PER_TALLY = 8
 
 
 def _terms(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
