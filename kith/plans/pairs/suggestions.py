@@ -5,8 +5,11 @@ who share only hubs, take the *club* of all who are friends with each of those h
 share at least as many friends, and ties go to the smaller id. So only the first k members whom a
 user does not list yet can reach that user's top k. Every candidate then gets its exact count.
 
-A user with h hubs is in up to 2^h clubs, so clubs are formed only around users with few. The
-others, *collectors*, join those clubs too, but are paired directly with each other.
+Clubs are read from those of most hubs down. Whoever is still unseen shares no more hubs than the
+next clubs have, so a user stops as soon as k mates beat that bound.
+
+A user with h hubs is in up to 2^h clubs. Those for whom that is more work than meeting their like
+at each hub are *collectors*: they join the others' clubs, but are paired directly with each other.
 """
 
 from __future__ import annotations
@@ -17,14 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.operators.joins import lookup, lookup_user, tiled_join, with_group_size
-from kith.operators.links import LINK, PAIR, both_ways, distinct_links, pair_of, reverse
+from kith.operators.links import (
+    LINK,
+    PAIR,
+    both_ways,
+    distinct_links,
+    explode_links,
+    pair_of,
+    reverse,
+)
 from kith.operators.lists import FriendLists
 from kith.operators.ranking import top_k_per_group
 from kith.operators.relational import grouped, stack
 from kith.operators.timeline import ID_SLICES, look_back
 from kith.sources.scratch import read_together, save, save_counted
 
-# A user with more hubs than this among their friends is a collector.
+# Only a user with more hubs than this among their friends can be a collector.
 FEW_HUBS = 8
 
 _MEMBERSHIP = ["user_id", "club", "members"]
@@ -39,8 +50,9 @@ def _acquainted(short_lists: DataFrame) -> DataFrame:
     )
 
 
-def _clubs(fans: DataFrame, hub_lists: FriendLists) -> DataFrame:
-    """``user_id, club, members`` for each ascending array of two or more hubs with several fans.
+def _clubs(fans: DataFrame, hub_lists: FriendLists) -> list[DataFrame]:
+    """``user_id, club, members`` for the ascending arrays of two hubs with several fans, then for
+    those of three, and so on.
 
     A club is grown hub by hub for as long as it has two members, not both of them collectors.
     """
@@ -52,11 +64,12 @@ def _clubs(fans: DataFrame, hub_lists: FriendLists) -> DataFrame:
         clubs = grouped(grown, "club", members="if(every(collector), 0, count(*))")
         level, remaining = save_counted(lookup(grown, clubs.where("members > 1"), "club", "inner"))
         levels.append(level)
-    return read_together(levels[1:]).select(*_MEMBERSHIP)
+    return [level.select(*_MEMBERSHIP) for level in levels[1:-1]]
 
 
-def _first_unlisted(clubs: DataFrame, links: DataFrame, k: int) -> DataFrame:
-    """Pair each user with the ``k`` club mates they don't list who share the most hubs.
+def _first_unlisted(reading: DataFrame, clubs: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """``user_id, friend_id``: for the memberships in ``reading``, the first ``k`` or more mates in
+    ``clubs`` whom the user does not list.
 
     A user reads on in a club, in ever longer steps, until one step brings ``k`` such mates.
     """
@@ -64,7 +77,7 @@ def _first_unlisted(clubs: DataFrame, links: DataFrame, k: int) -> DataFrame:
         clubs.selectExpr("*", "1 AS ahead"), ["club"], "user_id", ["ahead"], slices=ID_SLICES
     )
     queue = save(counted.selectExpr("club", "ahead_before AS place", "user_id AS friend_id"))
-    reading, found, start = clubs, [], 0
+    found, start = [], 0
     for step in count(1):
         stop = k * 2 ** (2 * step - 1)
         places = f"explode(sequence({start}L, least(members, {stop}L) - 1)) AS place"
@@ -74,22 +87,35 @@ def _first_unlisted(clubs: DataFrame, links: DataFrame, k: int) -> DataFrame:
         unsatisfied = tallies.where(f"members > {stop} AND mates < {k}").drop("mates")
         (reading, remaining), start = save_counted(unsatisfied, replacing=reading), stop
         if not remaining:
-            break
-    best = grouped(read_together(found), LINK, hubs="max(size(club))")
-    leading = top_k_per_group(best, ["user_id"], [F.desc("hubs"), "friend_id"], k)
-    return leading.selectExpr(*pair_of())
+            return read_together(found).select(*LINK)
+
+
+def _best_mates(fans: DataFrame, hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
+    """Pair each user with the ``k`` club mates they don't list who share the most hubs."""
+    best = fans.where("false").selectExpr(*LINK, "0 AS hubs", "0 AS position")
+    for hubs, clubs in reversed(list(enumerate(_clubs(fans, hub_lists), 2))):
+        satisfied = best.where(f"position = {k}").select("user_id")
+        reading, readers = save_counted(clubs.join(satisfied, "user_id", "left_anti"))
+        if readers:
+            mates = _first_unlisted(reading, clubs, links, k).withColumn("hubs", F.lit(hubs))
+            known = grouped(stack(best, mates), LINK, hubs="max(hubs)")
+            best = save(top_k_per_group(known, ["user_id"], [F.desc("hubs"), "friend_id"], k), best)
+    return best.selectExpr(*pair_of())
 
 
 def _sharing_hubs(hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
     """The pairs that could be among either user's first ``k`` by their hubs alone."""
     sized = with_group_size(hub_lists.links(), "user_id", "hubs").where("hubs > 1")
-    fans, fan_count = save_counted(sized.selectExpr(*LINK, f"hubs > {FEW_HUBS} AS collector"))
+    sized, fan_count = save_counted(sized)
     if not fan_count:
-        return fans.selectExpr(*pair_of())
+        return sized.selectExpr(*pair_of())
+    keen = with_group_size(sized.where(f"hubs > {FEW_HUBS}"), "friend_id", "alike")
+    kinds = grouped(keen, "user_id", collector="log2(sum(alike)) < count(*)")
+    fans = save(sized.join(kinds, "user_id", "left").fillna(False), replacing=sized)
     collected = fans.where("collector").select(*LINK)
     met = tiled_join(collected.toDF("user_a", "hub"), collected.toDF("user_b", "hub"), ["hub"])
     among_collectors = met.where("user_a < user_b").select(*PAIR)
-    return stack(_first_unlisted(_clubs(fans, hub_lists), links, k), among_collectors)
+    return stack(_best_mates(fans, hub_lists, links, k), among_collectors)
 
 
 def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
@@ -98,9 +124,8 @@ def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataF
         return grouped(_acquainted(lists.ordinary()), PAIR, shared_friends="count(*)")
 
     hub_lists = FriendLists.of(reverse(lists.hub_links()))
-    ordinary_links = lists.ordinary().selectExpr("user_id", "explode(friends) AS friend_id")
     marked = grouped(
-        lookup_user(ordinary_links, hub_lists.sizes("hubs"), "friend_id"),
+        lookup_user(explode_links(lists.ordinary()), hub_lists.sizes("hubs"), "friend_id"),
         "user_id",
         friends="collect_list(struct(friend_id AS id, hubs IS NOT NULL AS is_fan))",
     )
