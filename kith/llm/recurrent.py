@@ -5,13 +5,16 @@ A token's probability is that of its class times that of the token within it, so
 small softmaxes instead of one over all ids.
 
 The cell is a GRU (Cho et al., 2014) that squashes with the softsign, which is several times cheaper
-than tanh. Logits are in bits. Many texts run side by side in *lanes*; the arrays of a window have
-one row per step and one column per lane, and the state is cleared after each end of a text.
+than tanh. Logits are in bits. Embeddings and states end in a constant 1, so that the last column of
+the matrix that reads them is its bias. Many texts run side by side in *lanes*; the arrays of a
+window have one row per step and one column per lane, and the state is cleared after each end of a
+text.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -31,7 +34,7 @@ UPDATES = 256
 
 _MIN_LANES, _MAX_LANES = 8, 512
 _SCORING_WINDOW_TOKENS = 4096
-_IMPOSSIBLE_BITS = -60
+_IMPOSSIBLE_BITS, _SAFE_BITS = -60, 64
 
 
 class Shape(NamedTuple):
@@ -50,37 +53,58 @@ class Shape(NamedTuple):
 class _Step(NamedTuple):
     """What backpropagation needs to remember of one step."""
 
+    cleared: np.ndarray
     before: np.ndarray
     gates: np.ndarray
     recalled: np.ndarray
-    proposal: np.ndarray
+    change: np.ndarray
+    squashing: np.ndarray
+
+
+class _Softmax:
+    """The odds in each column of the logits that ``compute`` makes, and one target per column."""
+
+    def __init__(self, compute: Callable[[], np.ndarray], targets: np.ndarray):
+        self._chosen = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
+        with np.errstate(over="ignore"):
+            self._raise(compute())
+        if not ((self._totals > 2.0**-_SAFE_BITS) & (self._totals < 2.0**_SAFE_BITS)).all():
+            self._raise((logits := compute()) - logits.max(axis=0))
+
+    def _raise(self, logits: np.ndarray) -> None:
+        self._logits, self._odds = logits.take(self._chosen), np.exp2(logits, out=logits)
+        self._totals = self._odds.sum(axis=0)
+
+    def bits(self) -> np.ndarray:
+        """The log probability of each target."""
+        return self._logits - np.log2(self._totals)
+
+    def errors(self, shares: np.ndarray) -> np.ndarray:
+        """The gradient of the targets' surprise, weighted by ``shares``. It uses up the odds."""
+        self._odds *= shares / self._totals
+        self._odds.ravel()[self._chosen] -= shares
+        return self._odds
 
 
 class _Prediction(NamedTuple):
-    """``bits`` is per token. ``listed`` are the tokens that are single words, class by class."""
+    """A window's tokens in the ``order`` of their classes. ``spans`` are the classes of words."""
 
-    bits: np.ndarray
-    class_errors: np.ndarray
-    word_errors: np.ndarray
-    listed: np.ndarray
+    order: np.ndarray
     spans: list[slice]
+    states: np.ndarray
+    classes: _Softmax
+    words: _Softmax
 
 
-def _softsign(values: np.ndarray) -> np.ndarray:
-    scale = np.abs(values)
-    scale += 1
-    return np.divide(values, scale, out=scale)
+def _squash(values: np.ndarray, height: float, factors: np.ndarray) -> None:
+    """Turn ``values`` into their softsign, up to ``height``, and note the ``factors`` applied."""
+    np.abs(values, out=factors)
+    factors += 1
+    values *= np.divide(height, factors, out=factors)
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per column, the log probability of its target, and the probabilities less 1 at the target."""
-    chosen = targets, np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    bits, shares = logits[chosen], np.exp2(logits, out=logits)
-    totals = shares.sum(axis=0)
-    shares *= 1 / totals
-    shares[chosen] -= 1
-    return bits - np.log2(totals), shares
+def _with_column(matrix: np.ndarray, column: np.ndarray) -> np.ndarray:
+    return np.concatenate([matrix, column[..., None]], axis=-1)
 
 
 def _lane_starts(lengths: np.ndarray) -> tuple[np.ndarray, int, int]:
@@ -103,20 +127,19 @@ class Network:
     def from_counts(cls, shape: Shape, counts: np.ndarray, dtype: type = np.float32) -> Network:
         """An untrained network, which predicts every id in proportion to its count."""
         hidden, embedding, classes, class_words = shape
-        words = counts[: shape.words].reshape(classes, class_words, 1)
-        totals = np.append(words.sum(axis=1), counts[shape.words :])[:, None]
+        words = counts[: shape.words].reshape(classes, class_words)
+        totals = np.append(words.sum(axis=1), counts[shape.words :])
+        odds = (np.maximum(mass / totals.max(), 2.0**_IMPOSSIBLE_BITS) for mass in (totals, words))
+        class_bits, word_bits = map(np.log2, odds)
         rng = np.random.default_rng(0)
         # Update gates start from half open to nearly shut, so that some units remember for long.
         shut = np.append(-np.geomspace(0.2, 20, hidden), np.zeros(2 * hidden))
         weights = {
             "embedding": rng.normal(0, 0.3, (len(counts), embedding)),
-            "input": rng.normal(0, embedding**-0.5, (3 * hidden, embedding)),
+            "input": _with_column(rng.normal(0, embedding**-0.5, (3 * hidden, embedding)), shut),
             "recurrent": rng.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
-            "bias": shut[:, None],
-            "class": np.zeros((len(totals), hidden)),
-            "class_bias": np.log2(np.maximum(totals / totals.max(), 2.0**_IMPOSSIBLE_BITS)),
-            "word": np.zeros((classes, class_words, hidden)),
-            "word_bias": np.log2(np.maximum(words / totals.max(), 2.0**_IMPOSSIBLE_BITS)),
+            "class": _with_column(np.zeros((len(totals), hidden)), class_bits),
+            "word": _with_column(np.zeros((classes, class_words, hidden)), word_bits),
         }
         return cls(shape, {name: values.astype(dtype) for name, values in weights.items()})
 
@@ -131,93 +154,104 @@ class Network:
         return Network(self.shape, weights)
 
     def fresh_state(self, lanes: int) -> np.ndarray:
-        return np.zeros((self.shape.hidden, lanes), self.weights["bias"].dtype)
-
-    def _recur(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[_Step]]:
-        """The state of every lane after every step of a window."""
-        w, hidden = self.weights, self.shape.hidden
-        driven = w["input"] @ w["embedding"].take(inputs, axis=0).transpose(0, 2, 1)
-        driven += w["bias"]
-        states, steps = np.empty((*inputs.shape, hidden), state.dtype), []
-        for drive, goes_on, after in zip(driven, (inputs != END).astype(state.dtype), states):
-            before = state * goes_on
-            recalled = w["recurrent"] @ before
-            gates = _softsign(drive[:-hidden] + recalled[:-hidden])
-            gates *= 0.5
+        return np.zeros((self.shape.hidden, lanes), self.weights["input"].dtype)
+
+    def _embed(self, inputs: np.ndarray) -> np.ndarray:
+        table = self.weights["embedding"]
+        return _with_column(table, np.ones_like(table[:, 0])).take(inputs, axis=0)
+
+    def _recur(
+        self, inputs: np.ndarray, embedded: np.ndarray, state: np.ndarray, steps: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A row with the state after each token of a window, and the lanes' last state."""
+        w, hidden, state = self.weights, self.shape.hidden, state.copy()
+        states = np.ones((*inputs.shape, hidden + 1), state.dtype)
+        for tokens, has_ended, after in zip(embedded, inputs == END, states):
+            (cleared,) = has_ended.nonzero()
+            state[:, cleared] = 0
+            drive, recalled = w["input"] @ tokens.T, w["recurrent"] @ state
+            gates, change, squashing = drive[:-hidden], drive[-hidden:], np.empty_like(drive)
+            gates += recalled[:-hidden]
+            _squash(gates, 0.5, squashing[:-hidden])
             gates += 0.5
-            proposal = _softsign(drive[-hidden:] + gates[hidden:] * recalled[-hidden:])
-            state = before + gates[:hidden] * (proposal - before)
-            after[:] = state.T
-            steps.append(_Step(before, gates, recalled[-hidden:], proposal))
-        return states, steps
+            change += gates[hidden:] * recalled[-hidden:]
+            _squash(change, 1.0, squashing[-hidden:])
+            change -= state
+            if steps is not None:
+                steps.append(_Step(cleared, state, gates, recalled[-hidden:], change, squashing))
+            state = state + gates[:hidden] * change
+            after[:, :hidden] = state.T
+        return states.reshape(-1, hidden + 1), state
 
     def _predict(self, states: np.ndarray, targets: np.ndarray) -> _Prediction:
         w, shape = self.weights, self.shape
         word_class, member = np.divmod(targets, shape.class_words)
         classes = np.where(targets < shape.words, word_class, targets - shape.words + shape.classes)
-        logits = w["class"] @ states.T
-        logits += w["class_bias"]
-        bits, class_errors = _softmax(logits, classes)
         order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(shape.classes + 1)).tolist()
-        listed, spans = order[: bounds[-1]], [slice(*span) for span in pairwise(bounds)]
-        asking = states.take(listed, axis=0)
-        parts = zip(w["word"], w["word_bias"], spans)
-        logits = np.concatenate([word @ asking[span].T + bias for word, bias, span in parts], 1)
-        word_bits, word_errors = _softmax(logits, member[listed])
-        bits[listed] += word_bits
-        return _Prediction(bits, class_errors, word_errors, listed, spans)
+        classes, states = classes.take(order), states.take(order, axis=0)
+        bounds = np.searchsorted(classes, np.arange(shape.classes + 1)).tolist()
+        spans = [slice(*span) for span in pairwise(bounds)]
+
+        def word_logits() -> np.ndarray:
+            logits = np.empty((shape.class_words, bounds[-1]), states.dtype)
+            for words, span in zip(w["word"], spans):
+                np.matmul(words, states[span].T, out=logits[:, span])
+            return logits
+
+        within = _Softmax(word_logits, member.take(order[: bounds[-1]]))
+        between = _Softmax(lambda: w["class"] @ states.T, classes)
+        return _Prediction(order, spans, states, between, within)
 
     def _output_gradients(
         self, states: np.ndarray, targets: np.ndarray, shares: np.ndarray
     ) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """The gradients of the two softmax layers, and that with respect to ``states``."""
-        _, classes, words, listed, spans = self._predict(states, targets)
-        classes *= shares
-        words *= shares[listed]
-        asking, to_states = states.take(listed, axis=0), classes.T @ self.weights["class"]
-        by_class = [words[:, span] for span in spans]
-        pairs = zip(by_class, self.weights["word"])
-        to_states[listed] += np.concatenate([errors.T @ word for errors, word in pairs])
-        gradients = {
-            "class": classes @ states,
-            "class_bias": classes.sum(axis=1, keepdims=True),
-            "word": np.stack([errors @ asking[span] for errors, span in zip(by_class, spans)]),
-            "word_bias": np.stack([errors.sum(axis=1, keepdims=True) for errors in by_class]),
-        }
-        return gradients, to_states
+        order, spans, states, classes, words = self._predict(states, targets)
+        w, shares = self.weights, shares.take(order)
+        class_errors, word_errors = classes.errors(shares), words.errors(shares[: spans[-1].stop])
+        to_states, to_words = class_errors.T @ w["class"][:, :-1], np.empty_like(w["word"])
+        for own, to_own, span in zip(w["word"], to_words, spans):
+            errors = word_errors[:, span]
+            np.matmul(errors, states[span], out=to_own)
+            to_states[span] += errors.T @ own[:, :-1]
+        unsorted = np.empty_like(order)
+        unsorted[order] = np.arange(len(order))
+        return {"class": class_errors @ states, "word": to_words}, to_states.take(unsorted, axis=0)
 
     def gradients(
         self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray, state: np.ndarray
     ) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """The gradient of a window's loss, and the state after it. The loss is the targets'
         surprise in bits, weighted by ``shares``. Nothing flows back into the incoming ``state``."""
-        w, hidden = self.weights, self.shape.hidden
-        states, steps = self._recur(inputs, state)
-        flat = states.reshape(-1, hidden)
-        found, to_states = self._output_gradients(flat, targets.ravel(), shares.ravel())
-        found |= {name: np.zeros_like(w[name]) for name in ("input", "recurrent", "bias")}
-        to_states, embedded = to_states.reshape(states.shape), w["embedding"].take(inputs, axis=0)
+        w, hidden, embedded, steps = self.weights, self.shape.hidden, self._embed(inputs), []
+        states, state = self._recur(inputs, embedded, state, steps)
+        found, to_states = self._output_gradients(states, targets.ravel(), shares.ravel())
+        found |= {name: np.zeros_like(w[name]) for name in ("input", "recurrent")}
+        to_states = to_states.reshape(*inputs.shape, hidden).transpose(0, 2, 1)
         to_embedded = np.empty((self.shape.embedding, *inputs.shape), state.dtype)
         to_state, to_drive = np.zeros_like(state), np.tile(np.zeros_like(state), (3, 1))
-        for step, (before, gates, recalled, proposal) in reversed(list(enumerate(steps))):
-            to_state += to_states[step].T
-            to_proposal = to_state * gates[:hidden]
-            to_drive[-hidden:] = to_proposal * np.square(1 - np.abs(proposal))
-            to_drive[:hidden] = to_state * (proposal - before)
-            to_drive[hidden:-hidden] = to_drive[-hidden:] * recalled
-            to_drive[:-hidden] *= 2 * np.square(np.minimum(gates, 1 - gates))
-            found["input"] += to_drive @ embedded[step]
-            found["bias"] += to_drive.sum(axis=1, keepdims=True)
-            to_embedded[:, step] = w["input"].T @ to_drive
-            to_drive[-hidden:] *= gates[hidden:]
+        to_update, to_reset, to_proposal = np.split(to_drive, 3)
+        for n in reversed(range(len(steps))):
+            cleared, before, gates, recalled, change, slopes = steps[n]
+            # A softsign's slope is the square of its factor over its height.
+            slopes *= slopes
+            slopes[:-hidden] *= 2
+            to_state += to_states[n].copy()
+            np.multiply(to_state, change, out=to_update)
+            to_state -= np.multiply(to_state, gates[:hidden], out=to_proposal)
+            to_proposal *= slopes[-hidden:]
+            np.multiply(to_proposal, recalled, out=to_reset)
+            to_drive[:-hidden] *= slopes[:-hidden]
+            found["input"] += to_drive @ embedded[n]
+            np.matmul(w["input"].T[:-1], to_drive, out=to_embedded[:, n])
+            to_proposal *= gates[hidden:]
             found["recurrent"] += to_drive @ before.T
-            to_state += w["recurrent"].T @ to_drive - to_proposal
-            to_state *= (inputs[step] != END).astype(state.dtype)
+            to_state += w["recurrent"].T @ to_drive
+            to_state[:, cleared] = 0
         ids, size = inputs.ravel().astype(np.intp), len(w["embedding"])
         sums = [np.bincount(ids, column.ravel(), size) for column in to_embedded]
         found["embedding"] = np.stack(sums, axis=1).astype(state.dtype)
-        return found, states[-1].T.copy()
+        return found, state
 
     def trained_on(self, stream: np.ndarray, rate: float) -> Network:
         """A copy after one pass of truncated backpropagation over texts that lie end to end."""
@@ -247,7 +281,9 @@ class Network:
         bits = np.empty((steps, lanes), state.dtype)
         for first in range(0, steps, length):
             window = slice(first, first + length)
-            states, _ = self._recur(inputs[window], state)
-            flat, state = states.reshape(-1, self.shape.hidden), states[-1].T.copy()
-            bits[window] = self._predict(flat, targets[window].ravel()).bits.reshape(-1, lanes)
+            states, state = self._recur(inputs[window], self._embed(inputs[window]), state)
+            order, spans, _, classes, words = self._predict(states, targets[window].ravel())
+            found = classes.bits()
+            found[: spans[-1].stop] += words.bits()
+            bits[window].ravel()[order] = found
         return bits.T.ravel()[places] * np.log10(2)

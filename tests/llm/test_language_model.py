@@ -34,14 +34,14 @@ def token_by_token(network: Network, ids, state=None, previous: int = END) -> li
     found = []
     for token in map(int, ids):
         state = np.zeros(hidden) if previous == END else state
-        drive = (w["input"] @ w["embedding"][previous] + w["bias"][:, 0]).reshape(3, hidden)
+        drive = (w["input"] @ [*w["embedding"][previous], 1]).reshape(3, hidden)
         recalled = (w["recurrent"] @ state).reshape(3, hidden)
         update, reset = ((1 + x / (1 + abs(x))) / 2 for x in (drive + recalled)[:2])
         proposal = drive[2] + reset * recalled[2]
         state = (1 - update) * state + update * proposal / (1 + abs(proposal))
-        odds = 2 ** (w["class"] @ state + w["class_bias"][:, 0])
+        odds = 2 ** (w["class"] @ [*state, 1])
         if token < classes * size:
-            within = 2 ** (w["word"][token // size] @ state + w["word_bias"][token // size, :, 0])
+            within = 2 ** (w["word"][token // size] @ [*state, 1])
             found.append(odds[token // size] / odds.sum() * within[token % size] / within.sum())
         else:
             found.append(odds[token - classes * size + classes] / odds.sum())
@@ -67,8 +67,10 @@ def test_backpropagation_gives_the_gradient_of_a_window():
         assert slopes == pytest.approx(numerical_gradient(loss, network.weights[name]), abs=1e-6)
 
 
-def test_the_state_is_carried_across_windows_and_never_across_texts():
+@pytest.mark.parametrize("certainty", [1, 90])
+def test_the_state_is_carried_across_windows_and_never_across_texts(certainty):
     network, rng = random_network(), np.random.default_rng(3)
+    network.weights["class"] *= certainty
     texts = [np.append(rng.integers(1, IDS, size), END) for size in (0, 3000, 1, 2500, 0, 900, 40)]
     found = network.log_probabilities(np.concatenate(texts), bounds_of(list(map(len, texts))))
     true = [p for text in texts for p in token_by_token(network, text)]
