@@ -106,11 +106,13 @@ def is_furniture(element: Element, in_composition: bool) -> bool:
             return True
     element.is_doubtful = not words.isdisjoint(_FURNITURE)
     frames_page = MARGIN in element.holds and (tag == "form" or {"content", "sidebar"} <= words)
-    if frames_page or "main" in element.holds or {"h1", "p"} <= element.holds:
+    has_headline = "h1" in element.holds and (in_composition or "p" in element.holds)
+    if frames_page or has_headline or "main" in element.holds:
         return False
     if "sidebar" in words:
         element.parent.holds.add(MARGIN)
-    return tag == "form" or any(name & _TEXT_FURNITURE for name in plain)
+    deciding = named if element.progress == Progress.ITS_COMPOSITION else plain
+    return tag == "form" or any(name & _TEXT_FURNITURE for name in deciding)
 
 
 def _has_byline(post: Element) -> bool:

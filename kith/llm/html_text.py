@@ -94,7 +94,8 @@ class _Article:
         self._page = page
         self._start = {element: place for place, element in enumerate(page.order)}
         path = page.densest.path_to_body()
-        self._bound = next((e for e in path if e.role in COMPOSITIONS), page.body)
+        compositions = (element for element in reversed(path) if element.role in COMPOSITIONS)
+        self._bound = min(compositions, key=lambda it: it.role != "article", default=page.body)
         self._spine = set(path)
         self._strays = self._find_strays()
         marks = [mark for mark in page.marked() if self._holds(self._bound, mark)]
@@ -158,8 +159,9 @@ class _Article:
         if block.tag != "div" or not is_sparse or self._holds(self._page.densest, block):
             return False
         if self._start[block] < self._marked_until:
-            return links > SPARSE_LINK_SHARE and block.links > 1
-        return is_furnishing or self._frame.role not in COMPOSITIONS
+            is_prose = "p" in block.holds and "li" not in block.holds
+            return links > SPARSE_LINK_SHARE and block.links > 1 and not is_prose
+        return is_furnishing or self._frame is self._page.body
 
     def lines(self) -> Iterator[tuple[str, bool]]:
         """The text between one edge of a block and the next, and whether a heading ends there."""
