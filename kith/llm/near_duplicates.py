@@ -39,7 +39,7 @@ from kith.operators.joins import lookup
 from kith.operators.links import PAIR
 from kith.operators.relational import grouped, stack
 from kith.operators.sieve import sieve_of, sift
-from kith.sources.scratch import discard, save, save_counted
+from kith.sources.scratch import discard, save, save_counted, save_measured
 
 PERCENT = 75
 MISS = 4e-6
@@ -247,15 +247,20 @@ def _link_up(members: DataFrame, sets: DataFrame, percent: int, block_sets: int)
     """``set_no, group_no`` for the sets that are linked to a bucket mate.
 
     A round tries about one seat per set, and twice as many as the round before if that one spared
-    few. All tiles that are left are then used: once they are few, or a round connects nothing.
+    few. All tiles that are left are used once they are few, or a round connects nothing. With at
+    most one tile per task they are few, since another round could not make any task shorter.
     """
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = homes = _compare_with_homes(members, sets, percent)
-    joined, effort, seats_before = [-1, homes.where("set_no != group_no").count()], 1, math.inf
+    joined, effort, seats_before = [-2, -1], 1, math.inf
     for number in count():
-        tiles = save(_tiles(members, homes, block_sets))
-        seats, seated = grouped(tiles, [], seats="count(*)", sets="count(DISTINCT set_no)").first()
+        tiles, sums = save_measured(
+            _tiles(members, homes, block_sets), seats="count(*)", n="approx_count_distinct(set_no)"
+        )
+        seats, seated = sums["seats"], sums["n"]
         effort, seats_before = effort * (1 if seats < 0.75 * seats_before else 2), seats
-        if seats <= _LAST_ROUND * effort * seated or joined[-1] == joined[-2]:
+        few = max(_LAST_ROUND * effort * seated, 2 * block_sets * tasks)
+        if seats <= few or joined[-1] == joined[-2]:
             break
         links = _links_in(_some_tiles(tiles, effort * seated / seats, number), sets, percent)
         groups, connected = save_counted(_merged(groups, links), tiles, "set_no != group_no")
