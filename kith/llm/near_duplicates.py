@@ -35,7 +35,7 @@ from kith.llm.arrays import as_lists, bounds_of, mix, owners
 from kith.llm.tasks import map_slices
 from kith.llm.words import SHINGLE_WORDS, Hashes, shingles, words
 from kith.operators.components import components
-from kith.operators.joins import lookup
+from kith.operators.joins import lookup, with_group_size
 from kith.operators.links import PAIR
 from kith.operators.relational import grouped, stack
 from kith.operators.sieve import sieve_of, sift
@@ -226,18 +226,27 @@ def _links_in(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``set_no, group_no, size`` of the components that ``links`` make of the ``groups``."""
-    known = groups.where("set_no != group_no").select("set_no", "group_no")
-    pairs = save(known.union(links).toDF(*PAIR))
-    merged = components(pairs).toDF("set_no", "group_no", "size")
+    """``set_no, group_no`` for the components that ``links`` make of the ``groups``.
+
+    Both tie many sets to few roots. So each set keeps one of its roots as its anchor, and the
+    search for components only sees the links between roots.
+    """
+    ends = groups.where("set_no != group_no").selectExpr("set_no", "group_no AS root").union(links)
+    ties = save(ends.selectExpr("explode(array(set_no, root)) AS set_no", "root"))
+    anchors = grouped(ties, "set_no", anchor="min(root)")
+    bridges = lookup(ties, anchors, "set_no", "inner").where("root != anchor")
+    pairs = save(bridges.select("root", "anchor").toDF(*PAIR))
+    merged = components(pairs).selectExpr("user_id AS anchor", "component_id")
     discard(pairs)
-    return merged
+    named = lookup(anchors, merged, "anchor")
+    return named.selectExpr("set_no", "coalesce(component_id, anchor) AS group_no")
 
 
 def _regrouped(homes: DataFrame, groups: DataFrame, block_sets: int) -> DataFrame:
     """The sets with their new groups. A small group away from its home is not worth a camp, and
     homes that are connected become one, so that the sets left over share their blocks."""
-    own = homes.drop("group_no").join(groups, "set_no", "left")
+    sized = with_group_size(groups, "group_no", "size")
+    own = homes.drop("group_no").join(sized, "set_no", "left")
     both = lookup(own, groups.selectExpr("set_no AS home", "group_no AS home_group"), "home")
     group = f"if(group_no = home_group OR 2 * size > {block_sets}, group_no, NULL) AS group_no"
     return both.selectExpr("set_no", "coalesce(home_group, home) AS home", "places", group)
@@ -266,7 +275,7 @@ def _link_up(members: DataFrame, sets: DataFrame, percent: int, block_sets: int)
         groups, connected = save_counted(_merged(groups, links), tiles, "set_no != group_no")
         homes = save(_regrouped(homes, groups, block_sets), replacing=homes)
         joined.append(connected)
-    found = _merged(groups, _links_in(tiles, sets, percent)).drop("size")
+    found = save(_merged(groups, _links_in(tiles, sets, percent)))
     discard(tiles, groups, homes)
     return found
 
