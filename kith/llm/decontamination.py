@@ -161,12 +161,17 @@ def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 def _indexes(
     items: DataFrame, containment: float, width: int, block_bytes: int, min_words: int
-) -> Iterator[Broadcast[ItemIndex]]:
+) -> Iterator[tuple[Broadcast[ItemIndex], bool]]:
+    """Each block's index, and whether it is the last. Every other one is released before the next
+    is built, so what was computed from it must have been saved by then."""
     if not 0 < containment <= 1:
         raise ValueError("the containment must be above 0 and at most 1")
-    context = items.sparkSession.sparkContext
-    for block in _blocks(items, block_bytes):
-        yield context.broadcast(ItemIndex(block.toArrow(), containment, width, min_words))
+    context, blocks = items.sparkSession.sparkContext, _blocks(items, block_bytes)
+    while blocks:
+        index = context.broadcast(ItemIndex(blocks.pop().toArrow(), containment, width, min_words))
+        yield index, not blocks
+        if blocks:
+            index.destroy()
 
 
 def _leaks(index: Broadcast[ItemIndex], batch: pa.RecordBatch) -> dict[str, object]:
@@ -189,8 +194,8 @@ def find_leaks(
     (``doc_id, text``) that holds at least ``containment`` of the shingles of one of ``items``
     (``item_id, text``). A tie counts. Case and punctuation are ignored.
 
-    The items are broadcast in blocks of about ``block_bytes``. The corpus is read once per block
-    and never shuffled.
+    The items are broadcast in blocks of about ``block_bytes``, one block at a time. The corpus is
+    read once per block and never shuffled.
 
     An item of fewer than ``width`` words matches every text that has those words in a row, so an
     item "yes" matches all that say so. Items of fewer than ``min_words`` words are not sought.
@@ -204,8 +209,11 @@ def find_leaks(
         "doc_id bigint, item_id bigint, shared_shingles bigint, item_shingles bigint, "
         "containment double"
     )
-    indexes = _indexes(items, containment, width, block_bytes, min_words)
-    return stack(*(map_slices(texts, "text", partial(_leaks, index), schema) for index in indexes))
+    found = []
+    for index, is_last in _indexes(items, containment, width, block_bytes, min_words):
+        leaks = map_slices(texts, "text", partial(_leaks, index), schema)
+        found.append(leaks if is_last else save(leaks))
+    return stack(*found)
 
 
 def drop_contaminated(
@@ -218,9 +226,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns unchanged."""
     saved = None
-    for number, index in enumerate(_indexes(items, containment, width, block_bytes, min_words)):
-        if number:
-            # Otherwise Spark would fuse the filters, and one task would hold every block.
-            docs = saved = save(docs, replacing=saved)
+    for index, is_last in _indexes(items, containment, width, block_bytes, min_words):
         docs = docs.where(score_column(partial(_items_held, index), "text") == 0)
+        if not is_last:
+            docs = saved = save(docs, replacing=saved)
     return docs

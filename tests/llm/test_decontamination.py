@@ -70,6 +70,21 @@ def test_items_of_any_size_are_found_in_documents_of_any_size(spark, block_bytes
     assert [doc_id for (doc_id,) in rows(clean.select("doc_id"))] == sorted(spared)
 
 
+@pytest.mark.parametrize("search", [find_leaks, drop_contaminated])
+def test_one_block_of_items_is_held_at_a_time(spark, monkeypatch, search):
+    broadcast, sent, alive = spark.sparkContext.broadcast, [], []
+
+    def watched(index):
+        sent.append(broadcast(index))
+        alive.append(sum(block._jbroadcast.isValid() for block in sent))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    texts = list(enumerate(text_of(n, 30) for n in range(6)))
+    found = search(documents(spark, texts), items_of(spark, texts[:3]), block_bytes=250)
+    assert len(rows(found)) == 3 and len(sent) > 1 and max(alive) == 1
+
+
 def test_short_items_are_found_inside_long_documents(spark):
     short = ["Alpha", "beta gamma", "one, two, three", "north east south west"]
     texts = [f"{text_of(1, 3000)} {quote} {text_of(2, 9)}" for quote in [*short, "gamma beta"]]
