@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pyarrow as pa
+
 import corpus_pipeline
 from kith.llm.tables import SCHEMAS, read_table
 from kith.sources.scratch import save
@@ -53,6 +57,17 @@ def test_the_whole_run_encodes_the_clean_documents(spark, tmp_path):
     assert found == [(n, true_ids(text), len(true_ids(text))) for n, text in CLEAN.items()]
 
 
+def test_a_score_at_the_threshold_is_toxic_and_is_good(spark, small_dir, monkeypatch):
+    # A model made up for the test: each text spells its own score.
+    model = SimpleNamespace(score=lambda texts: texts.cast(pa.float64()).to_numpy())
+    for name in ("toxicity_model", "quality_model"):
+        monkeypatch.setattr(corpus_pipeline, name, lambda docs, labels: model)
+    given = list(enumerate(["0.4999", "0.5", "0.6999", "0.7"]))
+    docs = documents(spark, given)
+    assert rows(corpus_pipeline.remove_toxic(spark, docs, small_dir)) == given[:1]
+    assert rows(corpus_pipeline.remove_poor(spark, docs, small_dir)) == given[3:]
+
+
 def test_the_later_stages_on_nulls_ties_and_clashing_columns(spark, tmp_path):
     item, words = prose(9001, 8), prose(9002, 8)
     benchmark = frame(spark, SCHEMAS["benchmark"], [(0, " ".join(item))])
