@@ -84,7 +84,10 @@ def planted(seed: int, within: int, across: int) -> list[tuple[int, int]]:
     return [link for a, b in pairs for link in ((a, b), (b, a))]
 
 
-@pytest.mark.parametrize(("seed", "within", "block_links"), [(1, 4800, 10**6), (2, 5600, 4000)])
+@pytest.mark.parametrize(
+    ("seed", "within", "block_links"),
+    [(1, 4800, 10**6), (2, 5600, 4000), (3, 4800, 10**6), (4, 4800, 10**6)],
+)
 def test_faint_groups_are_found_also_across_blocks(spark, seed, within, block_links):
     arcs = planted(seed, within, 8000 - within)
     links = link_frame(spark, arcs).select("user_id", "friend_id")
