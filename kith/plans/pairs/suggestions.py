@@ -9,7 +9,8 @@ Clubs are read from those of most hubs down. Whoever is still unseen shares no m
 next clubs have, so a user stops as soon as k mates beat that bound.
 
 A user with h hubs is in up to 2^h clubs. Those for whom that is more work than meeting their like
-at each hub are *collectors*: they join the others' clubs, but are paired directly with each other.
+at each hub are *collectors*: they join the others' clubs, but look for each other hub by hub, from
+the least crowded on, and stop by the same bound.
 """
 
 from __future__ import annotations
@@ -33,11 +34,14 @@ from kith.operators.lists import FriendLists
 from kith.operators.ranking import top_k_per_group
 from kith.operators.relational import grouped, stack
 from kith.operators.timeline import ID_SLICES, look_back
-from kith.sources.scratch import read_together, save, save_counted
+from kith.sources.scratch import discard, read_together, save, save_counted, save_measured
 
 # Only a user with more hubs than this among their friends can be a collector.
 FEW_HUBS = 8
 
+# In one round, collectors visit the hubs with up to so many times the smallest crowd that is left.
+_CROWD_STEP = 4
+
 _MEMBERSHIP = ["user_id", "club", "members"]
 
 
@@ -90,16 +94,52 @@ def _first_unlisted(reading: DataFrame, clubs: DataFrame, links: DataFrame, k: i
             return read_together(found).select(*LINK)
 
 
+def _no_mates(fans: DataFrame) -> DataFrame:
+    return fans.where("false").selectExpr(*LINK, "0 AS hubs", "0 AS position")
+
+
+def _with_mates(best: DataFrame, mates: DataFrame, k: int) -> DataFrame:
+    """``user_id, friend_id, hubs, position`` for each user's first ``k`` of both tables."""
+    known = grouped(stack(best, mates), LINK, hubs="max(hubs)")
+    return save(top_k_per_group(known, ["user_id"], [F.desc("hubs"), "friend_id"], k), best)
+
+
 def _best_mates(fans: DataFrame, hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
     """Pair each user with the ``k`` club mates they don't list who share the most hubs."""
-    best = fans.where("false").selectExpr(*LINK, "0 AS hubs", "0 AS position")
+    best = _no_mates(fans)
     for hubs, clubs in reversed(list(enumerate(_clubs(fans, hub_lists), 2))):
         satisfied = best.where(f"position = {k}").select("user_id")
         reading, readers = save_counted(clubs.join(satisfied, "user_id", "left_anti"))
         if readers:
             mates = _first_unlisted(reading, clubs, links, k).withColumn("hubs", F.lit(hubs))
-            known = grouped(stack(best, mates), LINK, hubs="max(hubs)")
-            best = save(top_k_per_group(known, ["user_id"], [F.desc("hubs"), "friend_id"], k), best)
+            best = _with_mates(best, mates, k)
+    return best.selectExpr(*pair_of())
+
+
+def _best_rivals(fans: DataFrame, hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
+    """Pair each collector with the ``k`` other collectors they don't list who share the most hubs.
+
+    Whoever a collector has not met yet shares at most the hubs that are still unvisited. Those are
+    the most crowded ones, and they are skipped once ``k`` mates share more than their number.
+    """
+    collected = fans.where("collector").selectExpr("user_id", "friend_id AS hub")
+    visits, best = with_group_size(collected, "hub", "crowd"), _no_mates(fans)
+    unvisited, crowds = save_measured(visits, least="min(crowd)")
+    while crowds["least"]:
+        is_due = F.col("crowd") <= _CROWD_STEP * crowds["least"]
+        met = tiled_join(unvisited.where(is_due), collected.toDF("friend_id", "hub"), ["hub"])
+        pairs = save(met.where("user_id != friend_id").selectExpr(*pair_of()).distinct())
+        counts = hub_lists.overlap(pairs).counts().selectExpr(*PAIR, "mutual_count AS hubs")
+        mates = both_ways(counts.where("hubs >= 2")).join(links, LINK, "left_anti")
+        best = _with_mates(best, mates, k)
+        discard(pairs)
+        later = with_group_size(unvisited.where(~is_due), "user_id", "bound")
+        to_beat = best.where(f"position = {k}").select("user_id", "hubs")
+        hopeful = lookup(later, to_beat, "user_id").where("bound >= coalesce(hubs, 2)")
+        unvisited, crowds = save_measured(
+            hopeful.select(*unvisited.columns), unvisited, least="min(crowd)"
+        )
+    discard(unvisited)
     return best.selectExpr(*pair_of())
 
 
@@ -112,10 +152,7 @@ def _sharing_hubs(hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame
     keen = with_group_size(sized.where(f"hubs > {FEW_HUBS}"), "friend_id", "alike")
     kinds = grouped(keen, "user_id", collector="log2(sum(alike)) < count(*)")
     fans = save(sized.join(kinds, "user_id", "left").fillna(False), replacing=sized)
-    collected = fans.where("collector").select(*LINK)
-    met = tiled_join(collected.toDF("user_a", "hub"), collected.toDF("user_b", "hub"), ["hub"])
-    among_collectors = met.where("user_a < user_b").select(*PAIR)
-    return stack(_best_mates(fans, hub_lists, links, k), among_collectors)
+    return stack(_best_mates(fans, hub_lists, links, k), _best_rivals(fans, hub_lists, links, k))
 
 
 def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
