@@ -48,3 +48,12 @@ def shuffle_sizes(frame) -> list[int]:
         if node.nodeName() == "Exchange":
             sizes.append(node.metrics().apply("dataSize").value())
     return sizes
+
+
+def shuffled_by(spark, work):
+    """What ``work`` returns in a local session without broadcasts, and the bytes it shuffles."""
+    executor = spark._jvm.org.apache.spark.executor.Executor.executorSourceLocalModeOnly()
+    counter = executor.METRIC_SHUFFLE_BYTES_WRITTEN()
+    before = counter.getCount()
+    with configured(spark, NO_BROADCAST):
+        return work(), counter.getCount() - before
