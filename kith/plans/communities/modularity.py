@@ -8,14 +8,19 @@ random share of them may move in a sweep; otherwise neighbours would swap places
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from kith.functions.hashing import hash_fraction
-from kith.operators.joins import lookup, lookup_ends, lookup_user
-from kith.operators.links import both_ways, friend_counts, friendships, pair_of
+from kith.functions.hashing import hash_fractions
+from kith.operators.blocks import BlockGraph, Step, best_of, columns
+from kith.operators.joins import lookup, lookup_user
+from kith.operators.links import PAIR, both_ways, friend_counts, friendships
+from kith.operators.packed import Arrays, concatenate, take, tally
 from kith.operators.relational import grouped, stack
 from kith.sources.scratch import discard, save, save_counted, save_measured
 
@@ -38,40 +43,47 @@ class _Level:
     nodes: DataFrame
     ends: int
 
+    def arcs(self) -> DataFrame:
+        """Each tie in both directions, and one without weight from every node to itself."""
+        loops = self.nodes.selectExpr("user_id", "user_id AS friend_id", "0L AS weight")
+        return stack(both_ways(self.ties), loops)
+
+
+def _choices(own: Arrays, heard: Iterator[Arrays], ends: int, seed: int) -> Arrays:
+    """Rate the communities around each node of a block, its own included, and pick the best."""
+    options = tally(concatenate(heard))
+    place, community, total, weight = map(options.get, ("place", "community", "total", "weight"))
+    user, strength = own["user_id"][place], own["strength"][place]
+    is_home = community == own["community"][place]
+    gain = weight - strength / ends * (total - is_home * strength)
+    tie_break = np.where(is_home, 1, hash_fractions(seed, user, community)) * 1e-9
+    may_move = hash_fractions(seed, own["user_id"]) < MOVING_SHARE
+    # A node that is alone only joins something larger, so two lone nodes cannot trade places.
+    upward = (total > strength) | (total == strength) & (community < user)
+    is_open = is_home | may_move[place] & (upward | (own["total"] != own["strength"])[place])
+    # One sum per block takes next to no room in the saved table.
+    modularity = np.zeros(len(may_move))
+    modularity[0] = np.where(is_home, strength * (1 - total / ends), -weight).sum() / ends
+    _, chosen = best_of(place, np.where(is_open, gain + tie_break, -np.inf), community)
+    return {"home": own["community"], "next_community": chosen, "modularity": modularity}
+
 
-def _sweep(arcs: DataFrame, state: DataFrame, ends: int, seed: int) -> DataFrame:
-    """Each node's share of the ``modularity`` of ``state``, and its ``next_community``."""
+def _sweep(arcs: BlockGraph, state: DataFrame, ends: int, seed: int) -> DataFrame:
+    """Each node's ``next_community``, and terms that add up to the ``modularity`` of ``state``."""
     totals = grouped(state, "community", total="sum(strength)")
-    standing = lookup(state, totals, "community", "inner")
-    neighbours = lookup_user(arcs, standing.drop("strength"), "friend_id", "inner")
-    options = grouped(
-        stack(neighbours, standing),
-        ["user_id", "strength", "community", "total"],
-        is_home="any(weight IS NULL)",
-        weight="coalesce(sum(weight), 0)",
-    )
-    gain = f"weight - strength / {ends} * (total - if(is_home, strength, 0))"
-    tie_break = f"if(is_home, 1, {hash_fraction(seed, 'user_id', 'community')}) * 1e-9"
-    may_move = f"{hash_fraction(seed, 'user_id')} < {MOVING_SHARE}"
-    rated = options.selectExpr("*", f"if(is_home OR {may_move}, {gain} + {tie_break}, NULL) appeal")
-    # A node that is alone only joins something larger, so two lone nodes cannot trade places.
-    upward = "is_home OR total > strength OR total = strength AND community < user_id"
-    return grouped(
-        rated,
-        ["user_id", "strength"],
-        home="max_by(community, is_home)",
-        next_community="if(any(is_home AND total = strength),"
-        f" max_by(community, if({upward}, appeal, NULL)), max_by(community, appeal))",
-        modularity=f"sum(if(is_home, strength * (1 - total / {ends}), -weight)) / {ends}",
+    return arcs.run(
+        arcs.scatter(lookup(state, totals, "community", "inner")),
+        [Step(columns("community", "total"), partial(_choices, ends=ends, seed=seed))],
+        columns("user_id", "strength", "home", "next_community", "modularity"),
+        "user_id bigint, strength bigint, home bigint, next_community bigint, modularity double",
     )
 
 
-def _partition(level: _Level, min_gain: float) -> tuple[DataFrame, float]:
+def _partition(level: _Level, arcs: BlockGraph, min_gain: float) -> tuple[DataFrame, float]:
     """The best ``user_id, community`` that the sweeps find, and its modularity.
 
     They go on while they gain ``min_gain``, which ends because modularity cannot pass 1.
     """
-    arcs = save(lookup_user(both_ways(level.ties), level.nodes.drop("size"), "user_id", "inner"))
     state = level.nodes.selectExpr("user_id", "strength", "user_id AS community")
     best, best_modularity = None, -math.inf
     for sweep in count():
@@ -85,12 +97,18 @@ def _partition(level: _Level, min_gain: float) -> tuple[DataFrame, float]:
             best, best_modularity = swept, sums["modularity"]
         if gain < min_gain and sweep >= MIN_SWEEPS:
             break
-    discard(arcs)
     return best.selectExpr("user_id", "home AS community"), best_modularity
 
 
-def _shrink(level: _Level, partition: DataFrame) -> tuple[_Level, DataFrame]:
-    """The next level, and each node's ``parent_id`` in it."""
+def _between_parents(own: Arrays, heard: Iterator[Arrays]) -> Arrays:
+    far = concatenate(heard)
+    near = own["parent_id"][far["place"]]
+    ties = {"user_a": near, "user_b": far["parent_id"], "weight": far["weight"]}
+    return tally(take(ties, near < far["parent_id"]))
+
+
+def _shrink(level: _Level, arcs: BlockGraph, partition: DataFrame) -> tuple[_Level, DataFrame]:
+    """The next level, and each node's ``parent_id`` in it with that parent's ``size``."""
     communities = grouped(
         partition.join(level.nodes, "user_id"),
         "community",
@@ -99,9 +117,15 @@ def _shrink(level: _Level, partition: DataFrame) -> tuple[_Level, DataFrame]:
         size="sum(size)",
     )
     communities = save(communities)
-    parents = save(lookup(partition, communities, "community").selectExpr("user_id", "parent_id"))
-    between = lookup_ends(level.ties, parents, "inner").where("parent_id_a != parent_id_b")
-    ties = save(grouped(between, pair_of("parent_id_a", "parent_id_b"), weight="sum(weight)"))
+    placed = lookup(partition, communities, "community")
+    parents = save(placed.selectExpr("user_id", "parent_id", "size"))
+    between = arcs.run(
+        arcs.scatter(parents),
+        [Step(columns("parent_id"), _between_parents)],
+        columns(*PAIR, "weight"),
+        "user_a bigint, user_b bigint, weight bigint",
+    )
+    ties = save(grouped(between, PAIR, weight="sum(weight)"))
     nodes = communities.selectExpr("parent_id AS user_id", "strength", "size")
     return _Level(ties, nodes, level.ends), parents
 
@@ -115,19 +139,20 @@ def modularity_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> Data
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be above 0")
-    ties, tie_count = save_counted(friendships(links).selectExpr("*", "1L AS weight"))
+    pairs = friendships(links).selectExpr("bigint(user_a)", "bigint(user_b)", "1L AS weight")
+    ties, tie_count = save_counted(pairs)
     nodes = save(friend_counts(ties).toDF("user_id", "strength").selectExpr("*", "1L AS size"))
     level = _Level(ties, nodes, ends=max(2 * tie_count, 1))
     members = nodes.selectExpr("user_id", "user_id AS community_id")
     hierarchy, reached = [], -math.inf
     for number in count(1):
-        partition, modularity = _partition(level, min_gain)
-        if modularity - reached < min_gain:
-            break
-        level, parents = _shrink(level, partition)
-        promoted = lookup_user(members, parents, "community_id", "inner")
+        with BlockGraph.of(level.arcs()) as arcs:
+            partition, modularity = _partition(level, arcs, min_gain)
+            if modularity - reached < min_gain:
+                break
+            level, parents = _shrink(level, arcs, partition)
         members = save(
-            lookup_user(promoted, level.nodes, "parent_id", "inner").selectExpr(
+            lookup_user(members, parents, "community_id", "inner").selectExpr(
                 "user_id",
                 f"{number} AS level",
                 "parent_id AS community_id",

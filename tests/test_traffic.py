@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from kith.functions.hashing import hash_bucket, hash_buckets, hash_fraction, hash_fractions
+from kith.operators.blocks import BlockGraph
+from kith.operators.packed import read_cells
+from kith.plans.communities.modularity import modularity_communities
 from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources.tables import read_links, read_table
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, rows
 from tests.support.networks import at, frame, link_frame, mutual
 from tests.support.sessions import shuffled_by
 
@@ -37,3 +42,28 @@ def test_both_ways_to_refresh_counts_are_exact(spark, odd_dir, tmp_path, monkeyp
     counts.seed(read_links(spark, odd_dir))
     changed = counts.load(read_table(spark, odd_dir, "link_events"))
     assert_matches_sql(changed, sql.REFRESH_MUTUAL_COUNTS, odd_dir)
+
+
+def test_hashes_of_arrays_equal_those_of_sql(spark):
+    ids = np.array([-(2**63), -7, 0, 5, 2**63 - 1])
+    table = frame(spark, "id bigint", zip(ids.tolist()))
+    found = rows(table.selectExpr("id", hash_bucket(97, "id"), hash_fraction(-3, 2**40, "id")))
+    assert found == list(zip(ids, hash_buckets(97, ids), hash_fractions(-3, 2**40, ids)))
+
+
+def test_no_block_holds_the_links_of_a_hub(spark):
+    links = link_frame(spark, mutual((0, fan) for fan in range(1, 8001)))
+    with BlockGraph.of(links, block_links=2000) as graph:
+        cells = graph.tiles.toArrow()
+    held = [
+        sum(len(it["place"]) for kind in ("tile", "hub_tile") for _, it in read_cells(own, kind))
+        for own in (cells.filter(cells["block"].to_numpy() == n) for n in range(graph.blocks))
+    ]
+    assert sum(held) == 16_000 and max(held) < 2400
+
+
+def test_sweeps_for_communities_do_not_shuffle_the_links(spark):
+    links = circles()
+    found, size = shuffled_by(spark, lambda: modularity_communities(link_frame(spark, links)))
+    assert found.selectExpr("max(modularity)").first()[0] > 0.9
+    assert size < 120 * len(links)
