@@ -130,17 +130,22 @@ def _shrink(level: _Level, arcs: BlockGraph, partition: DataFrame) -> tuple[_Lev
     return _Level(ties, nodes, level.ends), parents
 
 
-def modularity_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+def modularity_communities(
+    links: DataFrame, min_gain: float = MIN_GAIN, symmetric: bool = False
+) -> DataFrame:
     """``user_id, level, community_id, community_size, modularity`` for everybody with a friend.
 
     Level 1 is the finest, and each community lies inside one of the next level. A community goes by
     its smallest id; ``modularity`` is that of the whole level. Levels are added while they raise it
-    by at least ``min_gain``.
+    by at least ``min_gain``. ``symmetric`` promises saved links that hold each friendship just once
+    in each direction, and nothing else.
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be above 0")
-    pairs = friendships(links).selectExpr("bigint(user_a)", "bigint(user_b)", "1L AS weight")
-    ties, tie_count = save_counted(pairs)
+    upward = links.where("user_id < friend_id").selectExpr("user_id user_a", "friend_id user_b")
+    pairs = upward if symmetric else friendships(links)
+    pairs = pairs.selectExpr("bigint(user_a)", "bigint(user_b)", "1L AS weight")
+    ties, tie_count = (pairs, pairs.count()) if symmetric else save_counted(pairs)
     nodes = save(friend_counts(ties).toDF("user_id", "strength").selectExpr("*", "1L AS size"))
     level = _Level(ties, nodes, ends=max(2 * tie_count, 1))
     members = nodes.selectExpr("user_id", "user_id AS community_id")

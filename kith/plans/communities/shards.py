@@ -15,26 +15,37 @@ from __future__ import annotations
 import math
 import warnings
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.functions.hashing import hash_fraction
-from kith.operators.joins import lookup, lookup_ends, lookup_user
-from kith.operators.links import PAIR, both_ways, friendships
+from kith.functions.hashing import hash_fractions
+from kith.operators.blocks import BlockGraph, Step, best_of, columns
+from kith.operators.joins import lookup
+from kith.operators.links import both_ways, friendships
+from kith.operators.packed import (
+    CELL,
+    Arrays,
+    Cell,
+    concatenate,
+    deal,
+    read_all,
+    take,
+    tally,
+    write_cells,
+)
 from kith.operators.ranking import with_ordinal
 from kith.operators.relational import grouped, stack
 from kith.operators.timeline import ID_SLICES, look_back
 from kith.plans.communities.annealing import Block, anneal
 from kith.plans.communities.modularity import modularity_communities
-from kith.shipping import ship_library
 from kith.sources import files
 from kith.sources.scratch import discard, save, save_alone, save_measured
 from kith.sources.tables import read_links
@@ -74,33 +85,42 @@ class _Rated(NamedTuple):
         return self.wishes.select("user_id", "shard")
 
 
-def _line(arcs: DataFrame) -> DataFrame:
+def _line(arcs: DataFrame, graph: BlockGraph) -> DataFrame:
     """Each user's ``place``, the ``links_before`` it, and their ``communities``, coarsest first."""
     ancestry = "sort_array(collect_list(struct(level, community_size, community_id)), false)"
-    users = grouped(modularity_communities(arcs, WORTHWHILE_GAIN), "user_id", ancestry=ancestry)
-    users = save(users.join(grouped(arcs, "user_id", links="count(*)"), "user_id"))
+    levels = modularity_communities(arcs, WORTHWHILE_GAIN, symmetric=True)
+    sizes = graph.run(None, [], columns("user_id", "listed"), "user_id bigint, listed bigint")
+    users = grouped(levels, "user_id", ancestry=ancestry)
+    users = save(users.join(sizes.withColumnRenamed("listed", "links"), "user_id"))
     line = with_ordinal(users, ["ancestry", "user_id"], "place").selectExpr(
         "user_id", "ancestry.community_id AS communities", "place", "links", "0 AS line"
     )
     return look_back(line, ["line"], "place", ["links"], slices=ID_SLICES).drop("line")
 
 
-def _wishes(arcs: DataFrame, placed: DataFrame, seed: int) -> DataFrame:
+def _preferences(own: Arrays, heard: Iterator[Arrays], seed: int) -> Arrays:
+    spread = tally(concatenate(heard))
+    place, there, friends = spread["place"], spread["shard"], spread["weight"]
+    local = np.bincount(place, friends * (there == own["shard"][place])).astype(np.int64)
+    tie_break = hash_fractions(seed, own["user_id"][place], there) / 2
+    most, best = best_of(place, friends + tie_break, there)
+    may_move = hash_fractions(seed, own["user_id"]) < MOVING_SHARE
+    return {
+        "friend_count": own["listed"],
+        "local_friends": local,
+        "wish": np.where(may_move, best, own["shard"]),
+        "gain": most.astype(np.int64) - local,
+    }
+
+
+def _wishes(arcs: BlockGraph, placed: DataFrame, seed: int) -> DataFrame:
     """Each user's ``local_friends``, the shard of their ``wish``, and the friends they ``gain``."""
-    located = lookup_user(arcs, placed.withColumnRenamed("shard", "there"), "friend_id")
-    spread = grouped(located, ["user_id", "there"], friends="count(*)")
-    tie_break = hash_fraction(seed, "user_id", "there")
-    rated = grouped(
-        spread.join(placed, "user_id"),
-        ["user_id", "shard"],
-        friend_count="sum(friends)",
-        local_friends="sum(if(there = shard, friends, 0))",
-        best=f"max(struct(friends, {tie_break}, there))",
+    return arcs.run(
+        arcs.scatter(placed),
+        [Step(columns("shard"), partial(_preferences, seed=seed))],
+        columns("user_id", "shard", "friend_count", "local_friends", "wish", "gain"),
+        "user_id long, shard int, friend_count long, local_friends long, wish int, gain long",
     )
-    may_move = f"{hash_fraction(seed, 'user_id')} < {MOVING_SHARE}"
-    return rated.selectExpr(
-        "*", f"if({may_move}, best.there, shard) AS wish", "best.friends - local_friends AS gain"
-    ).drop("best")
 
 
 def quotas(wished: Mapping[_Move, int], limit: int) -> dict[_Move, int]:
@@ -139,20 +159,20 @@ def _moved(wishes: DataFrame, limit: int) -> DataFrame:
     return movers.unionByName(wishes.where("shard = wish").select("user_id", "shard"))
 
 
-def _rated(arcs: DataFrame, placed: DataFrame, seed: int = 0) -> _Rated:
+def _rated(arcs: BlockGraph, placed: DataFrame, seed: int = 0) -> _Rated:
     share = "coalesce(sum(local_friends) / sum(friend_count), 1)"
     wishes, sums = save_measured(_wishes(arcs, placed, seed), replacing=placed, share=share)
     return _Rated(wishes, sums["share"])
 
 
-def _propagated(arcs: DataFrame, best: _Rated, limit: int) -> _Rated:
+def _propagated(arcs: BlockGraph, best: _Rated, limit: int) -> _Rated:
     """The best assignment that sweeps of label propagation come by."""
-    current, idle = best, 0
+    spark, current, idle = best.wishes.sparkSession, best, 0
     for sweep in count(1):
         if idle == PATIENCE or best.share == 1:
             return best
         spent = None if current is best else current.wishes
-        placed = save_alone(arcs.sparkSession, lambda: _moved(current.wishes, limit), spent)
+        placed = save_alone(spark, lambda: _moved(current.wishes, limit), spent)
         current = _rated(arcs, placed, sweep)
         idle = idle + 1 if current.share < best.share + MIN_GAIN else 0
         if current.share > best.share:
@@ -160,26 +180,42 @@ def _propagated(arcs: DataFrame, best: _Rated, limit: int) -> _Rated:
             best = current
 
 
-def _as_block(rows: pa.Table, shards: int) -> tuple[np.ndarray, Block]:
-    """The nodes, from the rows that have a size, and their ties, from the other rows."""
-
-    def columns(condition: pc.Expression, *names: str) -> list[np.ndarray]:
-        chosen = rows.filter(condition).sort_by("node")
-        return [chosen[name].to_numpy() for name in ("node", *names)]
-
-    nodes, sizes, homes = columns(pc.field("size").is_valid(), "size", "shard")
+def _block_parts(own: Arrays, heard: Iterator[Arrays], seed: int, turns: int) -> Iterator[Cell]:
+    """For the blocks that have their turn: the nodes' sizes, the ties within a block, and the other
+    ties by node and shard. A user's ``area`` is the number of their block."""
+    far, is_due = concatenate(heard), (own["area"] // 2 + seed) % turns == 0
+    users = columns("area", "node")(own)
+    near = take(users, far["place"]) | {"weight": far["weight"]}
+    counts = is_due[far["place"]] & (near["node"] != far["node"])
+    within = near["area"] == far["area"]
+    parts = {
+        "nodes": take(users | {"shard": own["shard"], "weight": np.ones_like(own["area"])}, is_due),
+        "within": take(near | {"other": far["node"]}, counts & within),
+        "outside": take(near | {"there": far["shard"]}, counts & ~within),
+    }
+    for kind, entries in parts.items():
+        summed = tally(entries)
+        areas = summed.pop("area")
+        yield from deal(kind, summed, areas)
+
+
+def _as_block(cells: pa.Table, shards: int) -> tuple[np.ndarray, Block]:
+    """The ascending nodes and their ties, from all ``_block_parts`` of one block."""
+    sized = tally(read_all(cells, "nodes", "node", "shard", "weight"))
+    sized = take(sized, np.argsort(sized["node"]))
+    nodes, far = sized["node"], read_all(cells, "outside", "node", "there", "weight")
     outside = np.zeros((len(nodes), shards))
-    own, there, weights = columns(pc.field("there").is_valid(), "there", "weight")
-    outside[np.searchsorted(nodes, own), there] = weights
-    *ends, weights = columns(pc.field("other").is_valid(), "other", "weight")
-    return nodes, Block(sizes, homes, outside, *np.searchsorted(nodes, ends), weights)
+    np.add.at(outside, (np.searchsorted(nodes, far["node"]), far["there"]), far["weight"])
+    ties = tally(read_all(cells, "within", "node", "other", "weight"))
+    ends = np.searchsorted(nodes, [ties["node"], ties["other"]])
+    return nodes, Block(sized["weight"], sized["shard"], outside, *ends, ties["weight"])
 
 
 @dataclass
 class _Annealer:
     """Runs rounds of annealing, each with other sides and other chances than the one before."""
 
-    arcs: DataFrame
+    arcs: BlockGraph
     line: DataFrame
     shards: int
     limit: int
@@ -187,13 +223,19 @@ class _Annealer:
     strip_links: int
     rounds: int = 0
 
-    def _blocks(self, located: DataFrame) -> DataFrame:
-        """A row per node, per tie within a block, and per node and shard for the other ties."""
-        ends = lookup_ends(self.arcs.toDF(*PAIR), located, "inner").where("node_a != node_b")
-        within = "block_a = block_b"
-        far = f"if({within}, node_b, NULL) AS other", f"if({within}, NULL, shard_b) AS there"
-        ties = grouped(ends, ["block_a AS block", "node_a AS node", *far], weight="count(*)")
-        return stack(grouped(located, ["block", "node", "shard"], size="count(*)"), ties)
+    def _blocks(self, located: DataFrame, seed: int, turns: int) -> DataFrame:
+        """The cells that describe the blocks whose turn it is."""
+
+        def describe(own: Arrays, heard: Iterator[Arrays]) -> dict[str, pa.ChunkedArray]:
+            cells = write_cells(_block_parts(own, heard, seed, turns))
+            return dict(zip(cells.column_names, cells.columns))
+
+        return self.arcs.run(
+            self.arcs.scatter(located.withColumnRenamed("block", "area")),
+            [Step(columns("area", "node", "shard"), describe)],
+            columns("block", "kind", "other", "data"),
+            CELL,
+        )
 
     def round(self, start: _Rated, unit: str = "user_id", effort: int = 1) -> _Rated:
         """Anneal the nodes that are made of all users with one ``unit`` in one shard."""
@@ -215,11 +257,11 @@ class _Annealer:
             own_room = (room + (number + seed) % blocks) // blocks * (sides == own_side)
             chances = [seed, number, own_side]
             found = anneal(block, own_room, HEAT * effort**0.5, STEPS * effort, chances)
-            return pa.table({"node": nodes, "shard": found})
+            return pa.table({"node": nodes, "shard": found.astype(np.int32)})
 
         # Blocks of one side do not see each other's moves, so only some of them move in a round.
         turns = min(blocks, 2 * effort)
-        moving = self._blocks(located).where(f"(block DIV 2 + {seed}) % {turns} = 0")
+        moving = self._blocks(located, seed, turns)
         moved = moving.groupBy("block").applyInArrow(settle, "node bigint, shard int")
         placed = lookup(located, moved.toDF("node", "moved"), "node")
         placed = placed.selectExpr("user_id", "coalesce(moved, shard) AS shard")
@@ -251,18 +293,18 @@ def assign_shards(
 
     Warns if the best assignment found keeps less than the share ``wanted`` of them local.
     """
-    spark = arcs.sparkSession
-    ship_library(spark)
-    line = save_alone(spark, lambda: _line(arcs))
-    sums = grouped(line, [], users="count(*)", links="sum(links)", levels="max(size(communities))")
-    users, links, levels = sums.fillna(0).first()
-    limit = -(-users * (100 + slack_percent) // (100 * shards))
-    blocks, strip_links = math.ceil(links / block_links), math.ceil(block_links / BLOCK_STRIPS)
-    annealer = _Annealer(arcs, line, shards, limit, blocks, strip_links)
-    best = _rated(arcs, line.selectExpr("user_id", f"int(place * {shards} DIV {users}) AS shard"))
-    for level in range(levels):
-        best = annealer.improved(best, f"communities[{level}]")
-    best = annealer.searched(_propagated(arcs, best, limit), wanted)
+    with BlockGraph.of(arcs.select("user_id", "friend_id")) as graph:
+        line = save_alone(arcs.sparkSession, lambda: _line(arcs, graph))
+        sums = line.selectExpr("count(*) users", "sum(links) links", "max(size(communities)) depth")
+        users, links, levels = sums.fillna(0).first()
+        limit = -(-users * (100 + slack_percent) // (100 * shards))
+        blocks, strip_links = math.ceil(links / block_links), math.ceil(block_links / BLOCK_STRIPS)
+        annealer = _Annealer(graph, line, shards, limit, blocks, strip_links)
+        cut = line.selectExpr("user_id", f"int(place * {shards} DIV {users}) AS shard")
+        best = _rated(graph, cut)
+        for level in range(levels):
+            best = annealer.improved(best, f"communities[{level}]")
+        best = annealer.searched(_propagated(graph, best, limit), wanted)
     discard(line)
     if best.share < wanted:
         warnings.warn(f"only {best.share:.1%} of the friendships could be kept within a shard")
@@ -287,12 +329,13 @@ def write_user_shards(
         raise ValueError("there must be a shard, and the slack cannot be negative")
     spark = rows.sparkSession
     files.require_absent(spark, path)
-    arcs = save(both_ways(friendships(rows)))
+    pairs = save(friendships(rows))
+    arcs = both_ways(pairs)
     assigned = assign_shards(arcs, shards, slack_percent, local_share)
     stored = lookup(arcs, assigned.select("user_id", "shard"), "user_id", "inner")
     stored.orderBy("shard", "user_id", "friend_id").write.partitionBy("shard").parquet(path)
     files.mark_complete(spark, path)
-    discard(arcs)
+    discard(pairs)
     return assigned
 
 

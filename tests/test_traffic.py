@@ -11,6 +11,7 @@ from kith.functions.hashing import hash_bucket, hash_buckets, hash_fraction, has
 from kith.operators.blocks import BlockGraph
 from kith.operators.packed import read_cells
 from kith.plans.communities.modularity import modularity_communities
+from kith.plans.communities.shards import write_user_shards
 from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources.tables import read_links, read_table
@@ -67,3 +68,10 @@ def test_sweeps_for_communities_do_not_shuffle_the_links(spark):
     found, size = shuffled_by(spark, lambda: modularity_communities(link_frame(spark, links)))
     assert found.selectExpr("max(modularity)").first()[0] > 0.9
     assert size < 120 * len(links)
+
+
+def test_the_search_for_shards_does_not_shuffle_the_links(spark, tmp_path):
+    links, path = circles(), f"{tmp_path}/shards"
+    found, size = shuffled_by(spark, lambda: write_user_shards(link_frame(spark, links), path))
+    assert found.selectExpr("sum(local_friends)").first()[0] > 0.8 * len(links)
+    assert size < 200 * len(links)
