@@ -9,14 +9,17 @@ import pytest
 
 from kith.functions.hashing import hash_bucket, hash_buckets, hash_fraction, hash_fractions
 from kith.operators.blocks import BlockGraph
+from kith.operators.lists import FriendLists
 from kith.operators.packed import read_cells
 from kith.plans.communities.modularity import modularity_communities
 from kith.plans.communities.shards import write_user_shards
+from kith.plans.learning.embeddings import user_embeddings
 from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources.tables import read_links, read_table
+from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, rows
-from tests.support.networks import at, frame, link_frame, mutual
+from tests.support.networks import at, chain, frame, link_frame, mutual
 from tests.support.sessions import shuffled_by
 
 
@@ -75,3 +78,19 @@ def test_the_search_for_shards_does_not_shuffle_the_links(spark, tmp_path):
     found, size = shuffled_by(spark, lambda: write_user_shards(link_frame(spark, links), path))
     assert found.selectExpr("sum(local_friends)").first()[0] > 0.8 * len(links)
     assert size < 200 * len(links)
+
+
+def test_the_first_vectors_are_not_shuffled(spark):
+    friends = FriendLists.of(link_frame(spark, circles()))
+    _, narrow = shuffled_by(spark, lambda: user_embeddings(friends, dimensions=2, steps=1))
+    _, wide = shuffled_by(spark, lambda: user_embeddings(friends, dimensions=64, steps=1))
+    assert wide < 1.1 * narrow
+
+
+def test_vectors_are_averaged_exactly_across_blocks_and_hubs(spark, tiny_shards):
+    links = mutual((0, fan) for fan in range(1, 200)) + chain(range(1, 200))
+    graph, friends = brute_force.friends_of(links), FriendLists.of(link_frame(spark, links))
+    before, after = (dict(rows(user_embeddings(friends, steps=steps))) for steps in (1, 2))
+    for user, others in graph.items():
+        total = sum(np.array(before[it]) / len(graph[it]) ** 0.5 for it in others | {user})
+        assert after[user] == pytest.approx(total / np.linalg.norm(total), abs=1e-6)
