@@ -7,14 +7,16 @@ x = 1 + damping * inflow(x) without them and normalises at the end.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from kith.operators.blocks import BlockGraph, Step, as_state
 from kith.operators.lists import FriendLists
-from kith.operators.relational import grouped, stack
+from kith.operators.packed import CELL, Arrays
+from kith.operators.relational import stack
 from kith.sources.scratch import discard, save, save_measured
 
 STEPS_PER_EXTRAPOLATION = 7
@@ -23,79 +25,101 @@ STEPS_PER_EXTRAPOLATION = 7
 MIN_TOLERANCE = 1e-9
 
 
-def _step(lists: FriendLists, scores: DataFrame, damping: float) -> DataFrame:
-    shares = lists.send(scores.where("listed > 0").selectExpr("user_id", "score / listed AS share"))
-    return grouped(
-        stack(shares, scores),
-        "user_id",
-        listed="max(listed)",
-        yardstick="max(yardstick)",
-        score=f"1 + {damping}D * coalesce(sum(share), 0)",
-        previous="max(score)",
-    )
-
-
-def _extrapolate(steps: Sequence[DataFrame]) -> DataFrame:
-    """The mix of successive iterates that has the least residual (reduced rank extrapolation)."""
-    indexes = range(len(steps))
-    history = grouped(
-        stack(*(step.selectExpr("*", f"{i} AS step") for i, step in enumerate(steps))),
-        "user_id",
-        listed="max(listed)",
-        yardstick="max(yardstick)",
-        **{f"score_{i}": f"max(if(step = {i}, score, NULL))" for i in indexes},
-        **{f"move_{i}": f"max(if(step = {i}, score - previous, NULL))" for i in indexes},
-    )
-    products = {
-        f"product_{i}_{j}": f"sum(move_{i} * move_{j} / (yardstick * yardstick))"
-        for i, j in combinations_with_replacement(indexes, 2)
-    }
-    history, sums = save_measured(history, **products)
+def _iterate(own: Arrays, number: int) -> np.ndarray:
+    """A block's scores in the iterate of that number. They start at 1."""
+    return own[f"score_{number}"] if number else np.ones(len(own["user_id"]))
+
+
+def _inflow(part: Arrays) -> Arrays:
+    places, rows = np.unique(part["place"], return_inverse=True)
+    return {"place": places, "share": np.bincount(rows, part["share"])}
+
+
+def _step(graph: BlockGraph, saved: dict[int, DataFrame], number: int, damping: float) -> DataFrame:
+    """The iterate of that ``number``, with each block's ``mass`` and its largest ``move``."""
+    name, yardstick = f"score_{number}", min(number, STEPS_PER_EXTRAPOLATION)
+
+    def tell(own: Arrays) -> Arrays:
+        return {"share": _iterate(own, number - 1) / np.maximum(own["listed"], 1)}
+
+    def learn(own: Arrays, heard: Iterator[Arrays]) -> Arrays:
+        inflow = np.zeros(len(own["user_id"]))
+        for part in heard:
+            np.add.at(inflow, part["place"], part["share"])
+        return {name: 1 + damping * inflow}
+
+    def finish(own: Arrays) -> dict[str, object]:
+        moves = abs(own[name] - _iterate(own, number - 1)) / _iterate(own, yardstick)
+        return as_state(own, {name: own[name]}, mass=own[name].sum(), move=moves.max())
+
+    known = [table for earlier, table in saved.items() if earlier in (number - 1, yardstick)]
+    schema = f"{CELL}, mass double, move double"
+    return graph.run(stack(*known) if known else None, [Step(tell, learn, _inflow)], finish, schema)
+
+
+def _extrapolate(graph: BlockGraph, saved: dict[int, DataFrame]) -> DataFrame:
+    """The mix of the last iterates that has the least residual (reduced rank extrapolation)."""
+    history, last, size = stack(*saved.values()), max(saved), STEPS_PER_EXTRAPOLATION
+    indexes = range(size)
+    names = {f"product_{i}_{j}": (i, j) for i, j in combinations_with_replacement(indexes, 2)}
+
+    def recent(own: Arrays) -> np.ndarray:
+        return np.array([_iterate(own, number) for number in range(last - size, last + 1)])
+
+    def products(own: Arrays) -> dict[str, object]:
+        moves = np.diff(recent(own), axis=0) / _iterate(own, size)
+        return {name: [(moves[i] * moves[j]).sum()] for name, (i, j) in names.items()}
+
+    per_block = graph.run(history, [], products, ", ".join(f"{name} double" for name in names))
+    sums = per_block.selectExpr(*(f"sum({name}) AS {name}" for name in names)).first()
     gram = np.array([[sums[f"product_{min(i, j)}_{max(i, j)}"] for j in indexes] for i in indexes])
-    weights = np.linalg.solve(gram / gram.max() + 1e-13 * np.eye(len(steps)), np.ones(len(steps)))
-    mix = " + ".join(f"{w}D * score_{i}" for i, w in enumerate(weights / weights.sum()))
-    mixed = history.selectExpr("user_id", "listed", "yardstick", f"{mix} AS score")
-    return save(mixed, replacing=history)
+    weights = np.linalg.solve(gram / gram.max() + 1e-13 * np.eye(size), np.ones(size))
+
+    def mixed(own: Arrays) -> dict[str, object]:
+        return as_state(own, {f"score_{last + 1}": weights / weights.sum() @ recent(own)[1:]})
+
+    return save(graph.run(history, [], mixed, CELL))
+
+
+def _normalised(graph: BlockGraph, scores: DataFrame, number: int, mass: float) -> DataFrame:
+    def rows(own: Arrays) -> Arrays:
+        return {"user_id": own["user_id"], "score": _iterate(own, number) / mass}
+
+    return save(graph.run(scores, [], rows, "user_id bigint, score double"))
 
 
-def _solve(lists: FriendLists, scores: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _solve(graph: BlockGraph, damping: float, tolerance: float) -> DataFrame:
     """Step until the error bound is met, and normalise.
 
     The first iterates are partial sums of the solution's series, and the last of them is kept as a
     *yardstick*. If it has t terms and no score moves by more than e yardsticks, none is off by more
     than a share of t * e, or twice that after normalising.
     """
-    terms, block, error_at_last_mix = 1, [], math.inf
-    while True:
-        stepped = _step(lists, scores, damping)
-        if terms <= STEPS_PER_EXTRAPOLATION:
-            stepped, terms = stepped.withColumn("yardstick", stepped["score"]), terms + 1
-        scores, totals = save_measured(
-            stepped,
-            replacing=None if block else scores,
-            mass="coalesce(sum(score), 1)",
-            move="coalesce(max(abs(score - previous) / yardstick), 0)",
+    saved, error_at_last_mix = {}, math.inf
+    for step in count(1):
+        number = max(saved, default=0) + 1
+        saved[number], totals = save_measured(
+            _step(graph, saved, number, damping),
+            mass="coalesce(sum(mass), 1)",
+            move="coalesce(max(move), 0)",
         )
+        terms = 1 + min(step, STEPS_PER_EXTRAPOLATION)
         error = 2 * terms * totals["move"]
         if error <= tolerance:
-            discard(*block)
-            return scores.selectExpr("user_id", f"score / {totals['mass']}D AS score")
-        block.append(scores)
-        if len(block) == STEPS_PER_EXTRAPOLATION:
+            scores = _normalised(graph, saved[number], number, totals["mass"])
+            discard(*saved.values())
+            return scores
+        if step % STEPS_PER_EXTRAPOLATION == 0:
             # Plain steps always converge, so they carry on alone while mixing does not pay.
             if error < error_at_last_mix / 2:
-                scores, error_at_last_mix = _extrapolate(block), error
-            discard(*(table for table in block if table is not scores))
-            block = []
+                saved[number + 1], error_at_last_mix = _extrapolate(graph, saved), error
+            spent = saved.keys() - {STEPS_PER_EXTRAPOLATION, max(saved)}
+            discard(*map(saved.pop, spent))
 
 
 def influence_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``user_id, score`` for every id in a link, each within ``tolerance`` of its exact value."""
     if not 0 <= damping < 1 or tolerance < MIN_TOLERANCE:
         raise ValueError(f"need 0 <= damping < 1 and a tolerance of at least {MIN_TOLERANCE}")
-    lists = FriendLists.of(links)
-    ends = lists.links().selectExpr("stack(2, user_id, 1, friend_id, 0) AS (user_id, outward)")
-    users = grouped(ends, "user_id", listed="sum(outward)")
-    start = save(users.selectExpr("*", "1D AS yardstick", "1D AS score"))
-    with lists.pinned() as pinned:
-        return _solve(pinned, start, damping, tolerance)
+    with BlockGraph.of(FriendLists.of(links).links()) as graph:
+        return _solve(graph, damping, tolerance)

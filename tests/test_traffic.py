@@ -14,6 +14,7 @@ from kith.operators.packed import read_cells
 from kith.plans.communities.modularity import modularity_communities
 from kith.plans.communities.shards import write_user_shards
 from kith.plans.learning.embeddings import user_embeddings
+from kith.plans.traversal.influence import influence_rank
 from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources.tables import read_links, read_table
@@ -94,3 +95,11 @@ def test_vectors_are_averaged_exactly_across_blocks_and_hubs(spark, tiny_shards)
     for user, others in graph.items():
         total = sum(np.array(before[it]) / len(graph[it]) ** 0.5 for it in others | {user})
         assert after[user] == pytest.approx(total / np.linalg.norm(total), abs=1e-6)
+
+
+def test_a_step_of_influence_shuffles_only_scores(spark):
+    links = [(a * 0x9E3779B97F4A7, b * 0x9E3779B97F4A7) for a, b in circles(picks=2)]
+    found, size = shuffled_by(spark, lambda: influence_rank(link_frame(spark, links)))
+    expected = brute_force.page_rank(brute_force.lists_of(links))
+    assert dict(rows(found)) == pytest.approx(expected, rel=1e-3)
+    assert size < 1200 * len(expected)
