@@ -17,10 +17,11 @@ from kith.plans.learning.embeddings import user_embeddings
 from kith.plans.traversal.influence import influence_rank
 from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
+from kith.sources import keyed_table
 from kith.sources.tables import read_links, read_table
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, rows
-from tests.support.networks import at, chain, frame, link_frame, mutual
+from tests.support.networks import at, chain, clique, frame, link_frame, mutual
 from tests.support.sessions import shuffled_by
 
 
@@ -103,3 +104,24 @@ def test_a_step_of_influence_shuffles_only_scores(spark):
     expected = brute_force.page_rank(brute_force.lists_of(links))
     assert dict(rows(found)) == pytest.approx(expected, rel=1e-3)
     assert size < 1200 * len(expected)
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[str]:
+    """The name of the stored table for each write to one. Buckets are small."""
+    write, names = keyed_table.write_clustered, []
+
+    def noted(table, folder, *layout):
+        names.append(folder.split("/")[-2])
+        return write(table, folder, *layout)
+
+    monkeypatch.setattr("kith.sources.clustering.BUCKET_ROWS", 100)
+    monkeypatch.setattr(keyed_table, "write_clustered", noted)
+    return names
+
+
+def test_links_and_counts_of_several_buckets_are_written_once(spark, tmp_path, writes):
+    counts = MutualCounts(spark, str(tmp_path))
+    counts.seed(link_frame(spark, clique(range(25))))
+    assert writes == ["links", "mutual_counts"]
+    assert rows(counts.counts()) == [(a, b, 23) for a in range(25) for b in range(a + 1, 25)]
