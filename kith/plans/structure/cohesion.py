@@ -2,46 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from math import isqrt
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from kith.operators.joins import lookup, lookup_user
+from kith.operators.blocks import BlockGraph, Step, as_state, columns
+from kith.operators.joins import lookup
 from kith.operators.links import PAIR, TRIANGLE_SIDES
 from kith.operators.lists import FriendLists
+from kith.operators.packed import CELL, Arrays
 from kith.operators.relational import grouped
 from kith.sources.scratch import save, save_counted
 
+# Core numbers are saved, and looked at, once in so many steps.
+STEPS_PER_SAVE = 6
+
+
+def _cores(own: Arrays, ceiling: int) -> Arrays:
+    return {"core": own["core"] if "core" in own else np.minimum(own["listed"], ceiling)}
+
 
-def _h_index(neighbours: DataFrame) -> DataFrame:
-    """Per ``user_id``, the largest h such that h of its rows have a ``core`` of h or more."""
-    histogram = grouped(neighbours, ["user_id", "core"], friends="count(*)")
-    at_least = "sum(friends) OVER (PARTITION BY user_id ORDER BY core DESC)"
-    levels = histogram.selectExpr("user_id", f"least(core, {at_least}) AS level")
-    return grouped(levels, "user_id", h_index="max(level)")
+def _lowered(own: Arrays, heard: Iterator[Arrays], ceiling: int) -> Arrays:
+    """Per user, the largest h up to their ``core`` such that h friends have one of h or more."""
+    cores = _cores(own, ceiling)["core"]
+    ends = np.cumsum(cores)
+    # Each user has a run of counters, for the levels from their own core down to 1.
+    starts, friends = ends - cores, np.zeros(ends[-1], np.int64)
+    for part in heard:
+        place = part["place"]
+        np.add.at(friends, ends[place] - np.minimum(part["core"], cores[place]), part["weight"])
+    at_least = np.cumsum(friends)
+    at_least -= np.repeat(at_least[starts] - friends[starts], cores)
+    levels = np.repeat(ends, cores) - np.arange(len(friends))
+    lowered = np.maximum.reduceat(np.minimum(levels, at_least), starts)
+    return {"core": lowered, "fell": lowered < cores}
 
 
-def _lowered(cores: DataFrame, friends: FriendLists) -> DataFrame:
-    fallen = cores.where("fell").select("user_id")
-    unsure = friends.send(fallen).select("user_id").distinct()
-    heard = lookup_user(friends.send(unsure), cores, "user_id", "inner")
-    checked = _h_index(heard.selectExpr("sender AS user_id", "core"))
-    return cores.join(checked, "user_id", "left").selectExpr(
-        "user_id", "friend_count", "least(h_index, core) AS core", "h_index < core AS fell"
-    )
+def _progress(own: Arrays) -> dict[str, object]:
+    return as_state(own, {"core": own["core"]}, fallen=own["fell"].sum())
 
 
 def core_numbers(friends: FriendLists) -> DataFrame:
     """``user_id, friend_count, core_number`` for everybody in an undirected graph.
 
     Every user starts at their number of friends and falls to the h-index of their friends' values
-    until nothing moves (Montresor, De Pellegrini and Miorandi, 2013). That settles all k together,
-    and a step looks only at the friends of those who fell in the step before.
+    until nothing moves (Montresor, De Pellegrini and Miorandi, 2013). That settles all k together.
+    A k-core has more than k * k links, so not even a hub need start above the root of their number.
     """
-    start = friends.sizes().selectExpr("*", "friend_count AS core", "true AS fell")
-    cores, falling = save_counted(start)
-    with friends.pinned() as pinned:
+    with BlockGraph.of(friends.links()) as graph:
+        ceiling = isqrt(graph.link_count)
+        step = Step(partial(_cores, ceiling=ceiling), partial(_lowered, ceiling=ceiling))
+        cores, falling = None, True
         while falling:
-            cores, falling = save_counted(_lowered(cores, pinned), replacing=cores, where="fell")
-    return cores.selectExpr("user_id", "friend_count", "int(core) AS core_number")
+            lowered = graph.run(cores, [step] * STEPS_PER_SAVE, _progress, f"{CELL}, fallen double")
+            cores, falling = save_counted(lowered, replacing=cores, where="fallen > 0")
+        settled = graph.run(
+            cores, [], columns("user_id", "listed", "core"), "user_id long, listed long, core long"
+        )
+        named = settled.selectExpr("user_id", "listed AS friend_count", "int(core) AS core_number")
+        return save(named, replacing=cores)
 
 
 def _supports(triangles: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from kith.operators.packed import read_cells
 from kith.plans.communities.modularity import modularity_communities
 from kith.plans.communities.shards import write_user_shards
 from kith.plans.learning.embeddings import user_embeddings
+from kith.plans.structure.cohesion import core_numbers
 from kith.plans.traversal.influence import influence_rank
 from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
@@ -125,3 +126,12 @@ def test_links_and_counts_of_several_buckets_are_written_once(spark, tmp_path, w
     counts.seed(link_frame(spark, clique(range(25))))
     assert writes == ["links", "mutual_counts"]
     assert rows(counts.counts()) == [(a, b, 23) for a in range(25) for b in range(a + 1, 25)]
+
+
+def test_a_slowly_settling_tail_does_not_shuffle_everybody_at_each_step(spark):
+    links = circles() + chain(range(-50, 0))
+    friends = FriendLists.of(link_frame(spark, links))
+    found, size = shuffled_by(spark, lambda: core_numbers(friends))
+    expected = brute_force.core_numbers(brute_force.friends_of(links))
+    assert dict(rows(found.drop("friend_count"))) == expected
+    assert size < 15 * len(links)
