@@ -42,7 +42,8 @@ def write_sorted_lines(rows: DataFrame, path: str) -> None:
 
 def write_ranking(ranked: DataFrame, path: str) -> None:
     """Write the lines of a top-k result as one file, in ``position`` order."""
-    write_lines(ranked.coalesce(1).sortWithinPartitions("position"), path)
+    # Coalescing would pull the scans and aggregates that feed the ranking into the writing task.
+    write_lines(ranked.repartition(1).sortWithinPartitions("position"), path)
 
 
 def restore_adjacency(spark: SparkSession, data_dir: str) -> str:

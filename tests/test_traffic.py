@@ -6,6 +6,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from kith.functions.hashing import hash_bucket, hash_buckets, hash_fraction, hash_fractions
 from kith.operators.blocks import BlockGraph
@@ -20,8 +22,9 @@ from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources import keyed_table
 from kith.sources.tables import read_links, read_table
+from kith.sources.text import write_ranking
 from tests.support import brute_force
-from tests.support.compare import assert_matches_sql, rows
+from tests.support.compare import assert_matches_sql, lines_in, rows
 from tests.support.networks import at, chain, clique, frame, link_frame, mutual
 from tests.support.sessions import shuffled_by
 
@@ -135,3 +138,12 @@ def test_a_slowly_settling_tail_does_not_shuffle_everybody_at_each_step(spark):
     expected = brute_force.core_numbers(brute_force.friends_of(links))
     assert dict(rows(found.drop("friend_count"))) == expected
     assert size < 15 * len(links)
+
+
+def test_what_feeds_a_ranking_is_not_read_by_the_task_that_writes_it(spark, tmp_path):
+    few = spark.range(0, 400, 1, 4).where("id % 100 = 0")
+    task = F.udf(lambda _: str(TaskContext.get().partitionId()))
+    ranked = few.select(F.expr("-id AS position"), task("id").alias("line"))
+    write_ranking(ranked, f"{tmp_path}/ranking")
+    assert lines_in(tmp_path / "ranking") == ["3", "2", "1", "0"]
+    assert len(list(tmp_path.glob("ranking/part-*"))) == 1
