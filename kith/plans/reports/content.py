@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,19 @@ def rank_pairs(pair_counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     return top_k(pair_counts, most_mutual_first(), k)
 
 
-def top_mutual_pairs(lists: FriendLists, k: int = TOP_PAIRS) -> DataFrame:
+def top_mutual_pairs(
+    lists: FriendLists, k: int = TOP_PAIRS, known: Overlap | None = None
+) -> DataFrame:
     """The same as ranking all of ``mutual_friends``, without intersecting most of the lists.
 
     Friends with n common friends both have lists longer than n. A trial among the longest tenth of
     the lists finds a count that the k-th pair is sure to reach, which rules out shorter lists.
+    If the overlap of all friends is ``known`` and saved, no list is intersected again.
     """
+    if known is not None:
+        winners = F.broadcast(save(rank_pairs(known.counts(), k).selectExpr(*PAIR)))
+        theirs = replace(known, pieces=known.pieces.join(winners, PAIR, "left_semi"))
+        return rank_pairs(mutual_friends(theirs), k)
 
     def best_beyond(length: int) -> DataFrame:
         overlap = lists.longer_than(length).friend_overlap()

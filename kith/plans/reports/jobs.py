@@ -62,7 +62,8 @@ class _Run:
         write_sorted_lines(layouts.MUTUAL.render(content.mutual_friends(self.overlap)), output)
 
     def top_mutual_pairs(self, output: str, k: int = content.TOP_PAIRS) -> None:
-        write_ranking(layouts.PAIR_COUNTS.render(content.top_mutual_pairs(self.lists, k)), output)
+        ranked = content.top_mutual_pairs(self.lists, k, self.overlap if self.shares_work else None)
+        write_ranking(layouts.PAIR_COUNTS.render(ranked), output)
 
     def mutual_friend_profiles(self, output: str) -> None:
         rows = content.mutual_friend_profiles(self.lists, self.overlap, self.profiles)

@@ -16,12 +16,13 @@ from kith.operators.packed import read_cells
 from kith.plans.communities.modularity import modularity_communities
 from kith.plans.communities.shards import write_user_shards
 from kith.plans.learning.embeddings import user_embeddings
+from kith.plans.reports import jobs
 from kith.plans.structure.cohesion import core_numbers
 from kith.plans.traversal.influence import influence_rank
 from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources import keyed_table
-from kith.sources.tables import read_links, read_table
+from kith.sources.tables import REPORTING_DATE, read_links, read_table
 from kith.sources.text import write_ranking
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, lines_in, rows
@@ -147,3 +148,16 @@ def test_what_feeds_a_ranking_is_not_read_by_the_task_that_writes_it(spark, tmp_
     write_ranking(ranked, f"{tmp_path}/ranking")
     assert lines_in(tmp_path / "ranking") == ["3", "2", "1", "0"]
     assert len(list(tmp_path.glob("ranking/part-*"))) == 1
+
+
+def test_all_reports_intersect_the_lists_once(spark, tmp_path, monkeypatch):
+    friend_overlap, calls = FriendLists.friend_overlap, []
+    monkeypatch.setattr(
+        FriendLists, "friend_overlap", lambda lists: calls.append(1) or friend_overlap(lists)
+    )
+    (tmp_path / "lists").write_text("1\t2,3,4\n2\t1,3,4\n3\t1,2\n")
+    (tmp_path / "users").write_text("")
+    paths = [str(tmp_path / name) for name in ("lists", "users", "out")]
+    jobs.write_all_reports(spark, *paths, REPORTING_DATE)
+    assert lines_in(tmp_path / "out/top_mutual_pairs") == ["1,2\t2\t3,4", "1,3\t1\t2", "2,3\t1\t1"]
+    assert len(calls) == 1
