@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from kith.functions.hashing import hash_bucket
 from kith.operators.relational import grouped
-from kith.sources.scratch import save_counted
+from kith.sources.scratch import save, save_counted
 
 # How many rows of one key a task is given: in a lookup, and in a join that multiplies them.
 LOOKUP_ROWS = 2_000_000
 TILE_ROWS = 1024
 
+# The rows for a popular id get one salt per so many links to it, judging by one link in so many.
+POPULAR_LINKS, _PROBED_EVERY = 32_768, 256
+
 # A heavy key is a few short values, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -119,6 +122,32 @@ def lookup_user(rows: DataFrame, table: DataFrame, role: str, how: str = "left")
     return lookup(rows, table.withColumnRenamed("user_id", role), role, how)
 
 
+def lookup_listed(
+    rows: DataFrame, table: DataFrame, role: str, links: DataFrame, how: str = "left"
+) -> DataFrame:
+    """``lookup_user`` for a column whose ids are about as frequent as ``links`` list them.
+
+    Rows of a few ids compress so well that tens of millions of one key stay below the size at which
+    adaptive execution splits a partition. So the ids that many users list are salted. Which they
+    are only decides where rows meet, so a glance at ``links`` is enough.
+    """
+    popular = None
+    if splits_hot_keys(rows.sparkSession):
+        probed = links.where(f"{hash_bucket(_PROBED_EVERY, 'user_id', 'friend_id')} = 0")
+        ids = probed.selectExpr(f"friend_id AS {role}").dropna()
+        popular = heavy_keys(ids, [role], POPULAR_LINKS // _PROBED_EVERY, "_salts")
+    if popular is None:
+        return lookup_user(rows, table, role, how)
+    # With the copies saved apart, Spark still knows the table's size and broadcasts a small one.
+    table, salts = table.withColumnRenamed("user_id", role), "explode(sequence(1L, _salts - 1))"
+    theirs = table.join(popular, role, "left_semi").join(popular, role)
+    copies = save(theirs.selectExpr(*table.columns, f"{salts} AS _salt"))
+    salt = f"if(_salts IS NULL, 0, {hash_bucket('_salts', *rows.columns)}) AS _salt"
+    salted = lookup(rows, popular, role).selectExpr(*rows.columns, salt)
+    widened = table.selectExpr("*", "0L AS _salt").unionByName(copies)
+    return lookup(salted, widened, [role, "_salt"], how).drop("_salt")
+
+
 def lookup_ends(
     pairs: DataFrame, table: DataFrame, how: str = "left", scope: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from kith.functions.dates import age_on
 from kith.functions.people import address, label
-from kith.operators.joins import lookup_user
+from kith.operators.joins import lookup_listed
 from kith.operators.relational import grouped
 
 PLACE = ["state", "city"]
@@ -42,7 +42,8 @@ def user_places(profiles: DataFrame) -> DataFrame:
 
 def friend_ages(links: DataFrame, ages: DataFrame, how: str = "left") -> DataFrame:
     """Add ``friend_age`` to every link; null if unknown, unless ``how`` is ``inner``."""
-    return lookup_user(links, ages.withColumnRenamed("age", "friend_age"), "friend_id", how)
+    known = ages.withColumnRenamed("age", "friend_age")
+    return lookup_listed(links, known, "friend_id", links, how)
 
 
 def average_friend_age(ages_by_link: DataFrame) -> DataFrame:

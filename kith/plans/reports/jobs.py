@@ -30,7 +30,7 @@ REPORTS = ("mutual_friends", "top_mutual_pairs", "mutual_friend_profiles", "lowe
 class _Run:
     """The inputs of one run, and a writer for every report.
 
-    With ``shares_work``, what is read more than once is computed once and saved.
+    With ``shares_work``, the common friends are computed once and saved for several reports.
     """
 
     spark: SparkSession
@@ -52,7 +52,7 @@ class _Run:
     def profiles(self) -> DataFrame:
         users = read_users(self.spark, self.users_path)
         shown = users.selectExpr("user_id", "first_name", "street", "city", "state", "dob")
-        return save(shown) if self.shares_work else shown
+        return save(shown)
 
     def ages_by_link(self) -> DataFrame:
         links = read_adjacency_loose(self.spark, self.adjacency_path)
@@ -127,7 +127,7 @@ def write_lowest_avg_friend_age(
     """
     files.require_absent(spark, output, rejects_folder(output))
     with scratch_space(spark):
-        run = _Run(spark, adjacency, users, as_of, shares_work=True)
+        run = _Run(spark, adjacency, users, as_of)
         run.lowest_avg_friend_age(output, k)
         run.rejected_users(rejects_folder(output))
 

@@ -13,6 +13,7 @@ from kith.functions.hashing import hash_bucket, hash_buckets, hash_fraction, has
 from kith.operators.blocks import BlockGraph
 from kith.operators.lists import FriendLists
 from kith.operators.packed import read_cells
+from kith.operators.people import friend_ages
 from kith.plans.communities.modularity import modularity_communities
 from kith.plans.communities.shards import write_user_shards
 from kith.plans.learning.embeddings import user_embeddings
@@ -27,7 +28,7 @@ from kith.sources.text import write_ranking
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, lines_in, rows
 from tests.support.networks import at, chain, clique, frame, link_frame, mutual
-from tests.support.sessions import shuffled_by
+from tests.support.sessions import NO_BROADCAST, configured, shuffled_by
 
 
 def circles(users: int = 2000, picks: int = 8, size: int = 40) -> list[tuple[int, int]]:
@@ -161,3 +162,31 @@ def test_all_reports_intersect_the_lists_once(spark, tmp_path, monkeypatch):
     jobs.write_all_reports(spark, *paths, REPORTING_DATE)
     assert lines_in(tmp_path / "out/top_mutual_pairs") == ["1,2\t2\t3,4", "1,3\t1\t2", "2,3\t1\t1"]
     assert len(calls) == 1
+
+
+UNMERGED = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def followers(spark, users: int = 200_000):
+    """Users from 2 on are friends in twos, and all of them list user 0."""
+    lists = spark.range(2, users).selectExpr("id AS user_id", "array(0L, id ^ 1) AS friends")
+    return lists.selectExpr("user_id", "explode(friends) AS friend_id")
+
+
+def residents(spark, users: int = 200_000):
+    texts = [f"'x' AS {name}" for name in ("first_name", "street", "city", "state")]
+    return spark.range(users).selectExpr("id AS user_id", *texts, "DATE '2000-01-01' AS dob")
+
+
+def largest_share(table) -> float:
+    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize(("how", "unknown"), [("left", [(-1, 99_999)]), ("inner", [])])
+def test_the_links_to_a_star_get_their_age_in_many_tasks(spark, how, unknown):
+    known = spark.range(0, 200_000, 2).selectExpr("id AS user_id", "if(id = 0, 50, 20) AS age")
+    with configured(spark, UNMERGED):
+        aged = friend_ages(followers(spark), known, how).fillna(-1)
+        assert largest_share(aged) < 0.4
+        assert rows(aged.groupBy("friend_age").count()) == [*unknown, (20, 99_999), (50, 199_998)]
