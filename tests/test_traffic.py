@@ -16,6 +16,7 @@ from kith.operators.packed import read_cells
 from kith.operators.people import friend_ages
 from kith.plans.communities.modularity import modularity_communities
 from kith.plans.communities.shards import write_user_shards
+from kith.plans.demographics import ages
 from kith.plans.learning.embeddings import user_embeddings
 from kith.plans.reports import jobs
 from kith.plans.structure.cohesion import core_numbers
@@ -190,3 +191,19 @@ def test_the_links_to_a_star_get_their_age_in_many_tasks(spark, how, unknown):
         aged = friend_ages(followers(spark), known, how).fillna(-1)
         assert largest_share(aged) < 0.4
         assert rows(aged.groupBy("friend_age").count()) == [*unknown, (20, 99_999), (50, 199_998)]
+
+
+@pytest.fixture
+def shares(spark, monkeypatch):
+    """For each averaging of ages, the share of its links that the largest task sums."""
+    average, found = ages.average_friend_age, []
+    monkeypatch.setattr(
+        ages, "average_friend_age", lambda aged: found.append(largest_share(aged)) or average(aged)
+    )
+    with configured(spark, UNMERGED):
+        yield found
+
+
+def test_circles_by_state_are_not_summed_at_a_star(spark, shares):
+    found = ages.youngest_circles_by_state(followers(spark), residents(spark), REPORTING_DATE, k=1)
+    assert rows(found) == [("x", 1, 2, 25, 25)] and max(shares) < 0.4
