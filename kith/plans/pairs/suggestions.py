@@ -34,6 +34,7 @@ from kith.operators.lists import FriendLists
 from kith.operators.ranking import top_k_per_group
 from kith.operators.relational import grouped, stack
 from kith.operators.timeline import ID_SLICES, look_back
+from kith.operators.wedges import listed_together
 from kith.sources.scratch import discard, read_together, save, save_counted, save_measured
 
 # Only a user with more hubs than this among their friends can be a collector.
@@ -45,15 +46,6 @@ _CROWD_STEP = 4
 _MEMBERSHIP = ["user_id", "club", "members"]
 
 
-def _acquainted(short_lists: DataFrame) -> DataFrame:
-    """A ``user_a, user_b`` row for every two entries in a list of bounded size."""
-    return (
-        short_lists.selectExpr("explode(friends) AS user_a", "friends")
-        .selectExpr("user_a", "explode(friends) AS user_b")
-        .where("user_a < user_b")
-    )
-
-
 def _clubs(fans: DataFrame, hub_lists: FriendLists) -> list[DataFrame]:
     """``user_id, club, members`` for the ascending arrays of two hubs with several fans, then for
     those of three, and so on.
@@ -157,26 +149,21 @@ def _sharing_hubs(hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame
 
 def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
     """``shared_friends`` for every pair that could be among either user's first ``k``."""
+    repeated = listed_together(lists.ordinary(), 2).withColumnRenamed("lists", "shared_friends")
     if lists.hubs is None:
-        return grouped(_acquainted(lists.ordinary()), PAIR, shared_friends="count(*)")
+        return repeated
 
+    # Only two users who both have hubs among their friends can share more than ordinary friends.
     hub_lists = FriendLists.of(reverse(lists.hub_links()))
-    marked = grouped(
-        lookup_user(explode_links(lists.ordinary()), hub_lists.sizes("hubs"), "friend_id"),
-        "user_id",
-        friends="collect_list(struct(friend_id AS id, hubs IS NOT NULL AS is_fan))",
-    )
-    sightings = _acquainted(marked).selectExpr(
-        "user_a.id AS user_a", "user_b.id AS user_b", "user_a.is_fan AND user_b.is_fan AS both_fans"
-    )
+    fans = lookup_user(explode_links(lists.ordinary()), hub_lists.sizes(), "friend_id", "left_semi")
+    fan_lists = save(grouped(fans, "user_id", friends="collect_list(friend_id)"))
+    sightings = listed_together(fan_lists, 1)
     candidates = grouped(
-        stack(sightings, _sharing_hubs(hub_lists, links, k)),
-        PAIR,
-        ordinary="count(both_fans)",
-        may_share_hubs="coalesce(any(both_fans), true)",
-    ).where("ordinary >= 2 OR may_share_hubs")
+        stack(sightings, _sharing_hubs(hub_lists, links, k)), PAIR, ordinary="nvl(max(lists), 0)"
+    )
     counts = hub_lists.overlap(save(candidates)).counts()
-    return counts.selectExpr(*PAIR, "ordinary + mutual_count AS shared_friends")
+    with_hubs = counts.selectExpr(*PAIR, "ordinary + mutual_count AS shared_friends")
+    return grouped(stack(repeated, with_hubs), PAIR, shared_friends="max(shared_friends)")
 
 
 def friend_suggestions(links: DataFrame, k: int = 10) -> DataFrame:

@@ -14,10 +14,12 @@ from kith.operators.blocks import BlockGraph
 from kith.operators.lists import FriendLists
 from kith.operators.packed import read_cells
 from kith.operators.people import friend_ages
+from kith.operators.wedges import listed_together
 from kith.plans.communities.modularity import modularity_communities
 from kith.plans.communities.shards import write_user_shards
 from kith.plans.demographics import ages
 from kith.plans.learning.embeddings import user_embeddings
+from kith.plans.pairs.suggestions import friend_suggestions
 from kith.plans.reports import jobs
 from kith.plans.structure.cohesion import core_numbers
 from kith.plans.traversal.influence import influence_rank
@@ -207,3 +209,16 @@ def shares(spark, monkeypatch):
 def test_circles_by_state_are_not_summed_at_a_star(spark, shares):
     found = ages.youngest_circles_by_state(followers(spark), residents(spark), REPORTING_DATE, k=1)
     assert rows(found) == [("x", 1, 2, 25, 25)] and max(shares) < 0.4
+
+
+def test_pairs_that_meet_once_are_not_shuffled_as_rows(spark):
+    links = link_frame(spark, mutual((0, fan) for fan in range(1, 1501)))
+    found, size = shuffled_by(spark, lambda: rows(friend_suggestions(links)))
+    assert found == [] and size < 1500 * 1499 / 2
+
+
+def test_pairs_are_counted_across_blocks(spark, tiny_shards):
+    lists = brute_force.lists_of(circles(80))
+    found = listed_together(spark.createDataFrame(zip(map(list, lists.values())), ["friends"]), 2)
+    shared = [(a, b, len(lists[a] & lists[b])) for a in range(80) for b in range(a + 1, 80)]
+    assert rows(found) == [pair for pair in shared if pair[2] >= 2]
