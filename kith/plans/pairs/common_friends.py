@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.operators.joins import lookup_ends, lookup_user
+from kith.operators.joins import lookup_ends, lookup_listed, lookup_user
 from kith.operators.links import PAIR, both_ways, friendships, pair_of
 from kith.operators.lists import FriendLists
 from kith.operators.people import PLACE, user_labels, user_places
@@ -23,10 +23,16 @@ def _sharing_friendships(links: DataFrame) -> DataFrame:
     return FriendLists.of(links).friend_overlap().counts().where("mutual_count > 0")
 
 
+def _common_friends_with(links: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """One row per friendship and ``mutual_id``, with that friend's columns of ``table``."""
+    lists = FriendLists.of(links)
+    return lookup_listed(lists.friend_overlap().rows(), table, "mutual_id", lists.links(), how)
+
+
 def mutual_friend_rows(links: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per friendship and common friend, whose ``label`` is null without a profile."""
-    rows = FriendLists.of(links).friend_overlap().rows()
-    return lookup_user(rows, user_labels(profiles), "mutual_id").selectExpr(*rows.columns, "label")
+    labelled = _common_friends_with(links, user_labels(profiles), "left")
+    return labelled.selectExpr(*PAIR, "mutual_id", "label")
 
 
 def pair_wedge_counts(links: DataFrame) -> DataFrame:
@@ -93,8 +99,7 @@ def top_pairs_by_city(links: DataFrame, profiles: DataFrame, k: int = 10) -> Dat
 
 def mutual_friend_home_city(links: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each friendship, the place where most of the common friends with a known place live."""
-    rows = FriendLists.of(links).friend_overlap().rows()
-    located = lookup_user(rows, user_places(profiles), "mutual_id", "inner")
+    located = _common_friends_with(links, user_places(profiles), "inner")
     return most_frequent(located, PAIR, PLACE).selectExpr(
         *PAIR, "total_votes AS located", "choices AS places", *PLACE, "votes AS residents"
     )

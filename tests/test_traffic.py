@@ -19,6 +19,7 @@ from kith.plans.communities.modularity import modularity_communities
 from kith.plans.communities.shards import write_user_shards
 from kith.plans.demographics import ages
 from kith.plans.learning.embeddings import user_embeddings
+from kith.plans.pairs.common_friends import mutual_friend_rows
 from kith.plans.pairs.suggestions import friend_suggestions
 from kith.plans.reports import jobs
 from kith.plans.structure.cohesion import core_numbers
@@ -222,3 +223,10 @@ def test_pairs_are_counted_across_blocks(spark, tiny_shards):
     found = listed_together(spark.createDataFrame(zip(map(list, lists.values())), ["friends"]), 2)
     shared = [(a, b, len(lists[a] & lists[b])) for a in range(80) for b in range(a + 1, 80)]
     assert rows(found) == [pair for pair in shared if pair[2] >= 2]
+
+
+def test_a_star_whom_all_friends_share_is_looked_up_in_many_tasks(spark):
+    with configured(spark, UNMERGED):
+        found = mutual_friend_rows(followers(spark), residents(spark))
+        assert largest_share(found) < 0.6
+        assert rows(found.groupBy("mutual_id", "label").count()) == [(0, "x: x", 99_999)]
