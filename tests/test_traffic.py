@@ -230,3 +230,9 @@ def test_a_star_whom_all_friends_share_is_looked_up_in_many_tasks(spark):
         found = mutual_friend_rows(followers(spark), residents(spark))
         assert largest_share(found) < 0.6
         assert rows(found.groupBy("mutual_id", "label").count()) == [(0, "x: x", 99_999)]
+
+
+def test_average_ages_are_not_summed_at_a_star(spark, shares):
+    found = ages.avg_friend_age(followers(spark), residents(spark), REPORTING_DATE)
+    assert rows(found.groupBy("aged_links", "avg_friend_age").count()) == [(2, 25, 199_998)]
+    assert max(shares) < 0.4
