@@ -29,6 +29,7 @@ from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources import keyed_table
 from kith.sources.tables import REPORTING_DATE, read_links, read_table
 from kith.sources.text import write_ranking
+from kith.streaming.tallies import AdjacencyIngest
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, lines_in, rows
 from tests.support.networks import at, chain, clique, frame, link_frame, mutual
@@ -236,3 +237,19 @@ def test_average_ages_are_not_summed_at_a_star(spark, shares):
     found = ages.avg_friend_age(followers(spark), residents(spark), REPORTING_DATE)
     assert rows(found.groupBy("aged_links", "avg_friend_age").count()) == [(2, 25, 199_998)]
     assert max(shares) < 0.4
+
+
+def test_a_large_batch_of_links_is_summed_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kith.streaming.state.TASK_KEYS", 200)
+    job, largest = AdjacencyIngest(spark, str(tmp_path)), []
+    commit = job.links.commit
+
+    def measured(version, totals, *guess):
+        largest.append(largest_share(totals))
+        commit(version, totals, *guess)
+
+    monkeypatch.setattr(job.links, "commit", measured)
+    for version in (1, 2):
+        job.apply(followers(spark, 2002), version)
+    assert rows(job.result().groupBy("times_listed").count()) == [(2, 4000)]
+    assert max(largest) * 4000 < 300
