@@ -189,8 +189,8 @@ class FriendLists:
         offers = lookup(self._requests(pairs), self.shards, self._shard_key())
         return self._intersect(offers, pairs.columns)
 
-    def friend_overlap(self) -> Overlap:
-        """What each pair who list each other share.
+    def friend_overlap(self, only_larger: bool = False) -> Overlap:
+        """What each pair who list each other share; with ``only_larger``, just the ids above both.
 
         Ordinary users find their pairs in their own lists and offer these to the larger id, so
         without hubs one join does all the work. Hubs need another, to ask for their friends' lists,
@@ -204,11 +204,15 @@ class FriendLists:
         if self.hubs is not None:
             offers = stack(lookup_user(offers, self.hubs, "other", "left_anti"), self._answers())
         returned = "is_hub OR array_contains(held, if(user_id = user_a, user_b, user_a))"
-        return self._intersect(offers.selectExpr("*", *pair_of("user_id", "other")), PAIR, returned)
+        offers = offers.selectExpr("*", *pair_of("user_id", "other"))
+        if only_larger:
+            larger = "filter(friends, id -> id > user_b) AS friends"
+            offers = offers.selectExpr("* EXCEPT (friends)", larger)
+        return self._intersect(offers, PAIR, returned)
 
     def triangles(self) -> DataFrame:
         """``user_a < user_b < user_c`` once for each triangle of an undirected graph."""
-        corners = self.friend_overlap().rows().where("mutual_id > user_b")
+        corners = self.friend_overlap(only_larger=True).rows()
         return corners.withColumnRenamed("mutual_id", "user_c")
 
     def _shard_key(self) -> list[str]:

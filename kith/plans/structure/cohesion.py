@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kith.operators.blocks import BlockGraph, Step, as_state, columns
-from kith.operators.joins import lookup
+from kith.operators.joins import MAX_BROADCAST_KEYS, lookup
 from kith.operators.links import PAIR, TRIANGLE_SIDES
 from kith.operators.lists import FriendLists
 from kith.operators.packed import CELL, Arrays
 from kith.operators.relational import grouped
-from kith.sources.scratch import save, save_counted
+from kith.sources.scratch import discard, read_together, save, save_counted
 
 # Core numbers are saved, and looked at, once in so many steps.
 STEPS_PER_SAVE = 6
@@ -66,28 +68,52 @@ def core_numbers(friends: FriendLists) -> DataFrame:
         return save(named, replacing=cores)
 
 
-def _supports(triangles: DataFrame) -> DataFrame:
+def _sides(triangles: DataFrame) -> DataFrame:
     ends = ", ".join(end for side in TRIANGLE_SIDES.values() for end in side)
-    sides = triangles.selectExpr(f"stack(3, {ends}) AS (user_a, user_b)")
+    return triangles.selectExpr(f"stack(3, {ends}) AS (user_a, user_b)")
+
+
+def _supports(sides: DataFrame) -> DataFrame:
     return grouped(sides, PAIR, support="count(*)")
 
 
+def _with_losses(triangles: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Add the step in which each triangle was ``lost`` with one of its sides; null if it stands."""
+    marked = triangles
+    for side, ends in TRIANGLE_SIDES.items():
+        marked = lookup(marked, dropped.toDF(*ends, side), ends)
+    return marked.selectExpr(*triangles.columns, f"least({', '.join(TRIANGLE_SIDES)}) AS lost")
+
+
+def _standing(marked: DataFrame) -> DataFrame:
+    return marked.where("lost IS NULL").drop("lost")
+
+
 def cohesive_friendships(friends: FriendLists, min_support: int = 3) -> DataFrame:
     """The largest set of friendships that each lie in ``min_support`` triangles of that set.
 
     Gives ``support`` inside the set and ``shared_friends`` in the whole graph. Triangles are listed
-    once; each step then drops those with a weak side, so the tables only shrink.
+    once; each step then drops those with a weak side. While few friendships have been dropped, the
+    triangles stay where they are, and only the sides that have just lost one are counted again.
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
-    is_weak = f"support < {min_support}"
-    triangles = save(friends.triangles())
-    overall = save(_supports(triangles))
-    weak, weak_count = save_counted(overall.where(is_weak))
-    while weak_count:
-        sturdy = triangles
-        for ends in TRIANGLE_SIDES.values():
-            sturdy = lookup(sturdy, weak.toDF(*ends, "support"), ends, "left_anti")
-        triangles = save(sturdy, replacing=triangles)
-        weak, weak_count = save_counted(_supports(triangles).where(is_weak), replacing=weak)
-    return _supports(triangles).join(overall.toDF(*PAIR, "shared_friends"), PAIR)
+    triangles = standing = save(friends.triangles())
+    overall = supports = save(_supports(_sides(triangles)))
+    dropped, dropped_count = [], 0
+    for step in count():
+        weak = supports.where(f"support < {min_support}").selectExpr(*PAIR, f"{step} AS step")
+        weak, weak_count = save_counted(weak)
+        if not weak_count:
+            return _supports(_sides(standing)).join(overall.toDF(*PAIR, "shared_friends"), PAIR)
+        dropped, dropped_count = [*dropped, weak], dropped_count + weak_count
+        # A weak friendship takes fewer than min_support triangles along, which bounds their sides.
+        if 3 * min_support * dropped_count <= MAX_BROADCAST_KEYS:
+            marked = _with_losses(triangles, F.broadcast(read_together(dropped)))
+            shaken, standing = _sides(marked.where(f"lost = {step}")), _standing(marked)
+            supports = _supports(_sides(standing).join(F.broadcast(shaken), PAIR, "left_semi"))
+        else:
+            marked = _with_losses(triangles, read_together(dropped))
+            triangles = standing = save(_standing(marked), replacing=triangles)
+            discard(*dropped)
+            supports, dropped, dropped_count = _supports(_sides(standing)), [], 0

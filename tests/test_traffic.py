@@ -22,7 +22,7 @@ from kith.plans.learning.embeddings import user_embeddings
 from kith.plans.pairs.common_friends import mutual_friend_rows
 from kith.plans.pairs.suggestions import friend_suggestions
 from kith.plans.reports import jobs
-from kith.plans.structure.cohesion import core_numbers
+from kith.plans.structure.cohesion import cohesive_friendships, core_numbers
 from kith.plans.traversal.influence import influence_rank
 from kith.plans.upkeep import sql
 from kith.plans.upkeep.mutual_counts import MutualCounts
@@ -253,3 +253,17 @@ def test_a_large_batch_of_links_is_summed_in_bounded_tasks(spark, tmp_path, monk
         job.apply(followers(spark, 2002), version)
     assert rows(job.result().groupBy("times_listed").count()) == [(2, 4000)]
     assert max(largest) * 4000 < 300
+
+
+@pytest.mark.parametrize("most_keys", [10**6, 100])
+def test_an_unravelling_strip_leaves_other_triangles_in_place(spark, monkeypatch, most_keys):
+    monkeypatch.setattr("kith.plans.structure.cohesion.MAX_BROADCAST_KEYS", most_keys)
+    firm = [link for first in range(0, 3000, 10) for link in clique(range(first, first + 10))]
+    strip = mutual((-a, -b) for a in range(1, 14) for b in (a + 1, a + 2) if b < 14)
+    sizes = []
+    for links in (firm, firm + strip):
+        friends = FriendLists.of(link_frame(spark, links))
+        found, size = shuffled_by(spark, lambda: rows(cohesive_friendships(friends, 2)))
+        assert found == sorted((a, b, 8, 8) for a, b in firm if a < b)
+        sizes.append(size)
+    assert sizes[1] < (1.2 if most_keys > 100 else 4) * sizes[0]
