@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kith.functions.hashing import hash_bucket, hash_buckets, hash_fraction, hash_fractions
 from kith.operators.blocks import BlockGraph
+from kith.operators.links import LINK
 from kith.operators.lists import FriendLists
 from kith.operators.packed import read_cells
 from kith.operators.people import friend_ages
@@ -25,6 +26,7 @@ from kith.plans.reports import jobs
 from kith.plans.structure.cohesion import cohesive_friendships, core_numbers
 from kith.plans.traversal.influence import influence_rank
 from kith.plans.upkeep import sql
+from kith.plans.upkeep.link_store import LinkStore
 from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources import keyed_table
 from kith.sources.tables import REPORTING_DATE, read_links, read_table
@@ -267,3 +269,14 @@ def test_an_unravelling_strip_leaves_other_triangles_in_place(spark, monkeypatch
         assert found == sorted((a, b, 8, 8) for a, b in firm if a < b)
         sizes.append(size)
     assert sizes[1] < (1.2 if most_keys > 100 else 4) * sizes[0]
+
+
+def test_a_merge_does_not_shuffle_the_times_of_the_starting_links(spark, tmp_path):
+    links, sizes = followers(spark, 10_000), []
+    events = frame(spark, "link_events", [(n, at(n), at(n), n, 0, "remove") for n in range(2000)])
+    for name, micros in [("even", "0"), ("scattered", "pmod(xxhash64(user_id, friend_id), 1e15)")]:
+        store = LinkStore(spark, f"{tmp_path}/{name}")
+        store.seed(links.selectExpr(*LINK, f"timestamp_micros(bigint({micros})) AS linked_at"))
+        sizes.append(shuffled_by(spark, lambda: store.merge(events, 1))[1])
+        assert store.links().count() == links.count() - 1998
+    assert sizes[1] < 1.05 * sizes[0]
