@@ -31,6 +31,7 @@ from kith.plans.upkeep.mutual_counts import MutualCounts
 from kith.sources import keyed_table
 from kith.sources.tables import REPORTING_DATE, read_links, read_table
 from kith.sources.text import write_ranking
+from kith.streaming.graph_views import AverageFriendAge
 from kith.streaming.tallies import AdjacencyIngest
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, lines_in, rows
@@ -280,3 +281,11 @@ def test_a_merge_does_not_shuffle_the_times_of_the_starting_links(spark, tmp_pat
         sizes.append(shuffled_by(spark, lambda: store.merge(events, 1))[1])
         assert store.links().count() == links.count() - 1998
     assert sizes[1] < 1.05 * sizes[0]
+
+
+def test_the_listers_behind_average_ages_are_written_once(spark, tmp_path, writes):
+    links = link_frame(spark, clique(range(25)))
+    job = AverageFriendAge(spark, str(tmp_path), links, residents(spark, 25), REPORTING_DATE)
+    job.seed()
+    assert writes.count("listers") == 1
+    assert rows(job.result()) == [(user, 24, 25) for user in range(25)]
