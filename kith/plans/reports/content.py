@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kith.operators.joins import lookup_user
+from kith.operators.joins import lookup_listed, lookup_user
 from kith.operators.links import PAIR, pair_of
 from kith.operators.lists import FriendLists, Overlap
 from kith.operators.people import LABELS_BY_ID, average_friend_age, user_addresses, user_labels
 from kith.operators.ranking import bottom_k, top_k
-from kith.operators.relational import grouped
+from kith.operators.relational import grouped, stack
 from kith.sources.scratch import save, save_measured
 
 TOP_PAIRS = 10
@@ -71,13 +71,21 @@ def mutual_friend_profiles(lists: FriendLists, overlap: Overlap, profiles: DataF
 
     ``profiles`` labels the pair's common friends in ``overlap``, with null for somebody without a
     profile, and may be empty. Labels are attached only after the lists have been intersected, so
-    nothing but ids travels through the expensive step.
+    nothing but ids travels through the expensive step. Rows come in byte order of the pair's text,
+    and one shuffle both gathers and orders them.
     """
-    lone = lists.sizes().where("friend_count = 1")
-    listed = lookup_user(lists.links(), lone, "user_id", "left_anti").selectExpr(*pair_of())
-    labelled = lookup_user(overlap.rows(), user_labels(profiles), "mutual_id")
-    pairs = listed.distinct().join(grouped(labelled, PAIR, labels=LABELS_BY_ID), PAIR, "left")
-    return pairs.selectExpr(*PAIR, "coalesce(labels, array()) AS profiles")
+    listed = lists.longer_than(1).links()
+    if lists.hubs is not None:
+        # Repeated links can make a hub of somebody who lists just one id.
+        lone = save(lists.longer_than(1).sizes().where("friend_count = 1"))
+        listed = listed if lone.isEmpty() else lookup_user(listed, lone, "user_id", "left_anti")
+    labelled = lookup_listed(overlap.rows(), user_labels(profiles), "mutual_id", lists.links())
+    entries = stack(listed.selectExpr(*pair_of()), labelled).selectExpr(
+        "concat_ws(',', user_a, user_b) AS pair", "mutual_id", "label"
+    )
+    pairs = grouped(entries.repartitionByRange("pair"), "pair", profiles=LABELS_BY_ID)
+    ends = [f"bigint(split_part(pair, ',', {n})) AS {end}" for n, end in enumerate(PAIR, 1)]
+    return pairs.orderBy("pair").selectExpr(*ends, "profiles")
 
 
 def lowest_avg_friend_age(

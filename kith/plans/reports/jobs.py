@@ -67,7 +67,7 @@ class _Run:
 
     def mutual_friend_profiles(self, output: str) -> None:
         rows = content.mutual_friend_profiles(self.lists, self.overlap, self.profiles)
-        write_sorted_lines(layouts.PROFILES.render(rows), output)
+        write_lines(layouts.PROFILES.render(rows), output)
 
     def lowest_avg_friend_age(self, output: str, k: int = content.YOUNGEST_CIRCLES) -> None:
         ranked = content.lowest_avg_friend_age(self.ages_by_link(), self.profiles, k)

@@ -22,7 +22,7 @@ from kith.plans.demographics import ages
 from kith.plans.learning.embeddings import user_embeddings
 from kith.plans.pairs.common_friends import mutual_friend_rows
 from kith.plans.pairs.suggestions import friend_suggestions
-from kith.plans.reports import jobs
+from kith.plans.reports import content, jobs
 from kith.plans.structure.cohesion import cohesive_friendships, core_numbers
 from kith.plans.traversal.influence import influence_rank
 from kith.plans.upkeep import sql
@@ -36,7 +36,7 @@ from kith.streaming.tallies import AdjacencyIngest
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, lines_in, rows
 from tests.support.networks import at, chain, clique, frame, link_frame, mutual
-from tests.support.sessions import NO_BROADCAST, configured, shuffled_by
+from tests.support.sessions import NO_BROADCAST, configured, executed_plan, shuffled_by
 
 
 def circles(users: int = 2000, picks: int = 8, size: int = 40) -> list[tuple[int, int]]:
@@ -289,3 +289,12 @@ def test_the_listers_behind_average_ages_are_written_once(spark, tmp_path, write
     job.seed()
     assert writes.count("listers") == 1
     assert rows(job.result()) == [(user, 24, 25) for user in range(25)]
+
+
+def test_profiles_are_gathered_and_ordered_in_one_shuffle(spark, tiny_shards):
+    lists = FriendLists.of(link_frame(spark, clique([-1, 1, 2, 10]) + [(7, 1)] * 30 + [(8, 1)]))
+    overlap = lists.friend_overlap().saved()
+    found = content.mutual_friend_profiles(lists, overlap, residents(spark, 9))
+    pairs = [(-1, 1), (-1, 10), (-1, 2), (1, 10), (1, 2), (2, 10)]
+    assert [row[:2] for row in found.collect()] == pairs
+    assert executed_plan(found).count(" Exchange ") == 1
