@@ -1,21 +1,25 @@
 """How many people lie within a few hops, from HyperLogLog sketches (Boldi, Rosa and Vigna, 2011).
 
 Listing friends of friends is quadratic around a hub. A sketch of a user's surroundings has a fixed
-size however many it counts, so each hop costs one message per link.
+size however many it counts, so each hop costs at most one message per link.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from kith.operators.blocks import BLOCK_LINKS, BlockGraph
 from kith.operators.lists import FriendLists
-from kith.operators.relational import grouped
-from kith.sources.scratch import discard, read_together, save
+from kith.operators.relational import grouped, stack
+from kith.plans.estimates.balls import ball_totals
 
 # A sketch of precision p has 2**p registers and a standard error of 1.04 / sqrt(2**p).
 REACH_PRECISION = 11
 HOP_PRECISION = 10
 
+# The sketches that a block receives in a hop have about so many registers.
+BLOCK_REGISTERS = 2**29
+
 
 def _within_one_hop(friends: FriendLists, precision: int) -> DataFrame:
     members = friends.shards.selectExpr("user_id", "explode(array_append(friends, user_id)) AS id")
@@ -27,12 +31,6 @@ def _passed_on(friends: FriendLists, balls: DataFrame) -> DataFrame:
     return friends.send(balls.hint("merge"))
 
 
-def _total(balls: DataFrame, hops: int, reached: str) -> DataFrame:
-    return save(
-        grouped(balls, [], hops=str(hops), users="count(*)", pairs=f"coalesce(sum({reached}), 0)")
-    )
-
-
 def two_hop_reach(friends: FriendLists, precision: int = REACH_PRECISION) -> DataFrame:
     """``user_id, friend_count, reach``: about how many others are friends or friends of those."""
     return grouped(
@@ -47,13 +45,12 @@ def hop_distribution(
     friends: FriendLists, max_hops: int = 6, precision: int = HOP_PRECISION
 ) -> DataFrame:
     """``hops, users, pairs``: about how many ordered pairs are at most that many hops apart."""
-    totals = [_total(friends.sizes(), 1, "friend_count")]
-    balls = _within_one_hop(friends, precision)
-    for hops in range(2, max_hops + 1):
-        wider = grouped(_passed_on(friends, balls), "user_id", sketch="hll_union_agg(sketch)")
-        balls = save(wider, replacing=balls)
-        totals.append(_total(balls, hops, "hll_sketch_estimate(sketch) - 1"))
-    discard(balls)
-    return read_together(totals).selectExpr(
-        "hops", "users", "max(pairs) OVER (ORDER BY hops) AS pairs"
-    )
+    length = "struct(shard_count, size(friends), user_id)"
+    centre = friends.shards.selectExpr(f"max_by(user_id, {length})").first()[0]
+    max_hops = max(max_hops, 1)
+    with BlockGraph.of(friends.links(), min(BLOCK_REGISTERS >> precision, BLOCK_LINKS)) as graph:
+        per_block = ball_totals(graph, centre, max_hops, precision)
+    every_hop = friends.shards.sparkSession.range(1, max_hops + 1, numPartitions=1)
+    zeros = every_hop.selectExpr("int(id) AS hops", "0L AS users", "0L AS pairs")
+    totals = grouped(stack(per_block, zeros), "hops", users="sum(users)", pairs="sum(pairs)")
+    return totals.selectExpr("hops", "users", "max(pairs) OVER (ORDER BY hops) AS pairs")
