@@ -7,14 +7,14 @@ These helpers keep the shuffled form balanced.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import isqrt
+from math import ceil, isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.functions.hashing import hash_bucket
 from kith.operators.relational import grouped
-from kith.sources.scratch import save, save_counted
+from kith.sources.scratch import discard, save, save_counted
 
 # How many rows of one key a task is given: in a lookup, and in a join that multiplies them.
 LOOKUP_ROWS = 2_000_000
@@ -23,6 +23,9 @@ TILE_ROWS = 1024
 # The rows for a popular id get one salt per so many links to it, judging by one link in so many.
 POPULAR_LINKS, _PROBED_EVERY = 32_768, 256
 
+# About how many links of a large table are looked up in one task.
+TASK_LINKS = 500_000
+
 # A heavy key is a few short values, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -122,6 +125,12 @@ def lookup_user(rows: DataFrame, table: DataFrame, role: str, how: str = "left")
     return lookup(rows, table.withColumnRenamed("user_id", role), role, how)
 
 
+def _tasks_for(spark: SparkSession, links: int) -> int | None:
+    """Enough tasks to give each ``TASK_LINKS`` at most; ``None`` if one for each core will do."""
+    tasks, usual = ceil(links / TASK_LINKS), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, usual) if tasks > min(spark.sparkContext.defaultParallelism, usual) else None
+
+
 def lookup_listed(
     rows: DataFrame, table: DataFrame, role: str, links: DataFrame, how: str = "left"
 ) -> DataFrame:
@@ -130,22 +139,39 @@ def lookup_listed(
     Rows of a few ids compress so well that tens of millions of one key stay below the size at which
     adaptive execution splits a partition. So the ids that many users list are salted. Which they
     are only decides where rows meet, so a glance at ``links`` is enough.
+
+    Where ``rows`` are the ``links`` themselves, that glance also tells their number. Many are given
+    more tasks, so that what one task sorts, and sums after the join, does not grow with the table.
     """
-    popular = None
+    popular = tasks = None
     if splits_hot_keys(rows.sparkSession):
         probed = links.where(f"{hash_bucket(_PROBED_EVERY, 'user_id', 'friend_id')} = 0")
-        ids = probed.selectExpr(f"friend_id AS {role}").dropna()
-        popular = heavy_keys(ids, [role], POPULAR_LINKS // _PROBED_EVERY, "_salts")
-    if popular is None:
+        ids, seen = save_counted(probed.selectExpr(f"friend_id AS {role}"))
+        if seen > (per_salt := POPULAR_LINKS // _PROBED_EVERY):
+            popular = heavy_keys(ids.dropna(), [role], per_salt, "_salts")
+        discard(ids)
+        tasks = _tasks_for(rows.sparkSession, seen * _PROBED_EVERY) if rows is links else None
+    if popular is None and tasks is None:
         return lookup_user(rows, table, role, how)
-    # With the copies saved apart, Spark still knows the table's size and broadcasts a small one.
-    table, salts = table.withColumnRenamed("user_id", role), "explode(sequence(1L, _salts - 1))"
-    theirs = table.join(popular, role, "left_semi").join(popular, role)
-    copies = save(theirs.selectExpr(*table.columns, f"{salts} AS _salt"))
-    salt = f"if(_salts IS NULL, 0, {hash_bucket('_salts', *rows.columns)}) AS _salt"
-    salted = lookup(rows, popular, role).selectExpr(*rows.columns, salt)
-    widened = table.selectExpr("*", "0L AS _salt").unionByName(copies)
-    return lookup(salted, widened, [role, "_salt"], how).drop("_salt")
+    table, keys = table.withColumnRenamed("user_id", role), [role, "_salt"]
+    salted, widened = (side.selectExpr("*", "0L AS _salt") for side in (rows, table))
+    if popular is not None:
+        # With the copies saved apart, Spark still knows the table's size and may broadcast it.
+        theirs = table.join(popular, role, "left_semi").join(popular, role)
+        copies = theirs.selectExpr(*table.columns, "explode(sequence(1L, _salts - 1)) AS _salt")
+        salt = f"if(_salts IS NULL, 0, {hash_bucket('_salts', *rows.columns)}) AS _salt"
+        salted = lookup(rows, popular, role).selectExpr(*rows.columns, salt)
+        widened = widened.unionByName(save(copies))
+    if tasks is None:
+        return lookup(salted, widened, keys, how).drop("_salt")
+
+    def dealt(side: DataFrame) -> DataFrame:
+        # Rows without an id meet nothing, so they may go to any task. The id's last bit keeps the
+        # salt from being a constant, which the planner would drop from the join's keys.
+        salt = f"coalesce(2 * _salt + ({role} & 1), xxhash64({', '.join(side.columns)}))"
+        return side.withColumn("_salt", F.expr(salt)).repartition(tasks, *keys)
+
+    return dealt(salted).join(dealt(widened), keys, how).drop("_salt")
 
 
 def lookup_ends(
