@@ -44,3 +44,9 @@ def test_links_to_nobody_are_kept_and_spread(spark, summed):
     aged = friend_ages(links, known).fillna(-1)
     assert rows(aged.groupBy("friend_age").count()) == [(-1, 199_998), (20, 199_998)]
     assert largest_task(aged) < 2 * TASK_LINKS
+
+
+def test_average_ages_are_summed_in_bounded_tasks(spark, summed):
+    found = ages.avg_friend_age(followers(spark), residents(spark), REPORTING_DATE)
+    assert rows(found.groupBy("aged_links", "avg_friend_age").count()) == [(2, 25, 199_998)]
+    assert max(summed) < 2 * TASK_LINKS
