@@ -26,6 +26,9 @@ POPULAR_LINKS, _PROBED_EVERY = 32_768, 256
 # About how many links of a large table are looked up in one task.
 TASK_LINKS = 500_000
 
+# About how many rows of a table of users one task holds in a join.
+TASK_USERS = 250_000
+
 # A heavy key is a few short values, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -171,7 +174,22 @@ def lookup_listed(
         salt = f"coalesce(2 * _salt + ({role} & 1), xxhash64({', '.join(side.columns)}))"
         return side.withColumn("_salt", F.expr(salt)).repartition(tasks, *keys)
 
-    return dealt(salted).join(dealt(widened), keys, how).drop("_salt")
+    return dealt(salted).join(dealt(widened).hint("merge"), keys, how).drop("_salt")
+
+
+def join_users(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+    """Join two tables with few rows per ``user_id``, giving a task a bounded part of ``table``.
+
+    Spark judges a stored table by its compressed files, so it may broadcast one that takes many
+    times as much memory. ``table`` is counted instead. If it is more than one task should hold, it
+    is dealt out and joined by sorting, which can spill where rows are long.
+    """
+    tasks = ceil(table.count() / TASK_USERS)
+    if tasks > 1:
+        tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.repartition(tasks, "user_id")
+        table = table.repartition(tasks, "user_id").hint("merge")
+    return rows.join(table, "user_id", how)
 
 
 def lookup_ends(

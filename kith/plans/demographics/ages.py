@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kith.functions.dates import rolled_date
 from kith.functions.people import label
-from kith.operators.joins import lookup_ends, lookup_user
+from kith.operators.joins import join_users, lookup_ends, lookup_user
 from kith.operators.links import LINK, distinct_links, friendships, proper_links
 from kith.operators.people import average_friend_age, friend_ages, user_addresses, user_ages
 from kith.operators.ranking import top_k_per_group
@@ -23,7 +23,7 @@ def _averages(links: DataFrame, profiles: DataFrame, as_of: dt.date) -> DataFram
 
 def avg_friend_age(links: DataFrame, profiles: DataFrame, as_of: dt.date) -> DataFrame:
     """Each user's address and average friend age. Every row counts, repeats and self-links too."""
-    averages = _averages(links, profiles, as_of).join(user_addresses(profiles), "user_id", "left")
+    averages = join_users(_averages(links, profiles, as_of), user_addresses(profiles))
     return averages.selectExpr("user_id", "address", "aged_links", "avg_friend_age")
 
 
@@ -32,7 +32,7 @@ def youngest_circles_by_state(
 ) -> DataFrame:
     """Each state's ``k`` residents with the youngest friends, beside the ``state_mean``."""
     states = profiles.selectExpr("user_id", "state").dropna()
-    residents = save(_averages(links, profiles, as_of).join(states, "user_id"))
+    residents = save(join_users(_averages(links, profiles, as_of), states, "inner"))
     youngest = top_k_per_group(residents, ["state"], ["avg_friend_age", "user_id"], k)
     norms = grouped(residents, "state", state_mean="avg(avg_friend_age)")
     return youngest.join(norms, "state").selectExpr(
