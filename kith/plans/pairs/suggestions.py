@@ -28,6 +28,7 @@ from kith.operators.links import (
     distinct_links,
     explode_links,
     pair_of,
+    proper_links,
     reverse,
 )
 from kith.operators.lists import FriendLists
@@ -135,6 +136,14 @@ def _best_rivals(fans: DataFrame, hub_lists: FriendLists, links: DataFrame, k: i
     return best.selectExpr(*pair_of())
 
 
+def _links_among(links: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``links`` from one of ``users`` to another, saved for a search that asks many times."""
+    ids = save(users.select("user_id").distinct())
+    for end in LINK:
+        links = lookup_user(links, ids, end, "left_semi")
+    return save(links.select(*LINK))
+
+
 def _sharing_hubs(hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
     """The pairs that could be among either user's first ``k`` by their hubs alone."""
     sized = with_group_size(hub_lists.links(), "user_id", "hubs").where("hubs > 1")
@@ -144,11 +153,15 @@ def _sharing_hubs(hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame
     keen = with_group_size(sized.where(f"hubs > {FEW_HUBS}"), "friend_id", "alike")
     kinds = grouped(keen, "user_id", collector="log2(sum(alike)) < count(*)")
     fans = save(sized.join(kinds, "user_id", "left").fillna(False), replacing=sized)
-    return stack(_best_mates(fans, hub_lists, links, k), _best_rivals(fans, hub_lists, links, k))
+    known = _links_among(links, fans)
+    return stack(_best_mates(fans, hub_lists, known, k), _best_rivals(fans, hub_lists, known, k))
 
 
 def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
-    """``shared_friends`` for every pair that could be among either user's first ``k``."""
+    """``shared_friends`` for every pair that could be among either user's first ``k``.
+
+    A pair may come twice, without its hubs and with them. Its higher count is the right one.
+    """
     repeated = listed_together(lists.ordinary(), 2).withColumnRenamed("lists", "shared_friends")
     if lists.hubs is None:
         return repeated
@@ -163,13 +176,31 @@ def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataF
     )
     counts = hub_lists.overlap(save(candidates)).counts()
     with_hubs = counts.selectExpr(*PAIR, "ordinary + mutual_count AS shared_friends")
-    return grouped(stack(repeated, with_hubs), PAIR, shared_friends="max(shared_friends)")
+    return stack(repeated, with_hubs)
+
+
+def _candidates(counts: DataFrame, links: DataFrame) -> DataFrame:
+    """``user_id, friend_id, shared_friends`` for each user's unlisted mates with two or more.
+
+    One shuffle by pair settles the count and who lists whom, before a pair becomes two rows.
+    """
+    listings = proper_links(links).selectExpr(*pair_of(), "user_id < friend_id AS is_forth")
+    pairs = grouped(
+        stack(counts, listings),
+        PAIR,
+        shared_friends="max(shared_friends)",
+        a_lists_b="any(is_forth)",
+        b_lists_a="any(NOT is_forth)",
+    )
+    mates = both_ways(pairs.where("shared_friends >= 2"))
+    unlisted = mates.where("if(user_id < friend_id, a_lists_b, b_lists_a) IS NOT TRUE")
+    return unlisted.select(*LINK, "shared_friends")
 
 
 def friend_suggestions(links: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` people they don't list who share the most friends, at least two."""
     listed = distinct_links(links)
     counts = _shared_friend_counts(FriendLists.returned_in(links), listed, k)
-    candidates = both_ways(counts.where("shared_friends >= 2")).join(listed, LINK, "left_anti")
+    candidates = _candidates(counts, links)
     ranked = top_k_per_group(candidates, ["user_id"], [F.desc("shared_friends"), "friend_id"], k)
     return ranked.selectExpr("user_id", "position", "friend_id AS suggested_id", "shared_friends")
