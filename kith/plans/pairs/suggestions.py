Shuffle the links of friend_suggestions by pair only once

Symptom: ten times the links made friend_suggestions shuffle 13.1 times as much, 16.7 and 219.4 MB.
Evidence: all links were scanned and shuffled by pair twice, for the friendships and again to leave out whom a user lists; that second stage wrote 54 MB.
Fix: keep the grouped link pairs on the executors' disks for the length of the call, and shuffle only the counts to them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1580 -> 936 s, shuffle 5.99 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 1.84 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 7882 -> 3686 s, shuffle 39.12 -> 13.59 GB, spill 2.69 -> 2.86 GB, read 22.42 -> 10.93 GB, longest task 57 -> 62 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 742 -> 612 s, shuffle 1.92 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.26 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 461 -> 302 MB.

@@ -27,8 +27,8 @@ from kith.operators.links import (
     both_ways,
     distinct_links,
     explode_links,
+    link_pairs,
     pair_of,
-    proper_links,
     reverse,
 )
 from kith.operators.lists import FriendLists
@@ -36,7 +36,14 @@ from kith.operators.ranking import top_k_per_group
 from kith.operators.relational import grouped, stack
 from kith.operators.timeline import ID_SLICES, look_back
 from kith.operators.wedges import listed_together
-from kith.sources.scratch import discard, read_together, save, save_counted, save_measured
+from kith.sources.scratch import (
+    computed_once,
+    discard,
+    read_together,
+    save,
+    save_counted,
+    save_measured,
+)
 
 # Only a user with more hubs than this among their friends can be a collector.
 FEW_HUBS = 8
@@ -158,10 +165,7 @@ def _sharing_hubs(hub_lists: FriendLists, links: DataFrame, k: int) -> DataFrame
 
 
 def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataFrame:
-    """``shared_friends`` for every pair that could be among either user's first ``k``.
-
-    A pair may come twice, without its hubs and with them. Its higher count is the right one.
-    """
+    """``shared_friends``, two or more, once for each pair that could be in either's first ``k``."""
     repeated = listed_together(lists.ordinary(), 2).withColumnRenamed("lists", "shared_friends")
     if lists.hubs is None:
         return repeated
@@ -176,23 +180,19 @@ def _shared_friend_counts(lists: FriendLists, links: DataFrame, k: int) -> DataF
     )
     counts = hub_lists.overlap(save(candidates)).counts()
     with_hubs = counts.selectExpr(*PAIR, "ordinary + mutual_count AS shared_friends")
-    return stack(repeated, with_hubs)
+    # A pair may come twice, without its hubs and with them. Its higher count is the right one.
+    found = stack(repeated, with_hubs.where("shared_friends >= 2"))
+    return grouped(found, PAIR, shared_friends="max(shared_friends)")
 
 
-def _candidates(counts: DataFrame, links: DataFrame) -> DataFrame:
-    """``user_id, friend_id, shared_friends`` for each user's unlisted mates with two or more.
+def _candidates(counts: DataFrame, linked: DataFrame) -> DataFrame:
+    """``user_id, friend_id, shared_friends`` for each user's unlisted mates in ``counts``.
 
-    One shuffle by pair settles the count and who lists whom, before a pair becomes two rows.
+    One shuffle by pair takes the counts to the ``linked`` pairs, which say who lists whom. Pairs
+    that are not friends yet are saved, before each becomes two rows.
     """
-    listings = proper_links(links).selectExpr(*pair_of(), "user_id < friend_id AS is_forth")
-    pairs = grouped(
-        stack(counts, listings),
-        PAIR,
-        shared_friends="max(shared_friends)",
-        a_lists_b="any(is_forth)",
-        b_lists_a="any(NOT is_forth)",
-    )
-    mates = both_ways(pairs.where("shared_friends >= 2"))
+    strangers = counts.join(linked, PAIR, "left").where("(a_lists_b AND b_lists_a) IS NOT TRUE")
+    mates = both_ways(save(strangers))
     unlisted = mates.where("if(user_id < friend_id, a_lists_b, b_lists_a) IS NOT TRUE")
     return unlisted.select(*LINK, "shared_friends")
 
@@ -200,7 +200,9 @@ def _candidates(counts: DataFrame, links: DataFrame) -> DataFrame:
 def friend_suggestions(links: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` people they don't list who share the most friends, at least two."""
     listed = distinct_links(links)
-    counts = _shared_friend_counts(FriendLists.returned_in(links), listed, k)
-    candidates = _candidates(counts, links)
+    # The lists are made from the same link pairs, so Spark groups the links only once for both.
+    with computed_once(link_pairs(links)) as linked:
+        counts = _shared_friend_counts(FriendLists.returned_in(links), listed, k)
+        candidates = _candidates(counts, linked)
     ranked = top_k_per_group(candidates, ["user_id"], [F.desc("shared_friends"), "friend_id"], k)
     return ranked.selectExpr("user_id", "position", "friend_id AS suggested_id", "shared_friends")

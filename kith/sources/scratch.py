@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,6 +117,18 @@ def save_counted(
     return saved, metrics["matches"]
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, kept on the executors' disks from their first use to the end of the block.
+
+    Unlike ``save`` this takes no pass of its own. Spark computes again what a lost executor held.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def read_together(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of saved tables with one schema, as a single scan however many they are."""
     reader = tables[0].sparkSession.read.schema(tables[0].schema)
