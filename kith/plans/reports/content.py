@@ -13,7 +13,7 @@ from kith.operators.lists import FriendLists, Overlap
 from kith.operators.people import LABELS_BY_ID, average_friend_age, user_addresses, user_labels
 from kith.operators.ranking import bottom_k, top_k
 from kith.operators.relational import grouped, stack
-from kith.sources.scratch import save, save_measured
+from kith.sources.scratch import save, save_counted, save_measured
 
 TOP_PAIRS = 10
 YOUNGEST_CIRCLES = 15
@@ -38,6 +38,16 @@ def rank_pairs(pair_counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     return top_k(pair_counts, most_mutual_first(), k)
 
 
+def _with_best_hub_pairs(overlap: Overlap, k: int) -> Overlap:
+    """``overlap`` with only the ``k`` best pairs that have a hub, so no others are gathered."""
+    if not overlap.has_hubs:
+        return overlap
+    whole, scattered = overlap.pieces.where("NOT is_hub"), overlap.pieces.where("is_hub")
+    counts = replace(overlap, pieces=scattered).counts()
+    best = F.broadcast(save(rank_pairs(counts, k).selectExpr(*PAIR)))
+    return replace(overlap, pieces=stack(whole, scattered.join(best, PAIR, "left_semi")))
+
+
 def top_mutual_pairs(
     lists: FriendLists, k: int = TOP_PAIRS, known: Overlap | None = None
 ) -> DataFrame:
@@ -48,9 +58,7 @@ def top_mutual_pairs(
     If the overlap of all friends is ``known`` and saved, no list is intersected again.
     """
     if known is not None:
-        winners = F.broadcast(save(rank_pairs(known.counts(), k).selectExpr(*PAIR)))
-        theirs = replace(known, pieces=known.pieces.join(winners, PAIR, "left_semi"))
-        return rank_pairs(mutual_friends(theirs), k)
+        return rank_pairs(mutual_friends(_with_best_hub_pairs(known, k)), k)
 
     def best_beyond(length: int) -> DataFrame:
         overlap = lists.longer_than(length).friend_overlap()
@@ -77,8 +85,9 @@ def mutual_friend_profiles(lists: FriendLists, overlap: Overlap, profiles: DataF
     listed = lists.longer_than(1).links()
     if lists.hubs is not None:
         # Repeated links can make a hub of somebody who lists just one id.
-        lone = save(lists.longer_than(1).sizes().where("friend_count = 1"))
-        listed = listed if lone.isEmpty() else lookup_user(listed, lone, "user_id", "left_anti")
+        hub_sizes = replace(lists, shards=lists.shards.where("shard_count > 1")).sizes()
+        lone, count = save_counted(hub_sizes.where("friend_count = 1"))
+        listed = lookup_user(listed, lone, "user_id", "left_anti") if count else listed
     labelled = lookup_listed(overlap.rows(), user_labels(profiles), "mutual_id", lists.links())
     entries = stack(listed.selectExpr(*pair_of()), labelled).selectExpr(
         "concat_ws(',', user_a, user_b) AS pair", "mutual_id", "label"

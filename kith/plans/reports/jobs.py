@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +18,7 @@ from kith.operators.people import friend_ages, user_ages
 from kith.plans.reports import content
 from kith.sources import files, layouts
 from kith.sources.adjacency import read_adjacency, read_adjacency_loose
-from kith.sources.scratch import save, scratch_space
+from kith.sources.scratch import computed_once, save, scratch_space
 from kith.sources.text import read_lines, write_lines, write_ranking, write_sorted_lines
 from kith.sources.users import parse_users, read_users
 
@@ -41,7 +42,9 @@ class _Run:
 
     @cached_property
     def lists(self) -> FriendLists:
-        return FriendLists.of(read_adjacency(self.spark, self.adjacency_path))
+        # The links are read to find the hubs, and again to gather the lists.
+        with computed_once(read_adjacency(self.spark, self.adjacency_path)) as links:
+            return FriendLists.of(links)
 
     @cached_property
     def overlap(self) -> Overlap:
@@ -54,9 +57,11 @@ class _Run:
         shown = users.selectExpr("user_id", "first_name", "street", "city", "state", "dob")
         return save(shown)
 
-    def ages_by_link(self) -> DataFrame:
-        links = read_adjacency_loose(self.spark, self.adjacency_path)
-        return friend_ages(links, user_ages(self.profiles, self.as_of))
+    @contextmanager
+    def ages_by_link(self) -> Iterator[DataFrame]:
+        # The links are read to find the popular ids, and again to join the ages.
+        with computed_once(read_adjacency_loose(self.spark, self.adjacency_path)) as links:
+            yield friend_ages(links, user_ages(self.profiles, self.as_of))
 
     def mutual_friends(self, output: str) -> None:
         write_sorted_lines(layouts.MUTUAL.render(content.mutual_friends(self.overlap)), output)
@@ -70,7 +75,8 @@ class _Run:
         write_lines(layouts.PROFILES.render(rows), output)
 
     def lowest_avg_friend_age(self, output: str, k: int = content.YOUNGEST_CIRCLES) -> None:
-        ranked = content.lowest_avg_friend_age(self.ages_by_link(), self.profiles, k)
+        with self.ages_by_link() as ages:
+            ranked = content.lowest_avg_friend_age(ages, self.profiles, k)
         write_ranking(layouts.AVERAGE_AGE.render(ranked), output)
 
     def rejected_users(self, output: str) -> None:
@@ -145,8 +151,7 @@ def write_friend_ages(
 ) -> None:
     """Save one friend age per link, so that averaging can restart."""
     files.require_absent(spark, output)
-    with scratch_space(spark):
-        ages = _Run(spark, adjacency, users, as_of).ages_by_link()
+    with scratch_space(spark), _Run(spark, adjacency, users, as_of).ages_by_link() as ages:
         write_lines(layouts.FRIEND_AGES.render(ages), output)
 
 

@@ -50,6 +50,14 @@ def shuffle_sizes(frame) -> list[int]:
     return sizes
 
 
+def rows_read_by(spark, work):
+    """What ``work`` returns in a local session, and how many rows it reads from files."""
+    executor = spark._jvm.org.apache.spark.executor.Executor.executorSourceLocalModeOnly()
+    counter = executor.METRIC_INPUT_RECORDS_READ()
+    before = counter.getCount()
+    return work(), counter.getCount() - before
+
+
 def shuffled_by(spark, work):
     """What ``work`` returns in a local session without broadcasts, and the bytes it shuffles."""
     executor = spark._jvm.org.apache.spark.executor.Executor.executorSourceLocalModeOnly()
