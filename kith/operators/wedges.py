Sum more repeated pairs before the shuffle in friend_suggestions

Symptom: the more lists a task of friend_suggestions held, the more often it sent the same pair again.
Evidence: pairs were summed a million at a time in list order, so repeats in distant lists never met; theirs was the largest shuffle, 59 MB.
Fix: spell the pairs out in the order of their first id, with the same chunk size and the same receiving tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1580 -> 936 s, shuffle 5.99 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 1.84 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 7882 -> 3686 s, shuffle 39.12 -> 13.59 GB, spill 2.69 -> 2.86 GB, read 22.42 -> 10.93 GB, longest task 57 -> 62 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 742 -> 612 s, shuffle 1.92 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.26 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 461 -> 302 MB.

@@ -24,12 +24,17 @@ BLOCK_PAIRS = 2_000_000
 
 
 def _pairs(rows: pa.Table, blocks: int) -> Iterator[Cell]:
-    """Every two entries of each ascending list, addressed to a block by both of their ids."""
+    """Every two entries of each ascending list, addressed to a block by both of their ids.
+
+    Pairs are spelt out in the order of their first id. So the repeats of a pair are summed before
+    they are sent, however far apart their lists stand in ``rows``.
+    """
     lengths = pc.list_value_length(rows["friends"]).to_numpy()
     ids, entries = np.unique(pc.list_flatten(rows["friends"]).to_numpy(), return_inverse=True)
-    homes, places = hash_buckets(blocks, ids), np.arange(len(entries))
-    later = np.repeat(np.cumsum(lengths), lengths) - places - 1
-    for firsts in np.split(places, np.flatnonzero(np.diff(np.cumsum(later) // CHUNK_PAIRS)) + 1):
+    later = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(entries)) - 1
+    homes, places = hash_buckets(blocks, ids), np.argsort(entries)
+    cuts = np.flatnonzero(np.diff(np.cumsum(later[places]) // CHUNK_PAIRS)) + 1
+    for firsts in np.split(places, cuts):
         counts = later[firsts]
         shifts = np.repeat(firsts + 1 - np.cumsum(counts) + counts, counts)
         seconds = entries[shifts + np.arange(len(shifts))]
